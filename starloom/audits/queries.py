@@ -59,7 +59,7 @@ def staging_checks() -> list[checks.Check | checks.SqlCheck]:
         checks.max_length("long_song", log, "song", 256),
         checks.has_rows("catalog_has_rows", catalog),
         checks.not_null("null_song_id", catalog, "song_id"),
-        checks.not_null("null_artist_id", catalog, "artist_id"),
+        checks.SqlCheck("null_artist_id", "SELECT * FROM {song_catalog} WHERE artist_id IS NULL"),
         checks.max_length("long_artist_name", catalog, "artist_name", 512),
         checks.one_of("bad_rating", films, "rating", RATINGS),
         checks.within("bad_release_year", films, "release_year", *RELEASE_YEARS),

@@ -18,24 +18,21 @@ def station_traffic(trips: DataFrame, *period: str) -> DataFrame:
 
     A renamed station has one row per name it was left under, each with the station's full counts.
     """
-    departure = F.struct(F.col("from_station_id"), F.col("from_station_name"))
-    arrival = F.struct(F.col("to_station_id"), F.lit(None))
-    end_type = "struct<station_id bigint, station_name string>"
-    ends = trips.select(
-        *period,
-        F.posexplode(F.array(departure.cast(end_type), arrival.cast(end_type))).alias("side", "end"),
-    )
-    counts = ends.groupBy(*period, "side", "end.station_id", "end.station_name").count()
+    departure = [F.lit(True), F.col("from_station_id"), F.col("from_station_name")]
+    arrival = [F.lit(False), F.col("to_station_id"), F.lit(None)]
+    end = ["departs", "station_id", "station_name"]
+    ends = trips.select(*period, F.stack(F.lit(2), *departure, *arrival).alias(*end))
+    counts = ends.groupBy(*period, *end).count()
 
     station = Window.partitionBy(*period, "station_id")
-    departs = F.col("side") == 0
+    departs = F.col("departs")
     totals = counts.withColumns(
         {
             "num_departures": F.sum(F.when(departs, F.col("count"))).over(station),
             "num_arrivals": F.sum(F.when(~departs, F.col("count"))).over(station),
         }
     )
-    return totals.where(departs & F.col("num_arrivals").isNotNull()).drop("side", "count")
+    return totals.where(departs & F.col("num_arrivals").isNotNull()).drop("departs", "count")
 
 
 def store_monthly_traffic(

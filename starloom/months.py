@@ -59,6 +59,9 @@ class MonthRange:
         first, _, last = text.partition("..")
         return cls(Month.parse(first), Month.parse(last or first))
 
+    def __str__(self) -> str:
+        return f"{self.first}..{self.last}"
+
     def __iter__(self) -> Iterator[Month]:
         month = self.first
         while month <= self.last:

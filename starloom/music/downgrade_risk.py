@@ -25,7 +25,9 @@ def user_activity(log: DataFrame, cut: datetime) -> DataFrame:
     if cut.tzinfo is None:
         raise ValueError("the cut needs a time zone")
     before = F.col("ts") < round(cut.timestamp() * 1000)
-    counts = [F.count_if(before & on_page(page)).alias(name) for name, page in FEATURE_PAGES.items()]
+    counts = [
+        F.count_if(before & on_page(page)).alias(name) for name, page in FEATURE_PAGES.items()
+    ]
     return (
         log.where(F.col("ts").isNotNull() & is_filled(F.col("user_id")))
         .groupBy("user_id")
@@ -56,7 +58,7 @@ def score(activity: DataFrame, model_dir: str) -> DataFrame:
     """Add ``risk``, the probability of a downgrade under a saved model."""
     schema = ", ".join(f"{name} double" for name in _MODEL_COLUMNS)
     intercept, *weights = read_table(activity.sparkSession, model_dir, schema).first()
-    log_odds = sum((weight * value for weight, value in zip(weights, _features())), F.lit(intercept))
+    log_odds = intercept + sum(weight * value for weight, value in zip(weights, _features()))
     return activity.withColumn("risk", 1 / (1 + F.exp(-log_odds)))
 
 

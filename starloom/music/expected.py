@@ -49,10 +49,18 @@ LAKE_PLAYS_WITH_SONGS = f"""
 """
 
 LAKE_PLAYS_WITH_USERS = f"""
+    WITH listeners AS (
+        SELECT *, count(*) OVER (PARTITION BY user_id, level) AS versions
+        FROM (SELECT DISTINCT user_id, level, first_name, last_name, gender
+              FROM listen_log WHERE page = 'NextSong')
+        QUALIFY 1 = row_number() OVER (
+            PARTITION BY user_id, level
+            ORDER BY first_name NULLS FIRST, last_name NULLS FIRST, gender NULLS FIRST
+        )
+    )
     SELECT start_time, location, u.*
-    FROM ({LAKE_PLAYS}) p
-    JOIN (SELECT DISTINCT user_id, first_name, last_name, gender, level
-          FROM listen_log WHERE page = 'NextSong') u ON p.user_id = u.user_id
+    FROM ({LAKE_PLAYS}) p JOIN listeners u
+      ON p.user_id IS NOT DISTINCT FROM u.user_id AND p.level IS NOT DISTINCT FROM u.level
 """
 
 _HEARD = f"SELECT * REPLACE ({NUMERIC_USER} AS user_id) FROM listen_log WHERE artist <> ''"

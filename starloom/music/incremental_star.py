@@ -56,7 +56,8 @@ class IncrementalStar:
         catch_up(with_numeric_user(timed_plays(log)), f"{self.star_dir}/_checkpoint", self._load)
 
     def songplays(self) -> DataFrame:
-        return read_table(self.spark, f"{self.star_dir}/songplays", f"line_id bigint, {PLAY_FIELDS}")
+        columns = f"line_id bigint, {PLAY_FIELDS}"
+        return read_table(self.spark, f"{self.star_dir}/songplays", columns)
 
     def _load(self, batch: DataFrame, batch_id: int) -> None:
         with staged(batch) as (plays,):

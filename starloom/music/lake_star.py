@@ -77,7 +77,7 @@ def write_lake(
         lambda: write_table(song_rows, f"{lake_dir}/songs", song_partitions, ["song_id", "title"]),
         lambda: write_table(artists, f"{lake_dir}/artists"),
         lambda: write_table(users, f"{lake_dir}/users"),
-        lambda: write_table(times, f"{lake_dir}/time", _BY_MONTH),
+        lambda: write_table(times, f"{lake_dir}/time", _BY_MONTH, ["start_time"]),
     )
 
 
@@ -99,11 +99,23 @@ def plays_with_songs(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def plays_with_users(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Each stored play with its listener, once per version of that user, such as free and paid."""
+    """Each stored play once, with its listener's details at the play's own level.
+
+    The user dimension holds every version of a user, so a plain join would multiply plays. Where
+    a user has several ``versions`` at one level, the one first by name is shown.
+    """
+    account = F.struct("user_id", "level").alias("account")
+    details = F.struct("first_name", "last_name", "gender")
+    listeners = (
+        read_lake_table(spark, lake_dir, "users")
+        .groupBy(account)
+        .agg(F.min(details).alias("details"), F.count("*").alias("versions"))
+    )
     fact = read_lake_table(spark, lake_dir, "songplays")
-    fact = fact.select("songplay_id", "start_time", "location", "user_id")
-    joined = lookup(fact, read_lake_table(spark, lake_dir, "users"), ["user_id"])
-    return joined.select("songplay_id", "start_time", "location", *dims.USER_COLUMNS)
+    fact = fact.select("songplay_id", "start_time", "location", account)
+    return lookup(fact, listeners, ["account"]).select(
+        "songplay_id", "start_time", "location", "account.*", "details.*", "versions"
+    )
 
 
 def preview(spark: SparkSession, lake_dir: str, rows: int = 10) -> DataFrame:

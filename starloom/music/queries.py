@@ -13,6 +13,7 @@ from starloom.music.dimensions import time_with_all_weekdays
 from starloom.music.sessions import update_sessions
 from starloom.music.tables import LISTEN_LOG, SONG_CATALOG, plays
 from starloom.operators import user_code
+from starloom.operators.spread import spread
 from starloom.storage.work import stage, work_folder
 
 
@@ -33,7 +34,7 @@ def lake_plays_with_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lake_plays_with_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the lake star, then list each of its plays with every version of the listener."""
+    """Store the lake star, then list each of its plays with the details of the listener."""
     return lake_star.plays_with_users(spark, _stored_lake(spark, data_dir))
 
 
@@ -154,26 +155,21 @@ def user_function_columns(spark: SparkSession, data_dir: str) -> DataFrame:
         place, separator, area = location.rpartition(", ")
         return {"place": place, "area": area} if separator else {"place": location}
 
-    def add_lower_song(event: dict) -> dict:
-        return {**event, "lower_song": event["song"] and event["song"].lower()}
+    def lower_song(event: dict) -> str | None:
+        return event["song"] and event["song"].lower()
 
     mark = user_code.column_function(lambda artist: f"X_{artist}_X")
-    location = user_code.map_function(split_location)("location")
+    location_parts = user_code.map_function(split_location)("location")
     user_code.register_function(spark, "hour_of_event", lambda ts: ts // 3_600_000 % 24, "int")
 
     log = LISTEN_LOG.read(spark, data_dir).select("line_id", "artist", "ts", "location", "song")
-    events = user_code.map_rows(
-        log,
-        add_lower_song,
-        "line_id bigint, artist string, ts bigint, location string, lower_song string",
-    )
-    return events.withColumn("parts", location).select(
+    return spread(log).select(
         "line_id",
         mark("artist").alias("marked_artist"),
         F.expr("hour_of_event(ts)").alias("hour"),
-        F.col("parts")["place"].alias("place"),
-        F.col("parts")["area"].alias("area"),
-        "lower_song",
+        location_parts["place"].alias("place"),
+        location_parts["area"].alias("area"),
+        user_code.row_function(lower_song).alias("lower_song"),
     )
 
 

@@ -20,6 +20,16 @@ EVENT_FIELDS = """
     user_agent string, user_id string
 """
 
+# The fields that the service's own raw files spell differently.
+CAMEL_CASE_FIELDS = {
+    "first_name": "firstName",
+    "item_in_session": "itemInSession",
+    "last_name": "lastName",
+    "session_id": "sessionId",
+    "user_agent": "userAgent",
+    "user_id": "userId",
+}
+
 # ``line_id`` and ``record_id`` are unique and rise in order of arrival.
 LOG_RECORD = f"line_id bigint, {EVENT_FIELDS}"
 CATALOG_RECORD = """
@@ -37,8 +47,9 @@ def on_page(page: str) -> Column:
 
 
 def plays(log: DataFrame) -> DataFrame:
-    """The events in which a song was played, with ``ts`` also as the instant ``start_time``."""
-    return log.where(on_page(PLAY_PAGE)).withColumn("start_time", F.timestamp_millis("ts"))
+    """The songs played, without the request's details and with ``ts`` also as ``start_time``."""
+    played = log.where(on_page(PLAY_PAGE)).drop("page", "auth", "method", "registration", "status")
+    return played.withColumn("start_time", F.timestamp_millis("ts"))
 
 
 def timed_plays(log: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from starloom.functions.times import Weekdays
 from starloom.music import dimensions as dims
 from starloom.music.matching import PLAY_FIELDS, match_songs, song_index
+from starloom.music.raw_files import read_raw_catalog, read_raw_log
 from starloom.music.tables import CATALOG_RECORD, LOG_RECORD, timed_plays, with_numeric_user
 from starloom.operators.numbering import number_in_order
 from starloom.session import concurrently
@@ -28,15 +29,23 @@ SONGPLAYS = Table("songplays", f"songplay_id bigint, {PLAY_FIELDS}")
 TABLES = [SONGPLAYS, dims.USERS, SONGS, ARTISTS, dims.TIME]
 
 
-def build_star(warehouse: Warehouse, log_dir: str, catalog_dir: str) -> DataFrame:
+def build_star(
+    warehouse: Warehouse, log_dir: str, catalog_dir: str, raw: bool = False
+) -> DataFrame:
     """Rebuild the five tables from the JSON files below two folders, and return the fact.
 
-    ``songplay_id`` counts the plays from 1 in order of arrival.
+    ``songplay_id`` counts the plays from 1 in order of arrival. Set ``raw`` for the files that
+    :mod:`starloom.music.raw_files` describes.
     """
     spark = warehouse.spark
-    warehouse.reset(TABLES)
-    raw_plays = with_numeric_user(timed_plays(read_json_tree(spark, log_dir, LOG_RECORD)))
-    with staged(raw_plays, read_json_tree(spark, catalog_dir, CATALOG_RECORD)) as (plays, catalog):
+    if raw:
+        log, records = read_raw_log(spark, log_dir), read_raw_catalog(spark, catalog_dir)
+    else:
+        log = read_json_tree(spark, log_dir, LOG_RECORD)
+        records = read_json_tree(spark, catalog_dir, CATALOG_RECORD)
+
+    with staged(with_numeric_user(timed_plays(log)), records) as (plays, catalog):
+        warehouse.reset(TABLES)
         songs = dims.FIRST_SONG.apply(dims.song_records(catalog))
         artists = dims.FIRST_ARTIST.apply(dims.artist_records(catalog))
         dimensions = {

@@ -9,13 +9,14 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.functions.times import Weekdays
 from starloom.music import staging
 from starloom.music.dimensions import TIME, time_dimension
 from starloom.music.matching import PLAY_COLUMNS, PLAY_FIELDS, match_songs
-from starloom.music.tables import CATALOG_RECORD, LOG_RECORD
+from starloom.music.tables import CAMEL_CASE_FIELDS, CATALOG_RECORD, LOG_RECORD
 from starloom.operators.joins import Dimension, join_star
 from starloom.session import concurrently
 from starloom.sources.json_files import read_json_paths, read_json_tree
@@ -31,14 +32,7 @@ SONGPLAYS = Table(
 TABLES = [*staging.TABLES, SONGPLAYS]
 
 # Field paths for logs whose field names are in camel case.
-CAMEL_CASE_PATHS = {
-    "first_name": "$.firstName",
-    "item_in_session": "$.itemInSession",
-    "last_name": "$.lastName",
-    "session_id": "$.sessionId",
-    "user_agent": "$.userAgent",
-    "user_id": "$.userId",
-}
+CAMEL_CASE_PATHS = {column: f"$.{field}" for column, field in CAMEL_CASE_FIELDS.items()}
 
 
 def reset_tables(warehouse: Warehouse) -> None:
@@ -72,13 +66,15 @@ def load_tables(
 
 
 def plays_with_names(warehouse: Warehouse) -> DataFrame:
-    """Each stored play with its song's title and its artist's name, once per distinct spelling."""
-    titles = warehouse.read(staging.SONGS.name).select("song_id", "title").distinct()
-    names = warehouse.read(staging.ARTISTS.name).select("artist_id", "name").distinct()
+    """Each stored play once, with its song's title and its artist's name.
+
+    The dimensions hold every version of an id; the spelling that sorts first is shown.
+    """
+    songs, artists = warehouse.read(staging.SONGS.name), warehouse.read(staging.ARTISTS.name)
     return join_star(
         warehouse.read(SONGPLAYS.name),
-        Dimension(titles, ["song_id"]),
-        Dimension(names, ["artist_id"]),
+        Dimension(songs.groupBy("song_id").agg(F.min("title").alias("title")), ["song_id"]),
+        Dimension(artists.groupBy("artist_id").agg(F.min("name").alias("name")), ["artist_id"]),
     ).select("songplay_id", "start_time", "song_id", "title", "artist_id", "name")
 
 

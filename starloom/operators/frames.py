@@ -20,4 +20,4 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     Spark pushes a filter below a projection by copying the projected expression into it, once
     per mention. It cannot do that through a generator.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))

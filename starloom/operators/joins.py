@@ -5,14 +5,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.skew import key_hash, profile_skew
+from starloom.plans.order import has_repeatable_order
 from starloom.plans.sizes import fits_broadcast, shuffle_width
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
+# Salts are hashed to tasks, so it takes several per task to load them evenly.
+_SALTS_PER_TASK = 4
+
 
 class Dimension(NamedTuple):
     """A table to join to, on columns that have the same names and types on both sides."""
@@ -36,26 +40,40 @@ def join_star(fact: DataFrame, *dimensions: Dimension) -> DataFrame:
     for it. For a larger one the fact's hot keys are found first and salted: their rows go to all
     tasks of the shuffle, and only their dimension rows are copied to meet them there.
     """
-    joined = fact
-    for dimension in dimensions:
-        table, on, how = dimension
-        if fits_broadcast(table):
-            joined = joined.join(F.broadcast(table), list(on), how)
-        elif hot_keys := profile_skew(fact, on).hot_keys:
-            joined = _salted_join(joined, dimension, hot_keys)
+    small = [fits_broadcast(dimension.table) for dimension in dimensions]
+    hot = [
+        [] if is_small else profile_skew(fact, dimension.on).hot_keys
+        for dimension, is_small in zip(dimensions, small)
+    ]
+    salts = _SALTS_PER_TASK * shuffle_width(fact.sparkSession)
+    joined = fact.withColumn("_lot", _lot(fact, salts)) if any(hot) else fact
+    for dimension, is_small, hot_keys in zip(dimensions, small, hot):
+        if hot_keys:
+            joined = _salted_join(joined, dimension, hot_keys, salts)
         else:
-            joined = joined.join(table, list(on), how)
-    return joined
+            table = F.broadcast(dimension.table) if is_small else dimension.table
+            joined = joined.join(table, list(dimension.on), dimension.how)
+    return joined.drop("_lot")
+
+
+def _lot(fact: DataFrame, salts: int) -> Column:
+    """A salt that separates even identical rows, and that a task draws alike when it runs again.
+
+    A random salt would lose or double rows when a task is recomputed after an executor is lost.
+    """
+    by_row = has_repeatable_order(fact)
+    place = F.monotonically_increasing_id() if by_row else F.spark_partition_id()
+    return F.pmod(F.hash(place), salts)
 
 
-def _salted_join(rows: DataFrame, dimension: Dimension, hot_keys: list[int]) -> DataFrame:
+def _salted_join(
+    rows: DataFrame, dimension: Dimension, hot_keys: list[int], salts: int
+) -> DataFrame:
     table, on, how = dimension
     if rows.select(*on).dtypes != table.select(*on).dtypes:
         raise TypeError(f"the join columns {list(on)} must have the same types on both sides")
-    salts = shuffle_width(rows.sparkSession)
     is_hot = key_hash(on).isin(hot_keys)
-    # Salting by input partition also separates identical rows, and a rerun task salts alike.
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    salted = rows.withColumn("_salt", F.when(is_hot, F.col("_lot")).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")

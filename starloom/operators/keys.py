@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each non-null key that several rows have, with its ``row_count`` and distinct ``versions``.
 
-    Grouping by whole rows first spreads a hot key's versions and folds its plain copies.
+    Rows are compared by a 128-bit fingerprint, so only keys and fingerprints are shuffled.
+    Grouping by both first spreads a hot key's versions and folds its plain copies.
     """
-    versions = rows.dropna(subset=list(key)).groupBy(*rows.columns).agg(F.count("*").alias("_rows"))
+    keyed = rows.dropna(subset=list(key))
+    versions = keyed.groupBy(*key, *_fingerprint(rows)).agg(F.count("*").alias("_rows"))
     return (
         versions.groupBy(*key)
         .agg(F.sum("_rows").alias("row_count"), F.count("*").alias("versions"))
@@ -25,3 +27,10 @@ def orphan_keys(child: DataFrame, parent: DataFrame, key: Sequence[str]) -> Data
     """Each non-null key of ``child`` that ``parent`` lacks, with its number of ``child_rows``."""
     used = child.dropna(subset=list(key)).groupBy(*key).agg(F.count("*").alias("child_rows"))
     return used.join(parent.select(*key), list(key), "left_anti")
+
+
+def _fingerprint(rows: DataFrame) -> list[Column]:
+    # The hash passes over nulls, so their places are hashed too, and nested values go in as text.
+    values = [F.to_json(name) if "<" in kind else F.col(name) for name, kind in rows.dtypes]
+    parts = [*values, *map(F.isnull, rows.columns)]
+    return [F.xxhash64(F.lit(half), *parts).alias(f"_fingerprint_{half}") for half in range(2)]

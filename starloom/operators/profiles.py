@@ -6,15 +6,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField
 
+from starloom.operators.frames import union_all
+
+# Several narrow aggregates run about twice as fast as one over a dozen text columns.
+_COLUMNS_PER_SCAN = 3
+
 
 def column_summary(rows: DataFrame) -> DataFrame:
-    """One typed row of statistics per column, all from a single scan.
+    """One typed row of statistics per column. On a columnar table each column is read once.
 
     Number columns get a mean, a sample standard deviation and extremes; text columns get their
     extremes in code point order.
     """
-    summaries = F.array(*map(_summary, rows.schema))
-    return rows.agg(summaries.alias("summaries")).select(F.inline("summaries"))
+    fields = sorted(rows.schema, key=lambda field: isinstance(field.dataType, StringType))
+    groups = [fields[i : i + _COLUMNS_PER_SCAN] for i in range(0, len(fields), _COLUMNS_PER_SCAN)]
+    summaries = union_all(rows.agg(F.array(*map(_summary, group)).alias("all")) for group in groups)
+    return summaries.select(F.inline("all")).select("column_name", "figures.*")
 
 
 def time_span(rows: DataFrame, time: str) -> DataFrame:
@@ -25,24 +32,18 @@ def time_span(rows: DataFrame, time: str) -> DataFrame:
 
 
 def _summary(field: StructField) -> Column:
-    value = F.col(f"`{field.name}`")
-
-    def of_numbers(statistic) -> Column:
-        applies = isinstance(field.dataType, NumericType)
-        return statistic(value.cast("double")) if applies else F.lit(None).cast("double")
-
-    def of_text(statistic) -> Column:
-        applies = isinstance(field.dataType, StringType)
-        return statistic(value) if applies else F.lit(None).cast("string")
-
-    return F.struct(
-        F.lit(field.name).alias("column_name"),
-        F.count(value).alias("filled"),
-        (F.count("*") - F.count(value)).alias("nulls"),
-        of_numbers(F.avg).alias("mean"),
-        of_numbers(F.stddev_samp).alias("stddev"),
-        of_numbers(F.min).alias("min_number"),
-        of_numbers(F.max).alias("max_number"),
-        of_text(F.min).alias("min_text"),
-        of_text(F.max).alias("max_text"),
-    )
+    value = "`" + field.name.replace("`", "``") + "`"
+    number = f"double({value if isinstance(field.dataType, NumericType) else 'NULL'})"
+    is_text = isinstance(field.dataType, StringType)
+    statistics = {
+        "filled": f"count({value})",
+        "nulls": f"count(*) - count({value})",
+        "mean": f"avg({number})",
+        "stddev": f"stddev_samp({number})",
+        "min_number": f"min({number})",
+        "max_number": f"max({number})",
+        "min_text": f"min({value})" if is_text else "string(NULL)",
+        "max_text": f"max({value})" if is_text else "string(NULL)",
+    }
+    figures = F.expr(f"struct({', '.join(f'{sql} AS {name}' for name, sql in statistics.items())})")
+    return F.struct(F.lit(field.name).alias("column_name"), figures.alias("figures"))

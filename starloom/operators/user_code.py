@@ -6,14 +6,14 @@ there or defined in the calling script. Nothing else in the library runs Python
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 
 def column_function(code: Callable[..., Any], result_type: str = "string") -> Callable[..., Column]:
@@ -23,8 +23,17 @@ def column_function(code: Callable[..., Any], result_type: str = "string") -> Ca
     """
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
+    def values(column: pa.Array) -> list[Any]:
+        # Going through pandas is several times faster, and exact for these types.
+        if pa.types.is_string(column.type) or pa.types.is_integer(column.type):
+            return column.to_pandas(integer_object_nulls=True).tolist()
+        if pa.types.is_struct(column.type) and not column.null_count:
+            names = column.type.names
+            return [dict(zip(names, row)) for row in zip(*map(values, column.flatten()))]
+        return column.to_pylist()
+
     def on_batch(*columns: pa.Array) -> pa.Array:
-        arguments = zip(*[column.to_pylist() for column in columns])
+        arguments = zip(*map(values, columns))
         return pa.array([None if None in row else code(*row) for row in arguments], arrow_type)
 
     return F.arrow_udf(on_batch, result_type)
@@ -44,15 +53,10 @@ def register_function(
     spark.udf.register(name, column_function(code, result_type))
 
 
-def map_rows(
-    rows: DataFrame, code: Callable[[dict[str, Any]], Mapping[str, Any]], columns: str
-) -> DataFrame:
-    """Turn each row, given as a dict, into a dict with the ``columns`` (in DDL)."""
-    schema = StructType.fromDDL(columns)
-    arrow_schema = to_arrow_schema(schema)
-
-    def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_pylist(list(map(code, batch.to_pylist())), arrow_schema)
+def row_function(code: Callable[[dict[str, Any]], Any], result_type: str = "string") -> Column:
+    """A column whose value is ``code`` applied to the whole row, given as a dict.
 
-    return rows.mapInArrow(on_batches, schema)
+    Select the columns that the code needs first, since every column crosses to Python. Declare a
+    ``struct`` result to return several values.
+    """
+    return column_function(code, result_type)(F.struct("*"))

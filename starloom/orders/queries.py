@@ -40,7 +40,9 @@ def order_revenue_by_year_brand(
 ) -> DataFrame:
     """Revenue by year and brand, for one type of part from the suppliers of one region."""
     regions = REGION.read(spark, data_dir).where(F.col("r_name") == region)
-    nations = join_star(NATION.read(spark, data_dir), _linked(regions, "r_regionkey", "n_regionkey"))
+    nations = join_star(
+        NATION.read(spark, data_dir), _linked(regions, "r_regionkey", "n_regionkey")
+    )
     suppliers = join_star(
         SUPPLIER.read(spark, data_dir), _linked(nations, "n_nationkey", "s_nationkey")
     )

@@ -47,36 +47,23 @@ def load_star(plain: Warehouse, tuned: Warehouse, source_dir: str) -> DataFrame:
     Fact rows with a null are refused. The files are unpacked and parsed only once: each tuned
     table is filled from its plain twin.
     """
-    plain.reset(map(_without_layout, TABLES))
+    plain.reset(map(without_layout, TABLES))
     tuned.reset(TABLES)
 
     def load(table: Table) -> None:
         rows = STAR_FILES.read_gzip(plain.spark, f"{source_dir}/{table.name}", table.columns)
         if table is LINEORDER:
-            _load_complete_rows(plain, _without_layout(table), rows)
+            _load_complete_rows(plain, without_layout(table), rows)
         else:
-            plain.reload(_without_layout(table), rows)
+            plain.reload(without_layout(table), rows)
         tuned.reload(table, plain.read(table.name))
 
     concurrently(plain.spark, *[partial(load, table) for table in TABLES])
     return tuned.read(LINEORDER.name)
 
 
-def discounts_by_date(star: Warehouse) -> DataFrame:
-    """Discounts on known parts per order date, from either layout."""
-    return star.spark.sql(
-        """
-        SELECT lo_orderdate AS order_date_key, sum(lo_extendedprice * lo_discount) AS revenue
-        FROM {lineorder}, {part}
-        WHERE lo_partkey = p_partkey
-        GROUP BY lo_orderdate
-        """,
-        lineorder=star.read("lineorder"),
-        part=star.read("part"),
-    )
-
-
-def _without_layout(table: Table) -> Table:
+def without_layout(table: Table) -> Table:
+    """The plain twin of a tuned table."""
     return replace(table, bucket_by=None, sort_by=())
 
 

@@ -1,0 +1,18 @@
+"""Whether a DataFrame's rows come in the same order when a lost task runs again."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+_ROW_BY_ROW = {"Project", "Filter", "Generate"}
+_FIXED_SOURCES = {"LocalRelation", "Range"}
+
+
+def has_repeatable_order(rows: DataFrame) -> bool:
+    """True for row-by-row steps over files. After a shuffle, order depends on the network."""
+    step = rows._jdf.queryExecution().optimizedPlan()
+    while step.nodeName() in _ROW_BY_ROW:
+        step = step.child()
+    if step.nodeName() == "LogicalRelation":
+        return step.relation().getClass().getSimpleName() == "HadoopFsRelation"
+    return step.nodeName() in _FIXED_SOURCES

@@ -61,7 +61,9 @@ def probe_start_time_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.start_time_dimension(_tests(spark, data_dir))
 
 
-def probe_daily_stream(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+def probe_daily_stream(
+    spark: SparkSession, data_dir: str, table_dir: str | None = None
+) -> DataFrame:
     """Stream the lines into a table with each test once. Pass the same ``table_dir`` to resume."""
     table_dir = table_dir or work_folder(spark, "daily_tests")
     return update_tests(PROBE_LINES.stream(spark, data_dir), table_dir)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.json_values import (
@@ -35,7 +35,7 @@ def accepted_tests(lines: DataFrame) -> DataFrame:
 
 
 def misfits(lines: DataFrame) -> DataFrame:
-    """One row per declared field of a line that is ``missing``, of ``wrong_type`` or a ``bad_time``.
+    """One row per declared field that is ``missing``, of the ``wrong_type`` or a ``bad_time``.
 
     A line that is not one JSON object gives a single row, with the problem ``not_object``.
     """
@@ -61,10 +61,15 @@ def misfits(lines: DataFrame) -> DataFrame:
 
 def discover_fields(lines: DataFrame) -> DataFrame:
     """Every top-level field of any line, the kind that fits all its values, and how many it has."""
-    entries = F.explode(parse_object_entries(F.col("line"))).alias("field", "value")
-    sightings = lines.select(entries).groupBy("field", json_kind(F.col("value")).alias("kind")).count()
+    parsed = lines.select(parse_object_entries(F.col("line")).alias("entries"))
+    sightings = (
+        parsed.select(F.explode_outer("entries").alias("field", "value"))
+        .where(F.col("field").isNotNull())
+        .groupBy("field", json_kind(F.col("value")).alias("kind"))
+        .count()
+    )
 
-    def all_are(*kinds: str):
+    def all_are(*kinds: str) -> Column:
         return F.bool_and(F.col("kind").isin(*kinds))
 
     kind = F.when(all_are("integer"), "integer").when(all_are("integer", "number"), "number")

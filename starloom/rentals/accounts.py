@@ -68,8 +68,8 @@ def reward_earners(
         .agg(F.count("*").alias("purchases"), money_sum("amount").alias("total_amount"))
         .where((F.col("purchases") > min_purchases) & (F.col("total_amount") > min_amount))
     )
-    contacts = tables.customers.select("customer_id", "store_id", "first_name", "last_name", "email")
-    return contacts.join(spenders, "customer_id")
+    contact = ["customer_id", "store_id", "first_name", "last_name", "email"]
+    return tables.customers.select(*contact).join(spenders, "customer_id")
 
 
 def customer_list(customers: DataFrame) -> DataFrame:

@@ -21,6 +21,19 @@ RENTAL_STAR_BUILD = f"""
     FROM {_SALES}
 """
 
+RENTAL_REFUSED_PAYMENTS = """
+    SELECT p.*, CASE WHEN c.customer_id IS NULL THEN 'customer'
+                     WHEN r.rental_id IS NULL THEN 'rental' WHEN i.inventory_id IS NULL THEN 'copy'
+                     WHEN f.film_id IS NULL THEN 'film' WHEN s.store_id IS NULL THEN 'store'
+                END AS missing
+    FROM film_payments p LEFT JOIN film_customers c ON p.customer_id = c.customer_id
+    LEFT JOIN film_rentals r ON p.rental_id = r.rental_id
+    LEFT JOIN film_inventory i ON r.inventory_id = i.inventory_id
+    LEFT JOIN film_titles f ON i.film_id = f.film_id
+    LEFT JOIN film_stores s ON i.store_id = s.store_id
+    WHERE missing IS NOT NULL
+"""
+
 RENTAL_DIM_DATE = """
     SELECT strftime(d, '%Y%m%d')::INT AS date_key, d AS date, year(d)::INT AS year,
            quarter(d)::INT AS quarter, month(d)::INT AS month, day(d)::INT AS day,
@@ -111,7 +124,9 @@ TOP_CUSTOMER_DISTRICTS = """
     GROUP BY district ORDER BY addresses DESC, district LIMIT 10
 """
 
-_FILM_CATEGORIES = "(SELECT film_id, unnest(list_distinct(categories)) AS category FROM film_titles)"
+_FILM_CATEGORIES = """(
+    SELECT film_id, unnest(list_distinct(categories)) AS category FROM film_titles
+)"""
 
 REVENUE_BY_CATEGORY = f"""
     SELECT category, {_TOTAL} AS total_sales
@@ -184,7 +199,7 @@ FILM_STOCK_BY_STORE = f"""
 """
 
 _ROLES = """(
-    SELECT film_id, title, film_language, position, entry.actor_id, entry.first_name, entry.last_name
+    SELECT film_id, title, film_language, position, entry.*
     FROM (SELECT *, unnest(actors) AS entry, generate_subscripts(actors, 1)::INT AS position
           FROM film_titles)
 )"""

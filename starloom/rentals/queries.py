@@ -30,6 +30,12 @@ def rental_star_build(
     return _stored_star(spark, data_dir, load_date).read("fact_sales")
 
 
+def rental_refused_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payments that the star leaves out, each with the first link that is ``missing``."""
+    traced = star.trace_payments(RentalTables.in_folder(spark, data_dir))
+    return traced.dropna(subset="missing").drop("film_id", "store_id")
+
+
 def rental_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The star's date dimension."""
     return star.date_dimension(PAYMENTS.read(spark, data_dir))
@@ -72,7 +78,8 @@ def revenue_dice(
 
 def revenue_roll_up(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The best cells once cities are rolled up into countries."""
-    return _day_rating_city(spark, data_dir).change_level("city", "country").top(k, F.asc("country"))
+    by_country = _day_rating_city(spark, data_dir).change_level("city", "country")
+    return by_country.top(k, F.asc("country"))
 
 
 def revenue_drill_down(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
@@ -235,7 +242,8 @@ def _stored_star(spark: SparkSession, data_dir: str, load_date: date | None = No
 
 
 def _day_rating_city(spark: SparkSession, data_dir: str) -> Cube:
-    return Cube(sales(RentalTables.in_folder(spark, data_dir)), ["day", "rating", "city"], "revenue")
+    all_sales = sales(RentalTables.in_folder(spark, data_dir))
+    return Cube(all_sales, ["day", "rating", "city"], "revenue")
 
 
 def _by_month_and_store_country(all_sales: DataFrame) -> DataFrame:

@@ -18,7 +18,8 @@ _TITLE_REPORT = ["title", "month", "city"]
 
 def top_titles(tables: RentalTables, k: int) -> DataFrame:
     films = _revenue_per(tables, "film_id").join(tables.films, "film_id")
-    return films.select("film_id", "title", "revenue").orderBy(F.desc("revenue"), "film_id").limit(k)
+    titled = films.select("film_id", "title", "revenue")
+    return titled.orderBy(F.desc("revenue"), "film_id").limit(k)
 
 
 def top_cities(tables: RentalTables, k: int) -> DataFrame:

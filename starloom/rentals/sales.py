@@ -13,7 +13,16 @@ from starloom.operators.joins import Dimension, join_star, lookup
 from starloom.rentals.tables import RentalTables
 
 # The columns of a sale that reports can group by; ``revenue`` is its amount.
-SALE_ATTRIBUTES = ["day", "month", "title", "rating", "district", "city", "country", "store_country"]
+SALE_ATTRIBUTES = [
+    "day",
+    "month",
+    "title",
+    "rating",
+    "district",
+    "city",
+    "country",
+    "store_country",
+]
 
 
 def copies_of_rentals(tables: RentalTables, *details: Dimension) -> DataFrame:

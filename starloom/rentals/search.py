@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.stemming import english_stem
 from starloom.functions.text import search_terms, sorted_join
+from starloom.operators.spread import spread
 from starloom.storage.lake import read_table, write_table
 
 _FILM = ["film_id", "title", "description"]
@@ -29,8 +30,8 @@ class FilmSearch:
 
     def index_terms(self, films: DataFrame) -> None:
         """Store each film with its distinct terms."""
-        terms = _terms(F.concat_ws(" ", "title", "description"))
-        write_table(films.select(*_FILM, terms.alias("terms")), self._films_dir)
+        text = F.concat_ws(" ", "title", "description")
+        write_table(_with_terms(spread(films).select(*_FILM), text), self._films_dir)
 
     def index_stems(self) -> None:
         """Store the stem of every stored term. Each term is stemmed once, however common it is."""
@@ -57,8 +58,8 @@ class FilmSearch:
         return found.select(*_FILM, sorted_join(matched).alias("matched_terms"))
 
     def _query_terms(self, words: Sequence[str]) -> DataFrame:
-        terms = F.explode(_terms(F.lit(" ".join(words))))
-        return self.spark.range(0, 1, numPartitions=1).select(terms.alias("term"))
+        query = _with_terms(self.spark.range(0, 1, numPartitions=1), F.lit(" ".join(words)))
+        return query.select(F.explode("terms").alias("term"))
 
     def _having_one_of_each(self, choices: list[list[str]]) -> DataFrame:
         """A query without any term finds nothing."""
@@ -72,9 +73,11 @@ class FilmSearch:
         return read_table(self.spark, self._films_dir, columns)
 
 
-def _terms(text: Column) -> Column:
-    stop_words = " ".join(StopWordsRemover.loadDefaultStopWords("english"))
-    return F.array_except(search_terms(text), F.split(F.lit(stop_words), " "))
+def _with_terms(rows: DataFrame, text: Column) -> DataFrame:
+    """Add ``terms``, the distinct terms of ``text`` that are not stop words."""
+    stop_words = filter(str.isalpha, StopWordsRemover.loadDefaultStopWords("english"))
+    kept = F.expr(f"filter(terms, term -> term NOT IN {tuple(stop_words)})")
+    return rows.withColumn("terms", search_terms(text)).withColumn("terms", kept)
 
 
 def _text_array(texts: Iterable[str]) -> Column:

@@ -13,7 +13,7 @@ _LATEST_RENTAL = KeepLast(["inventory_id"], order=["rental_date", "rental_id"])
 
 def copy_status(tables: RentalTables) -> DataFrame:
     """Every copy with ``in_stock``, and the customer of its latest open rental if it is out."""
-    rentals = _open_rentals(tables).select("inventory_id", "rental_date", "rental_id", "customer_id")
+    rentals = _open_rentals(tables).drop("return_date", "staff_id", "last_update")
     return tables.inventory.join(_LATEST_RENTAL.apply(rentals), "inventory_id", "left").select(
         "inventory_id",
         "film_id",

@@ -27,6 +27,7 @@ class CsvFormat:
 
     With ``keep_empty``, ``""`` is an empty text and a bare empty field is null; otherwise both
     are null. ``multiline`` allows line breaks inside quotes, at the price of one task per file.
+    Files with a header may end their lines in any way; others must use ``line_ending``.
     """
 
     separator: str = ","
@@ -34,6 +35,7 @@ class CsvFormat:
     quote_all: bool = False
     keep_empty: bool = False
     multiline: bool = True
+    line_ending: str = "\n"
 
     def read(
         self, spark: SparkSession, paths: str | list[str], schema: StructType | str
@@ -65,7 +67,7 @@ class CsvFormat:
     ) -> None:
         """Replace the folder ``path`` with one file per task and partition."""
         rows.write.partitionBy(*partition_by).options(**self._dialect()).options(
-            lineSep="\n",
+            lineSep=self.line_ending,
             quoteAll=self.quote_all,
             timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
             timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
@@ -77,7 +79,11 @@ class CsvFormat:
         return self.read(rows.sparkSession, path, rows.schema)
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:
-        return spark.read.options(**self._dialect()).options(
+        # Left to itself, the parser takes the first line break it meets for the line ending.
+        # Without a header, that may be one inside a value.
+        must_be_told = self.multiline and not self.header
+        line_ending = {"lineSep": self.line_ending} if must_be_told else {}
+        return spark.read.options(**self._dialect(), **line_ending).options(
             multiLine=self.multiline,
             nullValue=_UNUSED_NULL_MARKER if self.keep_empty else "",
             recursiveFileLookup=True,
@@ -88,6 +94,7 @@ class CsvFormat:
             "sep": self.separator,
             "header": self.header,
             "escape": '"',
+            "charToEscapeQuoteEscaping": '"',
             "ignoreLeadingWhiteSpace": False,
             "ignoreTrailingWhiteSpace": False,
         }

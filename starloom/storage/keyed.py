@@ -71,23 +71,25 @@ class KeyedTable:
         """
         self.create_if_absent(rows)
         parts = self._live_parts()
-        number = parts[-1].last + 1 if parts else 0
-        if batch_id is not None and batch_id < number:
+        last_batch = self._last_batch(parts)
+        if batch_id is not None and batch_id <= last_batch:
             return
-        part, absorbed = _Part(number, max(number, batch_id or 0)), []
+        number = parts[-1].last + 1 if parts else 0
+        part, absorbed = _Part(number, number), []
         while parts and parts[-1].merges <= part.merges:
             absorbed.append(parts.pop())
             part = _Part(absorbed[-1].first, part.last)
         state = self._conformed(self.rule.start(rows))
         if absorbed:
             state = state.unionByName(self._scan(absorbed))
-        self._commit(part, self.rule.reduce(state))
+        self._commit(part, self.rule.reduce(state), last_batch if batch_id is None else batch_id)
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
         """Replace the stored rows with ``change(rows)`` in one folder; by default only compact."""
         parts = self._live_parts()
         if parts:
-            self._commit(_Part(0, parts[-1].last + 1), self._conformed(change(self._state(parts))))
+            changed = self._conformed(change(self._state(parts)))
+            self._commit(_Part(0, parts[-1].last + 1), changed, self._last_batch(parts))
 
     def read(self) -> DataFrame:
         """The table as of the last finished merge."""
@@ -117,6 +119,10 @@ class KeyedTable:
                 live.append(part)
         return live
 
+    def _last_batch(self, parts: Sequence[_Part]) -> int:
+        """The id of the last stream batch in the table, which every commit marker records."""
+        return int(self._folder.read_text(f"{_COMMITS}/{parts[-1].name}")) if parts else -1
+
     def _schema(self) -> StructType:
         return StructType.fromJson(json.loads(self._folder.read_text(_SCHEMA)))
 
@@ -134,8 +140,8 @@ class KeyedTable:
         stored = self._scan(parts)
         return self.rule.reduce(stored) if len(parts) > 1 else stored
 
-    def _commit(self, part: _Part, state: DataFrame) -> None:
+    def _commit(self, part: _Part, state: DataFrame, last_batch: int) -> None:
         if self._clustered:
             state = state.repartitionByRange(*self.rule.key).sortWithinPartitions(*self.rule.key)
         state.write.parquet(f"{self.path}/{part.name}", "overwrite")
-        self._folder.publish_text(f"{_COMMITS}/{part.name}")
+        self._folder.publish_text(f"{_COMMITS}/{part.name}", str(last_batch))

@@ -35,7 +35,7 @@ def keep_current(table: KeyedTable, stream: DataFrame) -> DataFrame:
     """Merge all new rows of a stream into a table exactly once, and return the table.
 
     The checkpoint lives inside the table's folder because batch ids tie the two together.
-    For the same reason the stream must be the table's only writer.
+    For the same reason only one stream may feed a table.
     """
     table.create_if_absent(stream)
     catch_up(stream, f"{table.path}/_checkpoint", table.merge)

@@ -26,7 +26,9 @@ def access_largest_responses(spark: SparkSession, data_dir: str, k: int = 10) ->
     return reports.largest_responses(_requests(spark, data_dir), k)
 
 
-def approx_frequent_endpoints(spark: SparkSession, data_dir: str, share: float = 0.005) -> DataFrame:
+def approx_frequent_endpoints(
+    spark: SparkSession, data_dir: str, share: float = 0.005
+) -> DataFrame:
     """The endpoints that draw a notable share of all requests, with estimated counts."""
     return reports.frequent_endpoints(_requests(spark, data_dir), share)
 

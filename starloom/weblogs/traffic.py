@@ -20,7 +20,8 @@ HOURLY_TOTALS = Accumulate(
 
 def update_traffic(line_stream: DataFrame, table_dir: str) -> DataFrame:
     """Add a stream's new lines to the totals of their own UTC hour, and return all totals."""
-    timed = with_costly_column(requests(line_stream), "hour_start", utc_hour_start(F.col("utc_time")))
+    hour_start = utc_hour_start(F.col("utc_time"))
+    timed = with_costly_column(requests(line_stream), "hour_start", hour_start)
     single_requests = timed.where(F.col("hour_start").isNotNull()).select(
         "hour_start",
         "response_code",

@@ -15,6 +15,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # Id columns whose values a query is free to choose; SQL states the other columns.
 FREE_IDS = {"songplay_id", "sales_key"}
@@ -24,9 +26,20 @@ def data_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], name))
 
 
-def rows_of(frame: DataFrame) -> list[tuple]:
+def arrow_table(rows: list, columns: str) -> pa.Table:
+    """Rows are tuples in the order of ``columns``, or dicts in which a missing column is null."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, schema)
+
+
+def frame(spark: SparkSession, rows: list, columns: str) -> DataFrame:
+    return spark.createDataFrame(arrow_table(rows, columns), columns)
+
+
+def rows_of(result: DataFrame) -> list[tuple]:
     """All rows as tuples, in a fixed order with nulls first."""
-    return _sorted_rows(frame.toArrow())
+    return _sorted_rows(result.toArrow())
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -37,9 +50,9 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(database.sql(sql).arrow())
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The same column names, types and rows, in any row order; doubles may differ by rounding."""
-    expected, actual = run_sql(sql, data_dir), frame.toArrow()
+    expected, actual = run_sql(sql, data_dir), result.toArrow()
     free = FREE_IDS.intersection(actual.column_names).difference(expected.column_names)
     actual = actual.drop_columns(list(free))
     assert _columns(actual) == _columns(expected)
@@ -57,9 +70,9 @@ def queries_with_sql(queries: ModuleType, expected: ModuleType) -> dict[str, tup
     }
 
 
-def largest_task_share(frame: DataFrame) -> float:
+def largest_task_share(result: DataFrame) -> float:
     """The share of a result's rows that the busiest task of its last stage produces."""
-    tasks = frame.select("*", F.spark_partition_id().alias("task")).toArrow()["task"]
+    tasks = result.select("*", F.spark_partition_id().alias("task")).toArrow()["task"]
     return max(tasks.value_counts().field("counts").to_pylist()) / len(tasks)
 
 
