@@ -25,6 +25,7 @@ from starloom.storage.work import staged
 from starloom.streaming.catch_up import catch_up
 from starloom.streaming.files import stream_json_tree
 
+_SONGPLAYS = f"line_id bigint, {PLAY_FIELDS}"
 _SONG_INDEX = "title string, artist_name string, duration double, song_id string, artist_id string"
 
 
@@ -56,29 +57,28 @@ class IncrementalStar:
         catch_up(with_numeric_user(timed_plays(log)), f"{self.star_dir}/_checkpoint", self._load)
 
     def songplays(self) -> DataFrame:
-        columns = f"line_id bigint, {PLAY_FIELDS}"
-        return read_table(self.spark, f"{self.star_dir}/songplays", columns)
+        return read_table(self.spark, f"{self.star_dir}/songplays", _SONGPLAYS)
 
     def _load(self, batch: DataFrame, batch_id: int) -> None:
+        plays_dir = f"{self.star_dir}/songplays/batch={batch_id}"
         with staged(batch) as (plays,):
             concurrently(
                 self.spark,
-                lambda: self._write_plays(plays, batch_id),
+                lambda: write_table(self._matched(plays), plays_dir),
                 lambda: self.users.merge(dims.user_records(plays), batch_id),
                 lambda: self.time.merge(dims.time_dimension(plays, Weekdays.MONDAY_0), batch_id),
             )
-        self._check_keys()
+        self._check_keys(read_table(self.spark, plays_dir, _SONGPLAYS))
 
-    def _write_plays(self, plays: DataFrame, batch_id: int) -> None:
+    def _matched(self, plays: DataFrame) -> DataFrame:
         index = read_table(self.spark, f"{self.star_dir}/song_index", _SONG_INDEX)
-        fact = match_songs(plays, index, "left").select("line_id", *PLAY_COLUMNS)
-        write_table(fact, f"{self.star_dir}/songplays/batch={batch_id}")
+        return match_songs(plays, index, "left").select("line_id", *PLAY_COLUMNS)
 
-    def _check_keys(self) -> None:
+    def _check_keys(self, new_plays: DataFrame) -> None:
         """Fail on a null key. Parquet's null counts answer the filters without reading rows."""
         keys = {"songplays": "start_time", **dims.DIMENSION_KEYS}
         tables = {
-            "songplays": self.songplays(),
+            "songplays": new_plays,
             "users": self.users.read(),
             "songs": self.songs.read(),
             "artists": self.artists.read(),

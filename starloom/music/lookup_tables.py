@@ -19,11 +19,15 @@ _RENAMED = {"artist": "artist_name", "song": "song_title", "length": "song_lengt
 
 
 class _LookupTable:
+    """A table that is read in ranges of its key keeps neighbouring keys in the same file."""
+
     key: ClassVar[list[str]]
     values: ClassVar[list[str]]
+    read_in_ranges: ClassVar[bool] = True
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = KeyedTable(spark, path, KeepLast(self.key, ["line_id"]), clustered=True)
+        rule = KeepLast(self.key, order=["line_id"])
+        self._table = KeyedTable(spark, path, rule, clustered=self.read_in_ranges)
 
     def load(self, log: DataFrame) -> DataFrame:
         """Create the table if absent, upsert the events that name an artist, and return it."""
@@ -46,6 +50,7 @@ class SessionItems(_LookupTable):
 
     key = ["session_id", "item_in_session"]
     values = ["artist_name", "song_title", "song_length"]
+    read_in_ranges = False
 
     def song_at(self, session_id: int = 338, item_in_session: int = 4) -> DataFrame:
         return self._lookup(session_id, item_in_session)

@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 
 from starloom.functions.numbers import flag
 from starloom.operators.skew import SkewProfile, key_hash, number_list, profile_skew, range_index
-from starloom.plans.sizes import broadcast_limit
 
 _BEFORE_ALL_TIMES = -(2**63)
-_BYTES_PER_SLICE = 128
+_ORDER = ["_time", "_serial"]
 _SLICE = ["_range", "_tie_range"]
 
 
@@ -42,33 +41,32 @@ def running_count(
     """
     instant, serial = F.coalesce(F.col(time), F.lit(_BEFORE_ALL_TIMES)), F.col(row_id)
     marked = rows.withColumns({"_time": instant, "_serial": serial, "_counted": flag(counted)})
-    profile = profile_skew(marked, key, ranged=["_time", "_serial"])
+    profile = profile_skew(marked, key, ranged=_ORDER)
+    # The window and the join below share these keys, and so one shuffle and one sort. The struct
+    # makes null keys match, and the hash in front of it makes sorting fast.
+    slice_keys = {"_hash": F.xxhash64(*key, *_SLICE), "_slice": F.struct(*key, *_SLICE)}
     sliced = marked.withColumns(_slice_columns(key, profile))
 
     direction = F.desc if backwards else F.asc
     depth = 2 if split_ties else 1
-    within_slice = Window.partitionBy(*key, *_SLICE).orderBy(
-        *map(direction, ["_time", "_serial"][:depth])
-    )
-    counts = sliced.withColumn(name, F.sum("_counted").over(within_slice))
+    within_slice = Window.partitionBy(*slice_keys).orderBy(*map(direction, _ORDER[:depth]))
+    counts = sliced.withColumns(slice_keys).withColumn(name, F.sum("_counted").over(within_slice))
     if not profile.hot_keys:
         return counts.select(*rows.columns, name)
 
     # Unless ties are split, the slices of one time are peers in this window, so each of them is
     # handed the totals of the others.
     across_slices = Window.partitionBy(*key).orderBy(*map(direction, _SLICE[:depth]))
-    slice_id = F.struct(*key, *_SLICE).alias("_slice")
     carried = (
         sliced.where(key_hash(key).isin(profile.hot_keys))
         .groupBy(*key, *_SLICE)
         .agg(F.sum("_counted").alias("_total"))
-        .select(slice_id, (F.sum("_total").over(across_slices) - F.col("_total")).alias("_carried"))
+        .withColumn("_carried", F.sum("_total").over(across_slices) - F.col("_total"))
+        .withColumns(slice_keys)
+        .select(*slice_keys, "_carried")
     )
-    if _most_slices(profile) * _BYTES_PER_SLICE <= broadcast_limit(rows.sparkSession):
-        carried = F.broadcast(carried)
     total = F.col(name) + F.coalesce("_carried", F.lit(0))
-    joined = counts.select("*", slice_id).join(carried, "_slice", "left")
-    return joined.select(*rows.columns, total.alias(name))
+    return counts.join(carried, list(slice_keys), "left").select(*rows.columns, total.alias(name))
 
 
 def _slice_columns(key: Sequence[str], profile: SkewProfile) -> dict[str, Column]:
@@ -92,8 +90,3 @@ def _crowded_times(profile: SkewProfile) -> list[int]:
     """Times shared by more rows than a range should hold: they occur as several quantiles."""
     repeats = Counter(profile.quantiles["_time"])
     return [time for time, count in repeats.items() if count > 1 and time < 2**63 - 1]
-
-
-def _most_slices(profile: SkewProfile) -> int:
-    ranges = len(profile.quantiles["_time"]) + 1
-    return len(profile.hot_keys) * ranges * (1 + len(_crowded_times(profile)))

@@ -22,13 +22,9 @@ def estimated_bytes(rows: DataFrame) -> int | None:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     size = estimated_bytes(rows)
-    return size is not None and size <= broadcast_limit(rows.sparkSession)
-
-
-def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes the session allows in a broadcast; negative if it allows none."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return size is not None and size <= limit
 
 
 def shuffle_width(spark: SparkSession) -> int:

@@ -34,6 +34,11 @@ class PlanSummary:
     def shuffles(self) -> int:
         return self.steps["Exchange"]
 
+    def shuffles_of(self, column: str) -> int:
+        """How many shuffles carry a column, which tells those of rows from those of totals."""
+        inputs = re.findall(r"^\(\d+\) Exchange\nInput (.*)$", self.text, re.MULTILINE)
+        return sum(column in re.findall(r"(\w+)#", listed) for listed in inputs)
+
     @property
     def broadcasts(self) -> int:
         return self.steps["BroadcastExchange"]

@@ -198,6 +198,10 @@ FILM_STOCK_BY_STORE = f"""
     FROM ({INVENTORY_STATUS}) GROUP BY ALL
 """
 
+FILM_COPIES_IN_STOCK = f"""
+    SELECT film_id, store_id, inventory_id FROM ({INVENTORY_STATUS}) WHERE in_stock
+"""
+
 _ROLES = """(
     SELECT film_id, title, film_language, position, entry.*
     FROM (SELECT *, unnest(actors) AS entry, generate_subscripts(actors, 1)::INT AS position

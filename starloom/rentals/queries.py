@@ -187,6 +187,16 @@ def film_stock_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock.stock_by_store(tables)
 
 
+def film_copies_in_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The copies on the shelf for every film and store, asked through the SQL table function."""
+    tables = RentalTables.in_folder(spark, data_dir)
+    register_stock_functions(spark, tables)
+    return spark.sql(
+        "SELECT * FROM {stocked} AS s, LATERAL film_in_stock(s.film_id, s.store_id)",
+        stocked=tables.inventory.select("film_id", "store_id").distinct(),
+    )
+
+
 def film_cast_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each film per category, with its cast as one text."""
     return casts.cast_lists(FILMS.read(spark, data_dir))

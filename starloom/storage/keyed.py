@@ -46,8 +46,8 @@ class _Part(NamedTuple):
 class KeyedTable:
     """The table at ``path``, whose ``rule`` says what happens when a key comes again.
 
-    A ``clustered`` table keeps its rows in key order. That costs a shuffle per merge and lets
-    a lookup skip all row groups but those of its key.
+    Every file is sorted by key, so a lookup skips most of it. In a ``clustered`` table the files
+    also hold separate ranges of keys, which costs a second shuffle per merge.
     """
 
     def __init__(
@@ -124,6 +124,8 @@ class KeyedTable:
         return int(self._folder.read_text(f"{_COMMITS}/{parts[-1].name}")) if parts else -1
 
     def _schema(self) -> StructType:
+        if not self._folder.exists(_SCHEMA):
+            raise FileNotFoundError(f"there is no keyed table at {self.path}")
         return StructType.fromJson(json.loads(self._folder.read_text(_SCHEMA)))
 
     def _conformed(self, state: DataFrame) -> DataFrame:
@@ -142,6 +144,7 @@ class KeyedTable:
 
     def _commit(self, part: _Part, state: DataFrame, last_batch: int) -> None:
         if self._clustered:
-            state = state.repartitionByRange(*self.rule.key).sortWithinPartitions(*self.rule.key)
-        state.write.parquet(f"{self.path}/{part.name}", "overwrite")
+            state = state.repartitionByRange(*self.rule.key)
+        in_order = state.sortWithinPartitions(*self.rule.key)
+        in_order.write.parquet(f"{self.path}/{part.name}", "overwrite")
         self._folder.publish_text(f"{_COMMITS}/{part.name}", str(last_batch))

@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 from starloom.storage.files import Folder
 from starloom.storage.work import work_folder
 
+_BUCKETS = "_buckets"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -39,8 +41,8 @@ class Warehouse:
     """A namespace whose Parquet tables live in the folders ``root/<table>``.
 
     The tables are external, so they outlive a session without a lasting catalog: creating them
-    again finds their rows. Such a session must be given the ``buckets`` they were written with,
-    which default to one per core.
+    again finds their rows. ``buckets`` defaults to one per core, and is fixed for the folder once
+    a bucketed table has been created in it.
     """
 
     def __init__(
@@ -48,8 +50,11 @@ class Warehouse:
     ) -> None:
         self.spark = spark
         self.namespace = namespace
-        self.buckets = buckets or spark.sparkContext.defaultParallelism
         self._folder = Folder(spark, root)
+        fixed = int(self._folder.read_text(_BUCKETS)) if self._folder.exists(_BUCKETS) else None
+        if fixed and buckets and fixed != buckets:
+            raise ValueError(f"the tables in {root} have {fixed} buckets, not {buckets}")
+        self.buckets = fixed or buckets or spark.sparkContext.defaultParallelism
 
     @classmethod
     def in_work_folder(cls, spark: SparkSession, label: str) -> Warehouse:
@@ -135,6 +140,8 @@ class Warehouse:
         if table.partition_by:
             layout.append(f"PARTITIONED BY ({_quoted(table.partition_by)})")
         if table.bucket_by:
+            if not self._folder.exists(_BUCKETS):
+                self._folder.publish_text(_BUCKETS, str(self.buckets))
             order = ", ".join(map(_quoted, table.sort_by or [table.bucket_by]))
             layout.append(
                 f"CLUSTERED BY ({_quoted(table.bucket_by)}) SORTED BY ({order})"

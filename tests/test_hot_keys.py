@@ -68,6 +68,7 @@ def test_running_count_equals_plain_window(events, no_broadcast, backwards, spli
         backwards=backwards,
         split_ties=split_ties,
     )
+    assert PlanSummary.of(counted).shuffles_of("serial") == 1
     assert rows_of(counted) == rows_of(events.withColumn("n", F.count_if("counted").over(window)))
     assert largest_task_share(counted) < FAIR_SHARE
 

@@ -127,7 +127,7 @@ def test_incremental_star_survives_a_stop_and_a_late_file(spark, folders, tmp_pa
 
     write_lines(log_dir / "late/a.json", [*EVENTS[:2], event(0, ts=EVENTS[2]["ts"])])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(IncrementalStar, "_check_keys", lambda star: 1 / 0)
+        patch.setattr(IncrementalStar, "_check_keys", lambda star, plays: 1 / 0)
         update_star(spark, star_dir, str(log_dir))
 
     fact = update_star(spark, star_dir, str(log_dir))

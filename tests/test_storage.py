@@ -116,6 +116,13 @@ class TestWarehouse:
             warehouse.append_once(self.RUNS, spark.range(1), run)
         assert rows_of(warehouse.read("runs")) == [(0, "10:00"), (0, "11:00")]
 
+    def test_the_number_of_buckets_stays_with_the_files(self, spark, tmp_path):
+        first = Warehouse(spark, "three_buckets", str(tmp_path), buckets=3)
+        first.create([Table("numbers", "id bigint", bucket_by="id")])
+        assert Warehouse(spark, "reopened", str(tmp_path)).buckets == 3
+        with pytest.raises(ValueError, match="have 3 buckets"):
+            Warehouse(spark, "reopened", str(tmp_path), buckets=5)
+
 
 def test_work_folders_are_on_shared_storage(spark):
     folder = work_folder(spark, "x")
