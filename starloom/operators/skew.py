@@ -59,8 +59,9 @@ def profile_skew(rows: DataFrame, key: Sequence[str], ranged: Sequence[str] = ()
 
 
 def number_list(values: Sequence[float], element_type: str = "bigint") -> Column:
-    """A constant array, built in one call however long it is."""
-    return F.expr(f"cast(array({', '.join(map(repr, values))}) AS array<{element_type}>)")
+    """A constant array. It crosses to the JVM as one text, which is quick however long it is."""
+    items = F.split(F.lit(",".join(map(repr, values))), ",") if values else F.array()
+    return items.cast(f"array<{element_type}>")
 
 
 def range_index(value: Column, cuts: Column, cut_count: int) -> Column:
