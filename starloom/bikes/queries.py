@@ -23,9 +23,11 @@ def bike_monthly_traffic(
     return traffic.store_monthly_traffic(BIKE_TRIPS.read(spark, data_dir), table_dir, months)
 
 
-def bike_rider_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+def bike_rider_cohorts(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Rebuild the rider tables, and return the trips of old and young riders per birth year."""
-    warehouse = Warehouse.in_work_folder(spark, "riders")
+    warehouse = warehouse or Warehouse.in_work_folder(spark, "riders")
     stations = stations_from_lines(LOOKUP_LINES.read(spark, data_dir))
     riders.rebuild_rider_tables(warehouse, BIKE_TRIPS.read(spark, data_dir), stations)
     return riders.cohort_summary(warehouse)

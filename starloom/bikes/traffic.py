@@ -65,7 +65,8 @@ def pair_matrix(trips: DataFrame) -> DataFrame:
         F.collect_list("id").alias("destinations")
     )
     origins = stations.withColumn("strip", F.explode(F.sequence(F.lit(0), F.lit(strip_count - 1))))
-    cells = origins.join(strips, "strip").select("id", F.explode("destinations")).toDF(*pair)
+    paired = origins.repartition(strip_count, "strip").join(strips, "strip")
+    cells = paired.select("id", F.explode("destinations")).toDF(*pair)
     return cells.join(ridden, pair, "left").fillna(0, "trips")
 
 

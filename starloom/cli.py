@@ -32,12 +32,12 @@ from starloom.music import (
 )
 from starloom.orders import bulk_load, reviews
 from starloom.orders import star as order_star
+from starloom.probes import daily, lookups
 from starloom.probes import keys as probe_keys
 from starloom.probes import star as probe_star
 from starloom.rentals import files as rental_files
 from starloom.session import build_session
 from starloom.sources.database import Database
-from starloom.steps import calculate_facts
 from starloom.storage.lake import write_table
 from starloom.storage.warehouse import Warehouse
 from starloom.weblogs import parsing, traffic
@@ -48,6 +48,7 @@ JOBS: dict[str, Callable] = {
     "reset_warehouse_star": warehouse_star.reset_tables,
     "load_warehouse_star": warehouse_star.load_tables,
     "build_lake_star": lake_star.build_lake,
+    "query_lake_star": lake_star.plays_with_songs,
     "preview_lake_star": lake_star.preview,
     "run_scheduled_star": scheduled_star.run,
     "update_incremental_star": incremental_star.update_star,
@@ -62,11 +63,12 @@ JOBS: dict[str, Callable] = {
     "rebuild_station_traffic": bike_loads.rebuild_station_traffic,
     "rebuild_duration_facts": bike_loads.rebuild_duration_facts,
     "backfill_trips": bike_loads.backfill_trips,
-    "calculate_facts": calculate_facts,
     "parse_access_logs": parsing.parse_log_files,
     "update_access_traffic": traffic.update_traffic_from_files,
     "write_probe_manifest": probe_keys.write_store_manifest,
     "build_probe_star": probe_star.build_star_from_store,
+    "update_probe_tests": daily.update_tests_from_store,
+    "load_indicator_files": lookups.load_indicator_files,
 }
 
 _QUERY_PACKAGES = ["music", "rentals", "orders", "bikes", "weblogs", "probes", "texts", "audits"]

@@ -12,18 +12,17 @@ from pyspark.sql import functions as F
 
 from starloom.functions.times import Weekdays
 from starloom.music import dimensions as dims
+from starloom.music import landed_files
 from starloom.music.matching import PLAY_COLUMNS, PLAY_FIELDS, match_songs, song_index
-from starloom.music.tables import CATALOG_RECORD, LOG_RECORD, timed_plays, with_numeric_user
+from starloom.music.tables import timed_plays, with_numeric_user
 from starloom.operators.checks import not_null, run_checks
 from starloom.operators.merge import Distinct
 from starloom.session import concurrently
-from starloom.sources.json_files import read_json_tree
 from starloom.storage.files import Folder
 from starloom.storage.keyed import KeyedTable
 from starloom.storage.lake import read_table, write_table
 from starloom.storage.work import staged
 from starloom.streaming.catch_up import catch_up
-from starloom.streaming.files import stream_json_tree
 
 _SONGPLAYS = f"line_id bigint, {PLAY_FIELDS}"
 _SONG_INDEX = "title string, artist_name string, duration double, song_id string, artist_id string"
@@ -52,7 +51,7 @@ class IncrementalStar:
 
     def load_new_logs(self, log_dir: str, files_per_batch: int | None = None) -> None:
         """Add the JSON files below ``log_dir`` that no earlier run has taken."""
-        log = stream_json_tree(self.spark, log_dir, LOG_RECORD, files_per_batch)
+        log = landed_files.stream_log(self.spark, log_dir, files_per_batch)
         Folder(self.spark, f"{self.star_dir}/songplays").create()
         catch_up(with_numeric_user(timed_plays(log)), f"{self.star_dir}/_checkpoint", self._load)
 
@@ -99,6 +98,7 @@ def update_star(
     """Add new log files to the star and return its fact. The first run needs ``catalog_dir``."""
     star = IncrementalStar(spark, star_dir)
     if catalog_dir:
-        star.load_catalog(read_json_tree(spark, catalog_dir, CATALOG_RECORD))
+        catalog = landed_files.read_catalog(spark, catalog_dir)
+        star.load_catalog(landed_files.require_record_ids(catalog))
     star.load_new_logs(log_dir, files_per_batch)
     return star.songplays()

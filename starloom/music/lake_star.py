@@ -7,23 +7,25 @@ weekdays count from Sunday, 1.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.times import Weekdays, utc_date
 from starloom.music import dimensions as dims
+from starloom.music import landed_files
 from starloom.music.matching import PLAY_COLUMNS, match_songs
-from starloom.music.tables import CATALOG_RECORD, LOG_RECORD, plays
+from starloom.music.tables import plays
 from starloom.operators.joins import lookup
 from starloom.session import concurrently
-from starloom.sources.json_files import read_json_tree
 from starloom.storage.lake import read_table, write_table
 from starloom.storage.work import staged
 
 BY_YEAR_AND_ARTIST = ("year", "artist_id")
 _BY_MONTH = ("year", "month")
 _SONG_COLUMNS = ["song_id", "title", "artist_id", "artist_name", "year", "duration"]
+_SONG_ORDER = ["song_id", "title", "duration"]
 _SCHEMAS = {
     "songs": """
         song_id string, title string, artist_id string, artist_name string, year bigint,
@@ -50,17 +52,21 @@ def build_lake(
     A folder per year and artist makes many small files. Pass ``("year",)`` as
     ``song_partitions`` unless songs are mostly fetched one artist at a time.
     """
-    raw_plays = plays(read_json_tree(spark, f"{input_dir}/log_data", LOG_RECORD))
-    raw_catalog = read_json_tree(spark, f"{input_dir}/song_data", CATALOG_RECORD)
+    raw_plays = plays(landed_files.read_log(spark, f"{input_dir}/log_data"))
+    raw_catalog = landed_files.read_catalog(spark, f"{input_dir}/song_data")
     with staged(raw_plays, raw_catalog) as (all_plays, catalog):
         write_lake(all_plays, catalog, lake_dir, song_partitions)
     return read_lake_table(spark, lake_dir, "songplays")
 
 
 def write_lake(
-    all_plays: DataFrame, catalog: DataFrame, lake_dir: str, song_partitions: Sequence[str]
+    all_plays: DataFrame,
+    catalog: DataFrame,
+    lake_dir: str,
+    song_partitions: Sequence[str],
+    tables: Sequence[str] = tuple(_SCHEMAS),
 ) -> None:
-    """Replace the five tables from plays and a catalog that are cheap to read several times."""
+    """Replace some or all tables from plays and a catalog that are cheap to read several times."""
     songs = catalog.select(*_SONG_COLUMNS).distinct()
     # A folder name cannot tell an empty id from a null one, so the files record which it was.
     song_rows = songs.withColumn("artist_id_is_empty", F.col("artist_id") == "")
@@ -71,14 +77,14 @@ def write_lake(
     fact = match_songs(all_plays, songs, "inner").select(
         *PLAY_COLUMNS, F.year(day).alias("year"), F.month(day).alias("month")
     )
-    concurrently(
-        catalog.sparkSession,
-        lambda: write_table(fact, f"{lake_dir}/songplays", _BY_MONTH, identity="songplay_id"),
-        lambda: write_table(song_rows, f"{lake_dir}/songs", song_partitions, ["song_id", "title"]),
-        lambda: write_table(artists, f"{lake_dir}/artists"),
-        lambda: write_table(users, f"{lake_dir}/users"),
-        lambda: write_table(times, f"{lake_dir}/time", _BY_MONTH, ["start_time"]),
-    )
+    writers = {
+        "songplays": partial(write_table, fact, partition_by=_BY_MONTH, identity="songplay_id"),
+        "songs": partial(write_table, song_rows, partition_by=song_partitions, key=_SONG_ORDER),
+        "artists": partial(write_table, artists),
+        "users": partial(write_table, users),
+        "time": partial(write_table, times, partition_by=_BY_MONTH, key=["start_time"]),
+    }
+    concurrently(catalog.sparkSession, *[partial(writers[t], f"{lake_dir}/{t}") for t in tables])
 
 
 def read_lake_table(spark: SparkSession, lake_dir: str, table: str) -> DataFrame:

@@ -29,30 +29,36 @@ def dim_time_of_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lake_plays_with_songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the lake star, then list each of its plays with the details of the song."""
-    return lake_star.plays_with_songs(spark, _stored_lake(spark, data_dir))
+    """Store the lake's plays and songs, then list each play with the details of its song."""
+    return lake_star.plays_with_songs(spark, _stored_lake(spark, data_dir, "songs"))
 
 
 def lake_plays_with_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the lake star, then list each of its plays with the details of the listener."""
-    return lake_star.plays_with_users(spark, _stored_lake(spark, data_dir))
+    """Store the lake's plays and users, then list each play with the details of its listener."""
+    return lake_star.plays_with_users(spark, _stored_lake(spark, data_dir, "users"))
 
 
-def session_item_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyed table of the song heard at each item of each session."""
-    table = lookup_tables.SessionItems(spark, work_folder(spark, "session_items"))
+def session_item_table(
+    spark: SparkSession, data_dir: str, table_dir: str | None = None
+) -> DataFrame:
+    """Load the keyed table of the song heard at each item of each session."""
+    table = lookup_tables.SessionItems(spark, table_dir or work_folder(spark, "session_items"))
     return table.load(LISTEN_LOG.read(spark, data_dir))
 
 
-def session_playlist_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyed table of each user's sessions in play order."""
-    table = lookup_tables.SessionPlaylists(spark, work_folder(spark, "session_playlists"))
+def session_playlist_table(
+    spark: SparkSession, data_dir: str, table_dir: str | None = None
+) -> DataFrame:
+    """Load the keyed table of each user's sessions in play order."""
+    table = lookup_tables.SessionPlaylists(spark, table_dir or work_folder(spark, "playlists"))
     return table.load(LISTEN_LOG.read(spark, data_dir))
 
 
-def song_listeners_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyed table of everyone who has listened to each title."""
-    table = lookup_tables.SongListeners(spark, work_folder(spark, "song_listeners"))
+def song_listeners_table(
+    spark: SparkSession, data_dir: str, table_dir: str | None = None
+) -> DataFrame:
+    """Load the keyed table of everyone who has listened to each title."""
+    table = lookup_tables.SongListeners(spark, table_dir or work_folder(spark, "song_listeners"))
     return table.load(LISTEN_LOG.read(spark, data_dir))
 
 
@@ -173,9 +179,9 @@ def user_function_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _stored_lake(spark: SparkSession, data_dir: str) -> str:
+def _stored_lake(spark: SparkSession, data_dir: str, dimension: str) -> str:
     """These reports read every song, so the songs are stored in one folder per year."""
     lake_dir = work_folder(spark, "lake")
     log, catalog = LISTEN_LOG.read(spark, data_dir), SONG_CATALOG.read(spark, data_dir)
-    lake_star.write_lake(plays(log), catalog, lake_dir, song_partitions=["year"])
+    lake_star.write_lake(plays(log), catalog, lake_dir, ["year"], tables=["songplays", dimension])
     return lake_dir

@@ -12,13 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.times import Weekdays, utc_text, whole_seconds
-from starloom.music import staging
+from starloom.music import landed_files, staging
 from starloom.music.dimensions import DIMENSION_KEYS, TIME, time_dimension
 from starloom.music.matching import PLAY_FIELDS, match_songs
-from starloom.music.tables import CATALOG_RECORD, LOG_RECORD
 from starloom.operators.checks import not_null, row_count, run_checks
 from starloom.session import concurrently
-from starloom.sources.json_files import read_json_tree
 from starloom.storage.warehouse import Table, Warehouse
 
 SONGPLAYS = Table(
@@ -45,8 +43,8 @@ def run(
     warehouse.create(TABLES)
     staging.stage_inputs(
         warehouse,
-        read_json_tree(spark, log_dir, LOG_RECORD),
-        read_json_tree(spark, catalog_dir, CATALOG_RECORD),
+        landed_files.read_log(spark, log_dir),
+        landed_files.read_catalog(spark, catalog_dir),
     )
 
     def load_fact_then_time() -> None:

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from starloom.functions.numbers import flag
 from starloom.functions.text import is_filled
-from starloom.music.tables import LOG_RECORD, PLAY_PAGE, on_page
+from starloom.music import landed_files
+from starloom.music.tables import PLAY_PAGE, on_page
 from starloom.operators.merge import Accumulate
 from starloom.storage.keyed import KeyedTable
 from starloom.streaming.catch_up import keep_current
-from starloom.streaming.files import stream_json_tree
 
 SESSION_TOTALS = Accumulate(
     key=["user_id", "session_id"],
@@ -49,4 +49,4 @@ def update_sessions_from_files(
     spark: SparkSession, log_dir: str, table_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Add the JSON log files that have landed since the last run to the session table."""
-    return update_sessions(stream_json_tree(spark, log_dir, LOG_RECORD, files_per_batch), table_dir)
+    return update_sessions(landed_files.stream_log(spark, log_dir, files_per_batch), table_dir)

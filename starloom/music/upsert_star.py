@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 
 from starloom.functions.times import Weekdays
 from starloom.music import dimensions as dims
+from starloom.music import landed_files
 from starloom.music.matching import PLAY_FIELDS, match_songs, song_index
 from starloom.music.raw_files import read_raw_catalog, read_raw_log
-from starloom.music.tables import CATALOG_RECORD, LOG_RECORD, timed_plays, with_numeric_user
+from starloom.music.tables import timed_plays, with_numeric_user
 from starloom.operators.numbering import number_in_order
 from starloom.session import concurrently
-from starloom.sources.json_files import read_json_tree
 from starloom.steps import reload_tables
 from starloom.storage.warehouse import Table, Warehouse
 from starloom.storage.work import staged
@@ -41,8 +41,8 @@ def build_star(
     if raw:
         log, records = read_raw_log(spark, log_dir), read_raw_catalog(spark, catalog_dir)
     else:
-        log = read_json_tree(spark, log_dir, LOG_RECORD)
-        records = read_json_tree(spark, catalog_dir, CATALOG_RECORD)
+        log = landed_files.require_line_ids(landed_files.read_log(spark, log_dir))
+        records = landed_files.require_record_ids(landed_files.read_catalog(spark, catalog_dir))
 
     with staged(with_numeric_user(timed_plays(log)), records) as (plays, catalog):
         warehouse.reset(TABLES)

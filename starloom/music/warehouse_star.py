@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.functions.times import Weekdays
-from starloom.music import staging
+from starloom.music import landed_files, staging
 from starloom.music.dimensions import TIME, time_dimension
 from starloom.music.matching import PLAY_COLUMNS, PLAY_FIELDS, match_songs
-from starloom.music.tables import CAMEL_CASE_FIELDS, CATALOG_RECORD, LOG_RECORD
+from starloom.music.tables import CAMEL_CASE_FIELDS, LOG_RECORD
 from starloom.operators.joins import Dimension, join_star
 from starloom.session import concurrently
-from starloom.sources.json_files import read_json_paths, read_json_tree
+from starloom.sources.json_files import read_json_paths
 from starloom.storage.warehouse import Table, Warehouse
 
 SONGPLAYS = Table(
@@ -54,7 +54,7 @@ def load_tables(
     staging.stage_inputs(
         warehouse,
         read_json_paths(spark, log_dir, record, paths),
-        read_json_tree(spark, catalog_dir, CATALOG_RECORD),
+        landed_files.read_catalog(spark, catalog_dir),
     )
 
     def load_fact_then_time() -> None:

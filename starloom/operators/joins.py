@@ -7,6 +7,7 @@ from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StructField
 
 from starloom.operators.skew import key_hash, profile_skew
 from starloom.plans.order import has_repeatable_order
@@ -19,7 +20,7 @@ _SALTS_PER_TASK = 4
 
 
 class Dimension(NamedTuple):
-    """A table to join to, on columns that have the same names and types on both sides."""
+    """A table to join to, on columns that have the same names on both sides."""
 
     table: DataFrame
     on: Sequence[str]
@@ -70,10 +71,19 @@ def _salted_join(
     rows: DataFrame, dimension: Dimension, hot_keys: list[int], salts: int
 ) -> DataFrame:
     table, on, how = dimension
-    if rows.select(*on).dtypes != table.select(*on).dtypes:
-        raise TypeError(f"the join columns {list(on)} must have the same types on both sides")
     is_hot = key_hash(on).isin(hot_keys)
     salted = rows.withColumn("_salt", F.when(is_hot, F.col("_lot")).otherwise(0))
-    last_salt = F.when(is_hot, salts - 1).otherwise(0)
+    as_in_fact = list(map(_cast_key, table.select(*on).schema, rows.select(*on).schema))
+    last_salt = F.when(key_hash(as_in_fact).isin(hot_keys), salts - 1).otherwise(0)
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
+
+
+def _cast_key(key: StructField, like: StructField) -> Column:
+    """Equal keys must hash alike, which whole numbers of different widths do only once cast."""
+    types = [key.dataType, like.dataType]
+    if all(isinstance(data_type, IntegralType) for data_type in types):
+        return F.col(key.name).try_cast(like.dataType)
+    if len({data_type.simpleString() for data_type in types}) > 1:
+        raise TypeError(f"the join column {key.name} must have the same type on both sides")
+    return F.col(key.name)

@@ -27,7 +27,7 @@ class SkewProfile:
     quantiles: dict[str, list[int]]
 
 
-def key_hash(key: Sequence[str]) -> Column:
+def key_hash(key: Sequence[str | Column]) -> Column:
     """One number per key. Keys that collide with a hot key are merely split as well."""
     return F.xxhash64(*key)
 

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.merge import KeepFirst
-from starloom.probes.keys import report_rows
+from starloom.probes.keys import report_rows, stream_store
 from starloom.probes.records import accepted_tests
 from starloom.storage.keyed import KeyedTable
 from starloom.streaming.catch_up import keep_current
@@ -33,3 +33,10 @@ def update_tests(line_stream: DataFrame, table_dir: str) -> DataFrame:
     )
     table = KeyedTable(line_stream.sparkSession, table_dir, FIRST_UPLOAD)
     return keep_current(table, tests).drop("line_no")
+
+
+def update_tests_from_store(
+    spark: SparkSession, store_dir: str, table_dir: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Add the reports that have landed in a store since the last run to the test table."""
+    return update_tests(stream_store(spark, store_dir, files_per_batch), table_dir)

@@ -16,6 +16,7 @@ from starloom.sources.tables import InputTable
 from starloom.sources.text_files import list_files, read_numbered_lines
 from starloom.storage.files import Folder
 from starloom.storage.lake import in_months, read_table, replace_partitions
+from starloom.streaming.files import stream_numbered_lines
 
 PROBE_LINES = InputTable("probe_lines", "object_key string, line_no bigint, line string")
 
@@ -24,6 +25,7 @@ TEST_TYPES = ("http_requests", "meek_fronted_requests_test", "psiphon", "tor", "
 
 _PREFIX = "jsonl"
 _FIELD = "[^-/]+"
+_REPORT_FILES = "*-{" + ",".join(TEST_TYPES) + "}-*.json"
 
 
 def report_rows(
@@ -56,8 +58,13 @@ def list_store(spark: SparkSession, store_dir: str, months: MonthRange | None =
 def read_store(spark: SparkSession, store_dir: str, months: MonthRange | None = None) -> DataFrame:
     """The lines of a store's reports. Objects of other months and types are never opened."""
     folders = _date_folders(spark, store_dir, months)
-    names = f"*-{{{','.join(TEST_TYPES)}}}-*.json"
-    lines = read_numbered_lines(spark, store_dir, folders, names)
+    lines = read_numbered_lines(spark, store_dir, folders, _REPORT_FILES)
+    return lines.withColumnRenamed("file_path", "object_key")
+
+
+def stream_store(spark: SparkSession, store_dir: str, files_per_batch: int | None) -> DataFrame:
+    """The lines of the reports that land in a store."""
+    lines = stream_numbered_lines(spark, store_dir, _REPORT_FILES, files_per_batch)
     return lines.withColumnRenamed("file_path", "object_key")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.json_values import json_number, json_string, json_whole_number, parse_object
@@ -10,6 +10,7 @@ from starloom.functions.text import is_filled
 from starloom.operators.frames import with_costly_column
 from starloom.operators.merge import KeepFirst, KeepLast
 from starloom.sources.lookup_files import csv_records
+from starloom.sources.text_files import read_numbered_lines
 from starloom.storage.lake import read_table, write_table
 
 COUNTRIES_FILE = "csv/country_codes.csv"
@@ -61,6 +62,11 @@ def store_indicators(lookup_lines: DataFrame, tables_dir: str) -> DataFrame:
     return read_table(lookup_lines.sparkSession, tables_dir, figures.schema)
 
 
+def load_indicator_files(spark: SparkSession, landing_dir: str, tables_dir: str) -> DataFrame:
+    """Replace the indicator tables from the files ``<landing_dir>/indicators/<code>.json``."""
+    return store_indicators(read_numbered_lines(spark, landing_dir, ["indicators"]), tables_dir)
+
+
 def _first_per(records: DataFrame, code: str) -> DataFrame:
     coded = records.where(F.col(code).isNotNull())
     return KeepFirst([code], order=["line_no"]).apply(coded).drop("line_no")

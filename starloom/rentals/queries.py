@@ -24,10 +24,15 @@ from starloom.storage.work import work_folder
 
 
 def rental_star_build(
-    spark: SparkSession, data_dir: str, load_date: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    load_date: date | None = None,
 ) -> DataFrame:
     """Build the sales star, dated today unless ``load_date`` is given, and return its fact."""
-    return _stored_star(spark, data_dir, load_date).read("fact_sales")
+    warehouse = warehouse or Warehouse.in_work_folder(spark, "rental_star")
+    load_date = load_date or datetime.now(UTC).date()
+    return star.build_star(warehouse, RentalTables.in_folder(spark, data_dir), load_date).sales
 
 
 def rental_refused_payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,13 +105,17 @@ def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_cube_from_star(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of :func:`revenue_cube`, answered from the stored star."""
-    return _by_month_and_store_country(star.sales_from_star(_stored_star(spark, data_dir)))
+    """Revenue by month and the store's country, with all subtotals, from the stored star."""
+    warehouse = Warehouse.in_work_folder(spark, "rental_star")
+    rental_star_build(spark, data_dir, warehouse)
+    return _by_month_and_store_country(star.sales_from_star(warehouse))
 
 
-def revenue_title_city_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_title_city_month(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Revenue per title, month and city, from a denormalized table stored for this report."""
-    warehouse = Warehouse.in_work_folder(spark, "rental_reports")
+    warehouse = warehouse or Warehouse.in_work_folder(spark, "rental_reports")
     table = revenue.denormalize_sales(warehouse, sales(RentalTables.in_folder(spark, data_dir)))
     return revenue.by_title_month_city(table)
 
@@ -142,11 +151,14 @@ def revenue_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_range_partitions(
-    spark: SparkSession, data_dir: str, months: MonthRange = MonthRange.parse("2017-01..2017-06")
+    spark: SparkSession,
+    data_dir: str,
+    months: MonthRange = MonthRange.parse("2017-01..2017-06"),
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Store payments by month and return the table; payments outside ``months`` are set aside."""
-    payments = PAYMENTS.read(spark, data_dir)
-    return partition_payments(payments, months, work_folder(spark, "payments")).stored
+    output_dir = output_dir or work_folder(spark, "payments")
+    return partition_payments(PAYMENTS.read(spark, data_dir), months, output_dir).stored
 
 
 def rental_contact_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,27 +219,35 @@ def actor_film_info(spark: SparkSession, data_dir: str) -> DataFrame:
     return casts.filmographies(FILMS.read(spark, data_dir))
 
 
-def film_cast_normal_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+def film_cast_normal_forms(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store films and casts in third normal form, and return the tables joined again."""
-    warehouse = Warehouse.in_work_folder(spark, "film_casts")
+    warehouse = warehouse or Warehouse.in_work_folder(spark, "film_casts")
     casts.normalize_casts(warehouse, FILMS.read(spark, data_dir))
     return casts.rejoined_casts(warehouse)
 
 
 def film_fulltext_search(
-    spark: SparkSession, data_dir: str, words: Sequence[str] = ("fate", "harbor")
+    spark: SparkSession,
+    data_dir: str,
+    words: Sequence[str] = ("fate", "harbor"),
+    index_dir: str | None = None,
 ) -> DataFrame:
     """The films whose title and description together hold all the words."""
-    search = FilmSearch(spark, work_folder(spark, "film_search"))
+    search = FilmSearch(spark, index_dir or work_folder(spark, "film_search"))
     search.index_terms(FILMS.read(spark, data_dir))
     return search.find(words)
 
 
 def film_fulltext_stemmed(
-    spark: SparkSession, data_dir: str, words: Sequence[str] = ("fate", "harbor")
+    spark: SparkSession,
+    data_dir: str,
+    words: Sequence[str] = ("fate", "harbor"),
+    index_dir: str | None = None,
 ) -> DataFrame:
     """The films that hold all the words in some inflected form, such as "harbors"."""
-    search = FilmSearch(spark, work_folder(spark, "film_search"))
+    search = FilmSearch(spark, index_dir or work_folder(spark, "film_search"))
     search.index_terms(FILMS.read(spark, data_dir))
     search.index_stems()
     return search.find_stemmed(words)
@@ -244,13 +264,6 @@ def database_round_trip(
     return copy_through(database, "rentals", RENTALS.read(spark, data_dir), key="rental_id")
 
 
-def _stored_star(spark: SparkSession, data_dir: str, load_date: date | None = None) -> Warehouse:
-    warehouse = Warehouse.in_work_folder(spark, "rental_star")
-    load_date = load_date or datetime.now(UTC).date()
-    star.build_star(warehouse, RentalTables.in_folder(spark, data_dir), load_date)
-    return warehouse
-
-
 def _day_rating_city(spark: SparkSession, data_dir: str) -> Cube:
     all_sales = sales(RentalTables.in_folder(spark, data_dir))
     return Cube(all_sales, ["day", "rating", "city"], "revenue")

@@ -22,6 +22,10 @@ class InputTable:
     def schema(self) -> StructType:
         return StructType.fromDDL(self.columns)
 
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """The table's columns, picked from ``rows`` by name and cast to their declared types."""
+        return rows.select(*[rows[column.name].cast(column.dataType) for column in self.schema])
+
     def path(self, data_dir: str) -> str:
         return f"{data_dir}/{self.name}.parquet"
 

@@ -25,9 +25,9 @@ class Folder:
         )
         self.uri: str = self._fs.makeQualified(self._make_path(path)).toString()
 
-    def create(self) -> None:
-        """Create the folder if absent."""
-        self._fs.mkdirs(self._path(""))
+    def create(self, subfolder: str = "") -> None:
+        """Create the folder, or a subfolder of it, if absent."""
+        self._fs.mkdirs(self._path(subfolder))
 
     def exists(self, name: str = "") -> bool:
         """Whether the folder itself, or the entry ``name`` below it, exists."""

@@ -147,12 +147,15 @@ class Warehouse:
                 f"CLUSTERED BY ({_quoted(table.bucket_by)}) SORTED BY ({order})"
                 f" INTO {self.buckets} BUCKETS"
             )
+        is_new = not self._folder.exists(table.name)
+        if is_new:
+            self._folder.create(table.name)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.sql_name(table.name)} ({table.columns})"
             f" USING parquet {' '.join(layout)} LOCATION :folder",
             args={"folder": self._location(table.name)},
         )
-        if table.partition_by and self._folder.exists(table.name):
+        if table.partition_by and not is_new:
             self.spark.catalog.recoverPartitions(self.sql_name(table.name))
 
     def _location(self, table: str) -> str:

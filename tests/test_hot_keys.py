@@ -48,9 +48,14 @@ def test_small_table_is_broadcast(spark):
     assert (plan.broadcasts, plan.shuffles) == (1, 0)
 
 
-def test_salting_refuses_keys_of_different_types(spark, no_broadcast):
-    with pytest.raises(TypeError, match="same types"):
-        lookup(frame(spark, [(1,)], "id int"), spark.range(3), ["id"])
+def test_salting_matches_numbers_of_different_widths(spark, no_broadcast):
+    narrow = frame(spark, [(1,)] * 50, "id smallint")
+    assert lookup(narrow, spark.range(100_000), ["id"]).count() == 50
+
+
+def test_salting_refuses_keys_of_unlike_types(spark, no_broadcast):
+    with pytest.raises(TypeError, match="same type"):
+        lookup(frame(spark, [("01",)], "id string"), spark.range(3), ["id"])
 
 
 @pytest.mark.parametrize("backwards", [False, True])

@@ -62,6 +62,12 @@ def test_keyed_star(warehouse, folders, raw_folders):
     assert rows_of(warehouse.read("time"))[0] == (first_play, 1, 31, 1, 12, 2018, 0)
 
 
+def test_files_without_ids_are_refused_where_order_matters(warehouse, folders, raw_folders):
+    with pytest.raises(Exception, match="has no line_id"):
+        upsert_star.build_star(warehouse, raw_folders[0], folders[1])
+    assert scheduled_star.run(warehouse, "01:00", *raw_folders).count() == 7
+
+
 def test_raw_files_are_numbered_by_file_and_line(spark, raw_folders, tmp_path):
     log = raw_files.import_raw_files(spark, *raw_folders, str(tmp_path / "data"))
     assert rows_of(log.select("line_id", "file_path", "item_in_session"))[1:3] == [

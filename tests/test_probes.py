@@ -6,7 +6,7 @@ import pytest
 
 from starloom.months import MonthRange
 from starloom.operators.checks import CheckFailed
-from starloom.probes import keys, queries, star
+from starloom.probes import daily, keys, lookups, queries, star
 from starloom.probes.keys import PROBE_LINES
 from tests.awkward_data import measurement, report_key, write_lines
 from tests.support import frame, rows_of
@@ -65,6 +65,24 @@ def test_the_earliest_upload_wins_even_if_it_lands_last(spark, tmp_path):
     assert rows_of(tests.select("id", "object_key")) == expected
 
 
+def test_reports_are_streamed_from_a_store(spark, store, tmp_path):
+    folders = str(store), str(tmp_path / "tests")
+    assert daily.update_tests_from_store(spark, *folders).count() == 3
+
+    late = report_key("2018-12-01")
+    write_lines(store / late, [measurement("c", probe_cc="XB"), measurement("c")])
+    tests = daily.update_tests_from_store(spark, *folders).select("id", "object_key", "probe_cc")
+    assert rows_of(tests) == [("a", JANUARY, "XA"), ("b", JANUARY, "XA"), ("c", late, "XB")]
+
+
+def test_a_rerun_replaces_the_indicator_tables(spark, tmp_path):
+    for values in [[1], [2, 3]]:
+        figures = [{"iso_code_3": "XAA", "year": 2019, "value": value} for value in values]
+        write_lines(tmp_path / "indicators/A.B.json", figures)
+        tables = lookups.load_indicator_files(spark, str(tmp_path), str(tmp_path / "tables"))
+    assert rows_of(tables) == [("A.B", "XAA", 2019, 3.0)]
+
+
 def test_each_indicator_is_a_table_of_its_own(spark, awkward_dir, tmp_path):
     together = queries.indicator_tables_load(spark, awkward_dir, str(tmp_path))
     alone = spark.read.parquet(str(tmp_path / "indicator=SP.POP.TOTL"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starloom.months import MonthRange
 from starloom.operators.keys import orphan_keys
 from starloom.rentals import accounts, files, queries, revenue, star
+from starloom.rentals.normalized import fold_tables
 from starloom.rentals.sales import sales
 from starloom.rentals.search import FilmSearch
 from starloom.rentals.tables import RentalTables
@@ -35,6 +36,43 @@ def test_star_accounts_for_every_payment(warehouse, tables):
     assert rows_of(star.sales_from_star(warehouse)) == rows_of(sales(tables))
 
 
+def test_a_normalized_database_is_folded(spark):
+    name = "first_name string, last_name string"
+    film = """film_id int, title string, description string, release_year int, rental_duration int,
+        rental_rate double, length int, replacement_cost double, rating string,
+        special_features array<string>, language_id smallint, original_language_id smallint"""
+    database = {
+        "country": ("country_id int, country string", [(1, "North")]),
+        "city": ("city_id int, city string, country_id smallint", [(1, "Port", 1), (2, "Bay", 1)]),
+        "address": (
+            "address_id int, city_id int, address string, address2 string, district string,"
+            " postal_code string, phone string",
+            [(1, 1, "1 Way"), (2, 2, "2 Way")],
+        ),
+        "staff": (f"staff_id int, address_id int, {name}", [(7, 2, "Al", "Bo")]),
+        "store": ("store_id int, address_id int, manager_staff_id int", [(1, 1, 7), (2, 1, 8)]),
+        "language": ("language_id int, name string", [(1, "Norn"), (2, "Pict")]),
+        "film": (film, [dict(film_id=n, language_id=1, original_language_id=n) for n in (2, 3)]),
+        "category": ("category_id int, name string", [(1, "Sea"), (2, "Art")]),
+        "film_category": ("film_id int, category_id int", [(2, 1), (2, 2)]),
+        "actor": (f"actor_id int, {name}", [(1, "Zel", "Orm")]),
+        "film_actor": ("film_id int, actor_id int", [(3, 1)]),
+    }
+
+    def source(table: str):
+        columns, rows = database[table]
+        return frame(spark, rows, f"{columns}, last_update timestamp_ntz")
+
+    folded = fold_tables(source)
+    stores = folded.stores.selectExpr("store_id", "city", "country", "manager.city AS home")
+    assert rows_of(stores) == [(1, "Port", "North", "Bay"), (2, "Port", "North", None)]
+    described = ["film_id", "film_language", "original_language", "categories", "actors.last_name"]
+    assert rows_of(folded.films.select(*described)) == [
+        (2, "Norn", "Pict", ["Art", "Sea"], None),
+        (3, "Norn", None, None, ["Orm"]),
+    ]
+
+
 def test_title_report_is_presented_in_order(spark, awkward_dir):
     rows = [row[:3] for row in queries.revenue_title_city_month(spark, awkward_dir).collect()]
     assert len(rows) > 1 and rows == sorted(rows)
