@@ -2,7 +2,8 @@
 
 Each rule is an aggregation by key. Spark therefore reduces a hot key inside every task before
 the shuffle, and the result is the same however the rows are split into batches. Key columns
-treat null as a value, so drop null keys first where they are not wanted.
+treat null as a value, so drop null keys first where they are not wanted. Rows that tie in their
+order are told apart by their other values, so no column may be a map.
 """
 
 from __future__ import annotations
@@ -53,7 +54,7 @@ class KeepFirst(MergeRule):
     order: Sequence[str]
 
     def reduce(self, state: DataFrame) -> DataFrame:
-        return _whole_row(state, self.key, self.order, F.min_by)
+        return _whole_row(state, self.key, self.order, F.min)
 
 
 @dataclass(frozen=True)
@@ -63,7 +64,7 @@ class KeepLast(MergeRule):
     order: Sequence[str]
 
     def reduce(self, state: DataFrame) -> DataFrame:
-        return _whole_row(state, self.key, self.order, F.max_by)
+        return _whole_row(state, self.key, self.order, F.max)
 
 
 @dataclass(frozen=True)
@@ -78,11 +79,11 @@ class UpdateColumns(MergeRule):
         return rows.withColumns({"_first_seen": seen, "_last_seen": seen}).drop(self.order)
 
     def reduce(self, state: DataFrame) -> DataFrame:
-        from_last = [*self.updated, "_last_seen"]
-        from_first = [name for name in state.columns if name not in (*self.key, *from_last)]
+        not_kept = {*self.key, *self.updated, "_first_seen", "_last_seen"}
+        kept = [name for name in state.columns if name not in not_kept]
         merged = state.groupBy(*self.key).agg(
-            F.min_by(F.struct(*from_first), "_first_seen").alias("_first"),
-            F.max_by(F.struct(*from_last), "_last_seen").alias("_last"),
+            F.min(F.struct("_first_seen", *kept)).alias("_first"),
+            F.max(F.struct("_last_seen", *self.updated)).alias("_last"),
         )
         return merged.select(*self.key, "_first.*", "_last.*").select(*state.columns)
 
@@ -102,13 +103,10 @@ class Accumulate(MergeRule):
 
 
 def _whole_row(
-    rows: DataFrame,
-    key: Sequence[str],
-    order: Sequence[str],
-    pick: Callable[[Column, Column], Column],
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: Callable[[Column], Column]
 ) -> DataFrame:
-    values = F.struct(*[name for name in rows.columns if name not in key])
-    picked = rows.groupBy(*key).agg(pick(values, F.struct(*order)).alias("_row"))
+    others = [name for name in rows.columns if name not in (*key, *order)]
+    picked = rows.groupBy(*key).agg(pick(F.struct(*order, *others)).alias("_row"))
     return picked.select(*key, "_row.*").select(*rows.columns)
 
 

@@ -64,9 +64,10 @@ class CsvFormat:
         path: str,
         compression: str | None = None,
         partition_by: Sequence[str] = (),
+        **options: str,
     ) -> None:
         """Replace the folder ``path`` with one file per task and partition."""
-        rows.write.partitionBy(*partition_by).options(**self._dialect()).options(
+        rows.write.partitionBy(*partition_by).options(**self._dialect(), **options).options(
             lineSep=self.line_ending,
             quoteAll=self.quote_all,
             timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",

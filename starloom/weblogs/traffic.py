@@ -19,17 +19,22 @@ HOURLY_TOTALS = Accumulate(
 
 
 def update_traffic(line_stream: DataFrame, table_dir: str) -> DataFrame:
-    """Add a stream's new lines to the totals of their own UTC hour, and return all totals."""
+    """Add a stream's new lines to the totals of their own UTC hour, and return all totals.
+
+    Bytes are stored as wide decimals, so that a few absurd sizes cannot overflow and block the
+    stream. A total beyond 64 bits is returned as null.
+    """
     hour_start = utc_hour_start(F.col("utc_time"))
     timed = with_costly_column(requests(line_stream), "hour_start", hour_start)
     single_requests = timed.where(F.col("hour_start").isNotNull()).select(
         "hour_start",
         "response_code",
         F.lit(1).cast("bigint").alias("requests"),
-        F.coalesce("content_size", F.lit(0)).alias("total_bytes"),
+        F.coalesce("content_size", F.lit(0)).cast("decimal(38,0)").alias("total_bytes"),
     )
     table = KeyedTable(line_stream.sparkSession, table_dir, HOURLY_TOTALS)
-    return keep_current(table, single_requests)
+    totals = keep_current(table, single_requests)
+    return totals.withColumn("total_bytes", F.col("total_bytes").try_cast("bigint"))
 
 
 def update_traffic_from_files(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starloom.operators.joins import lookup
 from starloom.operators.numbering import number_in_order, number_stored_rows
 from starloom.operators.running import running_count
+from starloom.operators.skew import key_hash, profile_skew
 from starloom.plans.summary import PlanSummary
 from starloom.storage.lake import arrange
 from starloom.storage.work import stage
@@ -43,6 +44,18 @@ def test_salted_join_equals_plain_join(spark, no_broadcast, how):
     assert largest_task_share(joined) < FAIR_SHARE
 
 
+def test_shuffled_rows_are_never_salted_by_their_position(spark, events, no_broadcast):
+    users = spark.range(97).toDF("user")
+    plans = [PlanSummary.of(lookup(rows, users, ["user"])) for rows in (events, events.distinct())]
+    assert ["monotonically_increasing_id" in plan.text for plan in plans] == [True, False]
+    assert lookup(events.distinct(), users, ["user"], "left").count() == ROWS
+
+
+def test_the_hot_key_of_a_large_input_is_found(spark):
+    rows = spark.range(30_000_000).selectExpr("if(id % 3 = 0, -1, id) AS key")
+    assert profile_skew(rows, ["key"]).hot_keys == list(rows.select(key_hash(["key"])).first())
+
+
 def test_small_table_is_broadcast(spark):
     plan = PlanSummary.of(lookup(spark.range(10**9), spark.range(10), ["id"]))
     assert (plan.broadcasts, plan.shuffles) == (1, 0)

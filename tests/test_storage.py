@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -130,6 +131,12 @@ def test_work_folders_are_on_shared_storage(spark):
     assert folder.startswith(shared) and folder != work_folder(spark, "x")
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        work_folder(SimpleNamespace(sparkContext=context, conf={}), "x")
+
+
 def test_staged_copies_are_removed_afterwards(spark):
     with staged(spark.range(3)) as (copy,):
         file = Path(copy.inputFiles()[0].removeprefix("file://"))

@@ -62,6 +62,12 @@ def test_totals_are_not_doubled_by_a_stop_after_a_merge(spark, tmp_path, monkeyp
     ]
 
 
+def test_absurd_sizes_do_not_block_the_stream(spark, tmp_path):
+    write_lines(tmp_path / "logs/a.log", [request(), *[request(rest=f'/" 500 {"9" * 18}')] * 10])
+    totals = update_traffic_from_files(spark, str(tmp_path / "logs"), str(tmp_path / "totals"))
+    assert rows_of(totals.drop("hour_start")) == [(200, 1, 9), (500, 10, None)]
+
+
 def test_frequent_endpoints_against_exact_counts(spark, awkward_dir):
     for folder in [awkward_dir, data_folder("sf0.1")]:
         endpoints = run_sql(expected.ACCESS_LOG_PARSE, folder)["endpoint"]
