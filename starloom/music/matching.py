@@ -33,8 +33,19 @@ PLAY_FIELDS = """
 
 def match_songs(plays: DataFrame, songs: DataFrame, how: JoinType) -> DataFrame:
     """Add ``song_id`` and ``artist_id``, once for each row of ``songs`` that fits the play."""
-    candidates = songs.select(*_AS_LOGGED, "song_id", "artist_id").withColumnsRenamed(_AS_LOGGED)
-    return lookup(plays, candidates, MATCH_COLUMNS, how)
+    return lookup(plays, _candidates(songs), MATCH_COLUMNS, how)
+
+
+def match_every_record(plays: DataFrame, catalog: DataFrame) -> DataFrame:
+    """A left :func:`match_songs` against a catalog that still has its repeats.
+
+    Repeats are counted before the join and restored after it, so they do not pile up in one task.
+    """
+    candidates = _candidates(catalog)
+    counted = candidates.groupBy(*candidates.columns).agg(F.count("*").alias("copies"))
+    each_copy = F.explode(F.sequence(F.lit(1), F.coalesce("copies", F.lit(1))))
+    matched = lookup(plays, counted, MATCH_COLUMNS, "left")
+    return matched.withColumn("copies", each_copy).drop("copies")
 
 
 def song_index(songs: DataFrame, artists: DataFrame) -> DataFrame:
@@ -54,5 +65,9 @@ def plays_per_song(log: DataFrame, catalog: DataFrame) -> DataFrame:
         FIRST_ARTIST.apply(artist_records(catalog).select("artist_id", "name", "record_id")),
     )
     heard = timed_plays(log).groupBy(*MATCH_COLUMNS).agg(F.count("*").alias("plays"))
-    matched = heard.join(index.withColumnsRenamed(_AS_LOGGED), MATCH_COLUMNS, "left")
+    matched = heard.join(_candidates(index), MATCH_COLUMNS, "left")
     return matched.groupBy("song_id").agg(F.sum("plays").alias("plays"))
+
+
+def _candidates(songs: DataFrame) -> DataFrame:
+    return songs.select(*_AS_LOGGED, "song_id", "artist_id").withColumnsRenamed(_AS_LOGGED)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starloom.functions.times import Weekdays, utc_text, whole_seconds
 from starloom.music import landed_files, staging
 from starloom.music.dimensions import DIMENSION_KEYS, TIME, time_dimension
-from starloom.music.matching import PLAY_FIELDS, match_songs
+from starloom.music.matching import PLAY_FIELDS, match_every_record
 from starloom.operators.checks import not_null, row_count, run_checks
 from starloom.session import concurrently
 from starloom.storage.warehouse import Table, Warehouse
@@ -63,7 +63,7 @@ def _hashed_plays(warehouse: Warehouse) -> DataFrame:
         .dropna(subset=["ts", "session_id", "user_id"])
         .withColumn("start_time", whole_seconds(F.col("start_time")))
     )
-    matched = match_songs(plays, warehouse.read(staging.STAGING_SONGS.name), "left")
+    matched = match_every_record(plays, warehouse.read(staging.STAGING_SONGS.name))
     return matched.withColumn("playid", F.md5(session_and_second))
 
 

@@ -1 +1 @@
-"""Text collections: counting words, and counting nouns in part-of-speech annotations."""
+"""Text collections: counting words, tagging their parts of speech, and counting nouns."""

@@ -18,18 +18,19 @@ def word_counts(texts: DataFrame, column: str = "text") -> DataFrame:
     return words.groupBy("word").agg(F.count("*").alias("occurrences"))
 
 
-def noun_counts(annotated: DataFrame, column: str = "pos") -> DataFrame:
-    """How often each word occurs as a ``proper`` and as a ``common`` noun.
+def annotated_tokens(annotated: DataFrame, column: str = "pos") -> DataFrame:
+    """One ``(word, tag)`` row per entry of a tagger's nested output.
 
-    ``column`` holds a tagger's output: a list with, for each token, its tag as ``result`` and a
-    ``metadata`` map that has the token under ``word``.
+    ``column`` is a list with, for each token, its tag as ``result`` and a ``metadata`` map that
+    has the token under ``word``.
     """
-    tokens = annotated.select(F.inline_outer(column))
-    tag = F.col("result")
-    kind = F.when(tag.isin(PROPER_NOUN_TAGS), "proper").when(tag.isin(COMMON_NOUN_TAGS), "common")
-    nouns = tokens.select(kind.alias("noun_kind"), F.col("metadata")["word"].alias("word"))
-    return (
-        nouns.where(F.col("noun_kind").isNotNull())
-        .groupBy("noun_kind", "word")
-        .agg(F.count("*").alias("occurrences"))
-    )
+    entries = annotated.select(F.inline_outer(column))
+    return entries.select(F.col("metadata")["word"].alias("word"), F.col("result").alias("tag"))
+
+
+def noun_counts(tokens: DataFrame) -> DataFrame:
+    """How often each ``word`` has the ``tag`` of a ``proper`` and of a ``common`` noun."""
+    tag = F.col("tag")
+    kind = F.when(tag.isin(PROPER_NOUN_TAGS), "proper").otherwise("common").alias("noun_kind")
+    nouns = tokens.where(tag.isin(PROPER_NOUN_TAGS + COMMON_NOUN_TAGS))
+    return nouns.groupBy(kind, "word").agg(F.count("*").alias("occurrences"))

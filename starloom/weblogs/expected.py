@@ -42,6 +42,6 @@ ACCESS_LARGEST_RESPONSES = f"""
 ACCESS_TRAFFIC_STREAM = f"""
     SELECT date_trunc('hour', utc_time AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS hour_start,
            response_code, count(*) AS requests,
-           coalesce(sum(content_size), 0)::BIGINT AS total_bytes
+           try_cast(coalesce(sum(content_size), 0) AS BIGINT) AS total_bytes
     FROM {_REQUESTS} WHERE utc_time IS NOT NULL GROUP BY ALL
 """

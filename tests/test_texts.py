@@ -1,6 +1,7 @@
 from __future__ import annotations
 
-from starloom.texts.counts import noun_counts
+from starloom.texts.counts import annotated_tokens, noun_counts
+from starloom.texts.tagging import tag_words, train_tagger
 from tests.support import frame, rows_of
 
 
@@ -13,4 +14,20 @@ def test_nouns_are_counted_by_kind(spark):
         "pos array<struct<result string, metadata map<string, string>>>",
     )
     expected = [("common", "Port", 1), ("common", "seas", 2), ("proper", "Port", 1)]
-    assert rows_of(noun_counts(annotated)) == expected
+    assert rows_of(noun_counts(annotated_tokens(annotated))) == expected
+
+
+def test_unseen_words_are_tagged_by_shape_and_ending(spark, tmp_path):
+    corpus = """
+        the/DT ships/NNS sailed/VBD slowly/RB to/TO Lisbon/NNP
+        a/DT watch/NN and/CC a/DT watch/NN to/TO watch/VB the/DT station/NN
+    """
+    tokens = frame(spark, [token.split("/") for token in corpus.split()], "word string, tag string")
+    train_tagger(tokens, str(tmp_path))
+
+    texts = [(1, "Émile quickly fixed the nation, 2 clocks; a watch. Oh"), (2, None), (3, " ")]
+    tagged = tag_words(frame(spark, texts, "doc int, text string"), str(tmp_path))
+    assert [f"{word}/{tag}" for _, _, word, tag in rows_of(tagged)] == (
+        "Émile/NNP quickly/RB fixed/VBD the/DT nation/NN clocks/NNS a/DT watch/NN Oh/NN".split()
+    )
+    assert ("common", "clocks", 1) in rows_of(noun_counts(tagged))
