@@ -22,10 +22,12 @@ def cohort_rules() -> dict[str, Column]:
 
 
 def lifetime_rides(trips: DataFrame) -> DataFrame:
+    """The number of trips of each bike."""
     return trips.groupBy("bikeid").agg(F.count("bikeid").alias("rides"))
 
 
 def stations_per_city(stations: DataFrame) -> DataFrame:
+    """The number of stations in each city; those without a city count together."""
     return stations.groupBy("city").agg(F.count("*").alias("stations"))
 
 
@@ -36,7 +38,6 @@ def rebuild_rider_tables(warehouse: Warehouse, trips: DataFrame, stations: DataF
         "lifetime_rides": lifetime_rides(trips),
         "city_station_counts": stations_per_city(stations),
     }
-    warehouse.create([])
     concurrently(warehouse.spark, *[partial(warehouse.replace, *table) for table in tables.items()])
 
 

@@ -29,4 +29,5 @@ STATIONS = Table(
 
 
 def stations_from_lines(lookup_lines: DataFrame) -> DataFrame:
+    """The stations, parsed from the lines of their file."""
     return csv_records(lookup_lines, STATIONS_FILE, STATIONS.columns).drop("line_no")

@@ -86,6 +86,7 @@ def commands() -> dict[str, Callable]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one sub-command per job and query, described by the function's docstring."""
     parser = argparse.ArgumentParser(prog="starloom", description=__doc__)
     choices = parser.add_subparsers(metavar="command", required=True)
     for name, function in commands().items():

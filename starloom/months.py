@@ -24,6 +24,7 @@ class Month:
 
     @classmethod
     def of(cls, day: date) -> Month:
+        """The month that a date or time falls in."""
         return cls(day.year, day.month)
 
     def __str__(self) -> str:

@@ -30,6 +30,7 @@ def title_counts_in_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def plays_by_hour(log: DataFrame) -> DataFrame:
+    """Plays and their mean length per UTC hour of the day; plays without a time share a row."""
     hour = utc_hour(F.col("start_time")).alias("hour")
     return (
         plays(log)
@@ -39,11 +40,13 @@ def plays_by_hour(log: DataFrame) -> DataFrame:
 
 
 def top_artists(log: DataFrame, places: int) -> DataFrame:
+    """The most played artists with their place; artists with equal plays share one."""
     counts = plays(log).dropna(subset="artist").groupBy("artist").agg(F.count("*").alias("plays"))
     return top_with_ties(counts, "plays", places)
 
 
 def user_totals(log: DataFrame) -> DataFrame:
+    """Plays and seconds of listening per user id, the empty and the null id included."""
     return (
         plays(log)
         .groupBy("user_id")

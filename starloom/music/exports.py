@@ -36,6 +36,8 @@ CONSOLIDATED_COLUMNS = [
 
 
 class Consolidation(NamedTuple):
+    """The consolidated events as read back, and how many were written."""
+
     events: DataFrame
     rows_written: int
 

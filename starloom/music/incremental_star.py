@@ -56,6 +56,7 @@ class IncrementalStar:
         catch_up(with_numeric_user(timed_plays(log)), f"{self.star_dir}/_checkpoint", self._load)
 
     def songplays(self) -> DataFrame:
+        """The fact table: the plays of all batches so far."""
         return read_table(self.spark, f"{self.star_dir}/songplays", _SONGPLAYS)
 
     def _load(self, batch: DataFrame, batch_id: int) -> None:

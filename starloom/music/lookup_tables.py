@@ -53,6 +53,7 @@ class SessionItems(_LookupTable):
     read_in_ranges = False
 
     def song_at(self, session_id: int = 338, item_in_session: int = 4) -> DataFrame:
+        """The artist, title and length heard at one item, or no row."""
         return self._lookup(session_id, item_in_session)
 
 
@@ -63,6 +64,7 @@ class SessionPlaylists(_LookupTable):
     values = ["artist_name", "song_title", "first_name", "last_name"]
 
     def playlist(self, user_id: int = 10, session_id: int = 182) -> DataFrame:
+        """The items of one session, ascending."""
         return self._lookup(user_id, session_id)
 
 
@@ -73,6 +75,7 @@ class SongListeners(_LookupTable):
     values = ["first_name", "last_name"]
 
     def listeners(self, song_title: str) -> DataFrame:
+        """Each listener of one title, by ascending user id."""
         return self._lookup(song_title)
 
     def _accepted(self, log: DataFrame) -> DataFrame:

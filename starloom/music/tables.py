@@ -43,6 +43,7 @@ SONG_CATALOG = InputTable("song_catalog", CATALOG_RECORD)
 
 
 def on_page(page: str) -> Column:
+    """Whether an event is on a page; null if its page is unknown."""
     return F.col("page") == page
 
 

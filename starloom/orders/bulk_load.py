@@ -19,6 +19,8 @@ FROM_SINGLE_FILE = Table("orders_from_single_file", ORDERS.columns)
 
 
 class OrderLoads(NamedTuple):
+    """The two stored tables, which hold the same rows if their sources do."""
+
     from_pieces: DataFrame
     from_single_file: DataFrame
 

@@ -45,10 +45,12 @@ class PlanSummary:
 
     @property
     def has_keyless_join(self) -> bool:
+        """Whether some join compares every row of one side with every row of the other."""
         return bool({"CartesianProduct", "BroadcastNestedLoopJoin"} & self.steps.keys())
 
     @property
     def runs_python(self) -> bool:
+        """Whether rows leave the JVM for a Python worker."""
         return any(re.search("Python|Pandas|Arrow", step) for step in self.steps)
 
     def scan_details(self, label: str) -> str:

@@ -73,6 +73,7 @@ def reward_earners(
 
 
 def customer_list(customers: DataFrame) -> DataFrame:
+    """Each customer with full name and address, and the note "active" if they are."""
     notes = F.when(F.col("activebool"), "active").otherwise("")
     return _contacts(customers, "customer", "customer_id", notes)
 

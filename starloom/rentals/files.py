@@ -24,6 +24,8 @@ FILM_CSV = CsvFormat(header=False, keep_empty=True)
 
 
 class PartitionedPayments(NamedTuple):
+    """The payments that fit a partition and those that fit none; together they are the input."""
+
     stored: DataFrame
     refused: DataFrame
 

@@ -18,6 +18,7 @@ from starloom.rentals.sales import sales
 from starloom.rentals.search import FilmSearch
 from starloom.rentals.sql_functions import register_calendar_functions, register_stock_functions
 from starloom.rentals.tables import CUSTOMERS, FILMS, PAYMENTS, RENTALS, STORES, RentalTables
+from starloom.session import is_local
 from starloom.sources.database import Database, copy_through
 from starloom.storage.warehouse import Warehouse
 from starloom.storage.work import work_folder
@@ -260,6 +261,8 @@ def database_round_trip(
 
     Without a ``database`` an embedded one is used, which executors in other processes cannot reach.
     """
+    if database is None and not is_local(spark):
+        raise ValueError("on a cluster, give a database that every executor can reach")
     database = database or Database.embedded(work_folder(spark, "rental_database"))
     return copy_through(database, "rentals", RENTALS.read(spark, data_dir), key="rental_id")
 

@@ -17,12 +17,14 @@ _TITLE_REPORT = ["title", "month", "city"]
 
 
 def top_titles(tables: RentalTables, k: int) -> DataFrame:
+    """The ``k`` films with the most revenue; ties go to the lower id."""
     films = _revenue_per(tables, "film_id").join(tables.films, "film_id")
     titled = films.select("film_id", "title", "revenue")
     return titled.orderBy(F.desc("revenue"), "film_id").limit(k)
 
 
 def top_cities(tables: RentalTables, k: int) -> DataFrame:
+    """The ``k`` city names whose customers paid the most; ties go to the first name."""
     paid = tables.payments.groupBy("customer_id").agg(F.sum("amount").alias("revenue"))
     return Cube(paid.join(tables.customers, "customer_id"), ["city"], "revenue").top(k)
 
@@ -39,6 +41,7 @@ def by_category(tables: RentalTables) -> DataFrame:
 
 
 def by_store(tables: RentalTables) -> DataFrame:
+    """Sales of the copies of each store, labelled with its place and its manager."""
     stores = _revenue_per(tables, "store_id").join(tables.stores, "store_id")
     return stores.select(
         "store_id",

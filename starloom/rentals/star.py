@@ -47,6 +47,7 @@ def date_dimension(payments: DataFrame) -> DataFrame:
 
 
 def customer_dimension(customers: DataFrame, load_date: date) -> DataFrame:
+    """One row per customer, with their address."""
     return customers.select(
         F.col("customer_id").alias("customer_key"),
         "customer_id",
@@ -62,6 +63,7 @@ def customer_dimension(customers: DataFrame, load_date: date) -> DataFrame:
 
 
 def movie_dimension(films: DataFrame) -> DataFrame:
+    """One row per film, with both languages, and its features as a list in braces."""
     return films.select(
         F.col("film_id").alias("movie_key"),
         "film_id",
@@ -78,6 +80,7 @@ def movie_dimension(films: DataFrame) -> DataFrame:
 
 
 def store_dimension(stores: DataFrame, load_date: date) -> DataFrame:
+    """One row per store, with its address and its manager's name."""
     return stores.select(
         F.col("store_id").alias("store_key"),
         "store_id",

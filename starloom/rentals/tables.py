@@ -67,6 +67,7 @@ class RentalTables:
 
     @classmethod
     def in_folder(cls, spark: SparkSession, data_dir: str) -> RentalTables:
+        """The tables of a data folder."""
         return cls(lambda table: table.read(spark, data_dir))
 
     @property

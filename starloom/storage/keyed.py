@@ -106,15 +106,18 @@ class KeyedTable:
 
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer uses, for a retention job to remove."""
-        live = {part.name for part in self._live_parts()}
-        names = filter(_PART_NAME.fullmatch, self._folder.names())
-        return [f"{self.path}/{name}" for name in names if name not in live]
+        superseded = set(self._committed_parts()).difference(self._live_parts())
+        names = [part.name for part in sorted(superseded)]
+        return [f"{self.path}/{name}" for name in names if self._folder.exists(name)]
 
-    def _live_parts(self) -> list[_Part]:
+    def _committed_parts(self) -> list[_Part]:
         markers = filter(None, map(_PART_NAME.fullmatch, self._folder.names(_COMMITS)))
-        committed = [_Part(int(marker[1]), int(marker[2])) for marker in markers]
+        return [_Part(int(marker[1]), int(marker[2])) for marker in markers]
+
+    def _live_parts(self) -> list[_Part]:
+        """The committed folders that no wider one includes, oldest first."""
         live: list[_Part] = []
-        for part in sorted(committed, key=lambda part: (part.first, -part.last)):
+        for part in sorted(self._committed_parts(), key=lambda part: (part.first, -part.last)):
             if not live or part.first > live[-1].last:
                 live.append(part)
         return live

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 from uuid import uuid4
@@ -68,7 +69,7 @@ class Warehouse:
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.sql_name(table))
 
-    def create(self, tables: Iterable[Table]) -> None:
+    def create(self, tables: Iterable[Table] = ()) -> None:
         """Create the namespace and the tables that are absent."""
         self.spark.sql(
             f"CREATE NAMESPACE IF NOT EXISTS {_quoted(self.namespace)} LOCATION :folder",
@@ -116,24 +117,23 @@ class Warehouse:
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Drop a table, create it anew from ``rows``, and return it."""
-        self.create([])
+        self.create()
         rows.write.saveAsTable(
             self.sql_name(table), "parquet", "overwrite", path=self._location(table)
         )
         return self.read(table)
 
     def _laid_out(self, table: Table, rows: DataFrame) -> DataFrame:
-        names = table.schema.names
         if table.bucket_by:
-            # A rebalance, unlike a repartition, lets several tasks write an oversized bucket.
-            bucket = F.pmod(F.hash(table.bucket_by), self.buckets)
-            rows = rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket")
+            # Shuffle partitions and buckets use the same hash, so each bucket is one partition.
+            # A rebalance, unlike a repartition, lets several tasks write an oversized one.
+            rows = rows.hint("rebalance", self.buckets, table.bucket_by)
         elif table.sort_by:
             rows = rows.sortWithinPartitions(*table.sort_by)
         if table.identity:
             # Drawn after the last shuffle, so a task that runs again cannot clash with another.
             rows = rows.withColumn(table.identity, F.monotonically_increasing_id())
-        return rows.select(*names)
+        return rows.select(*table.schema.names)
 
     def _create_table(self, table: Table) -> None:
         layout = []
@@ -159,6 +159,8 @@ class Warehouse:
             self.spark.catalog.recoverPartitions(self.sql_name(table.name))
 
     def _location(self, table: str) -> str:
+        if not re.fullmatch(r"[A-Za-z]\w*", table):
+            raise ValueError(f"{table!r} is not a table name")
         return f"{self._folder.uri}/{table}"
 
 

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -117,6 +118,18 @@ class TestWarehouse:
             warehouse.append_once(self.RUNS, spark.range(1), run)
         assert rows_of(warehouse.read("runs")) == [(0, "10:00"), (0, "11:00")]
 
+    def test_a_table_name_cannot_point_outside_its_folder(self, spark, warehouse):
+        with pytest.raises(ValueError, match="not a table name"):
+            warehouse.replace("..", spark.range(1))
+
+    def test_an_oversized_bucket_is_written_by_several_tasks(self, spark, warehouse):
+        table = Table("skewed", "key bigint, id bigint", bucket_by="key", sort_by=("id",))
+        rows = spark.range(0, 40_000, numPartitions=8).selectExpr("if(id % 9 = 0, id, 0) key", "id")
+        with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}):
+            files = load_table(warehouse, table, rows, "reload").inputFiles()
+        files_per_bucket = sorted(Counter(file.rsplit("_", 1)[1][:5] for file in files).values())
+        assert files_per_bucket[:-1] == [1, 1, 1] and files_per_bucket[-1] > 1
+
     def test_the_number_of_buckets_stays_with_the_files(self, spark, tmp_path):
         first = Warehouse(spark, "three_buckets", str(tmp_path), buckets=3)
         first.create([Table("numbers", "id bigint", bucket_by="id")])
