@@ -9,6 +9,7 @@ from starloom.functions.times import month_start
 from starloom.months import MonthRange
 from starloom.plans.sizes import shuffle_width
 from starloom.storage.lake import in_months, read_table, replace_partitions
+from starloom.storage.work import stage
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -57,8 +58,8 @@ def pair_matrix(trips: DataFrame) -> DataFrame:
     not of trips. It is filled in strips of destinations, each by a task of its own.
     """
     pair = ["from_station_id", "to_station_id"]
-    ridden = trips.groupBy(*pair).agg(F.count("*").alias("trips"))
-    stations = trips.select(F.explode(F.array(*pair)).alias("id")).distinct()
+    ridden = stage(trips.groupBy(*pair).agg(F.count("*").alias("trips")), "ridden_pairs")
+    stations = ridden.select(F.explode(F.array(*pair)).alias("id")).distinct()
 
     strip_count = shuffle_width(trips.sparkSession)
     strips = stations.groupBy(F.pmod(F.hash("id"), strip_count).alias("strip")).agg(

@@ -21,7 +21,7 @@ from starloom.rentals.tables import CUSTOMERS, FILMS, PAYMENTS, RENTALS, STORES,
 from starloom.session import is_local
 from starloom.sources.database import Database, copy_through
 from starloom.storage.warehouse import Warehouse
-from starloom.storage.work import work_folder
+from starloom.storage.work import stage, work_folder
 
 
 def rental_star_build(
@@ -204,10 +204,10 @@ def film_copies_in_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """The copies on the shelf for every film and store, asked through the SQL table function."""
     tables = RentalTables.in_folder(spark, data_dir)
     register_stock_functions(spark, tables)
-    return spark.sql(
-        "SELECT * FROM {stocked} AS s, LATERAL film_in_stock(s.film_id, s.store_id)",
-        stocked=tables.inventory.select("film_id", "store_id").distinct(),
-    )
+    # Adaptive execution can split a hot film in this join only if the pairs are a stored table.
+    stocked = stage(tables.inventory.select("film_id", "store_id").distinct(), "stocked")
+    sql = "SELECT * FROM {stocked} AS s, LATERAL film_in_stock(s.film_id, s.store_id)"
+    return spark.sql(sql, stocked=stocked)
 
 
 def film_cast_list(spark: SparkSession, data_dir: str) -> DataFrame:

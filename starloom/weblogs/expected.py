@@ -1,5 +1,6 @@
 """DuckDB SQL that states what each web log query returns. The tests compare the two."""
 
+# The Common Log Format, and the form of a real time and zone offset in it.
 _PATTERN = r'^(\S+) (\S+) (\S+) \[([\w:/]+\s[+\-]\d{4})\] "(\S+) (\S+)\s*(\S*)" (\d{3}) (\S+)'
 _TIME_AND_OFFSET = r"\d\d/\w{3}/\d{4}(:\d\d){3} .((0\d|1[0-7])[0-5]\d|1800)"
 

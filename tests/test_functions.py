@@ -85,6 +85,7 @@ def test_brace_lists_written_by_hand(spark):
 
 
 def test_a_line_must_be_exactly_one_object(spark):
+    # Broken lines, made up for the test.
     broken = ['{"a":1} x', '{"a":1}{"a":2}', '{"a":1},{"a":2}', "{'a':1}", '[{"a":1}]', "null", ""]
     cases = {' {"a":1} ': "1", '{"a":1,"a":true}': "true"} | dict.fromkeys(broken)
     check(spark, lambda line: json_values.parse_object(line, "a string")["a"], cases)

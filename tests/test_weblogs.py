@@ -32,6 +32,7 @@ def test_requests_are_split_as_the_plain_pattern_would(spark):
 
 def test_plain_and_gzip_files(spark, tmp_path):
     write_lines(tmp_path / "a.log", ["", request()])
+    # The bytes that are not UTF-8 are made up for the test.
     (tmp_path / "b.log.gz").write_bytes(gzip.compress(request().encode() + b"\n\xff\xfe\n"))
     parsed = parse_log_files(spark, str(tmp_path)).select("file_path", "line_no", "content_size")
     assert rows_of(parsed) == [
