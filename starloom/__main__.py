@@ -1,3 +1,6 @@
+"""Entry point for ``python -m starloom`` and for ``spark-submit``."""
+
 from starloom.cli import main
 
-main()
+if __name__ == "__main__":
+    main()

@@ -24,7 +24,7 @@ def column_function(code: Callable[..., Any], result_type: str = "string") -> Ca
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def values(column: pa.Array) -> list[Any]:
-        # Going through pandas is several times faster, and exact for these types.
+        # Going through pandas is faster, and exact for these types.
         if pa.types.is_string(column.type) or pa.types.is_integer(column.type):
             return column.to_pandas(integer_object_nulls=True).tolist()
         if pa.types.is_struct(column.type) and not column.null_count:

@@ -1,16 +1,42 @@
-"""Stock and account questions as functions for SQL users of the current session.
+"""The rental reports as views and functions, for SQL users of the current session.
 
 The functions are written in SQL, so Spark plans them as joins rather than calling them per row.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import SparkSession
 
+from starloom.rentals import accounts, casts, revenue
 from starloom.rentals.stock import copy_status
 from starloom.rentals.tables import RentalTables
 
 
+def register_report_views(tables: RentalTables) -> None:
+    """Define a view for each of the standing lists and sales reports."""
+    views = {
+        "customer_list": accounts.customer_list(tables.customers),
+        "staff_list": accounts.staff_list(tables.stores),
+        "film_list": casts.cast_lists(tables.films),
+        "actor_info": casts.filmographies(tables.films),
+        "sales_by_category": revenue.by_category(tables),
+        "sales_by_store": revenue.by_store(tables),
+    }
+    for name, report in views.items():
+        report.createOrReplaceTempView(name)
+
+
+def register_balance_function(spark: SparkSession, tables: RentalTables, as_of: datetime) -> None:
+    """Define the view ``balances`` for a given time, and ``customer_balance(customer)`` over it."""
+    accounts.balances(tables, as_of).createOrReplaceTempView("balances")
+    spark.sql("""
+        CREATE OR REPLACE TEMPORARY FUNCTION customer_balance(customer BIGINT) RETURNS DECIMAL(18,2)
+        RETURN SELECT max(balance) FROM balances WHERE customer_id = customer
+    """)
+
+
 def register_stock_functions(spark: SparkSession, tables: RentalTables) -> None:
     """Define the view ``copy_status`` and four functions over it.
 

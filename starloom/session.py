@@ -14,7 +14,7 @@ T = TypeVar("T")
 
 # No result depends on these settings. Microsecond timestamps get Parquet statistics, which the
 # default encoding lacks, so time filters can skip row groups. Recording the Python call site of
-# every column would double the time it takes to build a plan.
+# every column slows down the building of plans.
 RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starloom.months import MonthRange
 from starloom.operators.keys import orphan_keys
-from starloom.rentals import accounts, files, queries, revenue, star
+from starloom.rentals import accounts, files, queries, revenue, sql_functions, star
 from starloom.rentals.normalized import fold_tables
 from starloom.rentals.sales import sales
 from starloom.rentals.search import FilmSearch
@@ -126,13 +126,17 @@ def test_a_reward_limit_of_zero_is_refused(tables, limits):
         accounts.reward_earners(tables, date(2017, 7, 15), *limits)
 
 
-def test_sql_functions(spark, awkward_dir):
+def test_sql_views_and_functions(spark, awkward_dir, tables):
+    sql_functions.register_report_views(tables)
+    sql_functions.register_balance_function(spark, tables, datetime(2017, 6, 1))
     queries.film_stock_by_store(spark, awkward_dir)
     queries.rewards_report(spark, awkward_dir)
     answers = {
         "SELECT * FROM film_in_stock(1, 1)": [(5,)],
         "SELECT * FROM film_not_in_stock(1, 1)": [(1,)],
         "SELECT inventory_in_stock(1), inventory_held_by_customer(1)": [(False, 2)],
+        "SELECT customer_balance(2)": [(Decimal("-8.02"),)],
+        "SELECT film_info FROM actor_info WHERE actor_id = 1": [("Art: SALT, Sea: SALT, SALT",)],
         "SELECT last_day_of_month(TIMESTAMP_NTZ '2020-02-01 00:00')": [(date(2020, 2, 29),)],
     }
     assert {sql: rows_of(spark.sql(sql)) for sql in answers} == answers
