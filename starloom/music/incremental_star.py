@@ -51,8 +51,11 @@ class IncrementalStar:
 
     def load_new_logs(self, log_dir: str, files_per_batch: int | None = None) -> None:
         """Add the JSON files below ``log_dir`` that no earlier run has taken."""
+        folder = Folder(self.spark, self.star_dir)
+        if not folder.exists("song_index"):
+            raise FileNotFoundError(f"no catalog has been loaded into {self.star_dir} yet")
+        folder.create("songplays")
         log = landed_files.stream_log(self.spark, log_dir, files_per_batch)
-        Folder(self.spark, f"{self.star_dir}/songplays").create()
         catch_up(with_numeric_user(timed_plays(log)), f"{self.star_dir}/_checkpoint", self._load)
 
     def songplays(self) -> DataFrame:

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from starloom.functions.numbers import flag
 from starloom.operators.skew import SkewProfile, key_hash, number_list, profile_skew, range_index
@@ -39,6 +40,8 @@ def running_count(
     ``split_ties`` orders them by the unique whole number ``row_id``, as in a ``ROWS`` frame.
     A null key is a key like any other.
     """
+    if not all(isinstance(rows.schema[column].dataType, IntegralType) for column in (time, row_id)):
+        raise TypeError(f"{time} and {row_id} must be whole numbers, such as epoch times")
     instant, serial = F.coalesce(F.col(time), F.lit(_BEFORE_ALL_TIMES)), F.col(row_id)
     marked = rows.withColumns({"_time": instant, "_serial": serial, "_counted": flag(counted)})
     profile = profile_skew(marked, key, ranged=_ORDER)

@@ -15,6 +15,20 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def without_checksum_files(spark: SparkSession) -> dict[str, str]:
+    """Write options that skip the ``.crc`` file Hadoop puts beside each file on a mounted disk.
+
+    Parquet has checksums of its own, and the extra files slow down a write with many partitions.
+    Other file systems, and a session that has chosen its own for ``file:``, are not affected.
+    """
+    if spark._jsparkSession.sessionState().newHadoopConf().get("fs.file.impl"):
+        return {}
+    return {
+        "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "fs.file.impl.disable.cache": "true",
+    }
+
+
 class Folder:
     """A folder, which need not exist yet, reached through Hadoop's file system layer."""
 

@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.months import MonthRange
 from starloom.plans.sizes import shuffle_width
-from starloom.storage.files import Folder
+from starloom.storage.files import Folder, without_checksum_files
 
 PartitionTest = Callable[[dict[str, str]], bool]
 
@@ -38,8 +38,7 @@ def write_table(
     rows = arrange(rows, partition_by, key)
     if identity:
         rows = rows.select(F.monotonically_increasing_id().alias(identity), "*")
-    writer = rows.write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, "overwrite", list(partition_by), compression)
+    _replacing_writer(rows, partition_by, "static").parquet(path, compression=compression)
 
 
 def replace_partitions(
@@ -61,8 +60,7 @@ def replace_partitions(
         for partition, values in _partitions(folder, partition_by)
         if in_scope(values)
     }
-    writer = arrange(rows, partition_by, key).write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, "overwrite", list(partition_by))
+    _replacing_writer(arrange(rows, partition_by, key), partition_by, "dynamic").parquet(path)
     for partition, files in files_before.items():
         if folder.names(partition) == files:
             rows.drop(*partition_by).limit(0).write.parquet(f"{path}/{partition}", "overwrite")
@@ -88,6 +86,13 @@ def arrange(rows: DataFrame, partition_by: Sequence[str], key: Sequence[str] = (
     return ranges.sortWithinPartitions(*order)
 
 
+def _replacing_writer(rows: DataFrame, partition_by: Sequence[str], mode: str) -> DataFrameWriter:
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
+    if not partition_by:
+        return writer
+    return writer.partitionBy(*partition_by).options(**without_checksum_files(rows.sparkSession))
+
+
 def _partitions(folder: Folder, columns: Sequence[str]) -> list[tuple[str, dict[str, str]]]:
     found: list[tuple[str, dict[str, str]]] = [("", {})]
     for column in columns:

@@ -7,18 +7,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from starloom.plans.sizes import shuffle_width
 from starloom.sources.json_files import JSON_FILES
 from starloom.sources.text_files import relative_path
 
 # By default Spark ignores a file that is a week older than the newest one it has seen. A late
 # file may keep its old modification time, so the limit is moved out of the way.
 _ANY_AGE = "36500d"
+_BATCH_BYTES_PER_TASK = 1 << 30
 
 
 def new_files(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A stream reader that takes every file once, however late it lands."""
+    """A stream reader that takes every file once, however late it lands.
+
+    Batches are bounded by size unless ``files_per_batch`` is given, so a stop in the middle of a
+    large backlog costs one batch and not the whole run.
+    """
     reader = spark.readStream.option("maxFileAge", _ANY_AGE)
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", shuffle_width(spark) * _BATCH_BYTES_PER_TASK)
 
 
 def stream_json_tree(

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import gzip
+from dataclasses import replace
 from datetime import UTC, datetime
 from itertools import product
 
@@ -89,3 +90,10 @@ def test_database_table_is_replaced(spark, tmp_path):
     table = frame(spark, rows, "id bigint, time timestamp_ntz")
     copy_through(database, "loans", spark.range(5), "id")
     assert rows_of(copy_through(database, "loans", table, "id")) == rows
+
+
+def test_database_times_in_the_native_type(spark, tmp_path):
+    database = replace(Database.embedded(str(tmp_path / "database")), native_times=True)
+    rows = [(1, datetime(2017, 1, 1, 12, 0, 0, 5)), (2, None)]
+    table = frame(spark, rows, "id bigint, time timestamp_ntz")
+    assert rows_of(copy_through(database, "loans", table, "id")) == rows
