@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,13 +83,17 @@ def time_with_all_weekdays(rows: DataFrame) -> DataFrame:
 
 
 def merge_users(
-    spark: SparkSession, path: str, log: DataFrame, rule: UpdateColumns = LATEST_LEVEL
+    spark: SparkSession,
+    path: str,
+    log: DataFrame,
+    key: Sequence[str] = ("user_id",),
+    updated: Sequence[str] = ("level",),
 ) -> DataFrame:
     """Merge the listeners in a batch of the log into the user dimension at ``path``.
 
-    By the default ``rule`` a known user keeps the first details seen and only the level changes.
+    A known ``key`` keeps the first details seen, and only its ``updated`` columns change.
     """
-    table = KeyedTable(spark, path, rule)
+    table = KeyedTable(spark, path, UpdateColumns(key, updated, order="line_id"))
     table.merge(user_records(with_numeric_user(timed_plays(log))))
     return table.read()
 

@@ -56,7 +56,10 @@ def load_star(plain: Warehouse, tuned: Warehouse, source_dir: str) -> DataFrame:
             _load_complete_rows(plain, without_layout(table), rows)
         else:
             plain.reload(without_layout(table), rows)
-        tuned.reload(table, plain.read(table.name))
+        loaded = plain.read(table.name)
+        if not table.bucket_by:
+            loaded = loaded.repartitionByRange(*table.sort_by)
+        tuned.reload(table, loaded)
 
     concurrently(plain.spark, *[partial(load, table) for table in TABLES])
     return tuned.read(LINEORDER.name)

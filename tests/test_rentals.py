@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.months import MonthRange
-from starloom.operators.keys import orphan_keys
-from starloom.rentals import accounts, files, queries, revenue, sql_functions, star
+from starloom.operators.keys import orphan_keys, repeated_keys
+from starloom.rentals import accounts, casts, files, queries, revenue, sql_functions, star
 from starloom.rentals.normalized import fold_tables
 from starloom.rentals.sales import sales
 from starloom.rentals.search import FilmSearch
@@ -73,6 +73,14 @@ def test_a_normalized_database_is_folded(spark):
     ]
 
 
+def test_normalized_cast_tables_are_unique_and_keep_films_without_a_cast(warehouse, tables):
+    casts.normalize_casts(warehouse, tables.films)
+    keys = {"films": "film_id", "film_cast": "film_id position", "languages": "language_id"}
+    for table, key in keys.items():
+        assert repeated_keys(warehouse.read(table), key.split()).isEmpty()
+    assert warehouse.read("films").count() == tables.films.count()
+
+
 def test_title_report_is_presented_in_order(spark, awkward_dir):
     rows = [row[:3] for row in queries.revenue_title_city_month(spark, awkward_dir).collect()]
     assert len(rows) > 1 and rows == sorted(rows)

@@ -4,6 +4,7 @@ from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -130,6 +131,16 @@ class TestWarehouse:
         files_per_bucket = sorted(Counter(file.rsplit("_", 1)[1][:5] for file in files).values())
         assert files_per_bucket[:-1] == [1, 1, 1] and files_per_bucket[-1] > 1
 
+    @pytest.mark.parametrize("bucket_by", [None, "key"])
+    def test_files_are_sorted_and_identities_unique(self, spark, warehouse, bucket_by):
+        table = Table("timed", "n bigint, key bigint, time int", bucket_by, ("time",), identity="n")
+        rows = spark.range(500).selectExpr("id % 9 AS key", "hash(id) AS time")
+        stored = load_table(warehouse, table, rows, "reload")
+        for file in stored.inputFiles():
+            times = pq.read_table(file)["time"].to_pylist()
+            assert times == sorted(times)
+        assert stored.select("n").distinct().count() == 500
+
     def test_the_number_of_buckets_stays_with_the_files(self, spark, tmp_path):
         first = Warehouse(spark, "three_buckets", str(tmp_path), buckets=3)
         first.create([Table("numbers", "id bigint", bucket_by="id")])
