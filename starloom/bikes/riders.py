@@ -38,6 +38,7 @@ def rebuild_rider_tables(warehouse: Warehouse, trips: DataFrame, stations: DataF
         "lifetime_rides": lifetime_rides(trips),
         "city_station_counts": stations_per_city(stations),
     }
+    warehouse.create()
     concurrently(warehouse.spark, *[partial(warehouse.replace, *table) for table in tables.items()])
 
 

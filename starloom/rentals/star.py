@@ -122,6 +122,7 @@ def trace_payments(tables: RentalTables) -> DataFrame:
 
 def build_star(warehouse: Warehouse, tables: RentalTables, load_date: date) -> StarLoad:
     """Replace the fact, the four dimensions and ``refused_payments``."""
+    warehouse.create()
     concurrently(
         warehouse.spark,
         lambda: _replace_fact(warehouse, tables),
