@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
-from starloom.storage.work import stage
+from starloom.storage.work import Iteration
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -21,10 +21,11 @@ def component_roots(links: DataFrame) -> DataFrame:
     """
     ends = links.dropna().toDF("a", "b").where(F.col("a") != F.col("b"))
     downward = ends.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
-    edges = stage(downward.distinct(), "links")
-    while not _is_forest_of_stars(edges):
-        edges = stage(_small_star(_large_star(edges)), "links")
-    return edges.toDF("node", "root")
+    edges = Iteration(downward.distinct(), "links")
+    while not _is_forest_of_stars(edges.rows):
+        edges.advance(_large_star)
+        edges.advance(_small_star)
+    return edges.rows.toDF("node", "root")
 
 
 def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:

@@ -5,12 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructField
 
-from starloom.operators.skew import key_hash, profile_skew
-from starloom.plans.order import has_repeatable_order
+from starloom.operators.skew import find_hot_keys, key_hash
+from starloom.plans.shapes import is_plain_scan, may_multiply_rows
 from starloom.plans.sizes import fits_broadcast, shuffle_width
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
@@ -37,53 +36,81 @@ def lookup(
 def join_star(fact: DataFrame, *dimensions: Dimension) -> DataFrame:
     """Join a fact to dimensions on the fact's own columns, in the order given.
 
-    A dimension within the session's broadcast limit is broadcast, and the fact is not shuffled
-    for it. For a larger one the fact's hot keys are found first and salted: their rows go to all
-    tasks of the shuffle, and only their dimension rows are copied to meet them there.
+    A dimension within the session's broadcast limit is broadcast, unless it is itself a join, whose
+    size only adaptive execution can know. For larger ones, the hot keys of a stored fact are found
+    in one pass and salted: their rows go to all tasks of the shuffle, and only their dimension rows
+    are copied to meet them there. A computed fact is never run twice; stage it to have it salted.
+
+    Keys of different types are first cast to the wider one, so the strategy never changes a result.
     """
+    fact, dimensions = _with_common_key_types(fact, dimensions)
     small = [fits_broadcast(dimension.table) for dimension in dimensions]
-    hot = [
-        [] if is_small else profile_skew(fact, dimension.on).hot_keys
-        for dimension, is_small in zip(dimensions, small)
-    ]
-    salts = _SALTS_PER_TASK * shuffle_width(fact.sparkSession)
-    joined = fact.withColumn("_lot", _lot(fact, salts)) if any(hot) else fact
-    for dimension, is_small, hot_keys in zip(dimensions, small, hot):
-        if hot_keys:
-            joined = _salted_join(joined, dimension, hot_keys, salts)
+    shuffled = [tuple(d.on) for d, is_small in zip(dimensions, small) if not is_small]
+    hot = find_hot_keys(fact, shuffled) if shuffled and is_plain_scan(fact) else {}
+    joined = _with_lots(fact) if any(hot.values()) else fact
+    for (table, on, how), is_small in zip(dimensions, small):
+        if is_small:
+            table = table if may_multiply_rows(table) else F.broadcast(table)
+        if not is_small and (hot_keys := hot.get(tuple(on))):
+            joined = _salted_join(joined, Dimension(table, on, how), hot_keys)
         else:
-            table = F.broadcast(dimension.table) if is_small else dimension.table
-            joined = joined.join(table, list(dimension.on), dimension.how)
+            joined = joined.join(table, list(on), how)
     return joined.drop("_lot")
 
 
-def _lot(fact: DataFrame, salts: int) -> Column:
-    """A salt that separates even identical rows, and that a task draws alike when it runs again.
+def join_bucketed(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: JoinType = "inner"
+) -> DataFrame:
+    """Join two tables that are bucketed alike by ``on``, without a shuffle but for hot keys.
+
+    One task joins a whole bucket, and nothing can split it. So the rows of hot keys are read apart
+    from the rest, in ordinary splits, and salted.
+    """
+    if fits_broadcast(table) or not (hot_keys := find_hot_keys(rows, [tuple(on)])[tuple(on)]):
+        return rows.join(table, list(on), how)
+    is_hot = key_hash(on).isin(hot_keys)
+    of_hot_keys = Dimension(table.where(is_hot), on, how)
+    salted = _salted_join(_with_lots(rows.where(is_hot)), of_hot_keys, hot_keys).drop("_lot")
+    return rows.where(~is_hot).join(table, list(on), how).unionByName(salted)
+
+
+def _with_common_key_types(
+    fact: DataFrame, dimensions: Sequence[Dimension]
+) -> tuple[DataFrame, list[Dimension]]:
+    for table, on, _ in dimensions:
+        if unlike := _unlike_columns(fact, table, on):
+            fact = _cast_like(fact, fact.select(*unlike).union(table.select(*unlike)), unlike)
+    return fact, [Dimension(_cast_like(table, fact, on), on, how) for table, on, how in dimensions]
+
+
+def _unlike_columns(left: DataFrame, right: DataFrame, names: Sequence[str]) -> list[str]:
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    return [name for name in names if left_types[name] != right_types[name]]
+
+
+def _cast_like(rows: DataFrame, like: DataFrame, names: Sequence[str]) -> DataFrame:
+    unlike = _unlike_columns(rows, like, names)
+    casts = {name: F.col(name).cast(like.schema[name].dataType) for name in unlike}
+    return rows.withColumns(casts) if casts else rows
+
+
+def _salts(rows: DataFrame) -> int:
+    return _SALTS_PER_TASK * shuffle_width(rows.sparkSession)
+
+
+def _with_lots(scan: DataFrame) -> DataFrame:
+    """Adds a salt that separates even identical rows, and that a retried task draws alike.
 
     A random salt would lose or double rows when a task is recomputed after an executor is lost.
     """
-    by_row = has_repeatable_order(fact)
-    place = F.monotonically_increasing_id() if by_row else F.spark_partition_id()
-    return F.pmod(F.hash(place), salts)
+    place = F.monotonically_increasing_id() if is_plain_scan(scan) else F.spark_partition_id()
+    return scan.withColumn("_lot", F.pmod(F.hash(place), _salts(scan)))
 
 
-def _salted_join(
-    rows: DataFrame, dimension: Dimension, hot_keys: list[int], salts: int
-) -> DataFrame:
+def _salted_join(rows: DataFrame, dimension: Dimension, hot_keys: list[int]) -> DataFrame:
     table, on, how = dimension
     is_hot = key_hash(on).isin(hot_keys)
     salted = rows.withColumn("_salt", F.when(is_hot, F.col("_lot")).otherwise(0))
-    as_in_fact = list(map(_cast_key, table.select(*on).schema, rows.select(*on).schema))
-    last_salt = F.when(key_hash(as_in_fact).isin(hot_keys), salts - 1).otherwise(0)
+    last_salt = F.when(is_hot, _salts(rows) - 1).otherwise(0)
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
-
-
-def _cast_key(key: StructField, like: StructField) -> Column:
-    """Equal keys must hash alike, which whole numbers of different widths do only once cast."""
-    types = [key.dataType, like.dataType]
-    if all(isinstance(data_type, IntegralType) for data_type in types):
-        return F.col(key.name).try_cast(like.dataType)
-    if len({data_type.simpleString() for data_type in types}) > 1:
-        raise TypeError(f"the join column {key.name} must have the same type on both sides")
-    return F.col(key.name)

@@ -44,21 +44,19 @@ def number_in_order(
 
 
 def number_stored_rows(stored: DataFrame, name: str, start: int = 1) -> DataFrame:
-    """Add ``name``, counting from ``start`` in no particular order; rows may be identical.
+    """Add ``name``, counting from ``start`` file by file; rows may be identical.
 
     ``stored`` must be a plain read of whole Parquet files. A row's number is its place in its
-    file plus the sizes of the files before it, so nothing is sorted, and a task that runs again
-    gives every row the same number. Only one count per file is collected.
+    file plus the sizes of the files whose paths sort before it, so no row is sorted, and a task
+    that runs again gives every row the same number. Only one count per file is collected.
     """
-    placed = stored.select(
-        "*",
-        F.xxhash64("_metadata.file_path").alias("_file"),
-        F.col("_metadata.row_index").alias("_place"),
-    )
-    files = placed.groupBy("_file").count().toArrow()
+    path = F.col("_metadata.file_path")
+    counts = stored.groupBy(path.alias("path")).count().withColumn("_file", F.xxhash64("path"))
+    files = counts.toArrow().sort_by("path")
     firsts = list(accumulate(files["count"].to_pylist(), initial=start))[:-1]
     offsets = stored.sparkSession.createDataFrame(
         pa.table({"_file": files["_file"], "_first": pa.array(firsts, pa.int64())})
     )
+    placed = stored.withColumns({"_file": F.xxhash64(path), "_place": F.col("_metadata.row_index")})
     number = F.col("_first") + F.col("_place")
     return lookup(placed, offsets, ["_file"]).select(*stored.columns, number.alias(name))

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from starloom.plans.sizes import estimated_bytes, shuffle_width
 
+Key = tuple[str, ...]
+
 _PROFILED_BYTES = 64 << 20
 _MOST_HOT_KEYS = 1_000
 _RANGES_PER_TASK = 4
@@ -38,24 +40,37 @@ def profile_skew(rows: DataFrame, key: Sequence[str], ranged: Sequence[str] = ()
     A key is hot if it would fill more than half of an average shuffle partition. The quantiles cut
     each of the whole-number columns in ``ranged`` into a few ranges per shuffle partition.
     """
+    (hot_keys,), quantiles = _profile(rows, [key], ranged)
+    return SkewProfile(hot_keys, {name: values or [] for name, values in zip(ranged, quantiles)})
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[Key]) -> dict[Key, list[int]]:
+    """The :func:`key_hash` of the hot values of each of several keys, all from one pass."""
+    distinct = list(dict.fromkeys(keys))
+    return dict(zip(distinct, _profile(rows, distinct, ())[0]))
+
+
+def _profile(
+    rows: DataFrame, keys: Sequence[Sequence[str]], ranged: Sequence[str]
+) -> tuple[list[list[int]], list[list[int] | None]]:
     width = shuffle_width(rows.sparkSession)
     most_hot = min(2 * width, _MOST_HOT_KEYS)
     ranges = _RANGES_PER_TASK * width
     fractions = number_list([step / ranges for step in range(1, ranges)], "double")
 
-    looked_at = rows.select(key_hash(key).alias("_key"), *ranged)
+    hashes = {f"_key_{place}": key_hash(key) for place, key in enumerate(keys)}
+    looked_at = rows.withColumns(hashes).select(*hashes, *ranged)
     size = estimated_bytes(looked_at) or 0
     if size > _PROFILED_BYTES:
         looked_at = looked_at.sample(_PROFILED_BYTES / size, seed=0)
-    total, commonest, *quantiles = looked_at.agg(
+    limits = F.lit(most_hot), F.lit(20 * most_hot)
+    total, *sketches = looked_at.agg(
         F.count("*"),
-        F.call_function("approx_top_k", F.col("_key"), F.lit(most_hot), F.lit(20 * most_hot)),
+        *[F.call_function("approx_top_k", F.col(name), *limits) for name in hashes],
         *[F.percentile_approx(name, fractions, 10 * ranges) for name in ranged],
     ).first()
-    return SkewProfile(
-        hot_keys=[item for item, count in commonest if count * most_hot > total],
-        quantiles={name: values or [] for name, values in zip(ranged, quantiles)},
-    )
+    commonest, quantiles = sketches[: len(keys)], sketches[len(keys) :]
+    return [[item for item, n in top if n * most_hot > total] for top in commonest], quantiles
 
 
 def number_list(values: Sequence[float], element_type: str = "bigint") -> Column:

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -15,20 +13,6 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def without_checksum_files(spark: SparkSession) -> dict[str, str]:
-    """Write options that skip the ``.crc`` file Hadoop puts beside each file on a mounted disk.
-
-    Parquet has checksums of its own, and the extra files slow down a write with many partitions.
-    Other file systems, and a session that has chosen its own for ``file:``, are not affected.
-    """
-    if spark._jsparkSession.sessionState().newHadoopConf().get("fs.file.impl"):
-        return {}
-    return {
-        "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-        "fs.file.impl.disable.cache": "true",
-    }
-
-
 class Folder:
     """A folder, which need not exist yet, reached through Hadoop's file system layer."""
 
@@ -47,6 +31,12 @@ class Folder:
         """Whether the folder itself, or the entry ``name`` below it, exists."""
         return self._fs.exists(self._path(name))
 
+    def require(self) -> Folder:
+        """This folder, or an error if it is absent. A mistyped source must not pass for empty."""
+        if not self.exists():
+            raise FileNotFoundError(f"there is no folder {self.uri}")
+        return self
+
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted names of the entries of the folder or of a subfolder; none if it is absent."""
         if not self.exists(subfolder):
@@ -75,11 +65,11 @@ class Folder:
         return self._make_path(f"{self.uri}/{name}")
 
 
-@contextmanager
-def temporary_subfolder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """The path of a new folder below ``parent``, removed when the ``with`` block ends."""
-    folder = Folder(spark, f"{parent}/temporary-{uuid4().hex}")
-    try:
-        yield folder.uri
-    finally:
-        folder._fs.delete(folder._path(""), True)
+class OwnFolder(Folder):
+    """A folder under a new, unique name below ``parent``: the only kind that a job may remove."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        super().__init__(spark, f"{parent}/{label}-{uuid4().hex}")
+
+    def remove(self) -> None:
+        self._fs.delete(self._path(""), True)

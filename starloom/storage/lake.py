@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from starloom.months import MonthRange
 from starloom.plans.sizes import shuffle_width
-from starloom.storage.files import Folder, without_checksum_files
+from starloom.storage.files import Folder
 
 PartitionTest = Callable[[dict[str, str]], bool]
 
@@ -88,9 +88,7 @@ def arrange(rows: DataFrame, partition_by: Sequence[str], key: Sequence[str] = (
 
 def _replacing_writer(rows: DataFrame, partition_by: Sequence[str], mode: str) -> DataFrameWriter:
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
-    if not partition_by:
-        return writer
-    return writer.partitionBy(*partition_by).options(**without_checksum_files(rows.sparkSession))
+    return writer.partitionBy(*partition_by) if partition_by else writer
 
 
 def _partitions(folder: Folder, columns: Sequence[str]) -> list[tuple[str, dict[str, str]]]:

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import partial
+from functools import cache, partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.session import concurrently, is_local
-from starloom.storage.files import temporary_subfolder
+from starloom.storage.files import OwnFolder
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
@@ -23,7 +23,7 @@ def stage(rows: DataFrame, label: str = "stage") -> DataFrame:
     """Write ``rows`` to a work folder as Parquet and return them as read back.
 
     Later steps then share one computation, read only the columns they need, see a true size,
-    and restart from the files if an executor is lost.
+    and restart from the files if an executor is lost. The copy stays, for results that read it.
     """
     return _written(rows, work_folder(rows.sparkSession, label))
 
@@ -35,11 +35,29 @@ def staged(*frames: DataFrame, split_by: str | None = None) -> Iterator[list[Dat
     ``split_by`` names a column with few values, such as a verdict, that gets a folder per value.
     """
     spark = frames[0].sparkSession
-    with temporary_subfolder(spark, _work_root(spark)) as folder:
-        writes = [
-            partial(_written, rows, f"{folder}/{i}", split_by) for i, rows in enumerate(frames)
-        ]
-        yield concurrently(spark, *writes)
+    folder = OwnFolder(spark, _work_root(spark), "temporary")
+    try:
+        paths = (f"{folder.uri}/{place}" for place in range(len(frames)))
+        yield concurrently(spark, *[partial(_written, *to, split_by) for to in zip(frames, paths)])
+    finally:
+        folder.remove()
+
+
+class Iteration:
+    """The staged ``rows`` of an iterative job. Each step's copy replaces the one before it."""
+
+    def __init__(self, start: DataFrame, label: str) -> None:
+        self._label = label
+        self._store(start)
+
+    def advance(self, step: Callable[[DataFrame], DataFrame]) -> None:
+        outdated = self._folder
+        self._store(step(self.rows))
+        outdated.remove()
+
+    def _store(self, rows: DataFrame) -> None:
+        self._folder = OwnFolder(rows.sparkSession, _work_root(rows.sparkSession), self._label)
+        self.rows = _written(rows, self._folder.uri)
 
 
 def _written(rows: DataFrame, path: str, split_by: str | None = None) -> DataFrame:
@@ -48,15 +66,12 @@ def _written(rows: DataFrame, path: str, split_by: str | None = None) -> DataFra
 
 
 def _work_root(spark: SparkSession) -> str:
-    return f"{_shared_root(spark).rstrip('/')}/starloom"
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not (root or is_local(spark)):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return f"{(root or _folder_of_this_process()).rstrip('/')}/starloom"
 
 
-def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not is_local(spark):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starloom-"))
-    return context.getCheckpointDir()
+@cache
+def _folder_of_this_process() -> str:
+    return tempfile.mkdtemp(prefix="starloom-")

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import lookup
+from starloom.operators.joins import Dimension, join_bucketed, join_star, lookup
 from starloom.operators.numbering import number_in_order, number_stored_rows
 from starloom.operators.running import running_count
-from starloom.operators.skew import key_hash, profile_skew
+from starloom.operators.skew import find_hot_keys, key_hash, profile_skew
 from starloom.plans.summary import PlanSummary
 from starloom.storage.lake import arrange
+from starloom.storage.warehouse import Table
 from starloom.storage.work import stage
-from tests.support import frame, largest_task_share, rows_of
+from tests.support import frame, largest_task_share, rows_of, settings
 
 ROWS = 12_000
 FAIR_SHARE = 0.25
@@ -44,11 +47,36 @@ def test_salted_join_equals_plain_join(spark, no_broadcast, how):
     assert largest_task_share(joined) < FAIR_SHARE
 
 
-def test_shuffled_rows_are_never_salted_by_their_position(spark, events, no_broadcast):
-    users = spark.range(97).toDF("user")
-    plans = [PlanSummary.of(lookup(rows, users, ["user"])) for rows in (events, events.distinct())]
-    assert ["monotonically_increasing_id" in plan.text for plan in plans] == [True, False]
-    assert lookup(events.distinct(), users, ["user"], "left").count() == ROWS
+def test_only_stored_rows_are_profiled_and_only_once(spark, events, no_broadcast):
+    users, times = spark.range(97).toDF("user"), spark.range(2000).toDF("time")
+    dimensions = Dimension(users, ["user"], "left"), Dimension(times, ["time"], "left")
+    with patch("starloom.operators.joins.find_hot_keys", wraps=find_hot_keys) as profile:
+        stored = join_star(events, *dimensions)
+        assert profile.call_count == 1
+        computed = join_star(events.distinct(), *dimensions)
+        assert profile.call_count == 1
+    assert "_salt" in PlanSummary.of(stored).text and "_salt" not in PlanSummary.of(computed).text
+    assert rows_of(stored) == rows_of(computed)
+
+
+def test_a_joined_dimension_is_not_broadcast_on_an_estimate(spark):
+    pairs = spark.range(10**4).selectExpr("id % 2 AS id")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        plan = PlanSummary.of(lookup(spark.range(10**9), pairs.join(pairs, "id"), ["id"]))
+    assert plan.steps["SortMergeJoin"] == 1
+
+
+def test_a_hot_key_of_bucketed_tables_is_joined_by_many_tasks(spark, warehouse, no_broadcast):
+    sales, parts = (Table(name, f"key bigint, {name} bigint", "key") for name in ("sale", "part"))
+    warehouse.create([sales, parts])
+    warehouse.reload(sales, spark.range(ROWS).selectExpr("if(id % 3 = 0, 7, id) key", "id sale"))
+    warehouse.reload(parts, spark.range(ROWS).selectExpr("id AS key", "-id AS part"))
+    stored = warehouse.read("sale"), warehouse.read("part")
+
+    joined = join_bucketed(*stored, ["key"]).withColumn("task", F.spark_partition_id())
+    assert PlanSummary.of(joined).shuffles == 2
+    assert rows_of(joined.drop("task")) == rows_of(stored[0].join(stored[1], "key"))
+    assert len({task for key, *_, task in rows_of(joined) if key == 7}) > 4
 
 
 def test_the_hot_key_of_a_large_input_is_found(spark):
@@ -66,9 +94,13 @@ def test_salting_matches_numbers_of_different_widths(spark, no_broadcast):
     assert lookup(narrow, spark.range(100_000), ["id"]).count() == 50
 
 
-def test_salting_refuses_keys_of_unlike_types(spark, no_broadcast):
-    with pytest.raises(TypeError, match="same type"):
-        lookup(frame(spark, [("01",)], "id string"), spark.range(3), ["id"])
+@pytest.mark.parametrize("limit", ["-1", "10m"])
+def test_keys_of_unlike_types_join_alike_whatever_the_strategy(spark, limit):
+    hot = spark.range(50).selectExpr("CAST(2 AS decimal(10, 0)) AS id")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        joined = lookup(hot, spark.range(5).selectExpr("id", "id * 10 AS detail"), ["id"])
+        assert joined.dtypes == [("id", "decimal(20,0)"), ("detail", "bigint")]
+        assert rows_of(joined) == [(2, 20)] * 50
 
 
 @pytest.mark.parametrize("backwards", [False, True])

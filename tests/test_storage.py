@@ -150,9 +150,11 @@ class TestWarehouse:
 
 
 def test_work_folders_are_on_shared_storage(spark):
-    folder = work_folder(spark, "x")
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert folder.startswith(shared) and folder != work_folder(spark, "x")
+    cluster = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///work/"})
+    assert work_folder(cluster, "x").startswith("hdfs:///work/starloom/x-")
+    before = spark.sparkContext.getCheckpointDir()
+    assert work_folder(spark, "x") != work_folder(spark, "x")
+    assert spark.sparkContext.getCheckpointDir() == before
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
