@@ -53,7 +53,7 @@ def train_quality_model(
     documents: DataFrame,
     labellers: Sequence[Labeller] = LABELLERS,
     max_examples: int = 8_000,
-    shrinkage: float = 1e-4,
+    shrinkage: float = 3e-5,
 ) -> QualityModel:
     """Fit a model to the ``text`` of ``documents``, which is the only column read.
 

@@ -34,9 +34,9 @@ GOOD, BAD = 1, -1
 
 # One count is collected per combination of votes, which this keeps to about a million.
 _MOST_LABELLERS = 20
-_ASSUMED_ACCURACY = 0.8
-_ASSUMED_VOTES = 2
-_ACCURACY_RANGE = (0.5, 0.99)
+_ASSUMED_ACCURACY = 0.9
+_ASSUMED_COVERAGE = 0.5
+_IMAGINED_SHARE = 0.01
 _MOST_STEPS = 200
 
 
@@ -77,8 +77,8 @@ class Labeller(NamedTuple):
 
 LABELLERS = (
     Labeller("many symbols", BAD, lambda t: t.share(t.symbolic, 3) > 0.25),
-    Labeller("many tokens without letters", BAD, lambda t: t.share(t.letterless, 5) > 0.35),
-    Labeller("few plain words", BAD, lambda t: t.share(t.plain, 5) < 0.6),
+    Labeller("many tokens without letters", BAD, lambda t: t.share(t.letterless, 20) > 0.35),
+    Labeller("few plain words", BAD, lambda t: t.share(t.plain, 20) < 0.6),
     Labeller("capitals throughout", BAD, lambda t: t.share(t.shouted, 5) > 0.4),
     Labeller("piled-up punctuation", BAD, lambda t: t.share(t.trailed, 5) > 0.25),
     Labeller("words said twice in a row", BAD, lambda t: t.share(t.stuttered, 10) > 0.3),
@@ -135,20 +135,26 @@ def estimate_accuracies(
 ) -> LabelModel:
     """Expectation-maximization over distinct ballots and how often each was cast.
 
-    Labellers are taken to be no worse than chance, which settles which class is the good one.
-    One that never votes keeps its assumed accuracy.
+    It estimates the share of good texts, and how often each labeller votes on texts that it is
+    right about and on the others. An accuracy is the share of right votes if both classes were
+    equally common. Labellers are taken to be no worse than chance, which settles which class is the
+    good one, and a few imagined texts hold one that never votes at its assumed accuracy.
     """
-    votes = _votes(ballots, labellers)
-    cast = counts @ (votes != 0) + _ASSUMED_VOTES
-    model = LabelModel(labellers, np.full(len(labellers), _ASSUMED_ACCURACY))
+    voted = _votes(ballots, labellers) != 0
+    says_good = np.array([labeller.vote == GOOD for labeller in labellers])
+    # Row 0 is for good texts and row 1 for bad ones.
+    is_right = np.stack([says_good, ~says_good])
+    assumed = np.where(is_right, _ASSUMED_ACCURACY, 1 - _ASSUMED_ACCURACY) * _ASSUMED_COVERAGE
+    rates, sizes = assumed, np.ones(2)
     for _ in range(_MOST_STEPS):
-        good = counts * model.posterior(ballots)
-        right = good @ (votes == GOOD) + (counts - good) @ (votes == BAD)
-        accuracies = np.clip((right + _ASSUMED_ACCURACY * _ASSUMED_VOTES) / cast, *_ACCURACY_RANGE)
-        if np.allclose(accuracies, model.accuracies):
+        likelihoods = voted @ np.log(rates).T + ~voted @ np.log1p(-rates).T + np.log(sizes)
+        members = counts * sigmoid(likelihoods.T - likelihoods.T[::-1])
+        imagined = 1 + _IMAGINED_SHARE * members.sum(axis=1)
+        sizes = members.sum(axis=1) + imagined
+        before, rates = rates, (members @ voted + imagined[:, None] * assumed) / sizes[:, None]
+        if np.allclose(rates, before):
             break
-        model = LabelModel(labellers, accuracies)
-    return model
+    return LabelModel(labellers, np.maximum((rates * is_right).sum(axis=0) / rates.sum(axis=0), 0.5))
 
 
 def _ballots(labellers: Sequence[Labeller], texts: list[str]) -> pa.Array:
