@@ -4,8 +4,8 @@ Labelled data mentions some groups mostly in abuse, so a plain classifier learns
 insults. Here each labelled text that names a group is paired with a copy that names another, and
 the difference of their scores is penalized (counterfactual logit pairing, Garg et al., 2019).
 
-The model is logistic over the presence of words and word stems. Its weights are sparse and never
-negative, so abuse cannot be hidden by padding it with harmless text.
+The model is logistic. A word or word stem has one weight for being in a text at all, and another
+for recurring in it. Weights are sparse and never negative, so kind words do not make up for abuse.
 """
 
 from __future__ import annotations
@@ -40,10 +40,14 @@ IDENTITY_TERMS = (
     ("disabled", "deaf", "blind", "autistic", "elderly", "young"),
 )
 
-_STEM_LENGTHS = (4, 5, 6, 7)
+_STEM_LENGTHS = (3, 4, 5, 6, 7)
+# A feature recurs in a text if it is there twice, and at least once in this many words.
+_RECURRING_WITHIN = 250
 _FILTER_BITS = 20
 _FITTING_STEPS = 400
 _LOWEST_BIAS = -10.0
+# What a toxic example counts for, and the penalties on the weights and on their squares.
+_TOXIC_IMPORTANCE, _SPARSITY, _SHRINKAGE = 3.0, 0.3, 0.1
 
 
 class IdentitySwap:
@@ -79,19 +83,25 @@ class Lexicon:
         return len(self.features)
 
     def find(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a text's number and the number of a feature that it holds."""
+        """The distinct pairs of a text's number and a column that is set for it.
+
+        Feature ``i`` sets column ``2 i`` if the text holds it, and ``2 i + 1`` too if it recurs.
+        """
         words = Words(texts, LETTER | DIGIT)
         found = []
-        for hashes in _hashed_forms(words):
+        for text, hashes in _hashed_forms(words):
             likely = np.flatnonzero(self._may_hold[(hashes >> (64 - _FILTER_BITS)).view(np.int64)])
             places = np.searchsorted(self.features, hashes[likely])
             known = self.features.take(places, mode="clip") == hashes[likely]
-            found.append(words.text[likely[known]] * len(self) + places[known])
-        return np.divmod(np.unique(np.concatenate(found)), max(len(self), 1))
+            found.append(text[likely[known]] * len(self) + places[known])
+        cells, counts = np.unique(np.concatenate(found), return_counts=True)
+        recurring = _recurs(counts, words.per_text[cells // max(len(self), 1)])
+        columns = np.sort(np.append(2 * cells, 2 * cells[recurring] + 1))
+        return np.divmod(columns, max(2 * len(self), 1))
 
     def lists(self, texts: list[str]) -> pa.Array:
-        text, feature = self.find(texts)
-        return list_array(feature.astype(np.int32), np.bincount(text, minlength=len(texts)))
+        text, column = self.find(texts)
+        return list_array(column.astype(np.int32), np.bincount(text, minlength=len(texts)))
 
 
 @dataclass(frozen=True)
@@ -105,8 +115,8 @@ class ToxicityModel:
         return on_texts(text, self._score, "double")
 
     def _score(self, texts: list[str]) -> pa.Array:
-        text, feature = self.lexicon.find(texts)
-        return pa.array(sigmoid(self.bias + np.bincount(text, self.weights[feature], len(texts))))
+        text, column = self.lexicon.find(texts)
+        return pa.array(sigmoid(self.bias + np.bincount(text, self.weights[column], len(texts))))
 
 
 def train_toxicity_model(
@@ -114,7 +124,6 @@ def train_toxicity_model(
     labels: DataFrame,
     examples_per_class: int = 10_000,
     max_features: int = 4_096,
-    sparsity: float = 0.3,
     fairness: float = 1.0,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
 ) -> ToxicityModel:
@@ -122,8 +131,8 @@ def train_toxicity_model(
 
     At most ``examples_per_class`` toxic and as many harmless documents are used, each in full.
     Executors count their words and stems, and only the ``max_features`` that are most typical of
-    toxic texts are collected. ``sparsity`` weighs the sum of the weights, and ``fairness`` the
-    squared change of a logit when identity terms are swapped.
+    toxic texts are collected. ``fairness`` weighs the squared change of a logit when identity
+    terms are swapped.
 
     Labels without an id, a document or a value of 0 or 1 are ignored, and copies of a text count
     once per label. Without toxic examples, every text scores near 0.
@@ -148,9 +157,10 @@ def train_toxicity_model(
             F.array_except("swapped", "original").alias("gained"),
         )
         ordered = sample.toArrow().sort_by([("doc_id", "ascending"), ("toxic", "ascending")])
-    *weights, bias = _fit(ordered, len(lexicon), sparsity, fairness)
-    used = np.flatnonzero(weights)
-    return ToxicityModel(Lexicon(lexicon.features[used]), np.take(weights, used), bias)
+    fitted = _fit(ordered, 2 * len(lexicon), fairness)
+    weights = fitted[:-1].reshape(-1, 2)
+    used = weights.any(axis=1)
+    return ToxicityModel(Lexicon(lexicon.features[used]), weights[used].ravel(), fitted[-1])
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -158,17 +168,28 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
     return documents.where(model.score("text") < threshold)
 
 
-def _hashed_forms(words: Words) -> Iterator[np.ndarray]:
-    yield words.hashes()
-    yield from words.stem_hashes(_STEM_LENGTHS)
+def _hashed_forms(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Texts' numbers and even hashes: of all words, then of their stems of each length."""
+    yield words.text, words.hashes() << 1
+    for length, hashes in zip(_STEM_LENGTHS, words.stem_hashes(_STEM_LENGTHS)):
+        long_enough = np.flatnonzero(words.lengths >= length)
+        yield words.text[long_enough], hashes[long_enough] << 1
+
+
+def _recurs(counts: np.ndarray, words: np.ndarray | int) -> np.ndarray:
+    return (counts >= 2) & (counts * _RECURRING_WITHIN >= words)
 
 
 def _distinct_features(texts: list[str]) -> pa.Array:
-    words = Words(texts, LETTER | DIGIT)
-    forms = np.column_stack(list(_hashed_forms(words))).view(np.int64)
-    in_order = [np.sort(part, None) for part in np.split(forms, np.cumsum(words.per_text))[:-1]]
-    distinct = [np.append(part[:1], part[1:][part[1:] != part[:-1]]) for part in in_order]
-    return pa.array(distinct, pa.list_(pa.int64()))
+    """Each text's hashes, and those that recur once more with their lowest bit set."""
+
+    def of(text: str) -> np.ndarray:
+        words = Words([text], LETTER | DIGIT)
+        forms = np.concatenate([hashes for _, hashes in _hashed_forms(words)]).view(np.int64)
+        distinct, counts = np.unique(forms, return_counts=True)
+        return np.append(distinct, distinct[_recurs(counts, len(words.text))] | 1)
+
+    return pa.array(list(map(of, texts)), pa.list_(pa.int64()))
 
 
 def _examples(documents: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
@@ -194,22 +215,24 @@ def _typical_of_toxic(examples: DataFrame, count: int) -> Lexicon:
     toxic, harmless = F.col("toxic") + 0.5, F.col("harmless") + 0.5
     evidence = F.log(toxic / harmless) - F.sqrt(1 / toxic + 1 / harmless)
     best = counts.where("toxic > 0").orderBy(evidence.desc(), "feature").limit(count)
-    return Lexicon(best.toArrow()["feature"].to_numpy())
+    return Lexicon(np.unique(best.toArrow()["feature"].to_numpy() & ~1))
 
 
-def _fit(sample: pa.Table, width: int, sparsity: float, fairness: float) -> np.ndarray:
+def _fit(sample: pa.Table, width: int, fairness: float) -> np.ndarray:
     original, lost, gained = (
         SparseRows(width, sample[name].combine_chunks()) for name in ("original", "lost", "gained")
     )
     targets = sample["toxic"].to_numpy()
+    importance = np.where(targets, _TOXIC_IMPORTANCE, 1.0)
 
     def objective(model: np.ndarray) -> tuple[float, np.ndarray]:
-        loss, gradient = logistic_loss(original, targets, 1.0, model)
+        loss, gradient = logistic_loss(original, targets, importance, model)
         weights = model[:-1]
         shifts = lost.times(weights) - gained.times(weights)
         shifts_gradient = lost.transposed_times(shifts) - gained.transposed_times(shifts)
-        gradient[:-1] += sparsity + 2 * fairness * shifts_gradient
-        return loss + sparsity * weights.sum() + fairness * (shifts @ shifts), gradient
+        gradient[:-1] += _SPARSITY + _SHRINKAGE * weights + 2 * fairness * shifts_gradient
+        penalty = weights @ (_SPARSITY + _SHRINKAGE * weights / 2) + fairness * (shifts @ shifts)
+        return loss + penalty, gradient
 
     lowest = np.append(np.zeros(width), _LOWEST_BIAS)
     return minimize(objective, lowest, _FITTING_STEPS, lowest)
