@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -45,5 +46,6 @@ def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     caller's job group, and all of them finish before the first failure is raised.
     """
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = [inheritable_thread_target(spark)(action) for action in actions]
+        running = [pool.submit(copy_context().run, action) for action in inheriting]
     return [future.result() for future in running]

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Container, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starloom.months import MonthRange
 from starloom.plans.sizes import shuffle_width
 from starloom.storage.files import Folder
 
@@ -66,7 +65,7 @@ def replace_partitions(
             rows.drop(*partition_by).limit(0).write.parquet(f"{path}/{partition}", "overwrite")
 
 
-def in_months(column: str, months: MonthRange | None) -> PartitionTest:
+def in_months(column: str, months: Container[str] | None) -> PartitionTest:
     """Accepts the partitions whose ``column``, a month or a date, is in ``months``; None is all."""
     return lambda partition: months is None or partition[column][:7] in months
 

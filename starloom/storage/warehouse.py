@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starloom.operators.frames import no_rows
+from starloom.plans.sizes import shuffle_width
 from starloom.storage.files import Folder
 from starloom.storage.work import work_folder
 
@@ -42,8 +44,8 @@ class Warehouse:
     """A namespace whose Parquet tables live in the folders ``root/<table>``.
 
     The tables are external, so they outlive a session without a lasting catalog: creating them
-    again finds their rows. ``buckets`` defaults to one per core, and is fixed for the folder once
-    a bucketed table has been created in it.
+    again finds their rows. ``buckets`` defaults to ``spark.sql.shuffle.partitions``, never to the
+    cores that happen to be there, and is fixed for the folder once it has a bucketed table.
     """
 
     def __init__(
@@ -55,7 +57,7 @@ class Warehouse:
         fixed = int(self._folder.read_text(_BUCKETS)) if self._folder.exists(_BUCKETS) else None
         if fixed and buckets and fixed != buckets:
             raise ValueError(f"the tables in {root} have {fixed} buckets, not {buckets}")
-        self.buckets = fixed or buckets or spark.sparkContext.defaultParallelism
+        self.buckets = fixed or buckets or shuffle_width(spark)
 
     @classmethod
     def in_work_folder(cls, spark: SparkSession, label: str) -> Warehouse:
@@ -89,7 +91,7 @@ class Warehouse:
                 self.spark.sql(f"DROP NAMESPACE {namespace}")
         for table in tables:
             if self._folder.exists(table.name):
-                nothing = self.spark.createDataFrame([], table.schema).limit(0)
+                nothing = no_rows(self.spark, table.schema)
                 nothing.write.parquet(self._location(table.name), "overwrite")
         self.create(tables)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache, partial
 from uuid import uuid4
 
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.session import concurrently, is_local
 from starloom.storage.files import OwnFolder
 
+_discarded_later: ContextVar[list[OwnFolder]] = ContextVar("discarded_later")
+
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """The path of a new, unique folder below ``spark.checkpoint.dir``."""
@@ -23,9 +26,23 @@ def stage(rows: DataFrame, label: str = "stage") -> DataFrame:
     """Write ``rows`` to a work folder as Parquet and return them as read back.
 
     Later steps then share one computation, read only the columns they need, see a true size,
-    and restart from the files if an executor is lost. The copy stays, for results that read it.
+    and restart from the files if an executor is lost. The copy stays, for results that read it,
+    unless it is made within :func:`discarding_copies`.
     """
-    return _written(rows, work_folder(rows.sparkSession, label))
+    return _written(rows, _folder_for_copy(rows.sparkSession, label).uri)
+
+
+@contextmanager
+def discarding_copies() -> Iterator[None]:
+    """Remove what was staged within a block or function when it ends. For jobs that store all."""
+    made: list[OwnFolder] = []
+    outer = _discarded_later.set(made)
+    try:
+        yield
+    finally:
+        _discarded_later.reset(outer)
+        for folder in made:
+            folder.remove()
 
 
 @contextmanager
@@ -56,10 +73,16 @@ class Iteration:
         outdated.remove()
 
     def _store(self, rows: DataFrame) -> None:
-        self._folder = OwnFolder(rows.sparkSession, _work_root(rows.sparkSession), self._label)
+        self._folder = _folder_for_copy(rows.sparkSession, self._label)
         self.rows = _written(rows, self._folder.uri)
 
 
+def _folder_for_copy(spark: SparkSession, label: str) -> OwnFolder:
+    folder = OwnFolder(spark, _work_root(spark), label)
+    _discarded_later.get([]).append(folder)
+    return folder
+
+
 def _written(rows: DataFrame, path: str, split_by: str | None = None) -> DataFrame:
     rows.write.parquet(path, partitionBy=split_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -15,7 +15,7 @@ from starloom.steps import load_table
 from starloom.storage.keyed import KeyedTable
 from starloom.storage.lake import read_table, replace_partitions, write_table
 from starloom.storage.warehouse import Table, Warehouse
-from starloom.storage.work import staged, work_folder
+from starloom.storage.work import discarding_copies, stage, staged, work_folder
 from tests.support import frame, rows_of, settings
 
 USER = "id int, name string, level string, seen int"
@@ -170,6 +170,19 @@ def test_staged_copies_are_removed_afterwards(spark):
     assert not file.parent.exists()
 
 
+def test_a_job_discards_the_copies_that_it_made_and_no_others(spark):
+    earlier = stage(spark.range(3))
+    with discarding_copies():
+        copies = [stage(earlier), *concurrently(spark, lambda: stage(earlier))]
+    files = [Path(copy.inputFiles()[0].removeprefix("file://")) for copy in [earlier, *copies]]
+    assert [file.exists() for file in files] == [True, False, False]
+
+
+def test_the_bucket_count_ignores_the_cores(spark, tmp_path):
+    with settings(spark, {"spark.sql.shuffle.partitions": "1234"}):
+        assert Warehouse(spark, "wide", str(tmp_path)).buckets == 1234
+
+
 def test_concurrent_actions_all_finish_before_a_failure_is_raised(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
