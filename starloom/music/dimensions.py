@@ -39,7 +39,7 @@ LATEST_LEVEL = UpdateColumns(["user_id"], updated=["level"], order="line_id")
 
 def song_records(catalog: DataFrame) -> DataFrame:
     """The song's side of every catalog record that has a song id."""
-    columns = ["song_id", "title", "artist_id", "year", "duration", "record_id"]
+    columns = ["song_id", "title", "artist_id", "year", "duration", *_arrival(catalog)]
     return catalog.where(F.col("song_id").isNotNull()).select(*columns)
 
 
@@ -47,7 +47,7 @@ def artist_columns(catalog: DataFrame) -> DataFrame:
     """The artist's side of every catalog record."""
     attributes = ["name", "location", "latitude", "longitude"]
     renamed = [F.col(f"artist_{name}").alias(name) for name in attributes]
-    return catalog.select("artist_id", *renamed, "record_id")
+    return catalog.select("artist_id", *renamed, *_arrival(catalog))
 
 
 def artist_records(catalog: DataFrame) -> DataFrame:
@@ -57,12 +57,12 @@ def artist_records(catalog: DataFrame) -> DataFrame:
 
 def user_records(plays: DataFrame) -> DataFrame:
     """The listener's side of every play that has a user id."""
-    return plays.where(F.col("user_id").isNotNull()).select(*USER_COLUMNS, "line_id")
+    return plays.where(F.col("user_id").isNotNull()).select(*USER_COLUMNS, *_arrival(plays))
 
 
 def versions(records: DataFrame) -> DataFrame:
     """Every distinct version among records, whenever it arrived. A key may have several."""
-    return records.drop("record_id", "line_id").distinct()
+    return records.drop(*_arrival(records)).distinct()
 
 
 def time_dimension(rows: DataFrame, weekdays: Weekdays) -> DataFrame:
@@ -103,3 +103,8 @@ def merge_songs(spark: SparkSession, path: str, catalog: DataFrame) -> DataFrame
     table = KeyedTable(spark, path, FIRST_SONG)
     table.merge(song_records(catalog))
     return table.read().drop("record_id")
+
+
+def _arrival(rows: DataFrame) -> list[str]:
+    """The column that orders rows by arrival, unless they are staged rows without one."""
+    return [name for name in ("record_id", "line_id") if name in rows.columns]

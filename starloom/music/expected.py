@@ -183,3 +183,42 @@ USER_FUNCTION_COLUMNS = """
            lower(song) AS lower_song
     FROM listen_log
 """
+
+
+def raw_records(table: str, texts: str, whole_numbers: str, fractions: str = "") -> str:
+    """Raw lines with ``is_object``, and a column for each field of the three kinds named."""
+
+    def last_value(name: str) -> str:
+        return f"vals[len(names) + 1 - list_position(list_reverse(names), '{name}')] ->> '$'"
+
+    def number(name: str) -> str:
+        pattern = r"-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?"
+        return f"if(regexp_full_match({last_value(name)}, '{pattern}'), {last_value(name)}, NULL)"
+
+    columns = [f"({last_value(name)}) AS {name}" for name in texts.split()]
+    columns += [f"{number(name)}::DOUBLE AS {name}" for name in fractions.split()]
+    misfits = []
+    for name in whole_numbers.split():
+        exact = f"try_cast({number(name)} AS DECIMAL(38, 18))"
+        columns.append(f"try_cast(trunc({exact}) AS BIGINT) AS {name}")
+        misfits.append(f"(({last_value(name)}) IS NOT NULL AND {name} IS NULL)::INT")
+    return f"""(
+        SELECT file_path, line_no, line, j IS NOT NULL AS is_object, {", ".join(columns)},
+               {" + ".join(misfits)} AS misfits
+        FROM (
+            SELECT *, if(json_type(try_cast(line AS JSON)) = 'OBJECT', line, NULL)::JSON AS j,
+                   json_keys(j) AS names, j -> '$.*' AS vals
+            FROM {table}
+        )
+    )"""
+
+
+JSON_TABLE_STAGING = """
+    SELECT file_path, line_no, num_songs, artist_id, artist_name, artist_latitude, artist_longitude,
+           artist_location, song_id, title, duration, year, if(is_object, misfits, NULL) AS misfits,
+           if(is_object, NULL, line) AS rejected_line
+    FROM """ + raw_records(
+    "raw_song_lines",
+    texts="artist_id artist_name artist_location song_id title",
+    whole_numbers="num_songs artist_latitude artist_longitude duration year",
+)

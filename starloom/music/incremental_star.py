@@ -1,36 +1,44 @@
-"""The incremental variant of the song-play star: each run adds the log files that are new.
+"""The incremental variants of the song-play star: each run adds the log files that are new.
 
-It holds the same rows as the keyed variant, with ``line_id`` as the id of a play. The work of a
-run grows with its new files, not with the star. Every write can be repeated, so a batch that is
-replayed after a stop neither loses nor doubles a row.
+They hold the same rows as the keyed variant. A play's id is its ``line_id``, or for raw files its
+file and line. The work of a run grows with its new files, not with the star. Every write can be
+repeated, so a batch that is replayed after a stop neither loses nor doubles a row.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from starloom.functions.times import Weekdays
+from starloom.functions.times import Weekdays, utc_date
 from starloom.music import dimensions as dims
 from starloom.music import landed_files
-from starloom.music.matching import PLAY_COLUMNS, PLAY_FIELDS, match_songs, song_index
-from starloom.music.tables import timed_plays, with_numeric_user
+from starloom.music.matching import PLAY_FIELDS, match_songs, song_index
+from starloom.music.tables import EVENT_FIELDS, PLAY_PAGE, on_page, timed_plays, with_numeric_user
 from starloom.operators.checks import not_null, run_checks
+from starloom.operators.joins import lookup
 from starloom.operators.merge import Distinct
 from starloom.session import concurrently
+from starloom.sources import json_records
+from starloom.sources.json_files import JSON_FILES
+from starloom.sources.text_files import number_lines
 from starloom.storage.files import Folder
 from starloom.storage.keyed import KeyedTable
 from starloom.storage.lake import read_table, write_table
-from starloom.storage.work import staged
+from starloom.storage.work import discarding_copies, stage, staged
 from starloom.streaming.catch_up import catch_up
+from starloom.streaming.files import stream_placed_lines
 
-_SONGPLAYS = f"line_id bigint, {PLAY_FIELDS}"
 _SONG_INDEX = "title string, artist_name string, duration double, song_id string, artist_id string"
+_RAW_EVENT = EVENT_FIELDS.replace("user_id string", "user_id bigint")
 
 
 class IncrementalStar:
     """The star in the folder ``star_dir``, with the checkpoint of its stream."""
 
+    _PLAY_ID = "line_id bigint"
+
     def __init__(self, spark: SparkSession, star_dir: str) -> None:
         self.spark = spark
         self.star_dir = star_dir
@@ -38,6 +46,7 @@ class IncrementalStar:
         self.artists = KeyedTable(spark, f"{star_dir}/artists", dims.FIRST_ARTIST)
         self.users = KeyedTable(spark, f"{star_dir}/users", dims.LATEST_LEVEL)
         self.time = KeyedTable(spark, f"{star_dir}/time", Distinct(["start_time"]))
+        self._play_columns = f"{self._PLAY_ID}, {PLAY_FIELDS}, year int, month int"
 
     def load_catalog(self, catalog: DataFrame) -> None:
         """Merge catalog records into songs and artists. Later plays are matched against them."""
@@ -51,31 +60,51 @@ class IncrementalStar:
 
     def load_new_logs(self, log_dir: str, files_per_batch: int | None = None) -> None:
         """Add the JSON files below ``log_dir`` that no earlier run has taken."""
+        self._catch_up(landed_files.stream_log(self.spark, log_dir, files_per_batch))
+
+    def songplays(self) -> DataFrame:
+        """The plays of all batches so far. Filters on ``year`` and ``month`` skip folders."""
+        return self._by_batch("songplays", self._play_columns).drop("batch")
+
+    def rejected_lines(self) -> DataFrame:
+        """The lines of the log that were no JSON object."""
+        return self._by_batch("rejected", json_records.REJECTED_COLUMNS).drop("batch")
+
+    def _by_batch(self, table: str, columns: str) -> DataFrame:
+        return read_table(self.spark, f"{self.star_dir}/{table}", f"{columns}, batch bigint")
+
+    def _catch_up(self, stream: DataFrame) -> None:
         folder = Folder(self.spark, self.star_dir)
         if not folder.exists("song_index"):
             raise FileNotFoundError(f"no catalog has been loaded into {self.star_dir} yet")
         folder.create("songplays")
-        log = landed_files.stream_log(self.spark, log_dir, files_per_batch)
-        catch_up(with_numeric_user(timed_plays(log)), f"{self.star_dir}/_checkpoint", self._load)
-
-    def songplays(self) -> DataFrame:
-        """The fact table: the plays of all batches so far."""
-        return read_table(self.spark, f"{self.star_dir}/songplays", _SONGPLAYS)
+        folder.create("rejected")
+        catch_up(stream, f"{self.star_dir}/_checkpoint", self._load)
 
     def _load(self, batch: DataFrame, batch_id: int) -> None:
-        plays_dir = f"{self.star_dir}/songplays/batch={batch_id}"
-        with staged(batch) as (plays,):
-            concurrently(
-                self.spark,
-                lambda: write_table(self._matched(plays), plays_dir),
-                lambda: self.users.merge(dims.user_records(plays), batch_id),
-                lambda: self.time.merge(dims.time_dimension(plays, Weekdays.MONDAY_0), batch_id),
-            )
-        self._check_keys(read_table(self.spark, plays_dir, _SONGPLAYS))
+        with staged(json_records.wanted_or_faulty(batch, on_page(PLAY_PAGE))) as (records,):
+            self._store(with_numeric_user(records), batch_id)
+
+    def _store(self, records: DataFrame, batch_id: int) -> None:
+        plays = timed_plays(records)
+        plays_dir, rejected_dir = (
+            f"{self.star_dir}/{table}/batch={batch_id}" for table in ("songplays", "rejected")
+        )
+        concurrently(
+            self.spark,
+            lambda: write_table(self._matched(plays), plays_dir, ["year", "month"]),
+            lambda: json_records.set_aside(records, rejected_dir),
+            lambda: self.users.merge(dims.user_records(plays), batch_id),
+            lambda: self.time.merge(dims.time_dimension(plays, Weekdays.MONDAY_0), batch_id),
+        )
+        self._check_keys(read_table(self.spark, plays_dir, self._play_columns))
 
     def _matched(self, plays: DataFrame) -> DataFrame:
         index = read_table(self.spark, f"{self.star_dir}/song_index", _SONG_INDEX)
-        return match_songs(plays, index, "left").select("line_id", *PLAY_COLUMNS)
+        day = utc_date(F.col("start_time"))
+        dated = plays.withColumns({"year": F.year(day), "month": F.month(day)})
+        columns = StructType.fromDDL(self._play_columns).names
+        return match_songs(dated, index, "left").select(*columns)
 
     def _check_keys(self, new_plays: DataFrame) -> None:
         """Fail on a null key. Parquet's null counts answer the filters without reading rows."""
@@ -92,17 +121,61 @@ class IncrementalStar:
         run_checks(suspects, checks, strict=True)
 
 
+class RawIncrementalStar(IncrementalStar):
+    """The star for log files without ids. Files count as arriving in the order of their paths."""
+
+    _PLAY_ID = "file_path string, line_no bigint"
+
+    def __init__(self, spark: SparkSession, star_dir: str) -> None:
+        super().__init__(spark, star_dir)
+        self._files = KeyedTable(spark, f"{star_dir}/files", Distinct(["file_path", "batch"]))
+
+    def load_new_logs(self, log_dir: str, files_per_batch: int | None = None) -> None:
+        self._catch_up(stream_placed_lines(self.spark, log_dir, JSON_FILES, files_per_batch))
+
+    def load_new_lines(self, lines: DataFrame) -> None:
+        """Add a stream of ``(file_path, line_no, line)``. A line that comes again adds nothing."""
+        self._catch_up(lines)
+
+    def plays_with_current_level(self) -> DataFrame:
+        """Each play with the level that its listener has now, as ``current_level``."""
+        levels = self.users.read().select("user_id", F.col("level").alias("current_level"))
+        return lookup(self.songplays(), levels, ["user_id"], "left")
+
+    @discarding_copies()
+    def _load(self, batch: DataFrame, batch_id: int) -> None:
+        place = ["file_path", "line_no"]
+        lines = batch.dropDuplicates(place) if "line_no" in batch.columns else number_lines(batch)
+        parsed = json_records.parse_records(lines, _RAW_EVENT, landed_files.EITHER_SPELLING)
+        with staged(json_records.wanted_or_faulty(parsed, on_page(PLAY_PAGE))) as (records,):
+            files = records.select("file_path").distinct()
+            self._files.merge(files.withColumn("batch", F.lit(batch_id).cast("bigint")), batch_id)
+            earlier = self._files.read().where(F.col("batch") < batch_id).join(files, "file_path")
+            if batches := [row.batch for row in earlier.select("batch").distinct().collect()]:
+                for table in ("songplays", "rejected"):
+                    known = self._by_batch(table, self._PLAY_ID).where(F.col("batch").isin(batches))
+                    records = records.join(known, place, "left_anti")
+                records = stage(records, "new_lines")
+            self._store(records.withColumn("line_id", F.struct(*place)), batch_id)
+
+
 def update_star(
     spark: SparkSession,
     star_dir: str,
     log_dir: str,
     catalog_dir: str | None = None,
     files_per_batch: int | None = None,
+    raw: bool = False,
 ) -> DataFrame:
-    """Add new log files to the star and return its fact. The first run needs ``catalog_dir``."""
-    star = IncrementalStar(spark, star_dir)
+    """Add new log files to the star and return its fact. The first run needs ``catalog_dir``.
+
+    Set ``raw`` on every run of a star whose log files have no ids.
+    """
+    star = (RawIncrementalStar if raw else IncrementalStar)(spark, star_dir)
     if catalog_dir:
-        catalog = landed_files.read_catalog(spark, catalog_dir)
-        star.load_catalog(landed_files.require_record_ids(catalog))
+        parsed = landed_files.require_record_ids(landed_files.read_catalog(spark, catalog_dir))
+        with staged(parsed) as (records,):
+            star.load_catalog(json_records.accepted(records))
+            json_records.set_aside(records, f"{star_dir}/rejected_songs")
     star.load_new_logs(log_dir, files_per_batch)
     return star.songplays()

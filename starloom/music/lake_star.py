@@ -16,9 +16,11 @@ from starloom.functions.times import Weekdays, utc_date
 from starloom.music import dimensions as dims
 from starloom.music import landed_files
 from starloom.music.matching import PLAY_COLUMNS, match_songs
-from starloom.music.tables import plays
+from starloom.music.tables import PLAY_PAGE, on_page, plays
+from starloom.operators.frames import union_all
 from starloom.operators.joins import lookup
 from starloom.session import concurrently
+from starloom.sources import json_records
 from starloom.storage.lake import read_table, write_table
 from starloom.storage.work import staged
 
@@ -50,12 +52,15 @@ def build_lake(
     """Replace the lake's five tables from ``log_data`` and ``song_data``, and return the fact.
 
     A folder per year and artist makes many small files. Pass ``("year",)`` as
-    ``song_partitions`` unless songs are mostly fetched one artist at a time.
+    ``song_partitions`` unless songs are mostly fetched one artist at a time. Lines that are no
+    JSON object go to ``rejected_lines``.
     """
-    raw_plays = plays(landed_files.read_log(spark, f"{input_dir}/log_data"))
-    raw_catalog = landed_files.read_catalog(spark, f"{input_dir}/song_data")
-    with staged(raw_plays, raw_catalog) as (all_plays, catalog):
-        write_lake(all_plays, catalog, lake_dir, song_partitions)
+    log = landed_files.read_log(spark, f"{input_dir}/log_data")
+    records = landed_files.read_catalog(spark, f"{input_dir}/song_data")
+    with staged(json_records.wanted_or_faulty(log, on_page(PLAY_PAGE)), records) as parsed:
+        events, catalog = map(json_records.accepted, parsed)
+        write_lake(plays(events), catalog, lake_dir, song_partitions)
+        json_records.set_aside(union_all(parsed), f"{lake_dir}/rejected_lines")
     return read_lake_table(spark, lake_dir, "songplays")
 
 
@@ -63,7 +68,7 @@ def write_lake(
     all_plays: DataFrame,
     catalog: DataFrame,
     lake_dir: str,
-    song_partitions: Sequence[str],
+    song_partitions: Sequence[str] = BY_YEAR_AND_ARTIST,
     tables: Sequence[str] = tuple(_SCHEMAS),
 ) -> None:
     """Replace some or all tables from plays and a catalog that are cheap to read several times."""

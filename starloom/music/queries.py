@@ -1,4 +1,4 @@
-"""Ready-made queries over a data folder that holds ``listen_log`` and ``song_catalog``."""
+"""Ready-made queries over a data folder with the music service's log and catalog."""
 
 from __future__ import annotations
 
@@ -11,9 +11,10 @@ from starloom.music import activity, downgrade_risk, journeys, lake_star, lookup
 from starloom.music.artist_groups import identity_groups
 from starloom.music.dimensions import time_with_all_weekdays
 from starloom.music.sessions import update_sessions
-from starloom.music.tables import LISTEN_LOG, SONG_CATALOG, plays
+from starloom.music.staging import CAMEL_CASE_PATHS, stage_inputs
+from starloom.music.tables import LISTEN_LOG, RAW_LOG_LINES, RAW_SONG_LINES, SONG_CATALOG, plays
 from starloom.operators import user_code
-from starloom.operators.spread import spread
+from starloom.storage.warehouse import Warehouse
 from starloom.storage.work import stage, work_folder
 
 
@@ -38,6 +39,16 @@ def lake_plays_with_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake_star.plays_with_users(spark, _stored_lake(spark, data_dir, "users"))
 
 
+def json_table_staging(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Reload both staging tables from raw lines; return the staged songs and their rejects."""
+    warehouse = warehouse or Warehouse.in_work_folder(spark, "staging")
+    log, catalog = RAW_LOG_LINES.read(spark, data_dir), RAW_SONG_LINES.read(spark, data_dir)
+    _, songs = stage_inputs(warehouse, log, catalog, CAMEL_CASE_PATHS, digits_only_users=False)
+    return songs.loaded.unionByName(songs.rejected, allowMissingColumns=True)
+
+
 def session_item_table(
     spark: SparkSession, data_dir: str, table_dir: str | None = None
 ) -> DataFrame:
@@ -169,7 +180,7 @@ def user_function_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     user_code.register_function(spark, "hour_of_event", lambda ts: ts // 3_600_000 % 24, "int")
 
     log = LISTEN_LOG.read(spark, data_dir).select("line_id", "artist", "ts", "location", "song")
-    return spread(log).select(
+    return log.select(
         "line_id",
         mark("artist").alias("marked_artist"),
         F.expr("hour_of_event(ts)").alias("hour"),
@@ -180,8 +191,7 @@ def user_function_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_lake(spark: SparkSession, data_dir: str, dimension: str) -> str:
-    """These reports read every song, so the songs are stored in one folder per year."""
     lake_dir = work_folder(spark, "lake")
     log, catalog = LISTEN_LOG.read(spark, data_dir), SONG_CATALOG.read(spark, data_dir)
-    lake_star.write_lake(plays(log), catalog, lake_dir, ["year"], tables=["songplays", dimension])
+    lake_star.write_lake(plays(log), catalog, lake_dir, tables=["songplays", dimension])
     return lake_dir

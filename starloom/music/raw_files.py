@@ -1,7 +1,8 @@
 """Importing the service's raw JSON files, which have no ids and spell some fields in camel case.
 
-The jobs that depend on order of arrival need ``line_id`` and ``record_id``. Here records are
-numbered from 1 by file path and line, which for dated file names is the order they arrived in.
+The jobs that depend on order of arrival need ``line_id`` and ``record_id``. Here lines are numbered
+from 1 by file path and line, which for dated file names is the order they arrived in. For files
+that keep arriving, see :class:`starloom.music.incremental_star.RawIncrementalStar`.
 """
 
 from __future__ import annotations
@@ -10,54 +11,46 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from starloom.functions.json_values import parse_object
-from starloom.music.tables import (
-    CAMEL_CASE_FIELDS,
-    CATALOG_RECORD,
-    LISTEN_LOG,
-    LOG_RECORD,
-    SONG_CATALOG,
-)
-from starloom.operators.frames import with_costly_column
+
+from starloom.music.landed_files import EITHER_SPELLING
+from starloom.music.tables import EVENT_FIELDS, LISTEN_LOG, SONG_CATALOG, SONG_FIELDS
 from starloom.operators.numbering import number_in_order
+from starloom.sources import json_records
 from starloom.sources.json_files import JSON_FILES
 from starloom.sources.text_files import read_numbered_lines
 from starloom.storage.lake import write_table
+from starloom.storage.work import discarding_copies, staged
 
 
 def read_raw_log(spark: SparkSession, log_dir: str) -> DataFrame:
-    """The events below a folder, with the columns of ``listen_log``."""
-    events = _numbered_records(spark, log_dir, LOG_RECORD, CAMEL_CASE_FIELDS)
-    return events.select(*LISTEN_LOG.schema.names)
+    """The parsed lines of the log below a folder, each with its ``line_id``."""
+    return _numbered_records(spark, log_dir, "line_id", EVENT_FIELDS, EITHER_SPELLING)
 
 
 def read_raw_catalog(spark: SparkSession, catalog_dir: str) -> DataFrame:
-    """The song records below a folder, with the columns of ``song_catalog``."""
-    return _numbered_records(spark, catalog_dir, CATALOG_RECORD, {}).drop("file_path")
+    """The parsed lines of the song files below a folder, each with its ``record_id``."""
+    return _numbered_records(spark, catalog_dir, "record_id", SONG_FIELDS, {})
 
 
+@discarding_copies()
 def import_raw_files(
     spark: SparkSession, log_dir: str, catalog_dir: str, data_dir: str
 ) -> DataFrame:
-    """Replace ``listen_log`` and ``song_catalog`` in a data folder, and return the log."""
-    write_table(read_raw_catalog(spark, catalog_dir), SONG_CATALOG.path(data_dir))
-    write_table(read_raw_log(spark, log_dir), LISTEN_LOG.path(data_dir))
+    """Replace ``listen_log`` and ``song_catalog`` in a data folder, and return the log.
+
+    Lines that are no JSON object go to ``listen_log_rejected`` and ``song_catalog_rejected``.
+    """
+    with staged(read_raw_log(spark, log_dir), read_raw_catalog(spark, catalog_dir)) as parsed:
+        for table, records in zip([LISTEN_LOG, SONG_CATALOG], parsed):
+            write_table(table.conform(json_records.accepted(records)), table.path(data_dir))
+            json_records.set_aside(records, f"{data_dir}/{table.name}_rejected.parquet")
     return LISTEN_LOG.read(spark, data_dir)
 
 
 def _numbered_records(
-    spark: SparkSession, root: str, columns: str, raw_names: Mapping[str, str]
+    spark: SparkSession, root: str, serial: str, columns: str, paths: Mapping[str, str]
 ) -> DataFrame:
-    """The first of the ``columns`` gets the number. A line that is no JSON object is left out."""
-    serial, *fields = StructType.fromDDL(columns)
     place = F.concat("file_path", F.lit("\0"), F.lpad(F.col("line_no").cast("string"), 19, "0"))
     lines = read_numbered_lines(spark, root, names=JSON_FILES).withColumn("place", place)
-    numbered = number_in_order(lines, serial.name, "place")
-
-    raw_name = {field.name: raw_names.get(field.name, field.name) for field in fields}
-    declared = ", ".join(f"{raw_name[f.name]} {f.dataType.simpleString()}" for f in fields)
-    parsed = with_costly_column(numbered, "record", parse_object(F.col("line"), declared))
-    values = [F.col("record")[raw].alias(name) for name, raw in raw_name.items()]
-    return parsed.where(F.col("record").isNotNull()).select(serial.name, "file_path", *values)
+    numbered = number_in_order(lines, serial, "place").drop("place")
+    return json_records.parse_records(numbered, columns, paths)

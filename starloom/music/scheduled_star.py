@@ -6,16 +6,16 @@ Weekdays count from Sunday, 0.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.times import Weekdays, utc_text, whole_seconds
-from starloom.music import landed_files, staging
+from starloom.music import staging
 from starloom.music.dimensions import DIMENSION_KEYS, TIME, time_dimension
 from starloom.music.matching import PLAY_FIELDS, match_every_record
-from starloom.operators.checks import not_null, row_count, run_checks
+from starloom.operators.checks import Check, SqlCheck, not_null, row_count, run_checks
 from starloom.session import concurrently
 from starloom.storage.warehouse import Table, Warehouse
 
@@ -24,7 +24,7 @@ SONGPLAYS = Table(
 )
 TABLES = [*staging.TABLES, SONGPLAYS]
 
-_NEVER_NULL = [("songplays", "playid"), ("songplays", "start_time"), *DIMENSION_KEYS.items()]
+NEVER_NULL = [("songplays", "playid"), ("songplays", "start_time"), *DIMENSION_KEYS.items()]
 
 
 def run(
@@ -33,27 +33,43 @@ def run(
     log_dir: str,
     catalog_dir: str,
     expected_rows: Mapping[str, int] | None = None,
+    log_paths: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Stage the files, append their plays, reload the dimensions, check, and return the fact.
 
     ``run_id`` names the scheduled interval; a retry with the same id appends nothing twice.
     The run fails on a null key, or if a table's size differs from its entry in ``expected_rows``.
     """
-    spark = warehouse.spark
+    checks = [row_count(f"{name}_rows", name, rows) for name, rows in (expected_rows or {}).items()]
+    checks += [not_null(f"{table}_null_{column}", table, column) for table, column in NEVER_NULL]
+    run_with_checks(warehouse, run_id, log_dir, catalog_dir, checks, log_paths, strict=True)
+    return warehouse.read(SONGPLAYS.name).drop("run_id")
+
+
+def run_with_checks(
+    warehouse: Warehouse,
+    run_id: str,
+    log: str | DataFrame,
+    catalog: str | DataFrame,
+    checks: Sequence[SqlCheck | Check],
+    log_paths: Mapping[str, str] | None = None,
+    strict: bool = False,
+    digits_only_users: bool = True,
+) -> DataFrame:
+    """Load as a scheduled run does, then report what the caller's checks find in the tables.
+
+    The inputs are those of ``staging.stage_inputs``. With ``strict``, a check that does not give
+    its expected result fails the run.
+    """
     warehouse.create(TABLES)
-    staging.stage_inputs(
-        warehouse,
-        landed_files.read_log(spark, log_dir),
-        landed_files.read_catalog(spark, catalog_dir),
-    )
+    staging.stage_inputs(warehouse, log, catalog, log_paths, digits_only_users)
 
     def load_fact_then_time() -> None:
         warehouse.append_once(SONGPLAYS, _hashed_plays(warehouse), run_id)
         warehouse.reload(TIME, time_dimension(warehouse.read(SONGPLAYS.name), Weekdays.SUNDAY_0))
 
-    concurrently(spark, load_fact_then_time, lambda: staging.reload_dimensions(warehouse))
-    _check(warehouse, expected_rows or {})
-    return warehouse.read(SONGPLAYS.name).drop("run_id")
+    concurrently(warehouse.spark, load_fact_then_time, lambda: staging.reload_dimensions(warehouse))
+    return run_checks({table.name: warehouse.read(table.name) for table in TABLES}, checks, strict)
 
 
 def _hashed_plays(warehouse: Warehouse) -> DataFrame:
@@ -65,9 +81,3 @@ def _hashed_plays(warehouse: Warehouse) -> DataFrame:
     )
     matched = match_every_record(plays, warehouse.read(staging.STAGING_SONGS.name))
     return matched.withColumn("playid", F.md5(session_and_second))
-
-
-def _check(warehouse: Warehouse, expected_rows: Mapping[str, int]) -> None:
-    checks = [row_count(f"{table}_rows", table, rows) for table, rows in expected_rows.items()]
-    checks += [not_null(f"{table}_null_{column}", table, column) for table, column in _NEVER_NULL]
-    run_checks({table.name: warehouse.read(table.name) for table in TABLES}, checks, strict=True)

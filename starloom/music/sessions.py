@@ -10,7 +10,9 @@ from starloom.functions.text import is_filled
 from starloom.music import landed_files
 from starloom.music.tables import PLAY_PAGE, on_page
 from starloom.operators.merge import Accumulate
+from starloom.sources import json_records
 from starloom.storage.keyed import KeyedTable
+from starloom.storage.work import stage
 from starloom.streaming.catch_up import keep_current
 
 SESSION_TOTALS = Accumulate(
@@ -24,8 +26,30 @@ def update_sessions(log_stream: DataFrame, table_dir: str) -> DataFrame:
 
     The table remembers each session's last event, so a late one can be placed before or after it.
     """
-    events = log_stream.dropna(subset=["ts", "session_id"]).where(is_filled(F.col("user_id")))
-    one_event_sessions = events.select(
+    table = KeyedTable(log_stream.sparkSession, table_dir, SESSION_TOTALS)
+    return _summaries(keep_current(table, _one_event_sessions(log_stream)))
+
+
+def update_sessions_from_files(
+    spark: SparkSession, log_dir: str, table_dir: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Add the JSON log files that have landed since the last run to the session table.
+
+    Lines that are no JSON object go to ``<table_dir>/rejected``.
+    """
+
+    def set_aside(batch: DataFrame, batch_id: int) -> None:
+        faulty = stage(json_records.wanted_or_faulty(batch, F.lit(False)), "faulty_lines")
+        json_records.set_aside(faulty, f"{table_dir}/rejected/batch={batch_id}")
+
+    log = landed_files.stream_log(spark, log_dir, files_per_batch)
+    table = KeyedTable(spark, table_dir, SESSION_TOTALS)
+    return _summaries(keep_current(table, log, _one_event_sessions, also=set_aside))
+
+
+def _one_event_sessions(log: DataFrame) -> DataFrame:
+    events = log.dropna(subset=["ts", "session_id"]).where(is_filled(F.col("user_id")))
+    return events.select(
         "user_id",
         "session_id",
         F.timestamp_millis("ts").alias("started"),
@@ -33,8 +57,10 @@ def update_sessions(log_stream: DataFrame, table_dir: str) -> DataFrame:
         flag(on_page(PLAY_PAGE)).cast("bigint").alias("plays"),
         F.struct("ts", "line_id", "level").alias("last_event"),
     )
-    table = KeyedTable(log_stream.sparkSession, table_dir, SESSION_TOTALS)
-    return keep_current(table, one_event_sessions).select(
+
+
+def _summaries(sessions: DataFrame) -> DataFrame:
+    return sessions.select(
         "user_id",
         "session_id",
         "started",
@@ -43,10 +69,3 @@ def update_sessions(log_stream: DataFrame, table_dir: str) -> DataFrame:
         "plays",
         F.col("last_event.level").alias("last_level"),
     )
-
-
-def update_sessions_from_files(
-    spark: SparkSession, log_dir: str, table_dir: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Add the JSON log files that have landed since the last run to the session table."""
-    return update_sessions(landed_files.stream_log(spark, log_dir, files_per_batch), table_dir)

@@ -20,6 +20,11 @@ EVENT_FIELDS = """
     user_agent string, user_id string
 """
 
+SONG_FIELDS = """
+    artist_id string, artist_latitude double, artist_location string, artist_longitude double,
+    artist_name string, duration double, num_songs bigint, song_id string, title string, year bigint
+"""
+
 # The fields that the service's own raw files spell differently.
 CAMEL_CASE_FIELDS = {
     "first_name": "firstName",
@@ -32,15 +37,15 @@ CAMEL_CASE_FIELDS = {
 
 # ``line_id`` and ``record_id`` are unique and rise in order of arrival.
 LOG_RECORD = f"line_id bigint, {EVENT_FIELDS}"
-CATALOG_RECORD = """
-    record_id bigint, artist_id string, artist_latitude double, artist_location string,
-    artist_longitude double, artist_name string, duration double, num_songs bigint,
-    song_id string, title string, year bigint
-"""
+CATALOG_RECORD = f"record_id bigint, {SONG_FIELDS}"
 
 LISTEN_LOG = InputTable("listen_log", f"line_id bigint, file_path string, {EVENT_FIELDS}")
 SONG_CATALOG = InputTable("song_catalog", CATALOG_RECORD)
 
+# The service's raw files, which have no ids, line by line.
+RAW_LOG_LINES = InputTable("raw_log_lines", "file_path string, line_no bigint, line string")
+RAW_SONG_LINES = InputTable("raw_song_lines", RAW_LOG_LINES.columns)
+
 
 def on_page(page: str) -> Column:
     """Whether an event is on a page; null if its page is unknown."""

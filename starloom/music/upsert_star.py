@@ -12,12 +12,14 @@ from starloom.music import dimensions as dims
 from starloom.music import landed_files
 from starloom.music.matching import PLAY_FIELDS, match_songs, song_index
 from starloom.music.raw_files import read_raw_catalog, read_raw_log
-from starloom.music.tables import timed_plays, with_numeric_user
+from starloom.music.tables import PLAY_PAGE, on_page, timed_plays, with_numeric_user
+from starloom.operators.frames import union_all
 from starloom.operators.numbering import number_in_order
 from starloom.session import concurrently
+from starloom.sources import json_records
 from starloom.steps import reload_tables
 from starloom.storage.warehouse import Table, Warehouse
-from starloom.storage.work import staged
+from starloom.storage.work import discarding_copies, staged
 
 SONGS = Table(
     "songs", "song_id string, title string, artist_id string, year bigint, duration double"
@@ -26,16 +28,19 @@ ARTISTS = Table(
     "artists", "artist_id string, name string, location string, latitude double, longitude double"
 )
 SONGPLAYS = Table("songplays", f"songplay_id bigint, {PLAY_FIELDS}")
-TABLES = [SONGPLAYS, dims.USERS, SONGS, ARTISTS, dims.TIME]
+REJECTED = Table("rejected_lines", json_records.REJECTED_COLUMNS)
+TABLES = [SONGPLAYS, dims.USERS, SONGS, ARTISTS, dims.TIME, REJECTED]
 
 
+@discarding_copies()
 def build_star(
     warehouse: Warehouse, log_dir: str, catalog_dir: str, raw: bool = False
 ) -> DataFrame:
     """Rebuild the five tables from the JSON files below two folders, and return the fact.
 
     ``songplay_id`` counts the plays from 1 in order of arrival. Set ``raw`` for the files that
-    :mod:`starloom.music.raw_files` describes.
+    :mod:`starloom.music.raw_files` describes. Lines that are no JSON object go to
+    ``rejected_lines``.
     """
     spark = warehouse.spark
     if raw:
@@ -44,21 +49,40 @@ def build_star(
         log = landed_files.require_line_ids(landed_files.read_log(spark, log_dir))
         records = landed_files.require_record_ids(landed_files.read_catalog(spark, catalog_dir))
 
-    with staged(with_numeric_user(timed_plays(log)), records) as (plays, catalog):
-        warehouse.reset(TABLES)
+    with staged(json_records.wanted_or_faulty(log, on_page(PLAY_PAGE)), records) as parsed:
+        events, catalog = parsed
         songs = dims.FIRST_SONG.apply(dims.song_records(catalog))
         artists = dims.FIRST_ARTIST.apply(dims.artist_records(catalog))
-        dimensions = {
-            SONGS: songs,
-            ARTISTS: artists,
-            dims.USERS: dims.LATEST_LEVEL.apply(dims.user_records(plays)),
-            dims.TIME: dims.time_dimension(plays, Weekdays.MONDAY_0),
-        }
+        with staged(songs, artists) as reduced:
+            warehouse.reset(TABLES)
+            concurrently(
+                spark,
+                lambda: _load_star(warehouse, with_numeric_user(timed_plays(events)), *reduced),
+                lambda: _account_for(warehouse, union_all(parsed)),
+            )
+    return warehouse.read(SONGPLAYS.name)
+
+
+def _load_star(
+    warehouse: Warehouse, plays: DataFrame, songs: DataFrame, artists: DataFrame
+) -> None:
+    dimensions = {
+        SONGS: songs,
+        ARTISTS: artists,
+        dims.USERS: dims.LATEST_LEVEL.apply(dims.user_records(plays)),
+        dims.TIME: dims.time_dimension(plays, Weekdays.MONDAY_0),
+    }
 
-        def load_fact() -> None:
-            matched = match_songs(plays, song_index(songs, artists), "left")
+    def load_fact() -> None:
+        # Once stored, the index has a true size, and if it is small the plays are not shuffled.
+        with staged(song_index(songs, artists)) as (index,):
+            matched = match_songs(plays, index, "left")
             numbered = number_in_order(matched, "songplay_id", "line_id", same_keys=plays)
             warehouse.reload(SONGPLAYS, numbered)
 
-        concurrently(spark, load_fact, lambda: reload_tables(warehouse, dimensions))
-    return warehouse.read(SONGPLAYS.name)
+    concurrently(warehouse.spark, load_fact, lambda: reload_tables(warehouse, dimensions))
+
+
+def _account_for(warehouse: Warehouse, records: DataFrame) -> None:
+    warehouse.reload(REJECTED, json_records.rejected(records))
+    json_records.report_faults(records, warehouse.sql_name(REJECTED.name))

@@ -10,16 +10,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from starloom.functions.times import Weekdays
-from starloom.music import landed_files, staging
+from starloom.music import staging
 from starloom.music.dimensions import TIME, time_dimension
 from starloom.music.matching import PLAY_COLUMNS, PLAY_FIELDS, match_songs
-from starloom.music.tables import CAMEL_CASE_FIELDS, LOG_RECORD
-from starloom.operators.joins import Dimension, join_star
+from starloom.operators.joins import join_bucketed, lookup
 from starloom.session import concurrently
-from starloom.sources.json_files import read_json_paths
 from starloom.storage.warehouse import Table, Warehouse
 
 SONGPLAYS = Table(
@@ -31,12 +28,9 @@ SONGPLAYS = Table(
 )
 TABLES = [*staging.TABLES, SONGPLAYS]
 
-# Field paths for logs whose field names are in camel case.
-CAMEL_CASE_PATHS = {column: f"$.{field}" for column, field in CAMEL_CASE_FIELDS.items()}
-
 
 def reset_tables(warehouse: Warehouse) -> None:
-    """Drop the two staging tables and the five star tables, and create them empty."""
+    """Drop the staging tables and the five star tables, and create them empty."""
     warehouse.reset(TABLES)
 
 
@@ -45,17 +39,12 @@ def load_tables(
 ) -> DataFrame:
     """Stage the JSON files, fill the star from the staging tables, and return the fact.
 
-    Each log column is read from its path in ``log_paths``, or else from ``$.<column>``.
+    Each log column is read from its path in ``log_paths``, or else by its name in either spelling.
+    Lines that are no JSON object are kept in the staging tables' ``_rejected`` twins.
     """
     spark = warehouse.spark
     warehouse.create(TABLES)
-    record = StructType.fromDDL(LOG_RECORD)
-    paths = {name: f"$.{name}" for name in record.names} | dict(log_paths or {})
-    staging.stage_inputs(
-        warehouse,
-        read_json_paths(spark, log_dir, record, paths),
-        landed_files.read_catalog(spark, catalog_dir),
-    )
+    staging.stage_inputs(warehouse, log_dir, catalog_dir, log_paths)
 
     def load_fact_then_time() -> None:
         warehouse.reload(SONGPLAYS, _distinct_plays(warehouse))
@@ -71,11 +60,11 @@ def plays_with_names(warehouse: Warehouse) -> DataFrame:
     The dimensions hold every version of an id; the spelling that sorts first is shown.
     """
     songs, artists = warehouse.read(staging.SONGS.name), warehouse.read(staging.ARTISTS.name)
-    return join_star(
-        warehouse.read(SONGPLAYS.name),
-        Dimension(songs.groupBy("song_id").agg(F.min("title").alias("title")), ["song_id"]),
-        Dimension(artists.groupBy("artist_id").agg(F.min("name").alias("name")), ["artist_id"]),
-    ).select("songplay_id", "start_time", "song_id", "title", "artist_id", "name")
+    titles = songs.groupBy("song_id").agg(F.min("title").alias("title"))
+    names = artists.groupBy("artist_id").agg(F.min("name").alias("name"))
+    titled = join_bucketed(warehouse.read(SONGPLAYS.name), titles, ["song_id"])
+    named = lookup(titled, names, ["artist_id"])
+    return named.select("songplay_id", "start_time", "song_id", "title", "artist_id", "name")
 
 
 def _distinct_plays(warehouse: Warehouse) -> DataFrame:

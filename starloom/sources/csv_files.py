@@ -46,8 +46,8 @@ class CsvFormat:
     def read_undeclared(
         self, spark: SparkSession, paths: str | list[str], infer_types: bool = False
     ) -> DataFrame:
-        """The records as text, or with types found in an extra pass over the files."""
-        return self._reader(spark).csv(paths, inferSchema=infer_types)
+        """The records as text, or with types found in an extra pass; times are then UTC."""
+        return self._reader(spark).option("timeZone", "UTC").csv(paths, inferSchema=infer_types)
 
     def read_gzip(self, spark: SparkSession, prefix: str, schema: StructType | str) -> DataFrame:
         """The records of every ``.gz`` file whose path starts with ``prefix``.

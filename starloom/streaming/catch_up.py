@@ -10,7 +10,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from starloom.operators.frames import no_rows
 from starloom.storage.keyed import KeyedTable
+from starloom.storage.work import discarding_copies
 
 
 def catch_up(stream: DataFrame, checkpoint: str, load: Callable[[DataFrame, int], None]) -> None:
@@ -31,12 +33,26 @@ def catch_up(stream: DataFrame, checkpoint: str, load: Callable[[DataFrame, int]
         query.stop()
 
 
-def keep_current(table: KeyedTable, stream: DataFrame) -> DataFrame:
+def keep_current(
+    table: KeyedTable,
+    stream: DataFrame,
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    also: Callable[[DataFrame, int], None] | None = None,
+) -> DataFrame:
     """Merge all new rows of a stream into a table exactly once, and return the table.
 
-    The checkpoint lives inside the table's folder because batch ids tie the two together.
-    For the same reason only one stream may feed a table.
+    ``prepare`` turns a batch into the table's rows, by steps that a stream cannot take itself, and
+    ``also`` is a further load of each batch. The checkpoint lives inside the table's folder because
+    batch ids tie the two together. For the same reason only one stream may feed a table.
     """
-    table.create_if_absent(stream)
-    catch_up(stream, f"{table.path}/_checkpoint", table.merge)
+
+    @discarding_copies()
+    def load(batch: DataFrame, batch_id: int) -> None:
+        table.merge(prepare(batch), batch_id)
+        if also:
+            also(batch, batch_id)
+
+    with discarding_copies():
+        table.create_if_absent(prepare(no_rows(stream.sparkSession, stream.schema)))
+    catch_up(stream, f"{table.path}/_checkpoint", load)
     return table.read()

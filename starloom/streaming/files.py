@@ -3,13 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
 
 from starloom.plans.sizes import shuffle_width
-from starloom.sources.json_files import JSON_FILES
-from starloom.sources.text_files import relative_path
+from starloom.sources.text_files import placed_lines
 
 # By default Spark ignores a file that is a week older than the newest one it has seen. A late
 # file may keep its old modification time, so the limit is moved out of the way.
@@ -29,29 +26,14 @@ def new_files(spark: SparkSession, files_per_batch: int | None = None) -> DataSt
     return reader.option("maxBytesPerTrigger", shuffle_width(spark) * _BATCH_BYTES_PER_TASK)
 
 
-def stream_json_tree(
-    spark: SparkSession, root: str, schema: StructType | str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The records of the JSON-lines files that land at any depth below ``root``."""
-    return new_files(spark, files_per_batch).json(
-        root, schema, recursiveFileLookup=True, pathGlobFilter=JSON_FILES
-    )
-
-
 def stream_lines(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Each ``line`` of the plain or compressed text files that land below ``root``."""
     return new_files(spark, files_per_batch).text(root, recursiveFileLookup=True).toDF("line")
 
 
-def stream_numbered_lines(
+def stream_placed_lines(
     spark: SparkSession, root: str, names: str = "*", files_per_batch: int | None = None
 ) -> DataFrame:
-    """``(file_path, line_no, line)`` for small files that match ``names``; each is read whole."""
-    files = new_files(spark, files_per_batch).text(
-        root, wholetext=True, recursiveFileLookup=True, pathGlobFilter=names
-    )
-    lines = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r\n?|\n")
-    paths = files.select(relative_path(spark, root).alias("file_path"), "value")
-    return paths.select("file_path", F.posexplode(lines).alias("index", "line")).select(
-        "file_path", (F.col("index").cast("bigint") + 1).alias("line_no"), "line"
-    )
+    """The lines of the files that match ``names``, for ``number_lines`` to number per batch."""
+    files = new_files(spark, files_per_batch)
+    return placed_lines(files.text(root, recursiveFileLookup=True, pathGlobFilter=names), root)

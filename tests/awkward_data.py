@@ -11,7 +11,13 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from starloom.bikes.tables import BIKE_TRIPS
-from starloom.music.tables import LISTEN_LOG, SONG_CATALOG
+from starloom.music.tables import (
+    CAMEL_CASE_FIELDS,
+    LISTEN_LOG,
+    RAW_LOG_LINES,
+    RAW_SONG_LINES,
+    SONG_CATALOG,
+)
 from starloom.orders.tables import CUSTOMER, LINEITEM, NATION, ORDERS, PART, REGION, SUPPLIER
 from starloom.probes.keys import PROBE_LINES
 from starloom.rentals.tables import CUSTOMERS, FILMS, INVENTORY, PAYMENTS, RENTALS, STORES
@@ -64,6 +70,16 @@ def song(record_id: int, **changes: object) -> dict:
     } | changes
 
 
+def raw(record: dict) -> str:
+    """A record as a line of the service's own files: in camel case and without an id."""
+    kept = {k: v for k, v in record.items() if k not in ("line_id", "record_id", "file_path")}
+    return json.dumps({CAMEL_CASE_FIELDS.get(name, name): value for name, value in kept.items()})
+
+
+def _broken(line: str) -> list[str]:
+    return ["", "null", "junk", line[:-9], line * 2, f"[{line}]", f"{line},{line}"]
+
+
 def film(film_id: int, **changes: object) -> dict:
     return {
         "film_id": film_id,
@@ -156,6 +172,7 @@ _ODD_SONGS = [
     {"song_id": "S7", "artist_id": "A4", "artist_name": ""},
     {"song_id": "S8", "artist_id": "A5", "artist_name": "x" * 513},
 ]
+_ODD_NUMBERS = ["7", "-3.7", 7.0, 1e3, "1E2", -0.2, "", " 7", "07", "n/a", False, [1], 2**63, 1e30]
 _APRIL = datetime(2017, 4, 1)
 _SHIPPED = datetime(1995, 12, 31, 23)
 _INSTANT = timedelta(microseconds=1)
@@ -164,6 +181,22 @@ _ZEL = _actor(1, "ZEL", "VAN ORM")
 TABLES: dict[InputTable, list] = {
     LISTEN_LOG: [event(7 * i - 20, **changes) for i, changes in enumerate(_ODD_EVENTS)],
     SONG_CATALOG: [song(i, **changes) for i, changes in enumerate(_ODD_SONGS)],
+    RAW_LOG_LINES: numbered(
+        {
+            **{f"raw/{n}.json": [raw(event(n, level=f"l{n}")), raw(event(n))] for n in range(6)},
+            "raw/Z.json": [raw(event(7, user_id=n, session_id=n, length=n)) for n in _ODD_NUMBERS],
+            "raw/a.json": [*_broken(raw(event(8))), raw(event(9, ts="1541000001000", level=None))],
+            "raw/é.json": [raw(event(9, user_id=7))[:-1] + ', "level": 5, "x": {"a": 1, "a": 2}}'],
+            "raw/𝄞.json": [raw(event(1, ts="n/a")), raw(event(2, page="Home")), "{}"],
+        }
+    ),
+    RAW_SONG_LINES: numbered(
+        {
+            "raw/A/a.json": [raw(song(1, year=n, artist_latitude=n)) for n in _ODD_NUMBERS],
+            "raw/A/b.json": [raw(song(2, title=text, song_id=2**70)) for text in TEXTS],
+            "raw/c.json": [*_broken(raw(song(3))), ' {"year": 1, "YEAR": 2, "year": null} '],
+        }
+    ),
     PAYMENTS: [
         (i // 2, customer, 1, rental, Decimal(amount), paid)
         for i, (customer, rental, amount, paid) in enumerate(

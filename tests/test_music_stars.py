@@ -9,12 +9,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from starloom.music import lake_star, raw_files, scheduled_star, upsert_star, warehouse_star
-from starloom.music.incremental_star import IncrementalStar, update_star
-from starloom.music.tables import CAMEL_CASE_FIELDS
-from starloom.operators.checks import CheckFailed
+from starloom.music.incremental_star import IncrementalStar, RawIncrementalStar, update_star
+from starloom.operators.checks import CheckFailed, SqlCheck
 from starloom.plans.summary import PlanSummary
-from tests.awkward_data import event, song, write_lines
-from tests.support import rows_of
+from tests.awkward_data import event, raw, song, write_lines
+from tests.support import rows_of, settings
 
 # All on Monday 2018-12-31, in the hour given by the line id.
 EVENTS = [
@@ -27,11 +26,6 @@ EVENTS = [
 SONGS = [song(1), song(2, song_id="S0"), song(3, year=1999, artist_latitude=-3.7)]
 
 
-def raw(record: dict) -> dict:
-    bookkeeping = {"line_id", "record_id", "file_path"}
-    return {CAMEL_CASE_FIELDS.get(k, k): v for k, v in record.items() if k not in bookkeeping}
-
-
 @pytest.fixture
 def folders(tmp_path) -> tuple[str, str]:
     write_lines(tmp_path / "log_data/2018/12/a.json", EVENTS[:2])
@@ -78,7 +72,7 @@ def test_raw_files_are_numbered_by_file_and_line(spark, raw_folders, tmp_path):
 
 def test_warehouse_star(warehouse, raw_folders, no_broadcast):
     warehouse_star.reset_tables(warehouse)
-    fact = warehouse_star.load_tables(warehouse, *raw_folders, warehouse_star.CAMEL_CASE_PATHS)
+    fact = warehouse_star.load_tables(warehouse, *raw_folders)
 
     assert rows_of(fact.select("user_id", "song_id")) == [(10, "S0")] * 2 + [(10, "S1")] * 2
     assert len(set(rows_of(fact.select("songplay_id")))) == 4
@@ -142,3 +136,60 @@ def test_incremental_star_survives_a_stop_and_a_late_file(spark, folders, tmp_pa
     assert rows_of(fact.select("line_id", "song_id")) == songs
     assert rows_of(star.users.read()) == [(10, "Kim", "Ode", "F", "paid")]
     assert rows_of(star.time.read().select("hour")) == [(1,), (2,), (3,), (4,)]
+    assert (tmp_path / "star/songplays/batch=0/year=2018/month=12").is_dir()
+
+
+def test_raw_deliveries_update_the_level_and_a_replay_adds_nothing(
+    spark, folders, tmp_path, monkeypatch
+):
+    star_dir, log_dir = str(tmp_path / "star"), tmp_path / "arriving"
+    write_lines(log_dir / "30.json", [raw(EVENTS[0]), "cut {", raw(EVENTS[1])])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+        update_star(spark, star_dir, str(log_dir), folders[1], raw=True)
+
+    write_lines(log_dir / "31.json", [raw(EVENTS[2])])
+    write_lines(log_dir / "29.json", [raw(EVENTS[0] | {"level": "trial", "first_name": "Jo"})])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(IncrementalStar, "_check_keys", lambda star, plays: 1 / 0)
+        update_star(spark, star_dir, str(log_dir), raw=True)
+    write_lines(log_dir / "31.json", [raw(EVENTS[2])])
+    fact = update_star(spark, star_dir, str(log_dir), raw=True)
+
+    star = RawIncrementalStar(spark, star_dir)
+    plays = [("29.json", 1), ("30.json", 1), ("30.json", 3), ("31.json", 1)]
+    assert rows_of(fact.select("file_path", "line_no")) == plays
+    assert rows_of(star.users.read()) == [(10, "Jo", "Ode", "F", "paid")]
+    assert rows_of(star.rejected_lines()) == [("30.json", 2, "cut {")]
+    assert star.time.read().count() == 3
+
+
+def test_every_star_converts_quoted_numbers_and_keeps_cut_lines(spark, warehouse, tmp_path, caplog):
+    # The cut line is made up for the test.
+    cut, quoted = '{"ts": 15', event(1, ts="1541000001000", length="229.6", status="n/a")
+    write_lines(tmp_path / "log_data/a.json", [quoted, cut])
+    write_lines(tmp_path / "song_data/a.json", [song(1, year="2004")])
+    inputs = str(tmp_path / "log_data"), str(tmp_path / "song_data")
+
+    def check(fact, rejected) -> None:
+        played = datetime(2018, 10, 31, 15, 33, 21, tzinfo=UTC)
+        assert rows_of(fact.select("start_time", "song_id")) == [(played, "S1")]
+        assert rows_of(rejected.select("rejected_line")) == [(cut,)]
+        assert "1 values" in caplog.text
+        caplog.clear()
+
+    check(warehouse_star.load_tables(warehouse, *inputs), warehouse.read("staging_events_rejected"))
+    assert rows_of(warehouse.read("songs").select("year")) == [(2004,)]
+    check(upsert_star.build_star(warehouse, *inputs), warehouse.read("rejected_lines"))
+    lake, star = str(tmp_path / "lake"), str(tmp_path / "star")
+    fact = lake_star.build_lake(spark, str(tmp_path), lake)
+    check(fact, spark.read.parquet(f"{lake}/rejected_lines"))
+    check(update_star(spark, star, *inputs), IncrementalStar(spark, star).rejected_lines())
+
+
+def test_scheduled_run_with_the_callers_paths_and_checks(warehouse, folders, tmp_path):
+    log = write_lines(tmp_path / "nested.json", [event(1, user_id=None, who={"ids": ["77"]})])
+    checks = [SqlCheck.parse("listener=78=SELECT max(user_id) FROM {songplays}")]
+    arguments = warehouse, "01:00", log, folders[1], checks, {"user_id": "$.who.ids[0]"}
+    assert rows_of(scheduled_star.run_with_checks(*arguments)) == [("listener", 77, 78, False)]
+    with pytest.raises(CheckFailed, match="^listener: observed 77, expected 78$"):
+        scheduled_star.run_with_checks(*arguments, strict=True)
