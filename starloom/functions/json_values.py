@@ -7,19 +7,27 @@ from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END = "_end_of_line"
+_STRING_MARK = "s"
 
 
 def parse_object(line: Column, fields: str) -> Column:
     """The ``fields`` (in DDL) of a line that is exactly one JSON object; else null.
 
-    Declare a field ``string`` to get any value as text, or ``variant`` to inspect its type.
+    Declare a field ``variant`` to inspect its type, or ``string`` to get any value as text. An
+    integer then keeps its digits, and any other number is written as its nearest double is, so
+    ``1.50`` gives ``1.5`` and ``1e3`` gives ``1000.0``. A repeated field's last value counts.
     """
     return _sole_object(line, f"struct<{fields}, {_END} boolean>")
 
 
-def parse_object_entries(line: Column) -> Column:
-    """All top-level fields of such a line, as a map from name to variant; else null."""
-    return _sole_object(line, "map<string, variant>")
+def parse_marked_entries(line: Column) -> Column:
+    """All top-level ``(key, value)`` pairs of such a line as texts, repeats included; else null.
+
+    Every JSON string, the keys too, gets one extra character in front, by which :func:`json_kind`
+    tells it from other values. Unlike a variant, a text tolerates repeated keys inside a value.
+    """
+    marked = F.regexp_replace(line, r'"((?:[^"\\]++|\\.)*+)"', f'"{_STRING_MARK}$1"')
+    return F.map_entries(_sole_object(marked, "map<string, string>"))
 
 
 def _sole_object(line: Column, object_type: str) -> Column:
@@ -31,17 +39,15 @@ def _sole_object(line: Column, object_type: str) -> Column:
     return F.get(parsed, F.when(ends_cleanly, 0))
 
 
-def json_kind(value: Column) -> Column:
+def json_kind(marked_value: Column) -> Column:
     """``string``, ``integer``, ``number``, ``boolean``, ``object`` or ``array``; null for null."""
-    type_name = F.schema_of_variant(value)
     return (
-        F.when(type_name == "STRING", "string")
-        # Integers beyond 64 bits are held as decimals.
-        .when(type_name.rlike(r"\A(BIGINT|DECIMAL\((19|[23]\d),0\))"), "integer")
-        .when(type_name == "BOOLEAN", "boolean")
-        .when(type_name.startswith("OBJECT"), "object")
-        .when(type_name.startswith("ARRAY"), "array")
-        .when(type_name != "VOID", "number")
+        F.when(marked_value.startswith(_STRING_MARK), "string")
+        .when(marked_value.startswith("{"), "object")
+        .when(marked_value.startswith("["), "array")
+        .when(marked_value.isin("true", "false"), "boolean")
+        .when(marked_value.rlike(r"\A-?[0-9]+\z"), "integer")
+        .when(marked_value.isNotNull(), "number")
     )
 
 

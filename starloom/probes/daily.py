@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starloom.operators.merge import KeepFirst
 from starloom.probes.keys import report_rows, stream_store
 from starloom.probes.records import accepted_tests
+from starloom.sources.text_files import number_lines
 from starloom.storage.keyed import KeyedTable
 from starloom.streaming.catch_up import keep_current
 
@@ -17,26 +18,32 @@ FIRST_UPLOAD = KeepFirst(["id"], order=["object_key", "line_no"])
 
 def update_tests(line_stream: DataFrame, table_dir: str) -> DataFrame:
     """Merge the new lines of a stream into the test table, and return it."""
-    tests = (
-        accepted_tests(report_rows(line_stream))
-        .where(F.col("id").isNotNull())
-        .select(
-            "id",
-            "object_key",
-            "line_no",
-            "test_type",
-            "measurement_start_time",
-            "probe_cc",
-            "probe_asn",
-            "report_id",
-        )
-    )
     table = KeyedTable(line_stream.sparkSession, table_dir, FIRST_UPLOAD)
-    return keep_current(table, tests).drop("line_no")
+    return keep_current(table, _tests(line_stream)).drop("line_no")
 
 
 def update_tests_from_store(
     spark: SparkSession, store_dir: str, table_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Add the reports that have landed in a store since the last run to the test table."""
-    return update_tests(stream_store(spark, store_dir, files_per_batch), table_dir)
+
+    def numbered_tests(batch: DataFrame) -> DataFrame:
+        return _tests(number_lines(batch).withColumnRenamed("file_path", "object_key"))
+
+    table = KeyedTable(spark, table_dir, FIRST_UPLOAD)
+    lines = stream_store(spark, store_dir, files_per_batch)
+    return keep_current(table, lines, numbered_tests).drop("line_no")
+
+
+def _tests(lines: DataFrame) -> DataFrame:
+    identified = accepted_tests(report_rows(lines)).where(F.col("id").isNotNull())
+    return identified.select(
+        "id",
+        "object_key",
+        "line_no",
+        "test_type",
+        "measurement_start_time",
+        "probe_cc",
+        "probe_asn",
+        "report_id",
+    )

@@ -1,5 +1,8 @@
 """DuckDB SQL that states what each measurement query returns. The tests compare the two."""
 
+from starloom.probes.keys import TEST_TYPES
+from starloom.probes.lake import INDICATORS
+
 
 def _objects(table: str) -> str:
     valid = "if(json_valid(line), line, NULL)::JSON"
@@ -169,3 +172,19 @@ POPULATION_TESTS_FIT = f"""
         FROM countries JOIN people USING (alpha_3) LEFT JOIN counts USING (alpha_2, year)
     ) USING (year) GROUP BY year
 """
+
+_PANEL_COLUMNS = [
+    *[f"count(*) FILTER (kind = '{name}') AS {name}" for name in TEST_TYPES],
+    *[f"max(value) FILTER (kind = '{c}') AS {c.lower().replace('.', '_')}" for c in INDICATORS],
+]
+
+COUNTRY_INDICATOR_PANEL = f"""
+    WITH countries AS {_csv("csv/country_codes.csv", _COUNTRY_FIELDS, "alpha_3")}
+    SELECT iso_code_3, year, country, {", ".join(_PANEL_COLUMNS)}
+    FROM (
+        SELECT indicator AS kind, iso_code_3, year, value FROM ({INDICATOR_TABLES_LOAD})
+        UNION ALL
+        SELECT test_type, alpha_3, year(measured)::INT, NULL
+        FROM {_TESTS} JOIN countries ON probe_cc = alpha_2
+    ) JOIN countries ON iso_code_3 = alpha_3 GROUP BY ALL
+"""

@@ -6,17 +6,20 @@ A report's key is ``jsonl/YYYY-MM-DD/STAMP-COUNTRY-NETWORK-TYPE-TOKEN.json``.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.months import MonthRange
+from starloom.sources.listing import list_files
 from starloom.sources.tables import InputTable
-from starloom.sources.text_files import list_files, read_numbered_lines
+from starloom.sources.text_files import read_numbered_lines
 from starloom.storage.files import Folder
 from starloom.storage.lake import in_months, read_table, replace_partitions
-from starloom.streaming.files import stream_numbered_lines
+from starloom.storage.work import discarding_copies
+from starloom.streaming.files import stream_placed_lines
 
 PROBE_LINES = InputTable("probe_lines", "object_key string, line_no bigint, line string")
 
@@ -49,39 +52,67 @@ def report_rows(
     )
 
 
-def list_store(spark: SparkSession, store_dir: str, months: MonthRange | None = None) -> DataFrame:
-    """The ``object_key`` of each object in a store, listing only the date folders of ``months``."""
-    files = list_files(spark, store_dir, _date_folders(spark, store_dir, months))
-    return files.select(F.col("file_path").alias("object_key"))
+def date_folders(
+    spark: SparkSession, store_dir: str, months: MonthRange | None = None
+) -> dict[str, list[str]]:
+    """A store's date folders of some months, or all, by month. Fails if there is no store."""
+    names = Folder(spark, store_dir).require().names(_PREFIX)
+    return {
+        month: [f"{_PREFIX}/{name}/" for name in dates]
+        for month, dates in groupby(names, lambda name: name[:7])
+        if re.fullmatch(r"\d{4}-\d\d", month) and (months is None or month in months)
+    }
 
 
-def read_store(spark: SparkSession, store_dir: str, months: MonthRange | None = None) -> DataFrame:
-    """The lines of a store's reports. Objects of other months and types are never opened."""
-    folders = _date_folders(spark, store_dir, months)
+def list_store(spark: SparkSession, store_dir: str, prefixes: Sequence[str] = ("",)) -> DataFrame:
+    """``(object_key, size_bytes)`` of each object whose key has one of the ``prefixes``."""
+    return list_files(spark, store_dir, prefixes).toDF("object_key", "size_bytes")
+
+
+def read_store(spark: SparkSession, store_dir: str, folders: Sequence[str]) -> DataFrame:
+    """The lines of the reports in some date folders. Objects of other types are never opened."""
     lines = read_numbered_lines(spark, store_dir, folders, _REPORT_FILES)
     return lines.withColumnRenamed("file_path", "object_key")
 
 
 def stream_store(spark: SparkSession, store_dir: str, files_per_batch: int | None) -> DataFrame:
-    """The lines of the reports that land in a store."""
-    lines = stream_numbered_lines(spark, store_dir, _REPORT_FILES, files_per_batch)
-    return lines.withColumnRenamed("file_path", "object_key")
+    """The lines of the reports that land in a store, yet to be numbered."""
+    return stream_placed_lines(spark, store_dir, _REPORT_FILES, files_per_batch)
 
 
 def write_manifest(
     listing: DataFrame, manifest_dir: str, months: MonthRange | None = None
 ) -> DataFrame:
     """Replace the key lists of some months, or all, from a listing; return the whole manifest."""
-    keys = report_rows(listing.select("object_key"), months).distinct()
-    replace_partitions(keys, manifest_dir, ["month"], in_months("month", months), ["object_key"])
-    return read_table(listing.sparkSession, manifest_dir, keys.schema)
+    return _replace_lists(report_rows(listing.select("object_key"), months), manifest_dir, months)
 
 
+@discarding_copies()
 def write_store_manifest(
     spark: SparkSession, store_dir: str, manifest_dir: str, months: MonthRange | None = None
 ) -> DataFrame:
-    """List a store's folder tree and replace the key lists of some months, or all."""
-    return write_manifest(list_store(spark, store_dir, months), manifest_dir, months)
+    """List a store's folder tree and replace the key lists of some months, or all.
+
+    A month for which the store has no folder keeps its list.
+    """
+    folders = date_folders(spark, store_dir, months)
+    listing = list_store(spark, store_dir, [f"{_PREFIX}/{month}" for month in folders])
+    return _replace_lists(report_rows(listing.select("object_key")), manifest_dir, folders)
+
+
+def index_store(
+    spark: SparkSession, store_dir: str, manifest_dir: str, prefix: str = ""
+) -> DataFrame:
+    """List every object of a store with its size, and write the monthly key lists from that.
+
+    With a ``prefix`` only such keys are listed, and only the months that it covers in full get a
+    new list. If the store is absent the job fails, and no list is touched.
+    """
+    months = {m for m in date_folders(spark, store_dir) if f"{_PREFIX}/{m}-".startswith(prefix)}
+    listing = list_store(spark, store_dir, [prefix])
+    keys = report_rows(listing.select("object_key")).where(F.col("month").isin(months))
+    _replace_lists(keys, manifest_dir, months)
+    return listing
 
 
 def key_counts_by_date(listing: DataFrame, months: MonthRange, days: Sequence[int]) -> DataFrame:
@@ -111,6 +142,7 @@ def monthly_volume(lines: DataFrame) -> DataFrame:
     )
 
 
-def _date_folders(spark: SparkSession, store_dir: str, months: MonthRange | None) -> list[str]:
-    names = Folder(spark, store_dir).names(_PREFIX)
-    return [f"{_PREFIX}/{name}" for name in names if months is None or name[:7] in months]
+def _replace_lists(keys: DataFrame, manifest_dir: str, months: Container[str] | None) -> DataFrame:
+    in_scope = in_months("month", months)
+    replace_partitions(keys.distinct(), manifest_dir, ["month"], in_scope, ["object_key"])
+    return read_table(keys.sparkSession, manifest_dir, keys.schema)

@@ -12,6 +12,7 @@ from starloom.operators.merge import KeepFirst, KeepLast
 from starloom.sources.lookup_files import csv_records
 from starloom.sources.text_files import read_numbered_lines
 from starloom.storage.lake import read_table, write_table
+from starloom.storage.work import discarding_copies
 
 COUNTRIES_FILE = "csv/country_codes.csv"
 NETWORKS_FILE = "csv/asn.csv"
@@ -57,11 +58,17 @@ def population(lookup_lines: DataFrame) -> DataFrame:
 
 def store_indicators(lookup_lines: DataFrame, tables_dir: str) -> DataFrame:
     """Replace the tables ``<tables_dir>/indicator=<code>``, and return them all together."""
-    figures = indicators(lookup_lines)
-    write_table(figures, tables_dir, ["indicator"])
-    return read_table(lookup_lines.sparkSession, tables_dir, figures.schema)
+    write_table(indicators(lookup_lines), tables_dir, ["indicator"])
+    return read_indicators(lookup_lines.sparkSession, tables_dir)
 
 
+def read_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All stored indicator tables together."""
+    columns = "indicator string, iso_code_3 string, year int, value double"
+    return read_table(spark, tables_dir, columns)
+
+
+@discarding_copies()
 def load_indicator_files(spark: SparkSession, landing_dir: str, tables_dir: str) -> DataFrame:
     """Replace the indicator tables from the files ``<landing_dir>/indicators/<code>.json``."""
     return store_indicators(read_numbered_lines(spark, landing_dir, ["indicators"]), tables_dir)

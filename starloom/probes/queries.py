@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.months import MonthRange
 from starloom.operators.checks import require_schema
-from starloom.operators.spread import spread
-from starloom.probes import keys, lookups, records, reports, star
+from starloom.probes import keys, lake, lookups, records, reports, star
 from starloom.probes.daily import update_tests
 from starloom.probes.keys import PROBE_LINES, TEST_TYPES
 from starloom.sources.csv_files import CsvFormat
@@ -53,7 +52,7 @@ def probe_measurement_star(
 ) -> DataFrame:
     """Store the measurement star and return its tests. Give ``months`` to redo only those."""
     star_dir = star_dir or work_folder(spark, "measurement_star")
-    return star.build_star(_lines(spark, data_dir), star_dir, months)
+    return star.build_star(PROBE_LINES.read(spark, data_dir), star_dir, months)
 
 
 def probe_start_time_dim(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +70,7 @@ def probe_daily_stream(
 
 def probe_nested_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per request made inside a test."""
-    return records.nested_requests(_lines(spark, data_dir))
+    return records.nested_requests(PROBE_LINES.read(spark, data_dir))
 
 
 def probe_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,12 +79,12 @@ def probe_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     Fails first if the stored table itself has other columns or types than expected.
     """
     require_schema(spark.read.parquet(PROBE_LINES.path(data_dir)), PROBE_LINES.columns)
-    return records.misfits(_lines(spark, data_dir))
+    return records.misfits(PROBE_LINES.read(spark, data_dir))
 
 
 def probe_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every top-level field that occurs in the lines, with its kind and how often it is filled."""
-    return records.discover_fields(_lines(spark, data_dir))
+    return records.discover_fields(PROBE_LINES.read(spark, data_dir))
 
 
 def probe_tests_by_network(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,9 +122,16 @@ def population_tests_fit(
     return reports.population_fit(tests, LOOKUP_LINES.read(spark, data_dir), years)
 
 
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(PROBE_LINES.read(spark, data_dir))
+def country_indicator_panel(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
+    """Fill the lake, and write each country's yearly tests beside its indicators as CSV."""
+    lake_dir = lake_dir or work_folder(spark, "measurement_lake")
+    lookup_lines = LOOKUP_LINES.read(spark, data_dir)
+    lake.fill_lake(PROBE_LINES.read(spark, data_dir), lookup_lines, lake_dir)
+    return CsvFormat().export(lake.country_panel(lookup_lines, lake_dir), f"{lake_dir}/panel")
 
 
 def _tests(spark: SparkSession, data_dir: str, test_types: Sequence[str] = TEST_TYPES) -> DataFrame:
-    return records.accepted_tests(keys.report_rows(_lines(spark, data_dir), test_types=test_types))
+    lines = PROBE_LINES.read(spark, data_dir)
+    return records.accepted_tests(keys.report_rows(lines, test_types=test_types))

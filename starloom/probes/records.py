@@ -9,8 +9,8 @@ from starloom.functions.json_values import (
     json_kind,
     json_string,
     json_whole_number,
+    parse_marked_entries,
     parse_object,
-    parse_object_entries,
 )
 from starloom.functions.times import parse_utc_text
 from starloom.operators.frames import with_costly_column
@@ -60,12 +60,20 @@ def misfits(lines: DataFrame) -> DataFrame:
 
 
 def discover_fields(lines: DataFrame) -> DataFrame:
-    """Every top-level field of any line, the kind that fits all its values, and how many it has."""
-    parsed = lines.select(parse_object_entries(F.col("line")).alias("entries"))
+    """Every top-level field of any line, the kind that fits all its values, and how many it has.
+
+    Of a field that a line repeats, the last value counts.
+    """
+    parsed = with_costly_column(lines, "entries", parse_marked_entries(F.col("line")))
+    backwards = parsed.select(F.reverse("entries").alias("entries"))
     sightings = (
-        parsed.select(F.explode_outer("entries").alias("field", "value"))
-        .where(F.col("field").isNotNull())
-        .groupBy("field", json_kind(F.col("value")).alias("kind"))
+        backwards.withColumn("keys", F.col("entries.key"))
+        .select("keys", F.posexplode("entries").alias("place", "entry"))
+        .where(F.array_position("keys", F.col("entry.key")) == F.col("place") + 1)
+        .groupBy(
+            F.substr("entry.key", F.lit(2)).alias("field"),
+            json_kind(F.col("entry.value")).alias("kind"),
+        )
         .count()
     )
 
@@ -83,7 +91,7 @@ def discover_fields(lines: DataFrame) -> DataFrame:
 
 def nested_requests(lines: DataFrame) -> DataFrame:
     """One row per entry of a line's ``test_keys.requests``, with the test's id and failure."""
-    fields = "id string, test_keys struct<failure string, requests array<variant>>"
+    fields = "id string, test_keys struct<failure string, requests array<string>>"
     parsed = with_costly_column(lines, "_record", parse_object(F.col("line"), fields))
     entries = parsed.select(
         "object_key",
@@ -92,12 +100,13 @@ def nested_requests(lines: DataFrame) -> DataFrame:
         "_record.test_keys.failure",
         F.posexplode("_record.test_keys.requests").alias("index", "request"),
     )
-    return entries.select(
+    request = parse_object(F.col("request"), "url string, code variant")
+    return with_costly_column(entries, "request", request).select(
         "object_key",
         "line_no",
         (F.col("index") + 1).alias("position"),
         "id",
         "failure",
-        F.try_variant_get("request", "$.url", "string").alias("url"),
-        json_whole_number(F.try_variant_get("request", "$.code", "variant")).alias("code"),
+        "request.url",
+        json_whole_number(F.col("request.code")).alias("code"),
     )

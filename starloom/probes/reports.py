@@ -10,22 +10,23 @@ from pyspark.sql import functions as F
 
 from starloom.functions.times import utc_date
 from starloom.operators.frames import union_all
-from starloom.operators.joins import Dimension, join_star, lookup
 from starloom.probes import lookups
 
 
 def counts_by_network(tests: DataFrame, lookup_lines: DataFrame) -> DataFrame:
     """Tests per type, known country and network, with the names of both and the network's home."""
     countries = lookups.countries(lookup_lines, "alpha_2").select("alpha_2", "country")
-    networks = lookup(lookups.networks(lookup_lines), countries, ["alpha_2"], "left").select(
+    networks = lookups.networks(lookup_lines).join(countries, "alpha_2", "left").select(
         F.col("asn").alias("probe_asn"), "network", F.col("country").alias("network_country")
     )
     groups = ["test_type", "probe_cc", "probe_asn"]
-    return join_star(
-        tests.groupBy(*groups).agg(F.count("*").alias("tests")),
-        Dimension(countries.withColumnRenamed("alpha_2", "probe_cc"), ["probe_cc"]),
-        Dimension(networks, ["probe_asn"], "left"),
-    ).select(*groups, "country", "network", "network_country", "tests")
+    return (
+        tests.groupBy(*groups)
+        .agg(F.count("*").alias("tests"))
+        .join(countries.withColumnRenamed("alpha_2", "probe_cc"), "probe_cc")
+        .join(networks, "probe_asn", "left")
+        .select(*groups, "country", "network", "network_country", "tests")
+    )
 
 
 def counts_beside_population(

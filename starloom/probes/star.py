@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Container
+from itertools import batched, chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +12,11 @@ from pyspark.sql.types import StructType
 
 from starloom.functions.times import Weekdays, time_attributes
 from starloom.months import MonthRange
-from starloom.probes.keys import read_store, report_rows
+from starloom.probes.keys import date_folders, read_store, report_rows
 from starloom.probes.records import TIME_FIELDS, parse_tests
 from starloom.session import concurrently
 from starloom.storage.lake import in_months, read_table, replace_partitions
-from starloom.storage.work import staged
+from starloom.storage.work import discarding_copies, staged
 
 logger = logging.getLogger(__name__)
 
@@ -49,8 +51,37 @@ def build_star(lines: DataFrame, star_dir: str, months: MonthRange | None = None
 
     Lines are parsed once. Those that do not fit go to the table ``rejected``.
     """
-    spark = lines.sparkSession
-    parsed = parse_tests(report_rows(lines, months))
+    _replace_months(report_rows(lines, months), star_dir, months)
+    return read_star_table(lines.sparkSession, star_dir, "tests")
+
+
+def build_star_from_store(
+    spark: SparkSession,
+    store_dir: str,
+    star_dir: str,
+    months: MonthRange | None = None,
+    months_at_once: int = 6,
+) -> DataFrame:
+    """Replace some upload months of the star, or all, from the report objects in a store.
+
+    A month for which the store has no folder stays as it is. Spark keeps the names of all files of
+    a scan in one process, so a long backlog is read ``months_at_once`` at a time.
+    """
+    for some in map(dict, batched(date_folders(spark, store_dir, months).items(), months_at_once)):
+        with discarding_copies():
+            lines = read_store(spark, store_dir, list(chain(*some.values())))
+            _replace_months(report_rows(lines), star_dir, some)
+    return read_star_table(spark, star_dir, "tests")
+
+
+def read_star_table(spark: SparkSession, star_dir: str, table: str) -> DataFrame:
+    """All types and months of ``tests``, ``reports``, ``start_times`` or ``rejected``."""
+    return read_table(spark, f"{star_dir}/{table}", SCHEMAS[table])
+
+
+def _replace_months(report_lines: DataFrame, star_dir: str, months: Container[str] | None) -> None:
+    spark = report_lines.sparkSession
+    parsed = parse_tests(report_lines)
     raw_if_rejected = F.when(~F.col("accepted"), F.col("line"))
 
     def store(table: str, rows: DataFrame, partition_by: list[str], key: list[str]) -> None:
@@ -71,19 +102,6 @@ def build_star(lines: DataFrame, star_dir: str, months: MonthRange | None = None
         )
         if count := rejected.count():
             logger.warning("%d lines do not fit the schema; see %s/rejected", count, star_dir)
-    return read_star_table(spark, star_dir, "tests")
-
-
-def build_star_from_store(
-    spark: SparkSession, store_dir: str, star_dir: str, months: MonthRange | None = None
-) -> DataFrame:
-    """Replace some upload months of the star, or all, from the report objects in a store."""
-    return build_star(read_store(spark, store_dir, months), star_dir, months)
-
-
-def read_star_table(spark: SparkSession, star_dir: str, table: str) -> DataFrame:
-    """All types and months of ``tests``, ``reports``, ``start_times`` or ``rejected``."""
-    return read_table(spark, f"{star_dir}/{table}", SCHEMAS[table])
 
 
 def _in_shape(rows: DataFrame, table: str) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 
 from starloom.months import MonthRange
 from starloom.operators.checks import CheckFailed
-from starloom.probes import daily, keys, lookups, queries, star
+from starloom.probes import daily, keys, lookups, queries, records, star
 from starloom.probes.keys import PROBE_LINES
 from tests.awkward_data import measurement, report_key, write_lines
 from tests.support import frame, rows_of
@@ -55,6 +55,40 @@ def test_star_from_a_store_and_a_rerun_month(spark, store, tmp_path):
     assert table("rejected", "line") == []
 
 
+def test_an_empty_report_is_listed_and_a_prefix_spares_other_lists(spark, store, tmp_path):
+    manifest_dir, empty = str(tmp_path / "manifest"), report_key("2019-02-02")
+    write_lines(store / empty, [])
+    assert (empty, 0) in rows_of(keys.index_store(spark, str(store), manifest_dir))
+    assert rows_of(keys.index_store(spark, str(store), manifest_dir, empty[:16])) == [(empty, 0)]
+    listed = rows_of(spark.read.parquet(manifest_dir).select("object_key"))
+    assert listed == [(JANUARY,), (FEBRUARY,), (empty,)]
+
+
+@pytest.mark.parametrize("job", [keys.write_store_manifest, star.build_star_from_store])
+def test_a_wrong_store_leaves_the_stored_months_untouched(spark, store, tmp_path, job):
+    target = str(tmp_path / "target")
+    stored = rows_of(job(spark, str(store), target))
+    with pytest.raises(FileNotFoundError):
+        job(spark, str(tmp_path / "typo"), target)
+    assert stored and rows_of(job(spark, str(store / "jsonl"), target)) == stored
+
+
+def test_repeated_keys_and_long_numbers(spark):
+    request = '{"url": 10.0, "code": 200, "headers": {"Set-Cookie": "a", "Set-Cookie": "b"}}'
+    lines = [
+        f'{{"id": 1.50, "test_keys": {{"failure": 1e3, "requests": [{request}, {{"url": "u"}}]}}}}',
+        f'{{"d": "x", "d": 2, "wide": {"9" * 43}, "round": 10000000000000000000.0, "text": "{{1"}}',
+    ]
+    table = frame(spark, [("key", *line) for line in enumerate(lines, 1)], PROBE_LINES.columns)
+    assert rows_of(records.nested_requests(table).drop("object_key", "line_no")) == [
+        (1, "1.5", "1000.0", "10.0", 200),
+        (2, "1.5", "1000.0", "u", None),
+    ]
+    kinds = dict(d="integer", id="number", round="number", test_keys="object", text="text")
+    expected = [(*found, 1) for found in (kinds | {"wide": "integer"}).items()]
+    assert rows_of(records.discover_fields(table)) == expected
+
+
 def test_the_earliest_upload_wins_even_if_it_lands_last(spark, tmp_path):
     for key in [FEBRUARY, JANUARY]:
         lines = [(key, 1, measurement("twice")), (key, 2, measurement(key))]
