@@ -20,12 +20,10 @@ BIKE_RIDER_COHORTS = """
 
 BIKE_LIFETIME_RIDES = "SELECT bikeid, count(*) AS rides FROM bike_trips GROUP BY bikeid"
 
-BIKE_STATION_PAIR_MATRIX = """
-    WITH ids AS (
-        SELECT from_station_id AS id FROM bike_trips UNION SELECT to_station_id FROM bike_trips
-    )
-    SELECT a.id AS from_station_id, b.id AS to_station_id,
-           (SELECT count(*) FROM bike_trips t
-            WHERE t.from_station_id = a.id AND t.to_station_id = b.id) AS trips
-    FROM ids a, ids b
+BIKE_RIDDEN_PAIRS = """
+    SELECT from_station_id, to_station_id, count(*) AS trips,
+           (SELECT count(*) FROM bike_trips b
+            WHERE b.from_station_id = t.to_station_id AND b.to_station_id = t.from_station_id
+           ) AS return_trips
+    FROM bike_trips t GROUP BY from_station_id, to_station_id
 """

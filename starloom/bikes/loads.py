@@ -1,7 +1,12 @@
-"""Jobs that start from the scheme's CSV files: full loads with their reports, and the backfill."""
+"""Jobs that start from the scheme's CSV files: full loads with their reports, and the backfill.
+
+A large trips file is read by many tasks. Set ``multiline`` only if its values may hold line breaks,
+since each file is then read by one.
+"""
 
 from __future__ import annotations
 
+import logging
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,23 +24,32 @@ from starloom.storage.files import Folder
 from starloom.storage.lake import read_table, replace_partitions
 from starloom.storage.warehouse import Warehouse
 
-TRIP_FILES = CsvFormat(keep_empty=True)
+logger = logging.getLogger(__name__)
+
+
+def trip_files(multiline: bool) -> CsvFormat:
+    """The format of trips files."""
+    return CsvFormat(keep_empty=True, multiline=multiline)
 
 
-def rebuild_station_traffic(warehouse: Warehouse, trips_csv: str, stations_csv: str) -> DataFrame:
+def rebuild_station_traffic(
+    warehouse: Warehouse, trips_csv: str, stations_csv: str, multiline: bool = False
+) -> DataFrame:
     """Reload and check trips and stations, then replace and return ``station_traffic``."""
     warehouse.create([TRIPS, STATIONS])
     trips, _ = concurrently(
         warehouse.spark,
-        lambda: load_csv_checked(warehouse, TRIPS, trips_csv, TRIP_FILES),
+        lambda: load_csv_checked(warehouse, TRIPS, trips_csv, trip_files(multiline)),
         lambda: load_csv_checked(warehouse, STATIONS, stations_csv),
     )
     return warehouse.replace("station_traffic", station_traffic(trips))
 
 
-def rebuild_duration_facts(warehouse: Warehouse, trips_csv: str) -> DataFrame:
+def rebuild_duration_facts(
+    warehouse: Warehouse, trips_csv: str, multiline: bool = False
+) -> DataFrame:
     """Reload and check trips, then replace and return each bike's longest, shortest and mean."""
-    load_csv_checked(warehouse, TRIPS, trips_csv, TRIP_FILES)
+    load_csv_checked(warehouse, TRIPS, trips_csv, trip_files(multiline))
     return calculate_facts(warehouse, TRIPS.name, "trip_facts", "tripduration", "bikeid")
 
 
@@ -45,16 +59,21 @@ def backfill_trips(
     table_dir: str,
     months: MonthRange,
     folder_template: str = "year={year}/month={month}",
+    multiline: bool = False,
 ) -> DataFrame:
     """Replace some months of the trip table from their own folders, and return the whole table.
 
     All the months load in one parallel job. A run that stopped is simply started again. A trip
     filed under another month than it starts in fails the load, as reruns would lose or double it.
+    So does a missing ``source_dir``. A month without a folder is logged and stays as it is stored.
     """
-    folders = {str(m): folder_template.format(year=m.year, month=m.month) for m in months}
-    source = Folder(spark, source_dir)
-    paths = [f"{source_dir}/{folder}" for folder in folders.values() if source.exists(folder)]
-    trips = TRIP_FILES.read(spark, paths, TRIPS.columns).withColumns(
+    source = Folder(spark, source_dir).require()
+    named = {str(m): folder_template.format(year=m.year, month=m.month) for m in months}
+    folders = {month: folder for month, folder in named.items() if source.exists(folder)}
+    if absent := [folder for month, folder in named.items() if month not in folders]:
+        logger.warning("%s has no folder %s", source_dir, ", ".join(absent))
+    paths = [f"{source_dir}/{folder}" for folder in folders.values()]
+    trips = trip_files(multiline).read(spark, paths, TRIPS.columns).withColumns(
         {
             "usertype": F.nullif("usertype", F.lit("")),
             "gender": F.nullif("gender", F.lit("")),
@@ -64,7 +83,7 @@ def backfill_trips(
     )
 
     def is_loaded(partition: dict[str, str]) -> bool:
-        return f"{partition['year']:0>4}-{partition['month']:0>2}" in months
+        return f"{partition['year']:0>4}-{partition['month']:0>2}" in folders
 
     replace_partitions(trips, table_dir, ["year", "month"], is_loaded)
     stored = read_table(spark, table_dir, trips.schema)
@@ -74,7 +93,8 @@ def backfill_trips(
 
 def _start_time_if_filed_rightly(folders: dict[str, str]) -> Column:
     entries = chain.from_iterable((month, f"/{folder}/") for month, folder in folders.items())
-    own_folder = F.create_map(*map(F.lit, entries))[month_text(F.col("start_time"))]
+    by_month = F.create_map(*map(F.lit, entries)).cast("map<string, string>")
+    own_folder = by_month[month_text(F.col("start_time"))]
     path = F.col("_metadata.file_path")
     complaint = F.raise_error(F.concat(F.lit("a trip of another month is filed in "), path))
     return F.when(path.contains(own_folder), F.col("start_time")).otherwise(complaint)

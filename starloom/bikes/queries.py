@@ -38,9 +38,9 @@ def bike_lifetime_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     return riders.lifetime_rides(BIKE_TRIPS.read(spark, data_dir))
 
 
-def bike_station_pair_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full origin-destination matrix, including the pairs that nobody rode."""
-    return traffic.pair_matrix(BIKE_TRIPS.read(spark, data_dir))
+def bike_ridden_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips for each pair of stations that somebody rode, beside those in the other direction."""
+    return traffic.ridden_pairs(BIKE_TRIPS.read(spark, data_dir))
 
 
 def approx_trip_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.times import month_start
 from starloom.months import MonthRange
-from starloom.plans.sizes import shuffle_width
 from starloom.storage.lake import in_months, read_table, replace_partitions
-from starloom.storage.work import stage
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -51,24 +49,17 @@ def store_monthly_traffic(
     return read_table(trips.sparkSession, table_dir, report.schema)
 
 
-def pair_matrix(trips: DataFrame) -> DataFrame:
-    """Trips for every ordered pair of stations, 0 where nobody rode.
+def ridden_pairs(trips: DataFrame) -> DataFrame:
+    """The sparse origin-destination matrix: trips per ridden pair, and those the other way.
 
-    The matrix has a cell per pair by definition, so its size follows the number of stations and
-    not of trips. It is filled in strips of destinations, each by a task of its own.
+    ``return_trips`` is 0 if nobody rode back, so the difference tells where bikes pile up.
     """
     pair = ["from_station_id", "to_station_id"]
-    ridden = stage(trips.groupBy(*pair).agg(F.count("*").alias("trips")), "ridden_pairs")
-    stations = ridden.select(F.explode(F.array(*pair)).alias("id")).distinct()
-
-    strip_count = shuffle_width(trips.sparkSession)
-    strips = stations.groupBy(F.pmod(F.hash("id"), strip_count).alias("strip")).agg(
-        F.collect_list("id").alias("destinations")
-    )
-    origins = stations.withColumn("strip", F.explode(F.sequence(F.lit(0), F.lit(strip_count - 1))))
-    paired = origins.repartition(strip_count, "strip").join(strips, "strip")
-    cells = paired.select("id", F.explode("destinations")).toDF(*pair)
-    return cells.join(ridden, pair, "left").fillna(0, "trips")
+    counts = trips.groupBy(*pair).agg(F.count("*").alias("trips"))
+    both_ways = F.sum("trips").over(Window.partitionBy(F.least(*pair), F.greatest(*pair)))
+    is_round_trip = F.col("from_station_id") == F.col("to_station_id")
+    back = F.when(is_round_trip, F.col("trips")).otherwise(both_ways - F.col("trips"))
+    return counts.withColumn("return_trips", back)
 
 
 def duration_quantiles(trips: DataFrame, rank_error: float = 0.001) -> DataFrame:

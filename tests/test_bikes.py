@@ -11,7 +11,7 @@ from starloom.months import MonthRange
 from starloom.operators.checks import CheckFailed
 from starloom.sources.lookup_files import LOOKUP_LINES
 from tests.awkward_data import trip, write_lines
-from tests.support import data_folder, frame, rows_of, run_sql
+from tests.support import data_folder, frame, rows_of, run_sql, settings
 
 HEADER = "a,b,c,d,e,f,g,h,i,j,k,l"
 
@@ -32,6 +32,14 @@ def test_loads_replace_and_are_checked(warehouse, tmp_path):
     assert loads.rebuild_duration_facts(warehouse, trips).first().average_tripduration == 0.01 / 3
 
 
+def test_one_large_file_is_loaded_by_several_tasks(spark, warehouse, tmp_path):
+    lines = [HEADER, *[trip_line(n, "2018-01-01") for n in range(400)]]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        loads.rebuild_duration_facts(warehouse, write_lines(tmp_path / "trips.csv", lines))
+    trips = warehouse.read("trips")
+    assert trips.count() == 400 and len(trips.inputFiles()) > 2
+
+
 class TestBackfill:
     @pytest.fixture
     def load(self, spark, tmp_path):
@@ -54,7 +62,17 @@ class TestBackfill:
         write_lines(tmp_path / "in/2018/1/t.csv", [HEADER])
         assert load("2018-01") == load("2018-02") == [(3, 3)]
 
-    def test_an_empty_table_fails(self, load):
+    def test_a_wrong_source_leaves_the_table_untouched(self, spark, load, tmp_path, caplog):
+        write_lines(tmp_path / "in/2018/1/t.csv", [HEADER, trip_line(1, "2018-01-31")])
+        stored, rest = load("2018-01"), (str(tmp_path / "table"), MonthRange.parse("2018-01"))
+        with pytest.raises(FileNotFoundError):
+            loads.backfill_trips(spark, str(tmp_path / "typo"), *rest)
+        table = loads.backfill_trips(spark, str(tmp_path / "in"), *rest, "{year}-{month}")
+        assert rows_of(table.select("month", "trip_id")) == stored == [(1, 1)]
+        assert "has no folder 2018-1" in caplog.text
+
+    def test_an_empty_table_fails(self, load, tmp_path):
+        (tmp_path / "in").mkdir()
         with pytest.raises(CheckFailed, match="no rows"):
             load("2018-01")
 
