@@ -1,40 +1,24 @@
-"""Loading one table from gzip files, which a single task each must unpack from start to end."""
+"""Loading a large table from gzip pieces, each of which is unpacked by a task of its own."""
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 
-from starloom.operators.spread import spread_files
 from starloom.orders.tables import ORDERS
 from starloom.sources.csv_files import CsvFormat
-from starloom.steps import reload_tables
 from starloom.storage.warehouse import Table, Warehouse
 
 ORDER_FILES = CsvFormat(separator=";", header=False, keep_empty=True)
 
-FROM_PIECES = Table("orders_from_pieces", ORDERS.columns)
-FROM_SINGLE_FILE = Table("orders_from_single_file", ORDERS.columns)
-
-
-class OrderLoads(NamedTuple):
-    """The two stored tables, which hold the same rows if their sources do."""
-
-    from_pieces: DataFrame
-    from_single_file: DataFrame
+STORED_ORDERS = Table("orders", ORDERS.columns)
 
 
-def load_orders(warehouse: Warehouse, pieces_prefix: str, single_file: str) -> OrderLoads:
-    """Rebuild two order tables: one from all gzip files under a name prefix, one from one file.
+def load_orders(warehouse: Warehouse, pieces_prefix: str) -> DataFrame:
+    """Rebuild the order table from all gzip files under a name prefix, and return it.
 
-    Only the first load speeds up with more executors, so ask sources for pieces.
+    The prefix may name a single file, but more executors cannot speed that up: ask for pieces.
     """
-    spark = warehouse.spark
-    loads = {
-        FROM_PIECES: ORDER_FILES.read_gzip(spark, pieces_prefix, ORDERS.columns),
-        FROM_SINGLE_FILE: spread_files(ORDER_FILES.read(spark, single_file, ORDERS.columns)),
-    }
-    warehouse.reset(loads)
-    reload_tables(warehouse, loads)
-    return OrderLoads(warehouse.read(FROM_PIECES.name), warehouse.read(FROM_SINGLE_FILE.name))
+    rows = ORDER_FILES.read_gzip(warehouse.spark, pieces_prefix, ORDERS.columns)
+    warehouse.reset([STORED_ORDERS])
+    warehouse.reload(STORED_ORDERS, rows)
+    return warehouse.read(STORED_ORDERS.name)

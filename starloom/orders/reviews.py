@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +21,14 @@ def convert_to_columnar(
     table_dir: str,
     columns: str = REVIEW_COLUMNS,
     compression: str = "zstd",
+    multiline: bool = False,
 ) -> DataFrame:
-    """Store headerless review files, whose ``columns`` are given in DDL, as compressed Parquet."""
-    write_table(REVIEW_FILES.read(spark, source_dir, columns), table_dir, compression=compression)
+    """Store headerless review files, whose ``columns`` are given in DDL, as compressed Parquet.
+
+    Set ``multiline`` only if values may hold line breaks, since each file is then read by one task.
+    """
+    rows = replace(REVIEW_FILES, multiline=multiline).read(spark, source_dir, columns)
+    write_table(rows, table_dir, compression=compression)
     return read_table(spark, table_dir, columns)
 
 

@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from starloom.orders.tables import CUSTOMER, PART, SUPPLIER
+from starloom.orders.tables import CUSTOMER, NATION, PART, REGION, SUPPLIER
 from starloom.session import concurrently
 from starloom.sources.csv_files import CsvFormat
 from starloom.storage.warehouse import Table, Warehouse
@@ -37,6 +37,8 @@ TABLES = [
     Table("part", PART.columns, bucket_by="p_partkey", sort_by=("p_partkey",)),
     Table("supplier", SUPPLIER.columns, sort_by=("s_suppkey",)),
     Table("customer", CUSTOMER.columns, sort_by=("c_custkey",)),
+    Table("nation", NATION.columns, sort_by=("n_nationkey",)),
+    Table("region", REGION.columns, sort_by=("r_regionkey",)),
     Table("dates", "d_datekey int, d_date date, d_year int, d_month int", sort_by=("d_datekey",)),
 ]
 

@@ -1,78 +1,101 @@
-"""The four order reports on a loaded star. They give the same rows on either layout."""
+"""The four order reports on a loaded star. They give the same rows on either layout.
+
+Dates are filtered as a range of keys, which unlike a join lets the sorted fact skip row groups.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from starloom.months import Month
-from starloom.orders.star import TABLES
+from starloom.months import Month, MonthRange
+from starloom.operators.frames import union_all
+from starloom.operators.joins import Dimension, join_bucketed, join_star, lookup
+from starloom.orders.star import TABLES, without_layout
 from starloom.storage.warehouse import Warehouse
 
 
 def small_discounts(star: Warehouse, year: int) -> DataFrame:
     """The total of the discounts of 1% to 3% on fewer than 24 pieces, in one year."""
-    # A range of date keys, unlike a join to the dates, lets the sorted fact skip row groups.
-    return _run(
-        star,
-        """
-        SELECT sum(lo_extendedprice * lo_discount) AS revenue
-        FROM {lineorder}
-        WHERE lo_orderdate BETWEEN :year * 10000 + 101 AND :year * 10000 + 1231
-          AND lo_discount BETWEEN 0.01 AND 0.03 AND lo_quantity < 24
-        """,
-        year=year,
-    )
+    lines = _lines(star, MonthRange(Month(year, 1), Month(year, 12)))
+    is_small = F.col("lo_discount").between(0.01, 0.03) & (F.col("lo_quantity") < 24)
+    return lines.where(is_small).agg(_discounts())
 
 
-def revenue_by_year_brand(star: Warehouse, part_type: str, nations: Sequence[int]) -> DataFrame:
-    """Revenue by year and brand, for one type of part from the suppliers of some nation keys."""
-    return _run(
-        star,
-        """
-        SELECT d_year AS year, p_brand AS brand, sum(lo_revenue) AS revenue
-        FROM {lineorder}
-        JOIN {part} ON p_partkey = lo_partkey AND p_type = :part_type
-        SEMI JOIN {supplier} ON s_suppkey = lo_suppkey AND array_contains(:nations, s_nationkey)
-        JOIN {dates} ON d_datekey = lo_orderdate
-        GROUP BY ALL
-        """,
-        part_type=part_type,
-        nations=list(nations),
+def revenue_by_year_brand(star: Warehouse, part_type: str, region: str) -> DataFrame:
+    """Revenue by year and brand, for one type of part from the suppliers of one region."""
+    regions = star.read("region").where(F.col("r_name") == region)
+    nations = star.read("nation").join(regions, F.col("n_regionkey") == F.col("r_regionkey"))
+    parts = star.read("part").where(F.col("p_type") == part_type)
+    brands = parts.select("p_partkey", "p_brand").toDF("lo_partkey", "brand")
+    years = star.read("dates").select("d_datekey", "d_year").toDF("lo_orderdate", "year")
+    lines = join_star(
+        join_bucketed(star.read("lineorder"), brands, ["lo_partkey"]),
+        _located(star, "supplier", "suppkey", nations),
+        Dimension(years, ["lo_orderdate"]),
     )
+    return lines.groupBy("year", "brand").agg(F.sum("lo_revenue").alias("revenue"))
 
 
-def revenue_by_nation_pair(star: Warehouse, month: Month, nations: Sequence[int]) -> DataFrame:
-    """One month's revenue between the customers and the suppliers of some nation keys."""
-    return _run(
-        star,
-        """
-        SELECT c_nationkey AS customer_nation, s_nationkey AS supplier_nation,
-               sum(lo_revenue) AS revenue
-        FROM {lineorder}
-        JOIN {supplier} ON s_suppkey = lo_suppkey AND array_contains(:nations, s_nationkey)
-        JOIN {customer} ON c_custkey = lo_custkey AND array_contains(:nations, c_nationkey)
-        WHERE lo_orderdate BETWEEN :month * 100 + 1 AND :month * 100 + 31
-        GROUP BY ALL
-        """,
-        month=month.year * 100 + month.month,
-        nations=list(nations),
+def revenue_by_nation_pair(
+    star: Warehouse, months: MonthRange, nations: Sequence[str]
+) -> DataFrame:
+    """Revenue per year between the customers and the suppliers of some nations, in some months."""
+    named = star.read("nation").where(F.col("n_name").isin(list(nations)))
+    lines = join_star(
+        _lines(star, months),
+        _located(star, "supplier", "suppkey", named),
+        _located(star, "customer", "custkey", named),
     )
+    year = F.floor(F.col("lo_orderdate") / 10_000).cast("int").alias("year")
+    groups = lines.groupBy(year, "customer_nation", "supplier_nation")
+    return groups.agg(F.sum("lo_revenue").alias("revenue"))
 
 
 def discounts_by_date(star: Warehouse) -> DataFrame:
     """The discounts given on known parts, per order date."""
-    return _run(
-        star,
-        """
-        SELECT lo_orderdate AS order_date_key, sum(lo_extendedprice * lo_discount) AS revenue
-        FROM {lineorder} SEMI JOIN {part} ON p_partkey = lo_partkey
-        GROUP BY ALL
-        """,
-    )
+    parts = star.read("part").select(F.col("p_partkey").alias("lo_partkey"))
+    lines = join_bucketed(star.read("lineorder"), parts, ["lo_partkey"], "left_semi")
+    return lines.groupBy(F.col("lo_orderdate").alias("order_date_key")).agg(_discounts())
+
+
+def compare_layouts(
+    plain: Warehouse,
+    tuned: Warehouse,
+    year: int = 1997,
+    part_type: str = "STANDARD",
+    region: str = "AMERICA",
+    months: MonthRange = MonthRange.parse("1997-12"),
+    nations: Sequence[str] = ("NATION_8", "NATION_15"),
+) -> DataFrame:
+    """Stack the discount, brand and nation reports of both stored layouts, which must agree."""
+    plain.create(map(without_layout, TABLES))
+    tuned.create(TABLES)
+    return union_all(
+        rows.withColumns({"layout": F.lit(layout), "report": F.lit(report)})
+        for layout, star in {"plain": plain, "tuned": tuned}.items()
+        for report, rows in {
+            "discount": small_discounts(star, year).withColumn("year", F.lit(year)),
+            "brand": revenue_by_year_brand(star, part_type, region),
+            "nations": revenue_by_nation_pair(star, months, nations),
+        }.items()
+    ).select("layout", "report", "year", "brand", "customer_nation", "supplier_nation", "revenue")
+
+
+def _lines(star: Warehouse, months: MonthRange) -> DataFrame:
+    first, last = ((month.year * 100 + month.month) * 100 for month in (months.first, months.last))
+    return star.read("lineorder").where(F.col("lo_orderdate").between(first + 1, last + 31))
+
+
+def _located(star: Warehouse, party: str, key: str, nations: DataFrame) -> Dimension:
+    """The suppliers or customers of some nations, with ``<party>_nation``."""
+    parties = star.read(party).select(f"{party[0]}_{key}", f"{party[0]}_nationkey")
+    names = nations.select("n_nationkey", F.col("n_name").alias(f"{party}_nation"))
+    located = lookup(parties.toDF(f"lo_{key}", "n_nationkey"), names, ["n_nationkey"])
+    return Dimension(located.drop("n_nationkey"), [f"lo_{key}"])
 
 
-def _run(star: Warehouse, sql: str, **values: object) -> DataFrame:
-    names = {table.name: star.sql_name(table.name) for table in TABLES}
-    return star.spark.sql(sql.format(**names), args=values)
+def _discounts() -> Column:
+    return F.sum(F.col("lo_extendedprice") * F.col("lo_discount")).alias("revenue")

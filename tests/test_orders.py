@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from starloom.months import Month
+from starloom.months import MonthRange
 from starloom.orders import bulk_load, reviews, star, star_reports
 from starloom.plans.summary import PlanSummary
 from starloom.storage.warehouse import Warehouse
@@ -25,6 +25,8 @@ def test_both_layouts_give_the_same_reports(spark, warehouse, tmp_path, no_broad
     write_gzip(tmp_path / "part.gz", "1|bolt|B1|STANDARD|1|1")
     write_gzip(tmp_path / "supplier.gz", "1|s|8|0")
     write_gzip(tmp_path / "customer.gz", "1|c|15|0|x")
+    write_gzip(tmp_path / "nation.gz", "8|East|0", "15|West|1")
+    write_gzip(tmp_path / "region.gz", "0|Isles")
     write_gzip(tmp_path / "dates.gz", "19971231|1997-12-31|1997|12", "19980101|1998-01-01|1998|1")
     plain, tuned = Warehouse(spark, "plain_orders", str(tmp_path / "plain")), warehouse
 
@@ -32,16 +34,21 @@ def test_both_layouts_give_the_same_reports(spark, warehouse, tmp_path, no_broad
     assert "1 rows were refused" in caplog.text
     for table in star.TABLES:
         assert rows_of(plain.read(table.name)) == rows_of(tuned.read(table.name))
+    december = MonthRange.parse("1997-12")
     for layout in [plain, tuned]:
         reports = [
             star_reports.small_discounts(layout, 1997),
-            star_reports.revenue_by_year_brand(layout, "STANDARD", [8]),
-            star_reports.revenue_by_nation_pair(layout, Month(1997, 12), [8, 15]),
+            star_reports.revenue_by_year_brand(layout, "STANDARD", "Isles"),
+            star_reports.revenue_by_nation_pair(layout, december, ["East", "West"]),
             star_reports.discounts_by_date(layout),
         ]
-        expected = [[(2,)], [(1997, "B1", 98)], [(15, 8, 98)], [(19971231, 2)]]
+        expected = [[(2,)], [(1997, "B1", 98)], [(1997, "West", "East", 98)], [(19971231, 2)]]
         assert list(map(rows_of, reports)) == expected
 
+    columns = [f"CAST(id AS int) AS {name}" for name in star.LINEORDER.schema.names]
+    without_hot_part = spark.range(500).selectExpr(*columns)
+    plain.reload(star.without_layout(star.LINEORDER), without_hot_part)
+    tuned.reload(star.LINEORDER, without_hot_part)
     shuffles = [PlanSummary.of(star_reports.discounts_by_date(w)).shuffles for w in [plain, tuned]]
     assert shuffles == [3, 1]
     pushed = PlanSummary.of(star_reports.small_discounts(tuned, 1997)).scan_details("PushedFilters")
@@ -54,9 +61,10 @@ def test_pieces_and_single_file_load_alike(warehouse, tmp_path):
         write_gzip(tmp_path / f"part-{number}.gz", line)
     single = write_gzip(tmp_path / "whole.gz", *lines)
 
-    loads = bulk_load.load_orders(warehouse, f"{tmp_path}/part", single)
-    assert rows_of(loads.from_pieces) == rows_of(loads.from_single_file)
-    texts = loads.from_pieces.select("o_orderstatus", "o_orderpriority")
+    from_single_file = rows_of(bulk_load.load_orders(warehouse, single))
+    from_pieces = bulk_load.load_orders(warehouse, f"{tmp_path}/part")
+    assert rows_of(from_pieces) == from_single_file
+    texts = from_pieces.select("o_orderstatus", "o_orderpriority")
     assert rows_of(texts) == [(None, "x"), ("", "a;b")]
 
 
