@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import Dimension, join_star, lookup
+from starloom.operators.joins import Dimension, JoinType, join_star, lookup
+from starloom.rentals.star import build_star, sales_with_dimensions
 from starloom.rentals.tables import (
     ADDRESS_COLUMNS,
     CUSTOMERS,
@@ -18,45 +21,60 @@ from starloom.rentals.tables import (
     STORES,
     RentalTables,
 )
+from starloom.storage.warehouse import Warehouse
 
 Source = Callable[[str], DataFrame]
 
 
-def fold_tables(source: Source) -> RentalTables:
+def fold_tables(source: Source, with_lists: bool = True) -> RentalTables:
     """The rental tables over a ``source``, such as ``spark.table``, that gives tables by name.
 
     It is asked for ``payment``, ``rental``, ``inventory``, ``film``, ``language``, ``category``,
     ``film_category``, ``actor``, ``film_actor``, ``customer``, ``store``, ``staff``, ``address``,
-    ``city`` and ``country``, but only for those that a job needs.
+    ``city`` and ``country``, but only for those that a job needs. Without ``with_lists``, films
+    have no categories or actors and the four tables behind those are not needed.
     """
     folded = {
         PAYMENTS: lambda: source("payment"),
         RENTALS: lambda: source("rental"),
         INVENTORY: lambda: source("inventory"),
-        FILMS: lambda: _films(source),
+        FILMS: lambda: _films(source, with_lists),
         CUSTOMERS: lambda: _with_address(source, "customer"),
         STORES: lambda: _stores(source),
     }
     return RentalTables(lambda table: table.conform(folded[table]()))
 
 
-def _with_address(source: Source, table: str) -> DataFrame:
+def build_star_from_normalized(warehouse: Warehouse, source_dir: str, load_date: date) -> DataFrame:
+    """Replace the sales star from normalized tables, and return each sale with its dimensions.
+
+    The tables that :func:`fold_tables` names lie in ``source_dir`` as ``<table>.parquet``.
+    """
+
+    def source(table: str) -> DataFrame:
+        return warehouse.spark.read.parquet(f"{source_dir}/{table}.parquet")
+
+    build_star(warehouse, fold_tables(cache(source), with_lists=False), load_date)
+    return sales_with_dimensions(warehouse)
+
+
+def _with_address(source: Source, table: str, how: JoinType = "inner") -> DataFrame:
     countries = source("country").select("country_id", "country")
     cities = lookup(source("city"), countries, ["country_id"]).select("city_id", "city", "country")
     addresses = lookup(source("address"), cities, ["city_id"])
     details = addresses.select("address_id", *ADDRESS_COLUMNS, "phone")
-    return lookup(source(table), details, ["address_id"])
+    return lookup(source(table), details, ["address_id"], how)
 
 
 def _stores(source: Source) -> DataFrame:
     manager = F.struct(*STORES.schema["manager"].dataType.names).alias("manager")
-    managers = _with_address(source, "staff").select(
+    managers = _with_address(source, "staff", "left").select(
         F.col("staff_id").alias("manager_staff_id"), manager
     )
     return lookup(_with_address(source, "store"), managers, ["manager_staff_id"], "left")
 
 
-def _films(source: Source) -> DataFrame:
+def _films(source: Source, with_lists: bool) -> DataFrame:
     def language(key: str, role: str) -> DataFrame:
         return source("language").select("language_id", "name").toDF(key, role)
 
@@ -66,10 +84,15 @@ def _films(source: Source) -> DataFrame:
         return Dimension(lists, ["film_id"], "left")
 
     original = "original_language_id"
-    return join_star(
+    films = join_star(
         source("film"),
         Dimension(language("language_id", "film_language"), ["language_id"]),
         Dimension(language(original, "original_language"), [original], "left"),
+    )
+    if not with_lists:
+        return films.withColumns({"categories": F.lit(None), "actors": F.lit(None)})
+    return join_star(
+        films,
         listed("category", F.col("name"), "categories"),
         listed("actor", F.struct("actor_id", "first_name", "last_name"), "actors"),
     )

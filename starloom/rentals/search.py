@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from starloom.functions.stemming import english_stem
 from starloom.functions.text import search_terms, sorted_join
-from starloom.operators.spread import spread
 from starloom.storage.lake import read_table, write_table
 
 _FILM = ["film_id", "title", "description"]
@@ -31,7 +30,7 @@ class FilmSearch:
     def index_terms(self, films: DataFrame) -> None:
         """Store each film with its distinct terms."""
         text = F.concat_ws(" ", "title", "description")
-        write_table(_with_terms(spread(films).select(*_FILM), text), self._films_dir)
+        write_table(_with_terms(films.select(*_FILM), text), self._films_dir)
 
     def index_stems(self) -> None:
         """Store the stem of every stored term. Each term is stemmed once, however common it is."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -136,11 +137,7 @@ def build_star(warehouse: Warehouse, tables: RentalTables, load_date: date) -> S
 
 def sales_from_star(warehouse: Warehouse) -> DataFrame:
     """The rows of :func:`starloom.rentals.sales.sales`, from a stored star."""
-
-    def dimension(name: str, *columns: str | Column) -> Dimension:
-        key = f"{name}_key"
-        return Dimension(warehouse.read(f"dim_{name}").select(key, *columns), [key])
-
+    dimension = partial(_stored_dimension, warehouse)
     joined = join_star(
         warehouse.read("fact_sales"),
         dimension("date", "day", "month"),
@@ -151,6 +148,30 @@ def sales_from_star(warehouse: Warehouse) -> DataFrame:
     return joined.select(*SALE_ATTRIBUTES, F.col("sales_amount").alias("revenue"))
 
 
+def sales_with_dimensions(warehouse: Warehouse) -> DataFrame:
+    """Each stored sale with its date, its customer's and its store's address, and its film."""
+    dimension = partial(_stored_dimension, warehouse)
+
+    def of(owner: str, *names: str) -> list[Column]:
+        return [F.col(name).alias(f"{owner}_{name}") for name in names]
+
+    manager = "manager_first_name", "manager_last_name"
+    dimensions = [
+        dimension("date", "date"),
+        dimension("customer", *of("customer", "address", "district", "city", "country")),
+        dimension("movie", "title", "language", "original_language"),
+        dimension("store", *of("store", "address", "city", "country"), *manager),
+    ]
+    columns = [name for joined in dimensions for name in joined.table.columns]
+    sales = join_star(warehouse.read("fact_sales"), *dimensions)
+    return sales.select(*columns, "sales_amount").drop("date_key")
+
+
+def _stored_dimension(warehouse: Warehouse, name: str, *columns: str | Column) -> Dimension:
+    key = f"{name}_key"
+    return Dimension(warehouse.read(f"dim_{name}").select(key, *columns), [key])
+
+
 def _replace_fact(warehouse: Warehouse, tables: RentalTables) -> None:
     traced = trace_payments(tables).withColumn("is_sale", F.isnull("missing"))
     with staged(traced, split_by="is_sale") as (payments,):

@@ -4,16 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.operators.spread import spread
 from starloom.storage.work import work_folder
 from starloom.weblogs import reports
 from starloom.weblogs.parsing import ACCESS_LINES, parse_lines, requests
-from starloom.weblogs.traffic import update_traffic
+from starloom.weblogs.traffic import update_traffic, with_bigint_bytes
 
 
 def access_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log line with typed fields, or marked as not fitting the format."""
-    return parse_lines(spread(ACCESS_LINES.read(spark, data_dir)))
+    return parse_lines(ACCESS_LINES.read(spark, data_dir))
 
 
 def access_top_hosts_endpoints(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -38,8 +37,8 @@ def access_traffic_stream(
 ) -> DataFrame:
     """Stream the log into hourly totals per status. Pass the same ``table_dir`` to resume."""
     table_dir = table_dir or work_folder(spark, "hourly_traffic")
-    return update_traffic(ACCESS_LINES.stream(spark, data_dir), table_dir)
+    return with_bigint_bytes(update_traffic(ACCESS_LINES.stream(spark, data_dir), table_dir))
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return requests(spread(ACCESS_LINES.read(spark, data_dir)))
+    return requests(ACCESS_LINES.read(spark, data_dir))

@@ -21,8 +21,7 @@ HOURLY_TOTALS = Accumulate(
 def update_traffic(line_stream: DataFrame, table_dir: str) -> DataFrame:
     """Add a stream's new lines to the totals of their own UTC hour, and return all totals.
 
-    Bytes are stored as wide decimals, so that a few absurd sizes cannot overflow and block the
-    stream. A total beyond 64 bits is returned as null.
+    Bytes are wide decimals, so that a few absurd sizes cannot overflow and block the stream.
     """
     hour_start = utc_hour_start(F.col("utc_time"))
     timed = with_costly_column(requests(line_stream), "hour_start", hour_start)
@@ -33,8 +32,17 @@ def update_traffic(line_stream: DataFrame, table_dir: str) -> DataFrame:
         F.coalesce("content_size", F.lit(0)).cast("decimal(38,0)").alias("total_bytes"),
     )
     table = KeyedTable(line_stream.sparkSession, table_dir, HOURLY_TOTALS)
-    totals = keep_current(table, single_requests)
-    return totals.withColumn("total_bytes", F.col("total_bytes").try_cast("bigint"))
+    return keep_current(table, single_requests)
+
+
+def with_bigint_bytes(totals: DataFrame) -> DataFrame:
+    """The totals with ``total_bytes`` as a bigint. Reading one beyond 64 bits fails, naming it."""
+    complaint = F.format_string(
+        "the %s bytes of status %s in the hour from %s do not fit 64 bits",
+        *[F.col(name).cast("string") for name in ("total_bytes", "response_code", "hour_start")],
+    )
+    exact = F.coalesce(F.col("total_bytes").try_cast("bigint"), F.raise_error(complaint))
+    return totals.withColumn("total_bytes", exact)
 
 
 def update_traffic_from_files(

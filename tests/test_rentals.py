@@ -164,3 +164,8 @@ def test_search(spark, tables, tmp_path):
         (3, "fate, harbors"),
         (5, "fate, harbor"),
     ]
+
+
+def test_the_ready_made_stemmed_search_finds_plurals(spark, awkward_dir):
+    found = queries.film_fulltext_stemmed(spark, awkward_dir)
+    assert rows_of(found.select("film_id")) == [(1,), (3,), (5,)]

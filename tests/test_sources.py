@@ -2,16 +2,18 @@ from __future__ import annotations
 
 import gzip
 from dataclasses import replace
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from itertools import product
 
 import pytest
-from pyspark.sql.types import StructType
 
+from starloom.operators.checks import CheckFailed
 from starloom.sources.csv_files import CsvFormat
 from starloom.sources.database import Database, copy_through
-from starloom.sources.json_files import read_json_inferred, read_json_paths, read_json_tree
-from starloom.sources.text_files import list_files, read_numbered_lines
+from starloom.sources.json_files import read_json_inferred, read_json_tree
+from starloom.sources.listing import list_files
+from starloom.sources.text_files import read_numbered_lines
+from starloom.steps import load_csv_inferred, stage_json
 from tests.awkward_data import TEXTS, write_lines
 from tests.support import frame, rows_of, settings
 
@@ -57,13 +59,35 @@ def test_json_at_any_depth(spark, tmp_path):
     assert read_json_inferred(spark, str(tmp_path)).dtypes == [("extra", "string"), ("n", "bigint")]
 
 
-def test_json_by_field_paths(spark, tmp_path):
-    records = [{"userId": 7, "tags": [{"k": "a"}, {"k": 2}]}, {"userId": "x", "tags": 5}]
-    write_lines(tmp_path / "a.json", records)
-    paths = {"user": "$.userId", "first": "$.tags[0].k", "second": "$.tags[1].k"}
-    schema = StructType.fromDDL("user int, first string, second int")
-    loaded = read_json_paths(spark, str(tmp_path), schema, paths)
-    assert rows_of(loaded) == [(None, None, None), (7, "a", 2)]
+def test_staging_accounts_for_every_line(warehouse, tmp_path):
+    # The broken lines are made up for the test.
+    lines = [
+        '{"userId": "-7.9", "tags": [{"k": "a"}, {"k": 1, "k": 2e1}], "at": "2020-01-02"}',
+        '{"userId": 1, "userId": "x", "tags": 5, "at": "never"}',
+        *['{"userId": 3', "", "{}{}"],
+        '{"user": "9007199254740993.0"}',
+    ]
+    write_lines(tmp_path / "in/a.json", lines)
+    paths = {"user": "$.userId|$.user", "first": "$.tags[0].k", "second": "$.tags[1].k"}
+    columns = "user bigint, first string, second int, at date"
+    for _ in range(2):
+        load = stage_json(warehouse, str(tmp_path / "in"), "visits", columns, paths)
+
+    assert (load.loaded_lines, load.rejected_lines, load.misfits) == (3, 3, 2)
+    assert rows_of(load.loaded) == [
+        ("a.json", 1, -7, "a", 20, date(2020, 1, 2), 0),
+        ("a.json", 2, None, None, None, None, 2),
+        ("a.json", 6, 2**53 + 1, None, None, None, 0),
+    ]
+    assert rows_of(load.rejected) == [("a.json", n, lines[n - 1]) for n in (3, 4, 5)]
+
+
+def test_csv_types_come_from_all_files(spark, tmp_path):
+    write_lines(tmp_path / "in/a.csv", ["id;price;seen", "1;2;2017-03-12 02:30:00.000001"])
+    write_lines(tmp_path / "in/b.csv", ["id;price;seen", "2;-0.5;"])
+    loaded = load_csv_inferred(spark, str(tmp_path / "in"), str(tmp_path / "table"), ";")
+    assert loaded.dtypes == [("id", "bigint"), ("price", "double"), ("seen", "timestamp")]
+    assert rows_of(loaded) == [(1, 2, datetime(2017, 3, 12, 2, 30, 0, 1, UTC)), (2, -0.5, None)]
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
@@ -78,10 +102,20 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     ]
 
 
-def test_listing_a_subfolder(spark, tmp_path):
-    write_lines(tmp_path / "a/deep/one.txt", ["12"])
-    write_lines(tmp_path / "b/two.txt", ["1"])
-    assert rows_of(list_files(spark, str(tmp_path), ["a"])) == [("a/deep/one.txt", 3)]
+def test_listing_holds_empty_and_hidden_files(spark, tmp_path):
+    root = tmp_path / "a b%20"
+    sizes = {"_top": 0, "a/.hidden": 0, "a/deep/one.txt": 3, "ab/two.txt": 2, "b/three": 1}
+    for path, size in (sizes | {"a/.one.txt.crc": 4}).items():
+        write_lines(root / path, [""] * size)
+    (root / "empty").mkdir()
+
+    def listed(*prefixes: str) -> list[tuple]:
+        return rows_of(list_files(spark, str(root), prefixes))
+
+    assert listed("") == list(sizes.items())
+    assert listed("a/deep/o", "ab") == [("a/deep/one.txt", 3), ("ab/two.txt", 2)]
+    with pytest.raises(FileNotFoundError):
+        list_files(spark, str(tmp_path / "absent"))
 
 
 def test_database_table_is_replaced(spark, tmp_path):
@@ -92,8 +126,17 @@ def test_database_table_is_replaced(spark, tmp_path):
     assert rows_of(copy_through(database, "loans", table, "id")) == rows
 
 
-def test_database_times_in_the_native_type(spark, tmp_path):
-    database = replace(Database.embedded(str(tmp_path / "database")), native_times=True)
-    rows = [(1, datetime(2017, 1, 1, 12, 0, 0, 5)), (2, None)]
+@pytest.mark.parametrize(("native", "stored_as"), [(True, "timestamp"), (False, "bigint")])
+def test_database_times(spark, tmp_path, native, stored_as):
+    database = replace(Database.embedded(str(tmp_path / "database")), native_times=native)
+    rows = [(1, datetime(2017, 1, 1, 12, 0, 0, 5)), (2, None), (2, None)]
     table = frame(spark, rows, "id bigint, time timestamp_ntz")
     assert rows_of(copy_through(database, "loans", table, "id")) == rows
+    assert spark.read.jdbc(database.url, "loans").dtypes[1] == ("time", stored_as)
+
+
+def test_rows_written_twice_fail_the_copy(spark, tmp_path, monkeypatch):
+    write = Database.replace_table
+    monkeypatch.setattr(Database, "replace_table", lambda db, name, t: write(db, name, t.union(t)))
+    with pytest.raises(CheckFailed, match="holds 4 rows, but 2"):
+        copy_through(Database.embedded(str(tmp_path / "database")), "loans", spark.range(2), "id")

@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from starloom.storage.keyed import KeyedTable
 from starloom.weblogs import expected, queries
 from starloom.weblogs.parsing import parse_lines, parse_log_files
-from starloom.weblogs.traffic import update_traffic_from_files
+from starloom.weblogs.traffic import update_traffic_from_files, with_bigint_bytes
 from tests.awkward_data import request, write_lines
 from tests.support import data_folder, frame, rows_of, run_sql
 
@@ -66,7 +66,9 @@ def test_totals_are_not_doubled_by_a_stop_after_a_merge(spark, tmp_path, monkeyp
 def test_absurd_sizes_do_not_block_the_stream(spark, tmp_path):
     write_lines(tmp_path / "logs/a.log", [request(), *[request(rest=f'/" 500 {"9" * 18}')] * 10])
     totals = update_traffic_from_files(spark, str(tmp_path / "logs"), str(tmp_path / "totals"))
-    assert rows_of(totals.drop("hour_start")) == [(200, 1, 9), (500, 10, None)]
+    assert rows_of(totals.drop("hour_start")) == [(200, 1, 9), (500, 10, 10**19 - 10)]
+    with pytest.raises(Exception, match="bytes of status 500 .* do not fit 64 bits"):
+        with_bigint_bytes(totals).collect()
 
 
 def test_frequent_endpoints_against_exact_counts(spark, awkward_dir):
