@@ -12,11 +12,12 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from decimal import Decimal
 from importlib import import_module
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import Any, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom import steps
 from starloom.bikes import loads as bike_loads
 from starloom.months import MonthRange
 from starloom.music import (
@@ -30,12 +31,14 @@ from starloom.music import (
     upsert_star,
     warehouse_star,
 )
-from starloom.orders import bulk_load, reviews
+from starloom.operators.checks import SqlCheck
+from starloom.orders import bulk_load, reviews, star_reports
 from starloom.orders import star as order_star
 from starloom.probes import daily, lookups
 from starloom.probes import keys as probe_keys
 from starloom.probes import star as probe_star
 from starloom.rentals import files as rental_files
+from starloom.rentals import normalized
 from starloom.session import build_session
 from starloom.sources.database import Database
 from starloom.storage.lake import write_table
@@ -43,6 +46,8 @@ from starloom.storage.warehouse import Warehouse
 from starloom.weblogs import parsing, traffic
 
 JOBS: dict[str, Callable] = {
+    "stage_json": steps.stage_json,
+    "load_csv_inferred": steps.load_csv_inferred,
     "import_raw_music_files": raw_files.import_raw_files,
     "build_keyed_star": upsert_star.build_star,
     "reset_warehouse_star": warehouse_star.reset_tables,
@@ -51,13 +56,16 @@ JOBS: dict[str, Callable] = {
     "query_lake_star": lake_star.plays_with_songs,
     "preview_lake_star": lake_star.preview,
     "run_scheduled_star": scheduled_star.run,
+    "audit_scheduled_star": scheduled_star.run_with_checks,
     "update_incremental_star": incremental_star.update_star,
     "update_sessions": sessions.update_sessions_from_files,
     "consolidate_event_csv": exports.consolidate_event_csv,
     "export_events_as_csv": exports.export_events_as_csv,
     "count_titles_in_files": activity.title_counts_in_files,
     "load_film_features": rental_files.load_film_features,
+    "build_rental_star_from_normalized": normalized.build_star_from_normalized,
     "load_order_star": order_star.load_star,
+    "compare_order_layouts": star_reports.compare_layouts,
     "load_orders": bulk_load.load_orders,
     "convert_reviews": reviews.convert_to_columnar,
     "rebuild_station_traffic": bike_loads.rebuild_station_traffic,
@@ -66,6 +74,7 @@ JOBS: dict[str, Callable] = {
     "parse_access_logs": parsing.parse_log_files,
     "update_access_traffic": traffic.update_traffic_from_files,
     "write_probe_manifest": probe_keys.write_store_manifest,
+    "index_probe_store": probe_keys.index_store,
     "build_probe_star": probe_star.build_star_from_store,
     "update_probe_tests": daily.update_tests_from_store,
     "load_indicator_files": lookups.load_indicator_files,
@@ -78,18 +87,24 @@ def commands() -> dict[str, Callable]:
     """The jobs, followed by every ready-made query over a data folder."""
     found = dict(JOBS)
     for package in _QUERY_PACKAGES:
-        module = import_module(f"starloom.{package}.queries")
-        for name, query in inspect.getmembers(module, inspect.isfunction):
-            if not name.startswith("_") and "data_dir" in inspect.signature(query).parameters:
-                found[name] = query
+        found |= queries_of(import_module(f"starloom.{package}.queries"))
     return found
 
 
-def build_parser() -> argparse.ArgumentParser:
+def queries_of(module: ModuleType) -> dict[str, Callable]:
+    """A module's public functions over a data folder, by name."""
+    return {
+        name: query
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and "data_dir" in inspect.signature(query).parameters
+    }
+
+
+def build_parser(offered: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
     """A parser with one sub-command per job and query, described by the function's docstring."""
     parser = argparse.ArgumentParser(prog="starloom", description=__doc__)
     choices = parser.add_subparsers(metavar="command", required=True)
-    for name, function in commands().items():
+    for name, function in (offered or commands()).items():
         text = inspect.getdoc(function).replace("``", "")
         command = choices.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(function=function)
@@ -100,11 +115,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Callable] | None = None) -> None:
     """Run a command, then save its result or show the first rows of it."""
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("starloom").setLevel(logging.INFO)
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(offered).parse_args(argv))
     function, save_to = arguments.pop("function"), arguments.pop("save_to")
     if "spark" in inspect.signature(function).parameters:
         arguments["spark"] = _session()
@@ -139,6 +154,7 @@ _OPTION_TYPES: dict[type, tuple[Callable[[str], Any], str]] = {
     MonthRange: (MonthRange.parse, "YYYY-MM..YYYY-MM"),
     Warehouse: (_warehouse, "NAMESPACE=FOLDER"),
     Database: (Database, "JDBC_URL"),
+    SqlCheck: (SqlCheck.parse, "NAME=NUMBER=SQL"),
 }
 
 
@@ -147,12 +163,17 @@ class _StorePairs(argparse.Action):
         setattr(namespace, self.dest, dict(values))
 
 
+def _first_choice(hint: Any) -> Any:
+    if get_origin(hint) is not UnionType:
+        return hint
+    return next(member for member in get_args(hint) if member is not NoneType)
+
+
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter, hint: Any) -> None:
     """Offer a parameter as an option, unless its type can only be given from Python."""
-    if get_origin(hint) is UnionType:
-        hint = next(member for member in get_args(hint) if member is not NoneType)
+    hint = _first_choice(hint)
     container = get_origin(hint)
-    item_type = get_args(hint)[-1] if container else hint
+    item_type = _first_choice(get_args(hint)[-1]) if container else hint
     flag = "--" + parameter.name.replace("_", "-")
     required = parameter.default is parameter.empty
     options: dict[str, Any] = {"required": required, "default": argparse.SUPPRESS}
@@ -160,7 +181,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter,
         options["help"] = f"default: {parameter.default}"
 
     if hint is bool:
-        command.add_argument(flag, action="store_true", **options)
+        command.add_argument(flag, action=argparse.BooleanOptionalAction, **options)
     elif item_type in _OPTION_TYPES:
         read, metavar = _OPTION_TYPES[item_type]
 

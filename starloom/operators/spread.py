@@ -3,31 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from starloom.plans.sizes import estimated_bytes
-
-# By default Spark cuts files into splits of 4 to 128 MB.
-_SMALLEST_SPLIT = 4 << 20
-_LARGEST_SPLIT = 128 << 20
-_WORTH_A_SHUFFLE = 512 << 10
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Repartition a scan that would leave most cores idle, ahead of heavy work per row.
-
-    That is the case for a small input, and for Parquet files with only a few large row groups.
-    An input with more splits than cores is never shuffled.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(rows) or 0
-    if not _WORTH_A_SHUFFLE < size < cores * _LARGEST_SPLIT:
-        return rows
-    if size >= cores * _SMALLEST_SPLIT:
-        splits_with_rows = rows.select(F.spark_partition_id()).distinct().count()
-        if 2 * splits_with_rows > cores:
-            return rows
-    return rows.repartition(cores)
 
 
 def spread_files(rows: DataFrame) -> DataFrame:

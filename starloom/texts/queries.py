@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.operators.spread import spread
 from starloom.sources.tables import InputTable
 from starloom.texts.counts import word_counts
 
@@ -13,4 +12,4 @@ DOCUMENTS = InputTable("documents", "doc_id bigint, text string")
 
 def text_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct word of the documents, as written, with its number of occurrences."""
-    return word_counts(spread(DOCUMENTS.read(spark, data_dir)))
+    return word_counts(DOCUMENTS.read(spark, data_dir))

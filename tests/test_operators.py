@@ -14,8 +14,6 @@ from starloom.operators.merge import KeepFirst, KeepLast, UpdateColumns, update_
 from starloom.operators.normal_forms import extract_lookup, flatten_list, split_parent
 from starloom.operators.olap import Cube
 from starloom.operators.ranking import frequent_values, top_with_ties
-from starloom.operators.spread import spread
-from starloom.plans.summary import PlanSummary
 from tests.support import frame, rows_of
 
 
@@ -119,7 +117,7 @@ class TestChecks:
             ("ids", 1, 0, False),
             ("levels", 0, 0, True),
             ("sql_fails", 2, 0, False),
-            ("sql_holds", 0, 0, True),
+            ("sql_holds", 3, 3, True),
             ("sql_no_rows", 0, 0, True),
         ]
 
@@ -136,13 +134,6 @@ class TestChecks:
         ]
 
 
-def test_only_an_input_in_too_few_pieces_is_spread(spark):
-    cores = spark.sparkContext.defaultParallelism
-    inputs = [(100, 1), (200_000, 1), (cores * 10**6, cores), (cores * 10**8, 1)]
-    plans = [PlanSummary.of(spread(spark.range(0, size, 1, pieces))) for size, pieces in inputs]
-    assert [plan.shuffles for plan in plans] == [0, 1, 0, 0]
-
-
 def test_user_code(spark):
     rows = frame(spark, [(2**62 + 1, "a=b"), (None, None)], "n bigint, pair string")
     user_code.register_function(spark, "successor", lambda n: n + 1, "bigint")

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from importlib import import_module
+from unittest.mock import patch
 
 import pytest
 
+from starloom.operators.skew import find_hot_keys
 from starloom.plans.summary import PlanSummary
 from tests import awkward_data
 from tests.support import assert_matches_sql, data_folder, queries_with_sql
@@ -33,7 +35,7 @@ def test_on_sample_data(spark, name):
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_on_awkward_rows(spark, awkward_dir, name):
+def test_on_awkward_rows_when_no_table_fits_a_broadcast(spark, awkward_dir, no_broadcast, name):
     query, sql = CASES[name]
     assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)
 
@@ -50,6 +52,8 @@ def test_on_awkward_rows(spark, awkward_dir, name):
         "probe_measurement_star",
         "population_tests_fit",
         "staging_quality_checks",
+        "json_table_staging",
+        "country_indicator_panel",
     ],
 )
 def test_on_empty_tables(spark, tmp_path, name):
@@ -61,7 +65,7 @@ def test_on_empty_tables(spark, tmp_path, name):
 @pytest.mark.parametrize(
     "name", ["revenue_cube", "rental_star_build", "customer_balance", "home_visit_periods"]
 )
-def test_when_no_table_fits_a_broadcast(spark, no_broadcast, name):
+def test_nothing_is_broadcast_without_a_size_check(spark, no_broadcast, name):
     query, sql = CASES[name]
     folder = data_folder("sf0.001")
     result = query(spark, folder)
@@ -69,6 +73,18 @@ def test_when_no_table_fits_a_broadcast(spark, no_broadcast, name):
     assert_matches_sql(result, sql, folder)
 
 
+@pytest.mark.parametrize(
+    "name", ["probe_tests_by_network", "revenue_film_customer_month", "order_revenue_by_year_brand"]
+)
+def test_a_fact_is_profiled_at_most_once_and_only_as_stored(spark, no_broadcast, name):
+    with patch("starloom.operators.joins.find_hot_keys", wraps=find_hot_keys) as profile:
+        CASES[name][0](spark, data_folder("sf0.001"))
+    profiled = [call.args[0] for call in profile.call_args_list]
+    files = [path for rows in profiled for path in rows.inputFiles()]
+    assert len(profiled) == len(files) == len(set(files))
+    assert not any("from_json" in PlanSummary.of(rows).text for rows in profiled)
+
+
 @pytest.mark.parametrize(
     ("name", "pushed", "unread", "most_shuffles"),
     [
