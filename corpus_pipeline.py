@@ -7,8 +7,6 @@ empty table stays empty.
 
 from __future__ import annotations
 
-from contextlib import ExitStack
-
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.llm.pii import redact, train_pii_detector
@@ -18,7 +16,7 @@ from starloom.llm.queries import packed, toxicity_model
 from starloom.llm.simhash import drop_near_duplicates
 from starloom.llm.tables import DOCUMENTS
 from starloom.llm.toxicity import drop_toxic
-from starloom.storage.work import stage, staged
+from starloom.storage.work import discarding_copies, stage, work_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,7 +61,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = DOCUMENTS.read(spark, sf_dir)
     *earlier, (last_name, last) = STAGES
-    with ExitStack() as copies:
-        for _, step in earlier:
-            (docs,) = copies.enter_context(staged(step(spark, docs, sf_dir)))
-        return stage(last(spark, docs, sf_dir), last_name)
+    result_dir = work_folder(spark, last_name)
+    with discarding_copies():
+        for name, step in earlier:
+            docs = stage(step(spark, docs, sf_dir), name)
+        last(spark, docs, sf_dir).write.parquet(result_dir)
+    return spark.read.parquet(result_dir)
