@@ -9,6 +9,8 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from itertools import takewhile
+from operator import attrgetter
 from typing import NamedTuple
 
 _MARKUP = re.compile(
@@ -27,6 +29,7 @@ _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.
 _LONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
 # Elements of HTML, by the part that they play in a page's layout.
+_ROOTS = {"html", "body"}
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _PARAGRAPHS = set(
     """address blockquote br caption dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr
@@ -52,6 +55,7 @@ _FURNITURE_NAMES = set(
     pagination popup promo recommended related replies reply respond share sharing sidebar signup
     social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+_ARTICLE_NAMES = {"article", "entry", "post", "story"}
 # A class such as "has-sidebar" or "tag-cookies" describes the page or its topic, not the element.
 _DESCRIBING_PREFIXES = {"category", "has", "no", "tag", "with", "without"}
 
@@ -73,6 +77,7 @@ class _Element:
     parent: _Element | None = field(default=None, repr=False)
     path: int = 0
     article: int = 0
+    in_article: bool = False
     dropped_by: str | None = None
     holds_blocks: bool = False
 
@@ -81,8 +86,8 @@ def text_lines(page: str, gap: int) -> list[Line]:
     """The blocks of a page, without scripts, styles and elements that are marked as furniture.
 
     Paragraphs follow each other directly. A container of several blocks has ``gap`` blank lines at
-    either end, unless it is a part of an article. ``article`` numbers the ``article`` or ``main``
-    element that a line is in, and is 0 outside them.
+    either end, unless it is a part of an article. ``article`` identifies the element that marks a
+    line as main content, by its tag or its name, and is 0 if there is none.
     """
     scan, position = _Scan(gap), 0
     for markup in _MARKUP.finditer(page):
@@ -109,7 +114,7 @@ class _Scan:
 
     def add_text(self, text: str) -> None:
         dropped_by = self._stack[-1].dropped_by
-        if text and (not dropped_by or dropped_by == "heading" and self._in_title()):
+        if text and (not dropped_by or (dropped_by == "heading" and self._in_title())):
             self._parts.append(html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)))
             if self._open_tags["a"]:
                 self._linked += len(" ".join(self._parts[-1].split()))
@@ -127,7 +132,7 @@ class _Scan:
         self._parts, self._linked = [], 0
 
     def open(self, tag: str, attributes: str) -> None:
-        if tag == "a" or tag in ("li", "dd", "dt", "td") and self._stack[-1].tag == tag:
+        if tag == "a" or (tag in ("li", "dd", "dt", "td") and self._stack[-1].tag == tag):
             self.close(tag)
         if tag in _PARAGRAPHS or tag in _CONTAINERS:
             if tag != "br" and self._open_tags["p"]:
@@ -136,7 +141,7 @@ class _Scan:
                 self._containers[-1].holds_blocks = True
                 self._leave_gap(self._containers[-1])
             self.end_line()
-        if tag in _VOID or attributes.endswith("/") and tag != "a":
+        if tag in _VOID or (attributes.endswith("/") and tag != "a"):
             return
         element = self._element(tag, attributes)
         self._stack.append(element)
@@ -157,38 +162,60 @@ class _Scan:
 
     def _element(self, tag: str, attributes: str) -> _Element:
         values = {name.lower(): a or b or c for name, a, b, c in _ATTRIBUTE.findall(attributes)}
-        container, dropped_by = self._containers[-1], self._stack[-1].dropped_by
-        article = container.article
+        names, container = _names(tag, values), self._containers[-1]
+        path = hash((container.path, tag, values.get("class", values.get("id"))))
+        element = _Element(tag, container, path, container.article, container.in_article)
+
         is_main = tag == "main" or values.get("role") == "main"
-        # Some sites wrap a whole page in a form, or in an element named after its sidebar.
-        if is_main or dropped_by == "form" and tag in ("article", "h1"):
-            dropped_by = None
-            for wrapper in reversed(self._stack):
-                if not wrapper.dropped_by:
-                    break
-                wrapper.dropped_by = None
         if is_main or tag == "article":
-            article = self._articles = self._articles + 1
-        if not (dropped_by or is_main or tag in ("html", "body")):
-            dropped_by = _furniture(tag, values, in_article=article > 0)
-        path = hash((container.path, tag, values.get("class", values.get("id"))))
-        return _Element(tag, container, path, article, dropped_by)
+            self._articles += 1
+            element.article, element.in_article = self._articles, not is_main
+        elif not (container.in_article or tag in _ROOTS or _ARTICLE_NAMES.isdisjoint(names)):
+            element.article, element.in_article = path, True
+
+        if is_main or self._is_wrapped_content(tag):
+            for wrapper in takewhile(attrgetter("dropped_by"), reversed(self._stack)):
+                wrapper.dropped_by = None
+        element.dropped_by = self._stack[-1].dropped_by
+        if not (element.dropped_by or is_main or tag in _ROOTS):
+            element.dropped_by = _furniture(tag, values, names, is_content=element.article != 0)
+        return element
+
+    def _is_wrapped_content(self, tag: str) -> bool:
+        """Some sites wrap a whole page in a form, or in an element named after its sidebar."""
+        dropped_by = self._stack[-1].dropped_by
+        if dropped_by == "form":
+            return tag in ("article", "h1")
+        return dropped_by == "name" and tag == "h1" and self._open_tags["article"] == 1
 
     def _leave_gap(self, container: _Element) -> None:
-        within_article = container.article and container.article == container.parent.article
-        if not (container.dropped_by or within_article and self._open_tags["article"]):
+        is_inner = container.article and container.article == container.parent.article
+        is_part = is_inner and (container.in_article or container.tag in ("header", "section"))
+        if not (container.dropped_by or is_part):
             self._blanks = self._gap
 
     def _in_title(self) -> bool:
         return self._open_tags["h1"] + self._open_tags["h2"] > 0
 
 
-def _furniture(tag: str, attributes: dict[str, str], in_article: bool) -> str | None:
+def _names(tag: str, attributes: dict[str, str]) -> set[str]:
+    """The words that an element's classes and id are made of, in lower case."""
+    # The id of a title is usually made of its own words.
+    identifier = "" if re.fullmatch(r"h\d", tag) else attributes.get("id", "")
+    names = set()
+    for name in f"{attributes.get('class', '')} {identifier}".split():
+        parts = [part.lower() for part in _NAME_PART.findall(name)]
+        if _DESCRIBING_PREFIXES.isdisjoint(parts[:-1]):
+            names.update(parts)
+    return names
+
+
+def _furniture(
+    tag: str, attributes: dict[str, str], names: set[str], is_content: bool
+) -> str | None:
     """Why an element's text is dropped, if it is. Of a ``heading`` only the title stays."""
     if tag in _FURNITURE_TAGS:
         return tag
-    if not attributes and tag != "header":
-        return None
     if (
         "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
@@ -196,15 +223,8 @@ def _furniture(tag: str, attributes: dict[str, str], in_article: bool) -> str |
         or _INVISIBLE_STYLE.search(attributes.get("style", ""))
     ):
         return "attribute"
-    # The id of a title is usually made of its words.
-    identifier = "" if re.fullmatch(r"h\d", tag) else attributes.get("id", "")
-    names = {tag}
-    for name in f"{attributes.get('class', '')} {identifier}".split():
-        parts = [part.lower() for part in _NAME_PART.findall(name)]
-        if _DESCRIBING_PREFIXES.isdisjoint(parts[:-1]):
-            names.update(parts)
     if not _FURNITURE_NAMES.isdisjoint(names):
         return "name"
-    if "header" in names:
-        return "heading" if in_article else "header"
+    if tag == "header" or "header" in names:
+        return "heading" if is_content else "header"
     return None

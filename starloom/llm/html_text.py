@@ -7,7 +7,9 @@ begins where that sum surges from zero to a threshold, and ends where it dives t
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import partial
+from itertools import dropwhile
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,27 @@ _ARTICLE_WEIGHT = 4
 _HEADLINE_WEIGHT = 3
 
 
+@dataclass(frozen=True, eq=False)
+class _Stretch:
+    """Consecutive lines, and the highest window sum among them."""
+
+    lines: list[Line]
+    peak: int
+
+    @property
+    def length(self) -> int:
+        return sum(len(line.text) for line in self.lines)
+
+    @property
+    def weight(self) -> int:
+        in_article = any(line.article for line in self.lines)
+        has_headline = len(self.lines) > 1 and any(line.is_headline for line in self.lines)
+        return _ARTICLE_WEIGHT**in_article * _HEADLINE_WEIGHT**has_headline
+
+    def shares_place_with(self, other: Line) -> bool:
+        return any((line.article, line.path) == (other.article, other.path) for line in self.lines)
+
+
 def main_text(html: Column | str, window: int = 3, surge: int = 80) -> Column:
     """The article of each whole page, its blocks joined by single spaces.
 
@@ -42,26 +65,29 @@ def _main_texts(window: int, surge: int, pages: list[str]) -> pa.Array:
 
 def _article(lines: list[Line], window: int, surge: int) -> list[Line]:
     stretches = _stretches(lines, window)
-    if not stretches:
+    surging = [stretch for stretch in stretches if stretch.peak * stretch.weight >= surge]
+    main = max(surging or stretches, key=lambda s: s.length * s.weight, default=None)
+    if main is None:
         return []
-    weights = [_weight(stretch) for stretch, _ in stretches]
-    surging = [peak * weight >= surge for (_, peak), weight in zip(stretches, weights)]
-    sizes = [_length(stretch) * weight for (stretch, _), weight in zip(stretches, weights)]
-    main = max(range(len(stretches)), key=lambda place: (surging[place], sizes[place]))
-    home = max(stretches[main][0], key=lambda line: len(line.text))
-
-    def belongs(place: int) -> bool:
-        stretch = stretches[place][0]
-        if place == main - 1 and stretch[0].is_headline:
-            return not any(line.is_headline for line in stretches[main][0])
-        alike = any((line.article, line.path) == (home.article, home.path) for line in stretch)
-        return place == main or alike and surging[place]
-
-    return [line for place in filter(belongs, range(len(stretches))) for line in stretches[place][0]]
+    home = max(main.lines, key=lambda line: len(line.text))
+    kept = [stretch for stretch in stretches if stretch.shares_place_with(home)]
+    if not home.article:
+        # Nothing marks where the article ends, so it runs from its first surge to its last dive.
+        strong = [place for place, s in enumerate(kept) if s is main or s.peak >= surge]
+        kept = kept[strong[0] : strong[-1] + 1]
+    article = [line for stretch in kept for line in stretch.lines]
+    return _headline_before(article, stretches[: stretches.index(kept[0])]) + article
+
+
+def _headline_before(article: list[Line], earlier: list[_Stretch]) -> list[Line]:
+    """The headline, if it stands just before the article, with the lead that follows it."""
+    if not earlier or any(line.is_headline for line in article):
+        return []
+    return list(dropwhile(lambda line: not line.is_headline, earlier[-1].lines))
 
 
-def _stretches(lines: list[Line], window: int) -> list[tuple[list[Line], int]]:
-    """The lines between each rise of the window sum and its next dive, with the highest sum.
+def _stretches(lines: list[Line], window: int) -> list[_Stretch]:
+    """The lines between each rise of the window sum and its next dive.
 
     A line that is mostly links counts as blank, and stays only if it has text on both sides.
     """
@@ -76,18 +102,8 @@ def _stretches(lines: list[Line], window: int) -> list[tuple[list[Line], int]]:
     firsts = counted[np.searchsorted(numbers[counted], rises)]
     lasts = counted[np.searchsorted(numbers[counted], dives) - 1]
     peaks = np.maximum.reduceat(sums, rises)
-    return [(lines[first : last + 1], peak) for first, last, peak in zip(firsts, lasts, peaks)]
+    return [_Stretch(lines[a : b + 1], peak) for a, b, peak in zip(firsts, lasts, peaks)]
 
 
 def _is_prose(line: Line) -> bool:
-    return line.link_share <= _MOST_LINK_SHARE or line.is_headline and line.article > 0
-
-
-def _length(stretch: list[Line]) -> int:
-    return sum(len(line.text) for line in stretch)
-
-
-def _weight(stretch: list[Line]) -> int:
-    in_article = any(line.article for line in stretch)
-    has_headline = len(stretch) > 1 and any(line.is_headline for line in stretch)
-    return _ARTICLE_WEIGHT**in_article * _HEADLINE_WEIGHT**has_headline
+    return line.link_share <= _MOST_LINK_SHARE or (line.is_headline and line.article != 0)

@@ -158,7 +158,8 @@ def build_index(
     sample = _sample(vectors, rows, max(sample_values // length, 1)) if rows else np.ones((1, 1))
     lists = min(_LISTS_PER_ROOT * math.isqrt(rows), len(sample) // _LEAST_SAMPLED_PER_LIST)
     graph = CentroidGraph(balanced_centroids(sample, max(lists, 1)))
-    sampled = np.bincount(graph.assign(sample, replicas, closure)[1], minlength=len(graph.centroids))
+    _, sampled_lists = graph.assign(sample, replicas, closure)
+    sampled = np.bincount(sampled_lists, minlength=len(graph.centroids))
     shards = ((sampled + 1) * rows // (len(sample) * shard_rows)) + 1
     router = _Router(graph, shards, replicas, closure)
     return PostingIndex(vectors.mapInArrow(router.postings, _routed(vectors)), router, sample)

@@ -29,7 +29,9 @@ from starloom.llm.pii_candidates import (
 )
 
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint, strict: boolean>>"
-_SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "strict": pa.bool_()})
+_SPAN = pa.struct(
+    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "strict": pa.bool_()}
+)
 _CANDIDATE = pa.schema(
     {"example": pa.int64(), "place": pa.int32(), "label": pa.bool_(), "features": pa.binary()}
 )

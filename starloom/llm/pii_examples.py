@@ -57,15 +57,22 @@ _ANNOUNCEMENTS = {
     None: ("order", "invoice no.", "ISBN", "serial", "tracking", "ref", "id", "version", "total"),
 }
 _LOOK_ALIKES = (
+    # Dates and times.
     "20DD-0N-1D", "1D.0N.19DD", "0N/1D/20DD", "20DD-0N-2D 1D:3D:4D", "19DD-20DD", "19DD - 20DD",
-    "(19DD-20DD)", "20DD 20DD 20DD 20DD", "N DDD DDD", "ND.DDD.DDD", "NDD DDD DDD", "$NDDDDDD.DD",
-    "D.DDDDDDDD", "NDDD.DDDD", "978-D-DD-DDDDDD-D", "D-DDD-DDDDD-D", "978DDDDDDDDDD", "ND.D.DDDDD.DDD",
-    "1DDDDDDDDD", "1DDDDDDDDDDDD", "NDDDDDDD", "NDDNDDDDDD", "DDDDDDDDDDDDDDDD", "NDDDD-DDDD",
-    "#DDD-DDDDDDD-DDDDDDD", "NDD-NDDD", "1D:3D:4D", "HH:HH:HH:HH:HH:HH", "W::W", "W at W.T", "W at W.W",
-    "W@D.D.D", "ND.DDDDD -ND.DDDDD", "10.DDDD/DDDDDDD", "W/DDDDDDDD/W", "DD(D) DDD-DDD",
-    "HHHHHHHH-HHHH-HHHH-HHHH-DDDDDDDDDDDD", "HHHHHHDDDDDDDDHHHHHHHHHHHDDDDDDDDDDDDDHH",
-    "DD DD DD DD DD DD DD DD", "D D D D D D D D D", "DDD DDDD DD DDD DDDD D DDD", "D.DD D.DD D.DD D.DD",
-    "DDDD DDDD DDDD DDDD DDDD DDDD", "DDD DDD DDD DDD DDD", "NDD.NDD.NDD.NDD", "+N.DDDDDDD",
+    "(19DD-20DD)", "20DD 20DD 20DD 20DD", "1D:3D:4D", "1DDDDDDDDD", "1DDDDDDDDDDDD",
+    # Amounts and measurements.
+    "N DDD DDD", "ND.DDD.DDD", "NDD DDD DDD", "NDD.NDD.NDD.NDD", "$NDDDDDD.DD", "D.DDDDDDDD",
+    "NDDD.DDDD", "+N.DDDDDDD", "ND.DDDDD -ND.DDDDD",
+    # Numbers of books, articles, orders and places.
+    "978-D-DD-DDDDDD-D", "D-DDD-DDDDD-D", "978DDDDDDDDDD", "10.DDDD/DDDDDDD", "DD(D) DDD-DDD",
+    "NDDDDDDD", "NDDNDDDDDD", "DDDDDDDDDDDDDDDD", "#DDD-DDDDDDD-DDDDDDD", "NDD-NDDD", "NDDDD-DDDD",
+    # Software, sites and machines.
+    "ND.D.DDDDD.DDD", "W@D.D.D", "W::W", "W at W.T", "W at W.W", "W/DDDDDDDD/W",
+    "HH:HH:HH:HH:HH:HH", "HHHHHHHH-HHHH-HHHH-HHHH-DDDDDDDDDDDD",
+    "HHHHHHDDDDDDDDHHHHHHHHHHHDDDDDDDDDDDDDHH",
+    # Tables of figures.
+    "DD DD DD DD DD DD DD DD", "D D D D D D D D D", "DDD DDDD DD DDD DDDD D DDD",
+    "D.DD D.DD D.DD D.DD", "DDDD DDDD DDDD DDDD DDDD DDDD", "DDD DDD DDD DDD DDD",
 )
 _TOP_LEVELS = ("com", "org", "net", "edu", "io", "de", "fr", "es")
 
@@ -78,7 +85,8 @@ def invented_examples(spark: SparkSession, count: int = 6_000) -> DataFrame:
     def invent(seeds: pa.Array) -> pa.Array:
         return pa.array([_example(Random(seed)) for seed in seeds.to_pylist()], arrow_type)
 
-    return spark.range(count).select(F.arrow_udf(invent, columns)("id").alias("row")).select("row.*")
+    row = F.arrow_udf(invent, columns)("id").alias("row")
+    return spark.range(count).select(row).select("row.*")
 
 
 def _example(random: Random) -> tuple[str, list[Span]]:

@@ -28,8 +28,8 @@ END_OF_DOCUMENT = 1
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality with a model learned from heuristics, without labels."""
     documents = DOCUMENTS.read(spark, data_dir)
-    score = train_quality_model(documents).score("text")
-    return documents.select("doc_id", score.alias("score")).withColumn("kept", F.col("score") >= 0.5)
+    score = train_quality_model(documents).score("text").alias("score")
+    return documents.select("doc_id", score).withColumn("kept", F.col("score") >= 0.5)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

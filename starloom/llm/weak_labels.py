@@ -154,7 +154,8 @@ def estimate_accuracies(
         before, rates = rates, (members @ voted + imagined[:, None] * assumed) / sizes[:, None]
         if np.allclose(rates, before):
             break
-    return LabelModel(labellers, np.maximum((rates * is_right).sum(axis=0) / rates.sum(axis=0), 0.5))
+    accuracies = (rates * is_right).sum(axis=0) / rates.sum(axis=0)
+    return LabelModel(labellers, np.maximum(accuracies, 0.5))
 
 
 def _ballots(labellers: Sequence[Labeller], texts: list[str]) -> pa.Array:

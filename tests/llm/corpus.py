@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tests.support import data_folder, frame
 
-ODD_TEXTS = [None, "", " \t\n", "a", "one two", "\0", "é É 𝄞 ß x", "a\r\n\n  b \x1c c  ", "x" * 3000]
+ODD_TEXTS = [None, "", " \t\n", "a", "one two", "\0", "éÉ 𝄞ß x", "a\r\n\n  b \x1c c  ", "x" * 3000]
 
 # Extra columns, named like those that the operators make for themselves.
 CLASHING = (

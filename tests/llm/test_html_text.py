@@ -19,7 +19,8 @@ PAGES = {
         f"""<html><head><title>Site</title><style>p {{}}</style><script>a = "</p>{ASIDE}"</script>
         <body><header><h1>Site</h1>{ASIDE}</header><nav>{MENU}</nav><!-- <p>{ASIDE} -->
         <main><article><header><h1>Title</h1><p>By somebody</header><p>{A}<p>No.
-        <div class="ad-slot">{ASIDE}</div><section><h2>More</h2><p>{B}</p></section><p>End.</article>
+        <div class="ad-slot">{ASIDE}</div><section><h2>More</h2><p>{B}</p></section>
+        <p>End.</article>
         <section id="comments"><article><p>{ASIDE * 9}</article></section></main>
         <aside>{ASIDE}</aside><form><p>{ASIDE}<input></form><footer>{ASIDE}""",
         f"Title {A} No. More {B} End.",
@@ -28,7 +29,8 @@ PAGES = {
         f"""<div class=a><div>Site</div>{MENU}</div><div class=b>We store crumbs. Agree?</div>
         <div class=c><h1>Title</h1><p>{A}</p><p>Yes.</p><p>{B}</p></div>
         <div class=d><h3>Elsewhere</h3><p>{ASIDE}</p></div>
-        <div class=e><div><b>Reader</b><p>{ASIDE}</p></div><div><b>Other</b><p>{ASIDE}</p></div></div>
+        <div class=e><div><b>Reader</b><p>{ASIDE}</p></div>
+        <div><b>Other</b><p>{ASIDE}</p></div></div>
         <div>All rights kept.</div>""",
         f"Title {A} Yes. {B}",
     ),
@@ -37,6 +39,19 @@ PAGES = {
         <div class=p><p>{C}</div></div>""",
         f"Title {A} {B} {C}",
     ),
+    "sections of the main content": (
+        f"<main><h1>Title</h1><p>{A}<section><h2>B</h2><p>{B}</section><section><p>C.</main>{C}",
+        f"Title {A} B {B} C.",
+    ),
+    "an article marked by its name": (
+        f"""<div><p>{ASIDE}<p>{ASIDE}</div><div class=post-title><h1>Title</h1></div>
+        <div class=postBody><p>{A}<div><p>A caption</div><p>End.</div>""",
+        f"Title {A} A caption End.",
+    ),
+    "a wrapper named after the sidebar": (
+        f"<div id=content-sidebar><article><h1>Title</h1>{A}</article><div id=sidebar>{ASIDE}",
+        f"Title {A}",
+    ),
     "a table layout": (
         f"<table><tr><td>{MENU}<td>{A}<br><br>{B}<td><p>Buy now<p>Cheap</table>Imprint",
         f"{A} {B}",
@@ -51,7 +66,8 @@ PAGES = {
         A,
     ),
     "references, white space and inline markup": (
-        "<P title='a>b'>x&lt;b&gt; &amp;amp;\n\t<b>bo</b>ld&nbsp;&#x1D11E; 1 < 2 <a href=/>link</a></P>",
+        "<P title='a>b'>x&lt;b&gt; &amp;amp;\n\t<b>bo</b>ld&nbsp;&#x1D11E;"
+        " 1 < 2 <a href=/>link</a></P>",
         "x<b> &amp; bold 𝄞 1 < 2 link",
     ),
     "hidden text": (f"<p>{A}<p hidden>x<p style='display: none'>y", A),

@@ -109,7 +109,8 @@ def test_trees_learn_an_interaction_and_are_calibrated():
 def test_without_examples_only_strict_spans_go(spark):
     untaught = train_pii_detector(frame(spark, [(None, None)], EXAMPLE_COLUMNS))
     long = prose(0, 200_000)
-    table = documents(spark, [f"{long} 415-555-0199 10.0.0.1", None]).selectExpr("*", "7 AS n_chars")
+    table = documents(spark, [f"{long} 415-555-0199 10.0.0.1", None])
+    table = table.selectExpr("*", "7 AS n_chars")
     result = redact(table, untaught)
     assert result.dtypes == table.dtypes and redact(table.limit(0), untaught).isEmpty()
     expected = [(None, 7), (f"{long} 415-555-0199 [IP]", len(long) + 18)]
