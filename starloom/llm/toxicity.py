@@ -5,7 +5,7 @@ insults. Here each labelled text that names a group is paired with a copy that n
 the difference of their scores is penalized (counterfactual logit pairing, Garg et al., 2019).
 
 The model is logistic. A word or word stem has one weight for being in a text at all, and another
-for recurring in it. Weights are sparse and never negative, so kind words do not make up for abuse.
+for recurring in it. Weights are sparse and never negative, so padding cannot hide abuse.
 """
 
 from __future__ import annotations
@@ -41,8 +41,8 @@ IDENTITY_TERMS = (
 )
 
 _STEM_LENGTHS = (3, 4, 5, 6, 7)
-# A feature recurs in a text if it is there twice, and at least once in this many words.
-_RECURRING_WITHIN = 250
+# A feature recurs in a text if it is there twice within this many words.
+_RECURRING_WITHIN = 100
 _FILTER_BITS = 20
 _FITTING_STEPS = 400
 _LOWEST_BIAS = -10.0
@@ -89,15 +89,14 @@ class Lexicon:
         """
         words = Words(texts, LETTER | DIGIT)
         found = []
-        for text, hashes in _hashed_forms(words):
+        for word, hashes in _hashed_forms(words):
             likely = np.flatnonzero(self._may_hold[(hashes >> (64 - _FILTER_BITS)).view(np.int64)])
             places = np.searchsorted(self.features, hashes[likely])
             known = self.features.take(places, mode="clip") == hashes[likely]
-            found.append(text[likely[known]] * len(self) + places[known])
-        cells, counts = np.unique(np.concatenate(found), return_counts=True)
-        recurring = _recurs(counts, words.per_text[cells // max(len(self), 1)])
-        columns = np.sort(np.append(2 * cells, 2 * cells[recurring] + 1))
-        return np.divmod(columns, max(2 * len(self), 1))
+            found.append((word[likely[known]], places[known]))
+        word, feature = map(np.concatenate, zip(*found))
+        cells = _present_and_recurring(word, 2 * (words.text[word] * len(self) + feature))
+        return np.divmod(cells, max(2 * len(self), 1))
 
     def lists(self, texts: list[str]) -> pa.Array:
         text, column = self.find(texts)
@@ -169,25 +168,27 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
 
 
 def _hashed_forms(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Texts' numbers and even hashes: of all words, then of their stems of each length."""
-    yield words.text, words.hashes() << 1
+    """Words' numbers and even hashes: of all words, then of their stems of each length."""
+    yield np.arange(len(words.text)), words.hashes() << 1
     for length, hashes in zip(_STEM_LENGTHS, words.stem_hashes(_STEM_LENGTHS)):
         long_enough = np.flatnonzero(words.lengths >= length)
-        yield words.text[long_enough], hashes[long_enough] << 1
+        yield long_enough, hashes[long_enough] << 1
 
 
-def _recurs(counts: np.ndarray, words: np.ndarray | int) -> np.ndarray:
-    return (counts >= 2) & (counts * _RECURRING_WITHIN >= words)
+def _present_and_recurring(word: np.ndarray, even_keys: np.ndarray) -> np.ndarray:
+    """The distinct keys in order, each followed by itself plus 1 if it recurs."""
+    order = np.argsort(even_keys, kind="stable")
+    keys = even_keys[order]
+    is_repeat = keys[1:] == keys[:-1]
+    recurring = keys[1:][is_repeat & (np.diff(word[order]) <= _RECURRING_WITHIN)]
+    both = np.sort(np.append(keys, recurring + 1))
+    return np.append(both[:1], both[1:][both[1:] != both[:-1]])
 
 
 def _distinct_features(texts: list[str]) -> pa.Array:
-    """Each text's hashes, and those that recur once more with their lowest bit set."""
-
     def of(text: str) -> np.ndarray:
-        words = Words([text], LETTER | DIGIT)
-        forms = np.concatenate([hashes for _, hashes in _hashed_forms(words)]).view(np.int64)
-        distinct, counts = np.unique(forms, return_counts=True)
-        return np.append(distinct, distinct[_recurs(counts, len(words.text))] | 1)
+        word, hashes = map(np.concatenate, zip(*_hashed_forms(Words([text], LETTER | DIGIT))))
+        return _present_and_recurring(word, hashes.view(np.int64))
 
     return pa.array(list(map(of, texts)), pa.list_(pa.int64()))
 
