@@ -2,24 +2,27 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import struct
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
+import numpy as np
+from tiktoken import Encoding
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 ID_BYTES = 4
 
 _REMEMBERED_WORDS = 500_000
 _LONGEST_REMEMBERED = 48
-_PASSAGE_CHARACTERS = 1 << 20
-
-# Unicode's white space. A byte-level tokenizer always cuts where it follows another character.
-_SPACE = "\t-\r \x85\xa0  -     　"
-_SPACED_WORD = re.compile(f"[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
+_PASSAGE_CHARACTERS = 1 << 13
+_WORD_END = re.compile(r"\S(?=[ \n])")
+# How a byte-level tokenizer splits a text before it merges bytes.
+_BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 def vocabulary_file(name: str) -> str:
@@ -27,6 +30,15 @@ def vocabulary_file(name: str) -> str:
     return name if Path(name).is_absolute() else str(Path(os.environ["TOKENIZER_DIR"], name))
 
 
+def passages(text: str, word_end: re.Pattern[str] = _WORD_END) -> Iterator[str]:
+    """A text in parts of a few thousand characters, each of which ends with a ``word_end``."""
+    start = 0
+    while cut := word_end.search(text, start + _PASSAGE_CHARACTERS):
+        yield text[start : cut.end()]
+        start = cut.end()
+    yield text[start:]
+
+
 class WordMemo(dict[str, bytes]):
     """Encodes a text word by word, and remembers the ids of a bounded number of short words.
 
@@ -65,8 +77,8 @@ class WordMemo(dict[str, bytes]):
 class TextEncoder:
     """Gives the library's ids for a whole text, without added special tokens, padding or a limit.
 
-    The file is read where the job is submitted. A plain byte-level tokenizer is only called for
-    words that a worker has not seen before, which is several times faster.
+    The file is read where the job is submitted. If it is a plain byte-level vocabulary that
+    ``tiktoken`` provably merges alike, that library does the work, about four times as fast.
     """
 
     def __init__(self, path: str) -> None:
@@ -74,21 +86,50 @@ class TextEncoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        splitter = tokenizer.pre_tokenizer
-        self._cuts_at_spaces = (
-            tokenizer.normalizer is None
-            and isinstance(splitter, ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-        )
-        self._words = WordMemo(_SPACED_WORD, self._ids)
+        self._quick = _as_ranks(tokenizer) if _is_plain_byte_level(tokenizer) else None
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
-        if self._cuts_at_spaces and not any(token in text for token in self._added):
-            return self._words.encode(text)
-        ids = self._ids(text)
-        return struct.pack(f"<{len(ids)}I", *ids)
+        if self._quick is None or any(token in text for token in self._added):
+            return self._by_library(text)
+        return b"".join(map(self._passage, passages(text)))
+
+    def _passage(self, text: str) -> bytes:
+        # A passage this long holds a huge word or run of white space, on which tiktoken may stall.
+        if len(text) > 2 * _PASSAGE_CHARACTERS:
+            return self._by_library(text)
+        return np.array(self._quick.encode_ordinary(text), "<u4").tobytes()
+
+    def _by_library(self, text: str) -> bytes:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+    splitter = tokenizer.pre_tokenizer
+    return (
+        tokenizer.normalizer is None
+        and isinstance(tokenizer.model, BPE)
+        and not tokenizer.model.ignore_merges
+        and isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+    )
+
+
+def _as_ranks(tokenizer: Tokenizer) -> Encoding | None:
+    """The vocabulary for ``tiktoken``, which merges by the id of the result and not by the pair.
+
+    That is the same if ids rise with the merges, and merging a token's own bytes gives that token.
+    """
+    model = json.loads(tokenizer.to_str())["model"]
+    merged = ["".join(pair) for pair in model["merges"]]
+    ids = [model["vocab"][token] for token in merged]
+    # Bytes that print stand for themselves, and the others are written from U+0100 upwards.
+    unprintable = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
+    letters = {chr(256 + n): byte for n, byte in enumerate(unprintable)}
+    letters |= {chr(byte): byte for byte in range(256) if byte not in unprintable}
+    tokens = [*letters, *merged]
+    if ids != sorted(set(ids)) or any(len(tokenizer.model.tokenize(t)) != 1 for t in tokens):
+        return None
+    ranks = {bytes(map(letters.get, token)): model["vocab"][token] for token in tokens}
+    return Encoding("ranks", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})

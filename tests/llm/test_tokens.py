@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import struct
 import zlib
 from collections import Counter, defaultdict
@@ -64,7 +63,7 @@ def histogram_of(lengths: list[int]) -> list[tuple]:
 
 @settings(deadline=None, database=None, max_examples=1500)
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join))
-def test_encoding_word_by_word_changes_no_id(library, encoder, text):
+def test_the_quick_encoder_changes_no_id(library, encoder, text):
     assert encoder.encode(text) == as_bytes(ids_of(library, text))
 
 
@@ -99,7 +98,8 @@ def test_quantiles_and_limits_are_read_from_the_histogram(spark):
     histogram = suffix_sums(counts)
 
     percents, limits = [0, 2, 7, 50, 99, 100], [0, 1, 5, 2048, 65_536, 10**7]
-    quantiles = [(p / 100, lengths[max(math.ceil(p * len(lengths) / 100), 1) - 1]) for p in percents]
+    assert len(lengths) == 100
+    quantiles = [(percent / 100, lengths[max(percent, 1) - 1]) for percent in percents]
     assert rows_of(length_quantiles(histogram, [p / 100 for p in percents])) == quantiles
     totals = [(c, sum(min(n, c) for n in lengths), sum(n > c for n in lengths)) for c in limits]
     assert rows_of(truncated_totals(histogram, limits)) == totals
