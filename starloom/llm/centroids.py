@@ -9,25 +9,19 @@ import numpy as np
 from starloom.llm.vectors import squared_distances, squared_norms
 
 _SPLIT_STEPS = 4
-_REFINING_STEPS = 8
+_REFINING_STEPS = 4
 _CELLS_AT_ONCE = 1 << 21
 _GRAPH_DEGREE = 24
 _BEAM = 24
 
 
-def nearest_rows(
-    rows: np.ndarray, others: np.ndarray, count: int, handicap: np.ndarray | float = 0.0
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each row, the places and squared distances of its ``count`` nearest ``others``.
-
-    ``handicap`` is added to the squared distance of each of the others.
-    """
+def nearest_rows(rows: np.ndarray, others: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each row, the places and squared distances of its ``count`` nearest ``others``."""
     count = min(count, len(others))
     places, distances = np.empty((len(rows), count), np.intp), np.empty((len(rows), count))
     step = max(_CELLS_AT_ONCE // len(others), 1)
     for part in (slice(start, start + step) for start in range(0, len(rows), step)):
         table = squared_distances(rows[part], others)
-        table += handicap
         if count == 1:
             best = table.argmin(axis=1)[:, None]
         else:
@@ -41,20 +35,15 @@ def balanced_centroids(sample: np.ndarray, count: int) -> np.ndarray:
     """At most ``count`` centroids that are nearest to about equally many rows of ``sample``.
 
     The sample is halved again and again by two-means with fixed shares. A few rounds of k-means
-    then round off the clusters, while a handicap keeps the crowded ones from growing.
+    then round off the clusters; many more would undo their balance.
     """
     centroids = np.array(_bisected(sample, min(count, len(sample)), np.random.default_rng(0)))
-    handicap = np.zeros(len(centroids), sample.dtype)
     for _ in range(_REFINING_STEPS):
-        places, distances = nearest_rows(sample, centroids, 2, handicap)
-        sizes = np.bincount(places[:, 0], minlength=len(centroids))
-        filled = sizes > 0
-        members = sample[np.argsort(places[:, 0], kind="stable")]
-        sums = np.add.reduceat(members, (np.cumsum(sizes) - sizes)[filled])
-        centroids[filled] = sums / sizes[filled, None]
-        margins = np.bincount(places[:, 0], distances[:, -1] - distances[:, 0], len(centroids))
-        handicap += margins / np.maximum(sizes, 1) * np.clip(sizes / sizes.mean() - 1, -1, 1) / 2
-    return centroids[np.unique(nearest_rows(sample, centroids, 1)[0])]
+        nearest = nearest_rows(sample, centroids, 1)[0].ravel()
+        sizes = np.unique(nearest, return_counts=True)[1]
+        members = sample[np.argsort(nearest, kind="stable")]
+        centroids = np.add.reduceat(members, np.cumsum(sizes) - sizes) / sizes[:, None]
+    return centroids
 
 
 def _bisected(rows: np.ndarray, count: int, random: np.random.Generator) -> list[np.ndarray]:
@@ -86,25 +75,20 @@ class CentroidGraph:
         """Pairs of a vector's place and a list that stores it.
 
         A vector goes to its nearest centroid, and to up to ``replicas - 1`` more that are at most
-        ``closure`` times as far. A centroid that is nearer to one already chosen than to the vector
-        is passed over, since a query would read both lists or neither.
+        ``closure`` times as far, so those on a boundary are found from either side.
         """
         lists, distances = nearest_rows(vectors, self.centroids, replicas)
         chosen = distances <= closure**2 * distances[:, :1]
         chosen[:, 0] = True
-        for later in range(1, lists.shape[1]):
-            for earlier in range(later):
-                offsets = self.centroids[lists[:, later]] - self.centroids[lists[:, earlier]]
-                shadowed = chosen[:, earlier] & (squared_norms(offsets) < distances[:, later])
-                chosen[:, later] &= ~shadowed
         places, columns = np.nonzero(chosen)
         return places, lists[places, columns]
 
     def search(self, query: np.ndarray, ratio: float, least: int) -> np.ndarray:
-        """The lists whose centroids are at most ``ratio`` times as far as the nearest one.
+        """The ``least`` nearest lists, and those at most ``ratio`` times as far as the last one.
 
-        The ``least`` nearest are always among them. The walk spreads out from a few entry points
-        for as long as it meets centroids that would be chosen, or are among the nearest so far.
+        The very nearest centroid would be a poor yardstick, as a query may lie on it by chance. The
+        walk spreads out from a few entry points for as long as it meets centroids that would be
+        chosen, or are among the nearest so far.
         """
         found, distances = np.empty(0, np.int32), np.empty(0)
         expanded, seen = np.empty(0, bool), np.zeros(len(self.centroids), bool)
@@ -113,12 +97,13 @@ class CentroidGraph:
             seen[new] = True
             found, expanded = np.append(found, new), np.append(expanded, np.zeros(len(new), bool))
             distances = np.append(distances, squared_norms(self.centroids[new] - query))
-            promising = distances <= _reach(distances, ratio, max(least, _BEAM))
+            promising = distances <= max(ratio**2 * _nth(distances, least), _nth(distances, _BEAM))
             reached = np.unique(self._neighbours[found[promising & ~expanded]])
             new, expanded = reached[~seen[reached]], expanded | promising
-        return found[distances <= _reach(distances, ratio, least)]
+        return found[distances <= ratio**2 * _nth(distances, least)]
 
 
-def _reach(squared: np.ndarray, ratio: float, least: int) -> float:
-    last = min(least, len(squared)) - 1
-    return max(ratio**2 * squared.min(), np.partition(squared, last)[last])
+def _nth(values: np.ndarray, n: int) -> float:
+    """The ``n``-th lowest value, or the highest of fewer."""
+    place = min(n, len(values)) - 1
+    return np.partition(values, place)[place]

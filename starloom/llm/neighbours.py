@@ -2,7 +2,7 @@
 
 Every vector is stored in the list of its nearest centroid, and vectors near a boundary also in
 neighbouring lists. A query walks a graph of the centroids in memory, and reads the lists whose
-centroids are within a ratio of the nearest one's distance. That ratio is not a setting: it is the
+centroids are within a ratio of the nearest ones' distance. That ratio is not a setting: it is the
 least one that reaches the wanted recall against brute force on the index's sample.
 
 Postings and queries meet in one shuffle. A list that is too long, as that of a much-copied vector,

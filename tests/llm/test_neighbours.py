@@ -76,6 +76,12 @@ def test_lists_are_balanced_and_the_graph_finds_the_nearest():
     assert np.mean(list(map(len, read))) < 20
 
 
+def test_only_vectors_on_a_boundary_are_replicated():
+    graph = CentroidGraph(np.array([[-1.0, 0.0], [1.0, 0.0], [0.0, 30.0]]))
+    places, lists = graph.assign(np.array([[-0.9, 0.0], [0.1, 5.0]]), replicas=3, closure=1.1)
+    assert list(zip(places, lists)) == [(0, 0), (1, 1), (1, 0)]
+
+
 def test_odd_rows_take_no_part_and_few_candidates_all_come(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0] * 3]
     rows = [(0, [1.0, 0.0]), (5, [1.0, 1.0]), (-7, [1.0, -1.0]), (9, [4.0, 4.0])] * 2
