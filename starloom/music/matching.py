@@ -13,6 +13,7 @@ from starloom.operators.merge import KeepFirst
 # The catalog's columns that identify a recording, and what the log calls them.
 _AS_LOGGED = {"title": "song", "artist_name": "artist", "duration": "length"}
 MATCH_COLUMNS = list(_AS_LOGGED.values())
+_COPIES_AT_ONCE = 65_536
 
 # The columns that every variant of the fact table has after its id.
 PLAY_COLUMNS = [
@@ -43,9 +44,11 @@ def match_every_record(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     candidates = _candidates(catalog)
     counted = candidates.groupBy(*candidates.columns).agg(F.count("*").alias("copies"))
-    each_copy = F.explode(F.sequence(F.lit(1), F.coalesce("copies", F.lit(1))))
-    matched = lookup(plays, counted, MATCH_COLUMNS, "left")
-    return matched.withColumn("copies", each_copy).drop("copies")
+    matched = lookup(plays, counted, MATCH_COLUMNS, "left").fillna(1, "copies")
+    # Counting down in strides first keeps both arrays short, however many the repeats.
+    remaining = F.explode(F.sequence("copies", F.lit(1), F.lit(-_COPIES_AT_ONCE)))
+    each_copy = F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(_COPIES_AT_ONCE))))
+    return matched.withColumn("copies", remaining).withColumn("copies", each_copy).drop("copies")
 
 
 def song_index(songs: DataFrame, artists: DataFrame) -> DataFrame:

@@ -21,7 +21,8 @@ def component_roots(links: DataFrame) -> DataFrame:
     """
     ends = links.dropna().toDF("a", "b").where(F.col("a") != F.col("b"))
     downward = ends.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
-    edges = Iteration(downward.distinct(), "links")
+    edges = Iteration(downward, "links")
+    edges.advance(lambda rows: rows.distinct())
     while not _is_forest_of_stars(edges.rows):
         edges.advance(_large_star)
         edges.advance(_small_star)

@@ -60,21 +60,28 @@ def staged(*frames: DataFrame, split_by: str | None = None) -> Iterator[list[Dat
         folder.remove()
 
 
+def stage_result(compute: Callable[[], DataFrame], label: str) -> DataFrame:
+    """:func:`stage` what ``compute`` returns, and remove the copies that it made on the way."""
+    return _computed(compute, _folder_for_copy(SparkSession.active(), label))
+
+
 class Iteration:
-    """The staged ``rows`` of an iterative job. Each step's copy replaces the one before it."""
+    """The ``rows`` of a job with several steps. Each step's staged result replaces the last one."""
 
     def __init__(self, start: DataFrame, label: str) -> None:
-        self._label = label
-        self._store(start)
+        self.rows, self._label = start, label
+        self._folder: OwnFolder | None = None
 
     def advance(self, step: Callable[[DataFrame], DataFrame]) -> None:
-        outdated = self._folder
-        self._store(step(self.rows))
-        outdated.remove()
+        outdated, self._folder = self._folder, _folder_for_copy(self.rows.sparkSession, self._label)
+        self.rows = _computed(partial(step, self.rows), self._folder)
+        if outdated:
+            outdated.remove()
+
 
-    def _store(self, rows: DataFrame) -> None:
-        self._folder = _folder_for_copy(rows.sparkSession, self._label)
-        self.rows = _written(rows, self._folder.uri)
+def _computed(compute: Callable[[], DataFrame], folder: OwnFolder) -> DataFrame:
+    with discarding_copies():
+        return _written(compute(), folder.uri)
 
 
 def _folder_for_copy(spark: SparkSession, label: str) -> OwnFolder:
