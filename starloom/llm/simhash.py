@@ -23,7 +23,7 @@ from starloom.llm.golay import MAX_DISTANCE, fuzzy_keys
 from starloom.operators.components import component_roots
 from starloom.operators.joins import lookup
 from starloom.plans.sizes import shuffle_width
-from starloom.storage.work import stage, staged
+from starloom.storage.work import stage, stage_result
 
 _SEED = 42
 _HASHES_AT_ONCE = (1 << 16) - 1
@@ -93,21 +93,23 @@ def close_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     buckets = sort_evenly(keyed, ["key", "fingerprint"]).mapInArrow(
         _bucket_blocks, "key bigint, block bigint, members array<bigint>"
     )
-    with staged(buckets) as (blocks,):
-        left, right = blocks.toDF("key", "one", "left"), blocks.toDF("key", "other", "right")
-        pairs = left.join(right, "key").where(F.col("one") <= F.col("other"))
-        links = pairs.repartition(width, "one", "other").mapInArrow(
-            partial(_verified, max_distance), "node bigint, root bigint"
-        )
-        return stage(links, "links")
+    blocks = stage(buckets, "buckets")
+    left, right = blocks.toDF("key", "one", "left"), blocks.toDF("key", "other", "right")
+    pairs = left.join(right, "key").where(F.col("one") <= F.col("other"))
+    verify = partial(_verified, max_distance)
+    return pairs.repartition(width, "one", "other").mapInArrow(verify, "node bigint, root bigint")
 
 
 def _with_groups(described: DataFrame, max_distance: int) -> DataFrame:
     """Adds ``group``, the lowest fingerprint that links lead to."""
-    with staged(described) as (rows,):
+
+    def grouped() -> DataFrame:
+        rows = stage(described, "fingerprints")
         roots = component_roots(close_links(rows, max_distance)).toDF("fingerprint", "group")
         rooted = lookup(rows, roots, ["fingerprint"], "left")
-        return stage(rooted.withColumn("group", F.coalesce("group", "fingerprint")), "groups")
+        return rooted.withColumn("group", F.coalesce("group", "fingerprint"))
+
+    return stage_result(grouped, "groups")
 
 
 def _simhash(text: str, shingle_words: int) -> bytes:
