@@ -7,6 +7,8 @@ empty table stays empty.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.llm.pii import redact, train_pii_detector
@@ -16,7 +18,7 @@ from starloom.llm.queries import packed, toxicity_model
 from starloom.llm.simhash import drop_near_duplicates
 from starloom.llm.tables import DOCUMENTS
 from starloom.llm.toxicity import drop_toxic
-from starloom.storage.work import discarding_copies, stage, work_folder
+from starloom.storage.work import Iteration
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,13 +59,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, and return the stored sequences.
 
     Each result is written as Parquet below ``spark.checkpoint.dir`` and read again, so a lost
-    executor costs only tasks of the running stage. The copies in between are removed at the end.
+    executor costs only tasks of the running stage. It is removed once the next one is written.
     """
-    docs = DOCUMENTS.read(spark, sf_dir)
-    *earlier, (last_name, last) = STAGES
-    result_dir = work_folder(spark, last_name)
-    with discarding_copies():
-        for name, step in earlier:
-            docs = stage(step(spark, docs, sf_dir), name)
-        last(spark, docs, sf_dir).write.parquet(result_dir)
-    return spark.read.parquet(result_dir)
+    docs = Iteration(DOCUMENTS.read(spark, sf_dir), "corpus")
+    for _, step in STAGES:
+        docs.advance(partial(step, spark, sf_dir=sf_dir))
+    return docs.rows
