@@ -94,7 +94,12 @@ def test_a_line_must_be_exactly_one_object(spark):
 def test_json_kinds(spark):
     cases = {"1": "integer", "1" * 25: "integer", "1.0": "number", "1e2": "number"}
     cases |= {'"1"': "string", "true": "boolean", "{}": "object", "[]": "array", "null": None}
-    check(spark, lambda value: json_values.json_kind(F.parse_json(value)), cases)
+
+    def kind(value):
+        entries = json_values.parse_marked_entries(F.format_string('{"field": %s}', value))
+        return json_values.json_kind(entries[0]["value"])
+
+    check(spark, kind, cases)
 
 
 def test_english_stems(spark):
