@@ -8,10 +8,9 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from itertools import takewhile
 from operator import attrgetter
-from typing import NamedTuple
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
@@ -60,34 +59,38 @@ _ARTICLE_NAMES = {"article", "entry", "post", "story"}
 _DESCRIBING_PREFIXES = {"category", "has", "no", "tag", "with", "without"}
 
 
-class Line(NamedTuple):
-    """A block of text. ``path`` identifies the tags and classes of the containers around it."""
-
-    text: str
-    blanks_before: int
-    link_share: float
-    is_headline: bool
-    article: int
-    path: int
+@dataclass(slots=True, eq=False, repr=False)
+class Element:
+    """``path`` stands for the tags and classes from the root down to this element.
 
+    ``article`` identifies the element that marks this one as main content, by its tag or its name,
+    and is 0 if there is none. ``in_article`` tells an article from the wider ``main`` element.
+    """
 
-@dataclass(slots=True)
-class _Element:
     tag: str
-    parent: _Element | None = field(default=None, repr=False)
+    first_line: int = 0
     path: int = 0
     article: int = 0
     in_article: bool = False
     dropped_by: str | None = None
-    holds_blocks: bool = False
+
+
+@dataclass(slots=True)
+class Line:
+    """A block of text. Its ``home`` is the nearest container that sets it apart from other text."""
+
+    text: str
+    link_share: float
+    is_headline: bool
+    home: Element
+    blanks_before: int = 0
 
 
 def text_lines(page: str, gap: int) -> list[Line]:
     """The blocks of a page, without scripts, styles and elements that are marked as furniture.
 
-    Paragraphs follow each other directly. A container of several blocks has ``gap`` blank lines at
-    either end, unless it is a part of an article. ``article`` identifies the element that marks a
-    line as main content, by its tag or its name, and is 0 if there is none.
+    Paragraphs follow each other directly. An article, and any container of several blocks that is
+    not a part of one, has ``gap`` blank lines at either end.
     """
     scan, position = _Scan(gap), 0
     for markup in _MARKUP.finditer(page):
@@ -98,49 +101,35 @@ def text_lines(page: str, gap: int) -> list[Line]:
         elif markup["tag"]:
             scan.open(markup["tag"].lower(), markup["attributes"])
     scan.add_text(page[position:])
-    scan.end_line()
-    return scan.lines
+    return scan.finish()
 
 
 class _Scan:
     def __init__(self, gap: int) -> None:
-        self.lines: list[Line] = []
         self._gap = gap
-        self._stack = [_Element("", holds_blocks=True)]
+        self._stack = [Element("")]
         self._containers = self._stack.copy()
         self._open_tags: Counter[str] = Counter()
+        self._lines: list[Line] = []
+        self._homeless: list[int] = []
         self._parts: list[str] = []
         self._linked = self._blanks = self._articles = 0
 
     def add_text(self, text: str) -> None:
         dropped_by = self._stack[-1].dropped_by
-        if text and (not dropped_by or (dropped_by == "heading" and self._in_title())):
+        in_title = self._open_tags["h1"] or self._open_tags["h2"]
+        if text and (not dropped_by or (dropped_by == "heading" and in_title)):
             self._parts.append(html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)))
             if self._open_tags["a"]:
                 self._linked += len(" ".join(self._parts[-1].split()))
 
-    def end_line(self) -> None:
-        if text := " ".join("".join(self._parts).split()):
-            container = self._containers[-1]
-            path = (container if container.holds_blocks else container.parent).path
-            is_headline = self._open_tags["h1"] > 0
-            link_share = self._linked / len(text)
-            self.lines.append(
-                Line(text, self._blanks, link_share, is_headline, container.article, path)
-            )
-            self._blanks = 0
-        self._parts, self._linked = [], 0
-
     def open(self, tag: str, attributes: str) -> None:
         if tag == "a" or (tag in ("li", "dd", "dt", "td") and self._stack[-1].tag == tag):
             self.close(tag)
         if tag in _PARAGRAPHS or tag in _CONTAINERS:
-            if tag != "br" and self._open_tags["p"]:
+            self._end_line()
+            if tag != "br":
                 self.close("p")
-            if not self._containers[-1].holds_blocks:
-                self._containers[-1].holds_blocks = True
-                self._leave_gap(self._containers[-1])
-            self.end_line()
         if tag in _VOID or (attributes.endswith("/") and tag != "a"):
             return
         element = self._element(tag, attributes)
@@ -151,20 +140,45 @@ class _Scan:
 
     def close(self, tag: str) -> None:
         if tag in _PARAGRAPHS or tag in _CONTAINERS:
-            self.end_line()
-        while self._open_tags[tag]:
-            element = self._stack.pop()
-            self._open_tags[element.tag] -= 1
-            if element is self._containers[-1] and self._containers.pop().holds_blocks:
-                self._leave_gap(element)
-            if element.tag == tag:
-                break
-
-    def _element(self, tag: str, attributes: str) -> _Element:
+            self._end_line()
+        while self._open_tags[tag] and self._pop() != tag:
+            pass
+
+    def finish(self) -> list[Line]:
+        self._end_line()
+        while len(self._stack) > 1:
+            self._pop()
+        return self._lines
+
+    def _end_line(self) -> None:
+        if text := " ".join("".join(self._parts).split()):
+            link_share, is_headline = self._linked / len(text), self._open_tags["h1"] > 0
+            self._homeless.append(len(self._lines))
+            self._lines.append(Line(text, link_share, is_headline, self._stack[0], self._blanks))
+            self._blanks = 0
+        self._parts, self._linked = [], 0
+
+    def _pop(self) -> str:
+        element = self._stack.pop()
+        self._open_tags[element.tag] -= 1
+        if element is self._containers[-1] and self._stands_apart(self._containers.pop()):
+            self._lines[element.first_line].blanks_before = self._blanks = self._gap
+            while self._homeless and self._homeless[-1] >= element.first_line:
+                self._lines[self._homeless.pop()].home = element
+        return element.tag
+
+    def _stands_apart(self, closed: Element) -> bool:
+        lines = len(self._lines) - closed.first_line
+        if closed.article != self._containers[-1].article:
+            return lines > 0
+        is_part = closed.in_article or (closed.article and closed.tag in ("header", "section"))
+        return lines > 1 and not is_part
+
+    def _element(self, tag: str, attributes: str) -> Element:
         values = {name.lower(): a or b or c for name, a, b, c in _ATTRIBUTE.findall(attributes)}
         names, container = _names(tag, values), self._containers[-1]
         path = hash((container.path, tag, values.get("class", values.get("id"))))
-        element = _Element(tag, container, path, container.article, container.in_article)
+        element = Element(tag, len(self._lines), path, container.article, container.in_article)
 
         is_main = tag == "main" or values.get("role") == "main"
         if is_main or tag == "article":
@@ -188,15 +202,6 @@ class _Scan:
             return tag in ("article", "h1")
         return dropped_by == "name" and tag == "h1" and self._open_tags["article"] == 1
 
-    def _leave_gap(self, container: _Element) -> None:
-        is_inner = container.article and container.article == container.parent.article
-        is_part = is_inner and (container.in_article or container.tag in ("header", "section"))
-        if not (container.dropped_by or is_part):
-            self._blanks = self._gap
-
-    def _in_title(self) -> bool:
-        return self._open_tags["h1"] + self._open_tags["h2"] > 0
-
 
 def _names(tag: str, attributes: dict[str, str]) -> set[str]:
     """The words that an element's classes and id are made of, in lower case."""

@@ -9,19 +9,19 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import partial
-from itertools import dropwhile
+from itertools import compress, dropwhile
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 
 from starloom.llm.batches import on_texts
-from starloom.llm.html_lines import Line, text_lines
+from starloom.llm.html_lines import Element, Line, text_lines
 
 _MOST_LINK_SHARE = 0.7
 # How much a stretch's length counts for if the page marks it as an article, or it has the headline.
 _ARTICLE_WEIGHT = 4
-_HEADLINE_WEIGHT = 3
+_HEADLINE_WEIGHT = 5
 
 
 @dataclass(frozen=True, eq=False)
@@ -37,12 +37,16 @@ class _Stretch:
 
     @property
     def weight(self) -> int:
-        in_article = any(line.article for line in self.lines)
-        has_headline = len(self.lines) > 1 and any(line.is_headline for line in self.lines)
-        return _ARTICLE_WEIGHT**in_article * _HEADLINE_WEIGHT**has_headline
+        is_titled = self.has_headline and len(self.lines) > 1
+        return _ARTICLE_WEIGHT ** (self.home.article != 0) * _HEADLINE_WEIGHT**is_titled
 
-    def shares_place_with(self, other: Line) -> bool:
-        return any((line.article, line.path) == (other.article, other.path) for line in self.lines)
+    @property
+    def home(self) -> Element:
+        return self.lines[0].home
+
+    @property
+    def has_headline(self) -> bool:
+        return any(line.is_headline for line in self.lines)
 
 
 def main_text(html: Column | str, window: int = 3, surge: int = 80) -> Column:
@@ -69,14 +73,22 @@ def _article(lines: list[Line], window: int, surge: int) -> list[Line]:
     main = max(surging or stretches, key=lambda s: s.length * s.weight, default=None)
     if main is None:
         return []
-    home = max(main.lines, key=lambda line: len(line.text))
-    kept = [stretch for stretch in stretches if stretch.shares_place_with(home)]
-    if not home.article:
+    kept = _parts_of_article(main, stretches)
+    if not main.home.article:
         # Nothing marks where the article ends, so it runs from its first surge to its last dive.
         strong = [place for place, s in enumerate(kept) if s is main or s.peak >= surge]
         kept = kept[strong[0] : strong[-1] + 1]
-    article = [line for stretch in kept for line in stretch.lines]
-    return _headline_before(article, stretches[: stretches.index(kept[0])]) + article
+    first, last, wanted = stretches.index(kept[0]), stretches.index(kept[-1]), {*kept, *surging}
+    article = [line for s in stretches[first : last + 1] if s in wanted for line in s.lines]
+    return _headline_before(article, stretches[:first]) + article
+
+
+def _parts_of_article(main: _Stretch, stretches: list[_Stretch]) -> list[_Stretch]:
+    """A container with the headline holds the whole article; one without may have equal twins."""
+    if main.has_headline and main.home.tag != "section":
+        return [stretch for stretch in stretches if stretch.home is main.home]
+    place = main.home.article, main.home.path
+    return [stretch for stretch in stretches if (stretch.home.article, stretch.home.path) == place]
 
 
 def _headline_before(article: list[Line], earlier: list[_Stretch]) -> list[Line]:
@@ -87,23 +99,19 @@ def _headline_before(article: list[Line], earlier: list[_Stretch]) -> list[Line]
 
 
 def _stretches(lines: list[Line], window: int) -> list[_Stretch]:
-    """The lines between each rise of the window sum and its next dive.
-
-    A line that is mostly links counts as blank, and stays only if it has text on both sides.
-    """
-    numbers = np.cumsum([line.blanks_before + 1 for line in lines], dtype=int)
-    counted = np.flatnonzero([_is_prose(line) for line in lines])
-    if not len(counted):
+    """The lines between each rise of the window sum and its next dive. Links count as blank."""
+    is_prose = list(map(_is_prose, lines))
+    if not (prose := list(compress(lines, is_prose))):
         return []
+    numbers = np.cumsum([line.blanks_before + 1 for line in lines])[is_prose]
     lengths = np.zeros(numbers[-1] + 2, int)
-    lengths[numbers[counted]] = [len(lines[place].text) for place in counted]
+    lengths[numbers] = [len(line.text) for line in prose]
     sums = np.convolve(lengths, np.ones(window, int))
     rises, dives = (np.flatnonzero(np.diff(sums > 0)) + 1).reshape(-1, 2).T
-    firsts = counted[np.searchsorted(numbers[counted], rises)]
-    lasts = counted[np.searchsorted(numbers[counted], dives) - 1]
+    starts, ends = np.searchsorted(numbers, [rises, dives])
     peaks = np.maximum.reduceat(sums, rises)
-    return [_Stretch(lines[a : b + 1], peak) for a, b, peak in zip(firsts, lasts, peaks)]
+    return [_Stretch(prose[start:end], peak) for start, end, peak in zip(starts, ends, peaks)]
 
 
 def _is_prose(line: Line) -> bool:
-    return line.link_share <= _MOST_LINK_SHARE or (line.is_headline and line.article != 0)
+    return line.link_share <= _MOST_LINK_SHARE or (line.is_headline and line.home.article != 0)

@@ -35,9 +35,18 @@ PAGES = {
         f"Title {A} Yes. {B}",
     ),
     "an article in parts, after its headline": (
-        f"""<div><h1>Title</h1><div class=p><p>{A}<p>{B}</div><div class=q><p>{ASIDE}</div>
-        <div class=p><p>{C}</div></div>""",
-        f"Title {A} {B} {C}",
+        f"""<div><h1>Title</h1><div class=p><p>{A}<p>{B}</div><div class=q><p>Buy<p>now</div>
+        <div class=p><p>{C}<p>End.</div><div class=r><p>Reader<p>{ASIDE}</div></div>""",
+        f"Title {A} {B} {C} End.",
+    ),
+    "columns without any class": (
+        f"<div><p>About<p>{ASIDE}</div><div><h1>Title</h1><p>{A}</div><div><p>{C}<p>{ASIDE}</div>",
+        f"Title {A}",
+    ),
+    "every paragraph in a wrapper of its own": (
+        f"""<div><h1>Title</h1><div class=x1><p>{A}</div><div><a href=/>Buy this now</a></div>
+        <div class=x2><p>Yes.</div><div><h2>Part</h2><p>{B}</div><p>{C}</div><p>{ASIDE}""",
+        f"Title {A} Yes. Part {B} {C}",
     ),
     "sections of the main content": (
         f"<main><h1>Title</h1><p>{A}<section><h2>B</h2><p>{B}</section><section><p>C.</main>{C}",
