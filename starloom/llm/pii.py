@@ -1,4 +1,4 @@
-"""Finding and redacting e-mail addresses, IP addresses, card numbers and phone numbers.
+"""Redacting e-mail and IP addresses, and card, phone, bank and social security numbers.
 
 Strict patterns find the undoubted cases. For the rest, generous generators propose overlapping
 spans, boosted trees score each by its format and context, and a calibrated threshold per kind
@@ -47,8 +47,8 @@ class PiiDetector:
     def spans(self, text: Column | str) -> Column:
         """An array of ``(kind, start, end, strict)`` per whole text, by start and then kind.
 
-        Positions count code points. Strict spans of different kinds may overlap; those that the
-        trees add overlap nothing. A null or empty text has none.
+        Positions count code points. Strict spans of different kinds may overlap; one that the
+        trees add may hold strict ones, and overlaps nothing else. A null or empty text has none.
         """
         return on_texts(text, self._spans, _SPANS)
 
@@ -64,13 +64,19 @@ class PiiDetector:
         if not may_hold_data(text):
             return []
         found = [(*span, True) for span in strict_spans(text)]
-        taken = bytearray(len(text))
+        covered, inside, claimed = (bytearray(len(text) + 1) for _ in range(3))
         for _, start, end, _ in found:
-            taken[start:end] = b"\1" * (end - start)
-        free = (span for span in proposed_spans(text) if taken.find(1, *span[1:]) < 0)
-        for _, (kind, start, end) in sorted(self._accepted(text, free), reverse=True):
-            if taken.find(1, start, end) < 0:
-                taken[start:end] = b"\1" * (end - start)
+            covered[start:end] = b"\1" * (end - start)
+            inside[start + 1 : end] = b"\1" * (end - start - 1)
+        # A proposal may take in whole strict spans, if it adds something to them.
+        new = (
+            span
+            for span in proposed_spans(text)
+            if not (inside[span.start] or inside[span.end]) and 0 in covered[span.start : span.end]
+        )
+        for _, (kind, start, end) in sorted(self._accepted(text, new), reverse=True):
+            if 1 not in claimed[start:end]:
+                claimed[start:end] = b"\1" * (end - start)
                 found.append((kind, start, end, False))
         return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
 

@@ -13,7 +13,9 @@ from typing import NamedTuple
 
 from starloom.llm.boosting import LEVELS
 
-KINDS = EMAIL, IP, CARD, PHONE = ("email", "ip", "card", "phone")
+STRICT_KINDS = EMAIL, IP, CARD, PHONE = ("email", "ip", "card", "phone")
+IBAN, SSN = "iban", "ssn"
+KINDS = (*STRICT_KINDS, IBAN, SSN)
 
 
 class Span(NamedTuple):
@@ -32,6 +34,8 @@ _INTERNATIONAL = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 _NUMBERS = re.compile(r"[0-9][0-9 ()./-]*")
 _DIGITS = re.compile(r"[0-9]+")
+_ACCOUNT = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}")
+_WORD_END = re.compile(r"\w\b")
 _COLON_RUN = re.compile(r":[0-9A-Fa-f]*+:[0-9A-Fa-f:]*+")
 _HEX_BEFORE = re.compile(r"[0-9A-Fa-f]{0,4}\Z")
 _AT = re.compile(r"[@\[({ ](?:(?<=@)|(?<=[\[({])(?i:at)[\])}]|(?<= )(?i:at) )")
@@ -50,6 +54,8 @@ _CUES = (
     {"ip", "address", "host", "server", "client", "adresse", "dirección"},
     {"card", "visa", "mastercard", "amex", "credit", "debit", "karte", "carte", "tarjeta"},
     {"phone", "tel", "call", "mobile", "cell", "fax", "telefon", "téléphone", "teléfono", "móvil"},
+    {"iban", "account", "bank", "konto", "compte", "cuenta"},
+    {"ssn", "social", "security", "taxpayer"},
     {"order", "invoice", "isbn", "serial", "tracking", "ref", "id", "version", "total", "scores"},
 )
 # The commonest top-level domains.
@@ -76,7 +82,7 @@ def strict_spans(text: str) -> list[Span]:
 
 
 def proposed_spans(text: str) -> Iterator[Span]:
-    """Overlapping guesses: disguised addresses, IPv6, and every run of a few digit groups."""
+    """Overlapping guesses: disguised addresses, IPv6, accounts, and all runs of digit groups."""
     for at in _AT.finditer(text) if _may_hold_email(text) else ():
         if host := _HOST_AFTER.match(text, at.end()):
             if name := _NAME_BEFORE.search(text, max(at.start() - 80, 0), at.start()):
@@ -86,6 +92,9 @@ def proposed_spans(text: str) -> Iterator[Span]:
             lead = _HEX_BEFORE.search(text, max(colons.start() - 4, 0), colons.start())
             yield Span(IP, lead.start(), colons.end())
     for numbers in _NUMBERS.finditer(text):
+        if account := _ACCOUNT.match(text, max(numbers.start() - 2, 0)):
+            for last in _WORD_END.finditer(text, account.start() + 14, account.end()):
+                yield Span(IBAN, account.start(), last.end())
         if len(numbers[0]) >= 7:
             yield from _number_spans(text, *numbers.span())
 
@@ -117,7 +126,7 @@ def features(text: str, span: Span) -> list[int]:
         value.count("(") + value.count("[") + value.count("{"),
         value.count("(") == value.count(")"),
         _DATE.search(value) is not None,
-        kind == IP and _is_ipv6(value),
+        (kind == IP and _is_ipv6(value)) or (kind == IBAN and account_remainder(value) == 1),
         own_words.count("dot"),
         bool(own_words) and own_words[-1] in _TOP_LEVELS,
         _neighbour(before[:-3:-1]),
@@ -135,6 +144,12 @@ def passes_luhn(digits: str) -> bool:
     return sum(map(int, digits[::-2] + doubled)) % 10 == 0
 
 
+def account_remainder(value: str) -> int:
+    """The check value of an international bank account number, which is 1 if it is valid."""
+    characters = value.replace(" ", "")
+    return int("".join(str(int(c, 36)) for c in characters[4:] + characters[:4])) % 97
+
+
 def _may_hold_email(text: str) -> bool:
     return "@" in text or re.search(r"\.\w", text) is not None or "dot" in text.lower()
 
@@ -155,15 +170,17 @@ def _number_spans(text: str, start: int, end: int) -> Iterator[Span]:
     recent: list[tuple[int, int]] = []
     digits_so_far = 0
     for group in _DIGITS.finditer(text, start, end):
-        has_sign = text[group.start() - 1 : group.start()] in ("+", "(")
-        recent = [*recent[1 - _MOST_GROUPS :], (group.start() - has_sign, digits_so_far)]
+        recent = [*recent[1 - _MOST_GROUPS :], (group.start(), digits_so_far)]
         digits_so_far += len(group[0])
         for first, digits_before in recent:
             digits = digits_so_far - digits_before
             if 13 <= digits <= 19:
                 yield Span(CARD, first, group.end())
             if 7 <= digits <= 15:
-                yield Span(PHONE, first, group.end())
+                has_sign = text[first - 1 : first] in ("+", "(")
+                yield Span(PHONE, first - has_sign, group.end())
+            if digits == 9:
+                yield Span(SSN, first, group.end())
 
 
 def _neighbour(characters: str) -> int:

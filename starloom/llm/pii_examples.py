@@ -16,12 +16,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from starloom.llm.pii_candidates import CARD, EMAIL, IP, PHONE, Span, passes_luhn
+from starloom.llm.pii_candidates import (
+    CARD,
+    EMAIL,
+    IBAN,
+    IP,
+    KINDS,
+    PHONE,
+    SSN,
+    Span,
+    account_remainder,
+    passes_luhn,
+)
 
 EXAMPLE_COLUMNS = "text string, spans array<struct<kind: string, start: bigint, end: bigint>>"
 
-# Formats. D is a digit, N a digit from 2 up, H a hexadecimal digit, W a word, T a top-level domain
-# and L the digit that makes a number pass the Luhn check.
+# Formats. D is a digit, N one from 2 up, H a hexadecimal one, W a word, T a top-level domain,
+# C a capital, L the digit that passes the Luhn check, and KK the check digits of a bank account.
 _FORMATS = {
     EMAIL: (
         "W [at] W [dot] T", "W.W[at]W.T", "W(at)W(dot)T", "W at W dot T", "W dot W at W dot T",
@@ -41,19 +52,26 @@ _FORMATS = {
         "+1 NDD NDD DDDD", "0N DD DD DD DD", "0N.DD.DD.DD.DD", "0ND DDDD DDDD", "(0ND) DDDD DDDD",
         "0NDD/DDDDDDD",
     ),
+    IBAN: (
+        "CCKK DDDD DDDD DDDD DDDD DD", "CCKKDDDDDDDDDDDDDDDDDD", "CCKK CCCC DDDD DDDD DDDD DD",
+        "CCKK DDDD DDDD DDDD DDDD DDDD DDD", "CCKKCCCCDDDDDDDDDD",
+    ),
+    SSN: ("DDD-DD-DDDD",),
 }
 # Formats that are personal data only if a word announces them.
 _ANNOUNCED_FORMATS = {
     EMAIL: ("W at W.T",),
-    IP: (),
     CARD: ("4DDD DDDD DDDD DDDD", "5DDDDDDDDDDDDDDD", "NDDD-DDDD-DDDD-DDDD"),
     PHONE: ("NDDNDDDDDD", "NDD-DDDD", "NDD DDD DDD", "0DDDDDDDDDD", "NDD NDD DDDD", "0DDD DDDDDD"),
+    SSN: ("DDDDDDDDD", "DDD DD DDDD"),
 }
 _ANNOUNCEMENTS = {
     EMAIL: ("email", "E-mail:", "write to", "contact", "courriel :", "correo"),
     IP: ("IP", "address", "host", "from client", "Adresse"),
     CARD: ("card", "card number:", "Visa", "credit card no.", "carte", "Karte", "tarjeta"),
     PHONE: ("phone", "Tel.", "call", "call me on", "mobile:", "fax", "Telefon:", "teléfono"),
+    IBAN: ("IBAN", "IBAN:", "account", "Konto", "bank account no."),
+    SSN: ("SSN", "SSN:", "social security number"),
     None: ("order", "invoice no.", "ISBN", "serial", "tracking", "ref", "id", "version", "total"),
 }
 _LOOK_ALIKES = (
@@ -74,7 +92,13 @@ _LOOK_ALIKES = (
     "DD DD DD DD DD DD DD DD", "D D D D D D D D D", "DDD DDDD DD DDD DDDD D DDD",
     "D.DD D.DD D.DD D.DD", "DDDD DDDD DDDD DDDD DDDD DDDD", "DDD DDD DDD DDD DDD",
 )
-_TOP_LEVELS = ("com", "org", "net", "edu", "io", "de", "fr", "es")
+_CHOICES = {
+    "C": string.ascii_uppercase,
+    "D": string.digits,
+    "N": string.digits[2:],
+    "H": string.hexdigits[:16],
+    "T": ("com", "org", "net", "edu", "io", "de", "fr", "es"),
+}
 
 
 def invented_examples(spark: SparkSession, count: int = 6_000) -> DataFrame:
@@ -93,7 +117,7 @@ def _example(random: Random) -> tuple[str, list[Span]]:
     text, spans = "", []
     for _ in range(random.randint(1, 3)):
         text += _filled("W " * random.choice([0, 0, 1, 3, 8, 8]), random)
-        kind = random.choice([EMAIL, IP, CARD, CARD, PHONE, PHONE, PHONE, *[None] * 7])
+        kind = random.choice([*KINDS, CARD, PHONE, PHONE, *[None] * 8])
         formats = _FORMATS[kind] if kind else _LOOK_ALIKES
         if random.random() < 0.4:
             text += f"{random.choice(_ANNOUNCEMENTS[kind])} "
@@ -109,10 +133,11 @@ def _filled(form: str, random: Random) -> str:
     def draw(mark: re.Match[str]) -> str:
         if mark[0] == "W":
             return "".join(random.choices(string.ascii_lowercase, k=random.randint(2, 9)))
-        choices = {"D": string.digits, "N": "23456789", "H": "0123456789abcdef", "T": _TOP_LEVELS}
-        return random.choice(choices[mark[0]])
+        return random.choice(_CHOICES[mark[0]])
 
-    value = re.sub("[DNHWT]", draw, form)
+    value = re.sub("[CDNHWT]", draw, form)
+    if "KK" in form:
+        return f"{value[:2]}{98 - account_remainder(f'{value[:2]}00{value[4:]}'):02}{value[4:]}"
     if not value.endswith("L"):
         return value
     digits = re.sub(r"\D", "", value)

@@ -10,7 +10,7 @@ from starloom.llm.html_text import main_text
 from starloom.llm.neighbours import build_index
 from starloom.llm.packing import decompose, store_buckets
 from starloom.llm.pii import train_pii_detector
-from starloom.llm.pii_candidates import KINDS
+from starloom.llm.pii_candidates import STRICT_KINDS
 from starloom.llm.pii_examples import invented_examples
 from starloom.llm.quality import train_quality_model
 from starloom.llm.sentence_pieces import PieceCodec
@@ -98,7 +98,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return found.select(
         "doc_id",
-        *[count(kind).alias(f"n_{kind}") for kind in KINDS],
+        *[count(kind).alias(f"n_{kind}") for kind in STRICT_KINDS],
         F.sha2(_listed(strict), 256).alias("base_sha256"),
         _listed(F.col("found")).alias("spans"),
     )

@@ -64,11 +64,14 @@ def test_the_trees_add_what_the_patterns_miss(spark, detector):
         "Write to kim [at] example [dot] org today": "Write to [EMAIL] today",
         "It is kim at example dot com.": "It is [EMAIL].",
         "Ring (415) 555-0132 or 415-555-0199.": "Ring [PHONE] or [PHONE].",
-        "Her phone: 4155550132, it says": "Her phone: [PHONE], it says",
+        "The phone: 4155550132, it says": "The phone: [PHONE], it says",
         "from 2001:db8::8a2e:370:7334 again": "from [IP] again",
         "card 4111.1111.1111.1111 expired": "card [CARD] expired",
         "both 4111111111111111 5500005555555559 work": "both [CARD] [CARD] work",
         "see +1 (826) 555-0181 192.0.2.204 there": "see [PHONE] [IP] there",
+        "ask josé.ode@example.com now": "ask [EMAIL] now",
+        "pay to GB82 WEST 1234 5698 7654 32 TODAY": "pay to [IBAN] TODAY",
+        "under 900-12-3456 on file": "under [SSN] on file",
         "𝄞 a@example.com and +4111111111111 111": "𝄞 [EMAIL] and +[CARD]",
     }
     assert redacted(spark, detector, list(cases)) == list(cases.values())
