@@ -6,7 +6,8 @@ The ``sentencepiece`` library only reads the model file and applies its text nor
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Collection
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +17,15 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from starloom.llm.batches import list_array, on_texts, per_worker
-from starloom.llm.tokenizer import ID_BYTES, WordMemo
-from starloom.llm.viterbi import Segmenter
+from starloom.llm.tokenizer import ID_BYTES, passages
+from starloom.llm.viterbi import Memo, Segmenter
 
 _SPACE_MARK = "▁"
 _UNKNOWN_TEXT = " ⁇ "
-_MARKED_WORD = re.compile(f"{_SPACE_MARK}*+[^{_SPACE_MARK}]+|{_SPACE_MARK}+")
-_WHOLE_TEXT = re.compile(".+", re.DOTALL)
+_SPACED_WORD = re.compile("▁*+[^▁]+|▁+")
+_WORD_END = re.compile("[^▁](?=▁)")
+_REMEMBERED_WORDS = 690_000
+_LONGEST_REMEMBERED = 32
 _DECODED_AT_ONCE = 256
 
 
@@ -37,17 +40,18 @@ class PieceCodec:
         self._model = model = SentencePieceProcessor(model_file=model_file)
         pieces = dict(enumerate(model.id_to_piece(list(range(len(model))))))
         special = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
-        self._ids = {piece: i for i, piece in pieces.items() if not any(f(i) for f in special)}
-        self._byte_ids = {int(piece[1:-1], 16): i for i, piece in pieces.items() if model.is_byte(i)}
+        ids = {piece: i for i, piece in pieces.items() if not any(f(i) for f in special)}
+        self._byte_ids = {int(p[1:-1], 16): i for i, p in pieces.items() if model.is_byte(i)}
 
         # A byte-pair model stores ranks where a unigram model stores log probabilities.
-        scores = {piece: model.get_score(i) for piece, i in self._ids.items()}
+        scores = {piece: model.get_score(i) for piece, i in ids.items()}
         self._segmenter = Segmenter(scores, merges=all(map(float.is_integer, scores.values())))
-        # If no piece reaches across the start of a word, all paths meet there.
-        by_word = all(_MARKED_WORD.fullmatch(piece) for piece in scores)
-        self._words = WordMemo(_MARKED_WORD if by_word else _WHOLE_TEXT, self._word_ids)
+        # Where no piece reaches across a cut all paths meet, so a word's ids can be remembered.
+        self._word = _word_pattern(scores)
+        self._known_words = Memo(self._search, _REMEMBERED_WORDS)
+        self._packed_ids = {piece: _packed(i) for piece, i in ids.items()}
 
-        spelled = {i: piece.replace(_SPACE_MARK, " ").encode() for piece, i in self._ids.items()}
+        spelled = {i: piece.replace(_SPACE_MARK, " ").encode() for piece, i in ids.items()}
         spelled |= {i: bytes([byte]) for byte, i in self._byte_ids.items()}
         spelled[model.unk_id()] = _UNKNOWN_TEXT.encode()
         self._spellings = pa.array([spelled.get(i, b"") for i in pieces])
@@ -74,19 +78,34 @@ class PieceCodec:
         """A struct of the ``ids`` and of ``round_trip``: whether they decode to the same text."""
         return on_texts(text, self._encode_checked, "struct<ids: array<int>, round_trip: boolean>")
 
-    def _word_ids(self, word: str) -> Iterator[int]:
-        was_unknown = False
-        for piece in self._segmenter.pieces(word):
-            if piece in self._ids:
-                yield self._ids[piece]
-            elif self._byte_ids:
-                yield from map(self._byte_ids.__getitem__, piece.encode())
-            elif not was_unknown:
-                yield self._model.unk_id()
-            was_unknown = piece not in self._ids
+    def _text_ids(self, text: str) -> bytes:
+        normalized = self._model.normalize(text)
+        if self._word is None:
+            return self._search(normalized)
+        return b"".join(map(self._passage_ids, passages(normalized, _WORD_END)))
+
+    def _passage_ids(self, passage: str) -> bytes:
+        known, words = self._known_words, self._word.findall(passage)
+        ids = [known[w] if len(w) <= _LONGEST_REMEMBERED else self._search(w) for w in words]
+        return b"".join(ids)
+
+    def _search(self, word: str) -> bytes:
+        pieces = list(self._segmenter.pieces(word))
+        ids = list(map(self._packed_ids.get, pieces))
+        if None in ids:
+            runs = groupby(pieces, self._packed_ids.__contains__)
+            ids = [self._run_ids(list(run), is_known) for is_known, run in runs]
+        return b"".join(ids)
+
+    def _run_ids(self, pieces: list[str], are_known: bool) -> bytes:
+        if are_known:
+            return b"".join(map(self._packed_ids.get, pieces))
+        if not self._byte_ids:
+            return _packed(self._model.unk_id())
+        return b"".join(_packed(self._byte_ids[byte]) for byte in "".join(pieces).encode())
 
     def _encode(self, texts: list[str]) -> pa.Array:
-        packed = [self._words.encode(self._model.normalize(text)) for text in texts]
+        packed = list(map(self._text_ids, texts))
         lengths = [len(ids) // ID_BYTES for ids in packed]
         return list_array(np.frombuffer(b"".join(packed), "<i4"), lengths)
 
@@ -108,3 +127,22 @@ class PieceCodec:
         ids = self._encode(texts)
         same = pc.equal(self._decode(ids), pa.array(texts, pa.string()))
         return pa.StructArray.from_arrays([ids, same], ["ids", "round_trip"])
+
+
+def _word_pattern(pieces: Collection[str]) -> re.Pattern[str] | None:
+    """Cuts a normalized text where no piece reaches across: before spaces, and around signs.
+
+    Signs are the ASCII characters that are no letters, and all that share a piece with a sign.
+    """
+    if not all(map(_SPACED_WORD.fullmatch, pieces)):
+        return None
+    signs = {chr(code) for code in range(128) if not chr(code).isalpha()}
+    spellings = [set(piece) - {_SPACE_MARK} for piece in pieces]
+    while more := set().union(*[s for s in spellings if not signs.isdisjoint(s)]) - signs:
+        signs |= more
+    listed = re.escape("".join(sorted(signs)))
+    return re.compile(f"▁*+(?:[^{listed}▁]+|[{listed}]+)|▁+")
+
+
+def _packed(piece_id: int) -> bytes:
+    return piece_id.to_bytes(ID_BYTES, "little")

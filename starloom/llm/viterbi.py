@@ -12,22 +12,26 @@ is exactly what byte-pair encoding of the whole text gives.
 from __future__ import annotations
 
 import math
-from collections import deque
-from collections.abc import Iterable, Iterator, Mapping
+import sys
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
 
 _UNKNOWN_PENALTY = 10.0
-_REMEMBERED_PAIRS = 300_000
+_REMEMBERED_STEPS = 340_000
 
 
-class _Boundary:
-    """The end of a best path: its last piece, and the boundaries that paths reach it by."""
+class Memo(dict):
+    """A bounded cache of a function. When full it drops its later half, which holds rarer keys."""
 
-    __slots__ = ("before", "piece", "score", "after", "in_window")
+    def __init__(self, compute: Callable, size: int) -> None:
+        super().__init__()
+        self._compute, self._size = compute, size
 
-    def __init__(self, before: _Boundary | None, piece: str, score: float) -> None:
-        self.before, self.piece, self.score = before, piece, score
-        self.after: list[_Boundary] = []
-        self.in_window = True
+    def __missing__(self, key: Hashable) -> object:
+        if len(self) >= self._size:
+            for _ in range(self._size // 2):
+                self.popitem()
+        value = self[key] = self._compute(key)
+        return value
 
 
 class Segmenter:
@@ -39,61 +43,51 @@ class Segmenter:
     def __init__(self, scores: Mapping[str, float], merges: bool) -> None:
         self._scores, self._merges = dict(scores), merges
         self._longest = max(map(len, scores), default=1)
-        self._endings = {piece[start:] for piece in scores for start in range(len(piece))}
+        self._beginnings = {piece[:end] for piece in scores for end in range(len(piece))}
         self._unknown_score = min(scores.values(), default=0.0) - _UNKNOWN_PENALTY
-        self._stable_pairs: dict[tuple[str, str], bool] = {}
+        self._matches = Memo(self._match, _REMEMBERED_STEPS)
+        self._stable_pairs = Memo(self._is_stable, _REMEMBERED_STEPS)
 
     def pieces(self, characters: Iterable[str]) -> Iterator[str]:
-        """The pieces in order, each as soon as no later character can change it."""
-        settled = _Boundary(None, "", 0.0)
-        window, recent = deque([settled]), ""
+        """The pieces in order, each soon after no later character can change it."""
+        # Per boundary since the last one given out: the last piece of its best path, and its score.
+        window, totals = [""], [0.0]
+        unfinished, look_at = "", self._longest
+        matches, stable_pairs = self._matches, self._stable_pairs
         for character in characters:
-            recent = (recent + character)[-self._longest :]
-            window.append(self._extend(window, recent))
-            if len(window) > self._longest:
-                _retire(window.popleft())
-                while not settled.in_window and len(settled.after) == 1:
-                    settled = settled.after.pop()
-                    settled.before = None
-                    yield settled.piece
-        rest, boundary = [], window[-1]
-        while boundary is not settled:
-            rest.append(boundary.piece)
-            boundary = boundary.before
-        for boundary in window:
-            _retire(boundary)
-        yield from reversed(rest)
-
-    def _extend(self, window: deque[_Boundary], recent: str) -> _Boundary:
-        """The boundary after the last character, reached by the best piece that ends there."""
-        steps = [(window[-1], recent[-1])]
-        for length in range(2, len(recent) + 1):
-            piece = recent[-length:]
-            if piece not in self._endings:
-                break
-            if piece in self._scores:
-                steps.append((window[-length], piece))
-        if self._merges:
-            # Exactly one step is stable, so the last one left needs no test.
-            while len(steps) > 1 and not self._is_stable(steps[-1][0].piece, steps[-1][1]):
-                steps.pop()
-            boundary = _Boundary(*steps[-1], 0.0)
-        else:
-            best = max(reversed(steps), key=self._score_after)
-            boundary = _Boundary(*best, self._score_after(best))
-        boundary.before.after.append(boundary)
-        return boundary
-
-    def _score_after(self, step: tuple[_Boundary, str]) -> float:
-        return step[0].score + self._scores.get(step[1], self._unknown_score)
-
-    def _is_stable(self, left: str, right: str) -> bool:
-        stable = self._stable_pairs.get((left, right))
-        if stable is None:
-            if len(self._stable_pairs) >= _REMEMBERED_PAIRS:
-                self._stable_pairs.clear()
-            stable = self._stable_pairs[left, right] = self._merged(left + right)[-1] == right
-        return stable
+            unfinished, longer = matches[unfinished + character]
+            if self._merges:
+                # Exactly one step is stable, so the single character needs no test.
+                for piece in longer:
+                    if stable_pairs[window[-len(piece)], piece]:
+                        break
+                else:
+                    piece = character
+            else:
+                piece = self._highest_scoring((*longer, character), totals)
+            window.append(piece)
+            if len(window) > look_at:
+                settled = _meeting_point(window, len(unfinished))
+                yield from _path_to(window, settled)
+                del window[:settled], totals[:settled]
+                # Paths that stay apart are traced ever more rarely, which keeps the time linear.
+                look_at = max(self._longest, 2 * len(window))
+        yield from _path_to(window, len(window) - 1)
+
+    def _match(self, recent: str) -> tuple[str, tuple[str, ...]]:
+        """The longest end of ``recent`` that a piece goes on from, and its longer last pieces."""
+        ends = [recent[start:] for start in range(len(recent))]
+        unfinished = next(filter(self._beginnings.__contains__, ends), "")
+        return unfinished, tuple(map(sys.intern, filter(self._scores.__contains__, ends[:-1])))
+
+    def _highest_scoring(self, pieces: tuple[str, ...], totals: list[float]) -> str:
+        """The best of the pieces that end at a new boundary, whose score is added to ``totals``."""
+        reached = [totals[-len(p)] + self._scores.get(p, self._unknown_score) for p in pieces]
+        totals.append(max(reached))
+        return pieces[reached.index(totals[-1])]
+
+    def _is_stable(self, pair: tuple[str, str]) -> bool:
+        return self._merged("".join(pair))[-1] == pair[1]
 
     def _merged(self, text: str) -> list[str]:
         """Byte-pair encoding of a short text: merge the best neighbours, the leftmost on a tie."""
@@ -108,9 +102,19 @@ class Segmenter:
         return parts
 
 
-def _retire(boundary: _Boundary) -> None:
-    """Take a boundary out of the window, and forget the part of its path that leads nowhere."""
-    boundary.in_window = False
-    while boundary.before and not boundary.in_window and not boundary.after:
-        boundary.before.after.remove(boundary)
-        boundary = boundary.before
+def _meeting_point(window: list[str], open_characters: int) -> int:
+    """The latest boundary on the paths of all the last boundaries, from which a piece may start."""
+    tips = set(range(len(window) - 1 - open_characters, len(window)))
+    while len(tips) > 1:
+        latest = max(tips)
+        tips.remove(latest)
+        tips.add(latest - len(window[latest]))
+    return tips.pop()
+
+
+def _path_to(window: list[str], boundary: int) -> Iterator[str]:
+    backwards = []
+    while boundary:
+        backwards.append(window[boundary])
+        boundary -= len(window[boundary])
+    return reversed(backwards)

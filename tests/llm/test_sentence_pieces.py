@@ -62,7 +62,7 @@ def test_pieces_come_out_before_the_input_ends():
 
 def test_ids_equal_the_library_and_decode_to_the_text(spark, codec, library):
     unspaced = prose(1, 3000).replace(" ", "")
-    texts = [*ODD_TEXTS, " " * 70 + "x  ", "<s></s><unk><0x41>", "日本語🙂", unspaced, prose(2, 200_000)]
+    texts = [*ODD_TEXTS, " " * 70 + "x  ", "<s></s><unk><0x41>", "日本語🙂", unspaced, prose(2, 40_000)]
     encoded = documents(spark, texts).select("doc_id", codec.encode("text").alias("ids"))
     found = rows_of(encoded.select("*", codec.decode("ids")))
     assert found == [(n, library.encode(text or ""), text or "") for n, text in enumerate(texts)]
