@@ -34,8 +34,8 @@ def nearest_rows(rows: np.ndarray, others: np.ndarray, count: int) -> tuple[np.n
 def balanced_centroids(sample: np.ndarray, count: int) -> np.ndarray:
     """At most ``count`` centroids that are nearest to about equally many rows of ``sample``.
 
-    The sample is halved again and again by two-means with fixed shares. A few rounds of k-means
-    then round off the clusters; many more would undo their balance.
+    The sample is halved again and again by two-means with fixed shares. A few steps of k-means
+    then smooth the clusters; many more would undo their balance.
     """
     centroids = np.array(_bisected(sample, min(count, len(sample)), np.random.default_rng(0)))
     for _ in range(_REFINING_STEPS):

@@ -84,6 +84,7 @@ _LOOK_ALIKES = (
     # Numbers of books, articles, orders and places.
     "978-D-DD-DDDDDD-D", "D-DDD-DDDDD-D", "978DDDDDDDDDD", "10.DDDD/DDDDDDD", "DD(D) DDD-DDD",
     "NDDDDDDD", "NDDNDDDDDD", "DDDDDDDDDDDDDDDD", "#DDD-DDDDDDD-DDDDDDD", "NDD-NDDD", "NDDDD-DDDD",
+    "NDDDDDD", "DDDDDDDDD", "NDDDDDDDDDD", "W/DDDD.DD/DDDD",
     # Software, sites and machines.
     "ND.D.DDDDD.DDD", "W@D.D.D", "W::W", "W at W.T", "W at W.W", "W/DDDDDDDD/W",
     "HH:HH:HH:HH:HH:HH", "HHHHHHHH-HHHH-HHHH-HHHH-DDDDDDDDDDDD",

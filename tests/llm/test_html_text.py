@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from random import Random
 
 from starloom.llm import queries
 from starloom.llm.html_text import main_text
@@ -99,6 +100,19 @@ def test_hand_made_pages(spark):
     assert not wrong
 
 
+def test_random_markup_gives_only_the_pages_own_words_in_order(spark):
+    random = Random(0)
+    tags = "div p article main section header h1 a li td form nav span br body".split()
+
+    def scrap(number: int) -> str:
+        tag, name = random.choice(tags), random.choice(["", "post", "ad", "header"])
+        return random.choice([f"<{tag} class='{name}'>", f"</{tag}>", f" {number} "])
+
+    pages = documents(spark, ["".join(map(scrap, range(60))) for _ in range(2000)])
+    found = [list(map(int, text.split())) for (text,) in rows_of(pages.select(main_text("text")))]
+    assert any(found) and all(numbers == sorted(set(numbers)) for numbers in found)
+
+
 def test_an_empty_table(spark):
     assert rows_of(documents(spark, []).select(main_text("text"))) == []
 

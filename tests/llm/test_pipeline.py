@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import runpy
 import struct
 
 import pyarrow.parquet as pq
@@ -61,3 +62,10 @@ def test_sample_documents_keep_their_clean_part(spark):
 def test_empty_tables(spark, tmp_path):
     write_tables(tmp_path, {DOCUMENTS: [], LABELS: []})
     assert rows_of(run(spark, str(tmp_path))) == []
+
+
+def test_a_query_runs_as_a_command(spark, tmp_path, monkeypatch):
+    options = ["--data-dir", data_folder("sf0.001"), "--save-to", str(tmp_path), "--k", "3"]
+    monkeypatch.setattr("sys.argv", ["llm", "nearest_embeddings", *options])
+    runpy.run_module("starloom.llm", run_name="__main__")
+    assert set(pq.read_table(tmp_path)["rank"].to_pylist()) == {1, 2, 3}
