@@ -92,11 +92,12 @@ def commands() -> dict[str, Callable]:
 
 
 def queries_of(module: ModuleType) -> dict[str, Callable]:
-    """A module's public functions over a data folder, by name."""
+    """A module's public functions from a data folder to a table, by name."""
     return {
         name: query
         for name, query in inspect.getmembers(module, inspect.isfunction)
         if not name.startswith("_") and "data_dir" in inspect.signature(query).parameters
+        if get_type_hints(query)["return"] is DataFrame
     }
 
 

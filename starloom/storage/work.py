@@ -49,7 +49,7 @@ def discarding_copies() -> Iterator[None]:
 def staged(*frames: DataFrame, split_by: str | None = None) -> Iterator[list[DataFrame]]:
     """:func:`stage` several DataFrames side by side; the copies go when the ``with`` block ends.
 
-    ``split_by`` names a column with few values, such as a verdict, that gets a folder per value.
+    ``split_by`` names a column with few values, such as a flag, that gets a folder per value.
     """
     spark = frames[0].sparkSession
     folder = OwnFolder(spark, _work_root(spark), "temporary")

@@ -77,14 +77,14 @@ def test_repeated_keys_and_long_numbers(spark):
     request = '{"url": 10.0, "code": 200, "headers": {"Set-Cookie": "a", "Set-Cookie": "b"}}'
     lines = [
         f'{{"id": 1.50, "test_keys": {{"failure": 1e3, "requests": [{request}, {{"url": "u"}}]}}}}',
-        f'{{"d": "x", "d": 2, "wide": {"9" * 43}, "round": 10000000000000000000.0, "text": "{{1"}}',
+        f'{{"d": "x", "d": 2, "wide": {"9" * 43}, "real": 10000000000000000000.0, "text": "{{1"}}',
     ]
     table = frame(spark, [("key", *line) for line in enumerate(lines, 1)], PROBE_LINES.columns)
     assert rows_of(records.nested_requests(table).drop("object_key", "line_no")) == [
         (1, "1.5", "1000.0", "10.0", 200),
         (2, "1.5", "1000.0", "u", None),
     ]
-    kinds = dict(d="integer", id="number", round="number", test_keys="object", text="text")
+    kinds = dict(d="integer", id="number", real="number", test_keys="object", text="text")
     expected = [(*found, 1) for found in (kinds | {"wide": "integer"}).items()]
     assert rows_of(records.discover_fields(table)) == expected
 
