@@ -29,8 +29,10 @@ from starloom.llm.vectors import as_matrix, is_usable, squared_norms
 from starloom.operators.components import component_roots
 from starloom.operators.joins import lookup
 from starloom.plans.sizes import shuffle_width
-from starloom.storage.work import stage, staged
+from starloom.storage.work import stage, stage_result
 
+# Exact copies are merged, and found again, by a 128-bit hash in these two columns.
+_DIGEST = ["digest_high", "digest_low"]
 _FAN_OUT_BITS = 5
 _LEAF_ROWS = 256
 # Covers the rounding of projections, so that no pair is skipped because of it.
@@ -50,43 +52,48 @@ def near_duplicate_vectors(
 
     Rows are linked if their ``within`` column is equal and not null, and their ``embedding`` has
     the same length and a cosine of at least ``min_cosine`` in double precision. ``n_links`` counts
-    the other rows linked directly, repeated rows included. ``component_id`` is the lowest ``vec_id``
-    that links lead to, and ``kept`` marks the rows that have it. A vector that is null or zero, or
-    has a null or non-finite component, has no link. Other columns are ignored.
+    the other rows linked directly, repeated rows included. ``component_id`` is the lowest
+    ``vec_id`` that links lead to, and ``kept`` marks the rows that have it. A vector that is null
+    or zero, or has a null or non-finite component, has no link. Other columns are ignored, and an
+    empty table stays empty.
     """
     if not -1 <= min_cosine <= 1:
         raise ValueError("a cosine lies between -1 and 1")
     label = F.col(within).cast("string") if within else F.lit("")
     group = F.when(is_usable("embedding"), F.concat(F.size("embedding"), F.lit(":"), label))
     rows = embeddings.select("vec_id", group.alias("group"), "embedding")
-    comparable = rows.where(F.col("group").isNotNull())
-    copies = comparable.groupBy("group", "embedding").agg(
-        F.min("vec_id").alias("lowest_id"), F.count("*").alias("copies")
+    digest = {name: F.xxhash64(F.lit(name), "group", "embedding") for name in _DIGEST}
+    comparable = rows.where(F.col("group").isNotNull()).withColumns(digest)
+    copies = comparable.groupBy(*_DIGEST).agg(
+        F.any_value("group").alias("group"),
+        F.any_value("embedding").alias("embedding"),
+        F.min("vec_id").alias("lowest_id"),
+        F.count("*").alias("copies"),
     )
-    # Numbers are drawn after the last shuffle and stored, so a retried task cannot make them clash.
-    nodes = stage(copies.withColumn("node", F.monotonically_increasing_id()), "vectors")
-    found = _join(nodes, min_cosine, grid_dimensions, block_rows)
 
-    described = nodes.join(_summaries(nodes, found), "node").select(
-        "group", "embedding", "n_links", "component_id"
-    )
-    linked = lookup(comparable, described, ["group", "embedding"])
-    alone = rows.where(F.col("group").isNull()).withColumns(
-        {"n_links": F.lit(0).cast("bigint"), "component_id": F.col("vec_id")}
+    def summaries() -> DataFrame:
+        # Numbers are drawn after the last shuffle and stored, so retried tasks cannot clash.
+        nodes = stage(copies.withColumn("node", F.monotonically_increasing_id()), "vectors")
+        return _summaries(nodes, _join(nodes, min_cosine, grid_dimensions, block_rows))
+
+    described = stage_result(summaries, "components")
+    linked = lookup(comparable.select("vec_id", *_DIGEST), described, _DIGEST).drop(*_DIGEST)
+    alone = rows.where(F.col("group").isNull()).select(
+        "vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id")
     )
     kept = F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept")
     return linked.unionByName(alone).select("vec_id", "n_links", "component_id", kept)
 
 
 def _summaries(nodes: DataFrame, found: DataFrame) -> DataFrame:
-    """``(node, n_links, component_id)`` for each distinct vector."""
+    """The digest, ``n_links`` and ``component_id`` of each distinct vector."""
     roots = component_roots(found.select("node", "root"))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     rooted = stage(
         nodes.join(roots, "node", "left")
         .join(links, "node", "left")
         .select(
-            "node",
+            *_DIGEST,
             "lowest_id",
             F.coalesce("root", "node").alias("root"),
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
@@ -94,23 +101,22 @@ def _summaries(nodes: DataFrame, found: DataFrame) -> DataFrame:
         "components",
     )
     lowest = rooted.groupBy("root").agg(F.min("lowest_id").alias("component_id"))
-    return lookup(rooted, lowest, ["root"]).select("node", "n_links", "component_id")
+    return lookup(rooted, lowest, ["root"]).select(*_DIGEST, "n_links", "component_id")
 
 
 def _join(nodes: DataFrame, min_cosine: float, dimensions: int, block_rows: int) -> DataFrame:
     """``(node, links, root)`` per pair of blocks: a node's links there, and a node it reaches."""
     epsilon = math.sqrt(2 - 2 * min_cosine) + _SLACK
     axes = _principal_axes(nodes, dimensions)
-    with staged(_blocks_in_grid_order(nodes, axes, epsilon, block_rows)) as (blocks,):
-        pairs = close_block_pairs(blocks, axes.shape[1], epsilon)
-        contents = blocks.select("block", F.struct("nodes", "copies", "vectors"))
-        filled = pairs.join(contents.toDF("one", "left"), "one").join(
-            contents.toDF("other", "right"), "other"
-        )
-        found = filled.repartition(shuffle_width(nodes.sparkSession), "one", "other").mapInArrow(
-            partial(_join_blocks, axes, epsilon, min_cosine), "node bigint, links bigint, root bigint"
-        )
-        return stage(found, "links")
+    blocks = stage(_blocks_in_grid_order(nodes, axes, epsilon, block_rows), "blocks")
+    pairs = close_block_pairs(blocks, axes.shape[1], epsilon)
+    contents = blocks.select("block", F.struct("nodes", "copies", "vectors"))
+    # Each right block stays in one task, while its partners stream past it.
+    with_left = pairs.join(contents.toDF("one", "left"), "one")
+    dealt = with_left.repartition(shuffle_width(nodes.sparkSession), "other")
+    filled = dealt.join(contents.toDF("other", "right"), "other")
+    compare = partial(_join_blocks, axes, epsilon, min_cosine)
+    return stage(filled.mapInArrow(compare, "node bigint, links bigint, root bigint"), "links")
 
 
 def _principal_axes(nodes: DataFrame, count: int) -> np.ndarray:
@@ -196,16 +202,15 @@ def close_block_pairs(blocks: DataFrame, dimensions: int, epsilon: float) -> Dat
             F.array(*[F.min(F.col("low")[d]) for d in each]).alias("low"),
             F.array(*[F.max(F.col("high")[d]) for d in each]).alias("high"),
         )
-        parts = intervals.select(
-            "group", F.shiftright("number", _FAN_OUT_BITS), F.struct("number", "block", "low", "high")
-        )
+        parent = F.shiftright("number", _FAN_OUT_BITS)
+        parts = intervals.select("group", parent, F.struct("number", "block", "low", "high"))
         close = (
             pairs.join(parts.toDF("group", "one", "a"), ["group", "one"])
             .join(parts.toDF("group", "other", "b"), ["group", "other"])
             .where(F.col("a.number") <= F.col("b.number"))
             .where(sum(F.pow(_gap(d), 2) for d in each) <= epsilon**2)
         )
-        pairs = close.select("group", F.col("a.number").alias("one"), F.col("b.number").alias("other"))
+        pairs = close.select("group", "a.number", "b.number").toDF("group", "one", "other")
     return close.select(F.col("a.block").alias("one"), F.col("b.block").alias("other"))
 
 
