@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.batches import list_array, places_in_runs
-from starloom.llm.blocks import SERIAL_BITS, Forest, cut_blocks, sort_evenly
+from starloom.llm.blocks import SERIAL_BITS, cut_blocks, sort_evenly, spanning_stars
 from starloom.llm.vectors import as_matrix, is_usable, squared_norms
 from starloom.operators.components import component_roots
 from starloom.operators.joins import lookup
@@ -35,6 +35,8 @@ from starloom.storage.work import stage, stage_result
 _DIGEST = ["digest_high", "digest_low"]
 _FAN_OUT_BITS = 5
 _LEAF_ROWS = 256
+# A block is a single row, so blocks of long vectors hold fewer of them.
+_BLOCK_VALUES = 1 << 18
 # Covers the rounding of projections, so that no pair is skipped because of it.
 _SLACK = 1e-6
 # Longer vectors are projected by their first components, which bounds the covariance matrix.
@@ -107,7 +109,9 @@ def _summaries(nodes: DataFrame, found: DataFrame) -> DataFrame:
 def _join(nodes: DataFrame, min_cosine: float, dimensions: int, block_rows: int) -> DataFrame:
     """``(node, links, root)`` per pair of blocks: a node's links there, and a node it reaches."""
     epsilon = math.sqrt(2 - 2 * min_cosine) + _SLACK
-    axes = _principal_axes(nodes, dimensions)
+    longest = nodes.agg(F.max(F.substring_index("group", ":", 1).cast("int"))).first()[0] or 1
+    axes = _principal_axes(nodes, min(longest, _MOST_PROJECTED), dimensions)
+    block_rows = min(block_rows, math.ceil(_BLOCK_VALUES / longest))
     blocks = stage(_blocks_in_grid_order(nodes, axes, epsilon, block_rows), "blocks")
     pairs = close_block_pairs(blocks, axes.shape[1], epsilon)
     contents = blocks.select("block", F.struct("nodes", "copies", "vectors"))
@@ -119,10 +123,8 @@ def _join(nodes: DataFrame, min_cosine: float, dimensions: int, block_rows: int)
     return stage(filled.mapInArrow(compare, "node bigint, links bigint, root bigint"), "links")
 
 
-def _principal_axes(nodes: DataFrame, count: int) -> np.ndarray:
+def _principal_axes(nodes: DataFrame, width: int, count: int) -> np.ndarray:
     """Orthonormal columns, from the covariance of all distinct unit vectors."""
-    longest = nodes.agg(F.max(F.substring_index("group", ":", 1).cast("int"))).first()[0]
-    width = min(longest or 1, _MOST_PROJECTED)
 
     def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((width + 1, width + 1))
@@ -237,25 +239,40 @@ def _join_blocks(
         for one, other, *contents in zip(*(batch[n] for n in ("one", "other", "left", "right"))):
             left = _Block(contents[0], axes)
             right = left if one == other else _Block(contents[1], axes)
-            # Rows are numbered through both blocks, or through the one if it meets itself.
-            shift = 0 if left is right else len(left.nodes)
-            nodes = np.concatenate([left.nodes[:shift], right.nodes])
-            links, forest = np.zeros(len(nodes), np.int64), Forest()
-            whole = slice(0, len(left.nodes)), slice(0, len(right.nodes))
-            for a, b in _close_intervals(left, right, *whole, epsilon):
-                products = left.vectors[a] @ right.vectors[b].T
-                linked = products / np.outer(left.norms[a], right.norms[b]) >= min_cosine
-                if left is right and a == b:
-                    linked = np.triu(linked, 1)
-                if linked.any():
-                    links[a] += linked @ right.copies[b]
-                    links[shift:][b] += left.copies[a] @ linked
-                    rows, columns = np.nonzero(linked)
-                    forest.add(a.start + rows, shift + b.start + columns)
-            members, roots = forest.stars()
-            yield pa.record_batch(
-                {"node": nodes[members], "links": links[members], "root": nodes[roots]}
-            )
+            yield _links_between(left, right, epsilon, min_cosine)
+
+
+def _links_between(left: _Block, right: _Block, epsilon: float, cosine: float) -> pa.RecordBatch:
+    # Rows are numbered through both blocks, or through the one if it meets itself.
+    shift = 0 if left is right else len(left.nodes)
+    nodes = np.concatenate([left.nodes[:shift], right.nodes])
+    links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+    whole = slice(0, len(left.nodes)), slice(0, len(right.nodes))
+    for a, b in _close_intervals(left, right, *whole, epsilon):
+        products = left.vectors[a] @ right.vectors[b].T
+        linked = products / np.outer(left.norms[a], right.norms[b]) >= cosine
+        if left is right and a == b:
+            linked = np.triu(linked, 1)
+        if linked.any():
+            shifted = slice(shift + b.start, shift + b.stop)
+            links[a] += linked @ right.copies[b]
+            links[shifted] += left.copies[a] @ linked
+            roots = _connected(roots, a, shifted, linked)
+    found = pa.record_batch({"node": nodes, "links": links, "root": nodes[roots]})
+    return found.filter(links > 0)
+
+
+def _connected(roots: np.ndarray, a: slice, b: slice, linked: np.ndarray) -> np.ndarray:
+    """``roots`` after following a matrix of links. A pass takes a new link per row and column."""
+    while (new := linked & (roots[a, None] != roots[b])).any():
+        rows, columns = np.flatnonzero(new.any(axis=1)), np.flatnonzero(new.any(axis=0))
+        ours = np.append(rows, new.argmax(axis=0)[columns])
+        theirs = np.append(new.argmax(axis=1)[rows], columns)
+        merged, lowest = spanning_stars(roots[a][ours], roots[b][theirs])
+        renamed = np.arange(len(roots))
+        renamed[merged] = lowest
+        roots = renamed[roots]
+    return roots
 
 
 def _close_intervals(
