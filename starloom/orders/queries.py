@@ -98,9 +98,13 @@ def order_discount_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _linked(table: DataFrame, key: str, foreign_key: str, **attributes: Column) -> Dimension:
-    """A table as a dimension: its key under the name that points to it, and some attributes."""
+    """A table as a dimension: its key under the name that points to it, and some attributes.
+
+    Without attributes it only filters, so the result is known to be no larger than the input.
+    """
     columns = [value.alias(name) for name, value in attributes.items()]
-    return Dimension(table.select(F.col(key).alias(foreign_key), *columns), [foreign_key])
+    linked = table.select(F.col(key).alias(foreign_key), *columns)
+    return Dimension(linked, [foreign_key], "inner" if attributes else "left_semi")
 
 
 def _discounts() -> Column:

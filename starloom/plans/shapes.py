@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 _ROW_BY_ROW = {"Project", "Filter"}
 _FIXED_SOURCES = {"LocalRelation", "Range"}
-_MULTIPLYING = {"Join", "Generate"}
+_FILTERING_JOINS = {"LeftSemi", "LeftAnti"}
 
 
 def is_plain_scan(rows: DataFrame) -> bool:
@@ -30,7 +30,9 @@ def may_multiply_rows(rows: DataFrame) -> bool:
     steps = [rows._jdf.queryExecution().optimizedPlan()]
     while steps:
         step = steps.pop()
-        if step.nodeName() in _MULTIPLYING:
+        if step.nodeName() == "Generate":
+            return True
+        if step.nodeName() == "Join" and step.joinType().toString() not in _FILTERING_JOINS:
             return True
         children = step.children()
         steps += [children.apply(i) for i in range(children.size())]
