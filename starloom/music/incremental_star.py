@@ -82,7 +82,7 @@ class IncrementalStar:
         catch_up(stream, f"{self.star_dir}/_checkpoint", self._load)
 
     def _load(self, batch: DataFrame, batch_id: int) -> None:
-        with staged(json_records.wanted_or_faulty(batch, on_page(PLAY_PAGE))) as (records,):
+        with staged(json_records.wanted_or_rejected(batch, on_page(PLAY_PAGE))) as (records,):
             self._store(with_numeric_user(records), batch_id)
 
     def _store(self, records: DataFrame, batch_id: int) -> None:
@@ -147,7 +147,7 @@ class RawIncrementalStar(IncrementalStar):
         place = ["file_path", "line_no"]
         lines = batch.dropDuplicates(place) if "line_no" in batch.columns else number_lines(batch)
         parsed = json_records.parse_records(lines, _RAW_EVENT, landed_files.EITHER_SPELLING)
-        with staged(json_records.wanted_or_faulty(parsed, on_page(PLAY_PAGE))) as (records,):
+        with staged(json_records.wanted_or_rejected(parsed, on_page(PLAY_PAGE))) as (records,):
             files = records.select("file_path").distinct()
             self._files.merge(files.withColumn("batch", F.lit(batch_id).cast("bigint")), batch_id)
             earlier = self._files.read().where(F.col("batch") < batch_id).join(files, "file_path")

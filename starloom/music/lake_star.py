@@ -57,7 +57,7 @@ def build_lake(
     """
     log = landed_files.read_log(spark, f"{input_dir}/log_data")
     records = landed_files.read_catalog(spark, f"{input_dir}/song_data")
-    with staged(json_records.wanted_or_faulty(log, on_page(PLAY_PAGE)), records) as parsed:
+    with staged(json_records.wanted_or_rejected(log, on_page(PLAY_PAGE)), records) as parsed:
         events, catalog = map(json_records.accepted, parsed)
         write_lake(plays(events), catalog, lake_dir, song_partitions)
         json_records.set_aside(union_all(parsed), f"{lake_dir}/rejected_lines")

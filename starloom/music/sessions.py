@@ -39,7 +39,7 @@ def update_sessions_from_files(
     """
 
     def set_aside(batch: DataFrame, batch_id: int) -> None:
-        faulty = stage(json_records.wanted_or_faulty(batch, F.lit(False)), "faulty_lines")
+        faulty = stage(json_records.wanted_or_rejected(batch, F.col("misfits") > 0), "faulty_lines")
         json_records.set_aside(faulty, f"{table_dir}/rejected/batch={batch_id}")
 
     log = landed_files.stream_log(spark, log_dir, files_per_batch)

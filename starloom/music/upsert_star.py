@@ -49,7 +49,7 @@ def build_star(
         log = landed_files.require_line_ids(landed_files.read_log(spark, log_dir))
         records = landed_files.require_record_ids(landed_files.read_catalog(spark, catalog_dir))
 
-    with staged(json_records.wanted_or_faulty(log, on_page(PLAY_PAGE)), records) as parsed:
+    with staged(json_records.wanted_or_rejected(log, on_page(PLAY_PAGE)), records) as parsed:
         events, catalog = parsed
         songs = dims.FIRST_SONG.apply(dims.song_records(catalog))
         artists = dims.FIRST_ARTIST.apply(dims.artist_records(catalog))
