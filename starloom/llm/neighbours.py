@@ -13,19 +13,20 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.batches import hash_sample, places_in_runs
 from starloom.llm.centroids import CentroidGraph, balanced_centroids, nearest_rows
 from starloom.llm.characters import mix
+from starloom.llm.stored_arrays import load_arrays, save_arrays
 from starloom.llm.vectors import as_matrix, is_usable, squared_distances, squared_norms
 from starloom.plans.sizes import shuffle_width
 
@@ -80,7 +81,7 @@ class _Router:
 class PostingIndex:
     """``postings`` has a row ``(vec_id, embedding, shard)`` for every copy of every vector.
 
-    It is computed anew for each search; store it and put the stored table in its place to reuse it.
+    It is computed anew for each search, unless the index was saved and loaded.
     """
 
     postings: DataFrame
@@ -105,6 +106,39 @@ class PostingIndex:
         )
         return _ranked(met.mapInArrow(partial(_scan_shards, k), _CANDIDATES), k)
 
+    def extended(self, embeddings: DataFrame) -> PostingIndex:
+        """The index with more rows, which take part under the rules of :func:`build_index`.
+
+        Centroids and shards stay as they are, so build a new index once the table has doubled.
+        """
+        vectors = _usable(embeddings).where(F.size("embedding") == self._sample.shape[1])
+        added = vectors.mapInArrow(self._router.postings, _routed(vectors))
+        return replace(self, postings=self.postings.unionByName(added))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the postings and the centroids below a new folder."""
+        router = self._router
+        self.postings.write.parquet(f"{path}/postings")
+        # Written last, so that an index whose postings are incomplete cannot be loaded.
+        save_arrays(
+            spark,
+            f"{path}/centroids",
+            centroids=router.graph.centroids,
+            shards=router.shards,
+            replicas=router.replicas,
+            closure=router.closure,
+            sample=self._sample,
+        )
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> PostingIndex:
+        """The stored index, which needs the original table no more."""
+        names = "centroids", "shards", "replicas", "closure", "sample"
+        stored = load_arrays(spark, f"{path}/centroids", *names)
+        centroids, shards, replicas, closure, sample = stored
+        router = _Router(CentroidGraph(centroids), shards, int(replicas), float(closure))
+        return cls(spark.read.parquet(f"{path}/postings"), router, sample)
+
     def ratio_for(self, recall: float, k: int) -> float:
         """About the least distance ratio at which sampled queries find that share of neighbours.
 

@@ -8,12 +8,12 @@ selects among them. All of it happens in the task that reads a text.
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.batches import hash_sample, on_texts
@@ -27,6 +27,7 @@ from starloom.llm.pii_candidates import (
     proposed_spans,
     strict_spans,
 )
+from starloom.llm.stored_arrays import load_arrays, save_arrays
 
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint, strict: boolean>>"
 _SPAN = pa.struct(
@@ -80,6 +81,18 @@ class PiiDetector:
                 found.append((kind, start, end, False))
         return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the trees and thresholds in a new folder."""
+        kinds, thresholds = zip(*self.thresholds.items())
+        save_arrays(spark, path, kinds=kinds, thresholds=thresholds, **asdict(self.trees))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> PiiDetector:
+        names = "kinds", "thresholds", "asked", "cuts", "leaves", "scale", "shift"
+        kinds, thresholds, asked, cuts, leaves, scale, shift = load_arrays(spark, path, *names)
+        trees = BoostedTrees(asked, cuts, leaves, float(scale), float(shift))
+        return cls(trees, dict(zip(kinds.tolist(), thresholds.tolist())))
+
     def _accepted(self, text: str, spans: Iterator[Span]) -> Iterator[tuple[float, Span]]:
         """The spans above their threshold, with the number of characters they can claim."""
         for some in batched(spans, _SCORED_AT_ONCE):

@@ -11,12 +11,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.batches import hash_sample, list_array, on_texts
 from starloom.llm.characters import mix
 from starloom.llm.linear import SparseRows, logistic_loss, minimize, sigmoid
+from starloom.llm.stored_arrays import load_arrays, save_arrays
 from starloom.llm.weak_labels import (
     LABELLERS,
     Labeller,
@@ -43,6 +44,28 @@ class QualityModel:
         """The probability that a whole text is good; 0 if it is null, empty or white space."""
         return on_texts(text, self._score, "double")
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new folder. Of the labellers, only names and accuracies are kept."""
+        save_arrays(
+            spark,
+            path,
+            labellers=[labeller.name for labeller in self.label_model.labellers],
+            accuracies=self.label_model.accuracies,
+            weights=self.weights,
+            bias=self.bias,
+        )
+
+    @classmethod
+    def load(
+        cls, spark: SparkSession, path: str, labellers: Sequence[Labeller] = LABELLERS
+    ) -> QualityModel:
+        """The stored model, given the ``labellers`` that it was trained with."""
+        stored = load_arrays(spark, path, "labellers", "accuracies", "weights", "bias")
+        names, accuracies, weights, bias = stored
+        if names.tolist() != [labeller.name for labeller in labellers]:
+            raise ValueError(f"{path} was trained with other labellers: {', '.join(names)}")
+        return cls(LabelModel(labellers, accuracies), weights, float(bias))
+
     def _score(self, texts: list[str]) -> pa.Array:
         traits = Traits(texts)
         logits = traits.tokens.mean_per_text(self.weights[_buckets(traits)].sum(axis=0))

@@ -17,12 +17,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.batches import hash_sample, list_array, on_texts
 from starloom.llm.characters import DIGIT, LETTER, Words
 from starloom.llm.linear import SparseRows, logistic_loss, minimize, sigmoid
+from starloom.llm.stored_arrays import load_arrays, save_arrays
 from starloom.plans.sizes import shuffle_width
 from starloom.storage.work import staged
 
@@ -113,6 +114,16 @@ class ToxicityModel:
         """The probability that a whole text is toxic. A null or empty one gets the lowest score."""
         return on_texts(text, self._score, "double")
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new folder."""
+        features = self.lexicon.features
+        save_arrays(spark, path, features=features, weights=self.weights, bias=self.bias)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
+        features, weights, bias = load_arrays(spark, path, "features", "weights", "bias")
+        return cls(Lexicon(features), weights, float(bias))
+
     def _score(self, texts: list[str]) -> pa.Array:
         text, column = self.lexicon.find(texts)
         return pa.array(sigmoid(self.bias + np.bincount(text, self.weights[column], len(texts))))
