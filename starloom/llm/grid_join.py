@@ -7,6 +7,7 @@ order is joined with itself by splitting intervals again and again, and a pair o
 skipped as soon as their boxes are more than ``epsilon`` apart.
 
 Spark splits intervals down to blocks of bounded size, and a task goes on within one pair of blocks.
+A tight group of near copies gets its links uncompared, as :mod:`starloom.llm.intervals` explains.
 The saving depends on the data: if variance is spread evenly over many dimensions, few pairs can be
 skipped and the work approaches the square of a label's size, still evenly spread over the tasks.
 """
@@ -20,11 +21,13 @@ from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starloom.llm.batches import list_array, places_in_runs
-from starloom.llm.blocks import SERIAL_BITS, cut_blocks, sort_evenly, spanning_stars
+from starloom.llm.blocks import cut_blocks, sort_evenly, spanning_stars
+from starloom.llm.intervals import SLACK, decide_intervals
 from starloom.llm.vectors import as_matrix, is_usable, squared_norms
 from starloom.operators.components import component_roots
 from starloom.operators.joins import lookup
@@ -33,12 +36,9 @@ from starloom.storage.work import stage, stage_result
 
 # Exact copies are merged, and found again, by a 128-bit hash in these two columns.
 _DIGEST = ["digest_high", "digest_low"]
-_FAN_OUT_BITS = 5
 _LEAF_ROWS = 256
 # A block is a single row, so blocks of long vectors hold fewer of them.
 _BLOCK_VALUES = 1 << 18
-# Covers the rounding of projections, so that no pair is skipped because of it.
-_SLACK = 1e-6
 # Longer vectors are projected by their first components, which bounds the covariance matrix.
 _MOST_PROJECTED = 1_024
 
@@ -107,20 +107,22 @@ def _summaries(nodes: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def _join(nodes: DataFrame, min_cosine: float, dimensions: int, block_rows: int) -> DataFrame:
-    """``(node, links, root)`` per pair of blocks: a node's links there, and a node it reaches."""
-    epsilon = math.sqrt(2 - 2 * min_cosine) + _SLACK
+    """Rows ``(node, links, root)``: some of a node's links, each once, and a node it reaches."""
+    reach = math.sqrt(2 - 2 * min_cosine)
+    epsilon = reach + SLACK
     longest = nodes.agg(F.max(F.substring_index("group", ":", 1).cast("int"))).first()[0] or 1
     axes = _principal_axes(nodes, min(longest, _MOST_PROJECTED), dimensions)
     block_rows = min(block_rows, math.ceil(_BLOCK_VALUES / longest))
     blocks = stage(_blocks_in_grid_order(nodes, axes, epsilon, block_rows), "blocks")
-    pairs = close_block_pairs(blocks, axes.shape[1], epsilon)
+    pairs, settled = decide_intervals(blocks, axes.shape[1], reach)
     contents = blocks.select("block", F.struct("nodes", "copies", "vectors"))
     # Each right block stays in one task, while its partners stream past it.
     with_left = pairs.join(contents.toDF("one", "left"), "one")
     dealt = with_left.repartition(shuffle_width(nodes.sparkSession), "other")
     filled = dealt.join(contents.toDF("other", "right"), "other")
     compare = partial(_join_blocks, axes, epsilon, min_cosine)
-    return stage(filled.mapInArrow(compare, "node bigint, links bigint, root bigint"), "links")
+    compared = filled.mapInArrow(compare, "node bigint, links bigint, root bigint")
+    return stage(compared.unionByName(settled), "links")
 
 
 def _principal_axes(nodes: DataFrame, width: int, count: int) -> np.ndarray:
@@ -160,6 +162,11 @@ def _blocks_in_grid_order(
     nodes: DataFrame, axes: np.ndarray, epsilon: float, block_rows: int
 ) -> DataFrame:
     dimensions = axes.shape[1]
+    schema = StructType.fromDDL(
+        "block bigint, group string, node bigint, rows bigint, low array<double>, "
+        "high array<double>, centre array<double>, radius double, nodes array<bigint>, "
+        f"copies array<bigint>, vectors array<{nodes.schema['embedding'].dataType.simpleString()}>"
+    )
 
     def cells(vectors: pa.Array) -> pa.Array:
         numbers = np.floor(_projected(vectors, axes) / epsilon).astype(np.int32)
@@ -173,54 +180,22 @@ def _blocks_in_grid_order(
                 for extreme in (np.minimum, np.maximum)
             ]
             lists = [list_array(batch[name], lengths) for name in ("node", "copies", "embedding")]
-            names = ["block", "group", "low", "high", "nodes", "copies", "vectors"]
-            yield pa.record_batch([ids, batch["group"].take(starts), *corners, *lists], names)
+            balls = map(pa.array, zip(*[_ball(vectors.values) for vectors in lists[-1]]))
+            firsts = [batch[name].take(starts) for name in ("group", "node")]
+            rows = np.add.reduceat(batch["copies"].to_numpy(), starts)
+            yield pa.record_batch([ids, *firsts, rows, *corners, *balls, *lists], schema.names)
 
     cell = F.arrow_udf(cells, "array<int>")("embedding").alias("cell")
     placed = nodes.select("group", cell, "node", "copies", "embedding")
-    return sort_evenly(placed, ["group", "cell", "node"]).drop("cell").mapInArrow(
-        blocks,
-        "block bigint, group string, low array<double>, high array<double>, nodes array<bigint>, "
-        f"copies array<bigint>, vectors array<{nodes.schema['embedding'].dataType.simpleString()}>",
-    )
-
+    return sort_evenly(placed, ["group", "cell", "node"]).drop("cell").mapInArrow(blocks, schema)
 
-def close_block_pairs(blocks: DataFrame, dimensions: int, epsilon: float) -> DataFrame:
-    """The pairs ``one <= other`` of blocks of a ``group`` whose boxes are within ``epsilon``.
 
-    ``blocks`` has the ``block`` ids of :func:`~starloom.llm.blocks.cut_blocks` and the corners
-    ``low`` and ``high``. Each level splits the surviving pairs of intervals 32 ways on either side.
-    """
-    task, serial = F.shiftright("block", SERIAL_BITS), F.col("block") % (1 << SERIAL_BITS)
-    last_task, last_serial = (n or 0 for n in blocks.agg(F.max(task), F.max(serial)).first())
-    place = task * (last_serial + 1) + serial
-    place_bits = ((last_task + 1) * (last_serial + 1)).bit_length()
-    each = range(dimensions)
-
-    pairs = blocks.select("group", F.lit(0).alias("one"), F.lit(0).alias("other")).distinct()
-    for shift in reversed(range(0, place_bits, _FAN_OUT_BITS)):
-        intervals = blocks.groupBy("group", F.shiftright(place, shift).alias("number")).agg(
-            F.min("block").alias("block"),
-            F.array(*[F.min(F.col("low")[d]) for d in each]).alias("low"),
-            F.array(*[F.max(F.col("high")[d]) for d in each]).alias("high"),
-        )
-        parent = F.shiftright("number", _FAN_OUT_BITS)
-        parts = intervals.select("group", parent, F.struct("number", "block", "low", "high"))
-        close = (
-            pairs.join(parts.toDF("group", "one", "a"), ["group", "one"])
-            .join(parts.toDF("group", "other", "b"), ["group", "other"])
-            .where(F.col("a.number") <= F.col("b.number"))
-            .where(sum(F.pow(_gap(d), 2) for d in each) <= epsilon**2)
-        )
-        pairs = close.select("group", "a.number", "b.number").toDF("group", "one", "other")
-    return close.select(F.col("a.block").alias("one"), F.col("b.block").alias("other"))
-
-
-def _gap(dimension: int) -> Column:
-    a_low, a_high, b_low, b_high = (
-        F.col(corner)[dimension] for corner in ("a.low", "a.high", "b.low", "b.high")
-    )
-    return F.greatest(a_low - b_high, b_low - a_high, F.lit(0.0))
+def _ball(vectors: pa.Array) -> tuple[np.ndarray, float]:
+    """A centre, and a radius that holds all these vectors once they are scaled to length 1."""
+    units = as_matrix(vectors)
+    units /= np.sqrt(squared_norms(units))[:, None]
+    centre = units.mean(axis=0)
+    return centre, math.sqrt(squared_norms(units - centre).max())
 
 
 class _Block:

@@ -7,7 +7,8 @@ import pytest
 
 from starloom.llm import queries
 from starloom.llm.expected import NEAR_DUPLICATE_EMBEDDINGS
-from starloom.llm.grid_join import close_block_pairs, near_duplicate_vectors
+from starloom.llm.grid_join import near_duplicate_vectors
+from starloom.llm.intervals import decide_intervals
 from starloom.llm.tables import EMBEDDINGS
 from tests.awkward_data import write_tables
 from tests.llm.corpus import with_clashing_columns
@@ -50,9 +51,46 @@ def test_repeated_rows_null_ids_and_no_label(spark):
     assert rows_of(near_duplicate_vectors(table.limit(0))) == []
 
 
-def test_distant_blocks_are_never_paired(spark):
-    in_a_row = spark.range(3000).selectExpr(
-        "id AS block", "'g' AS group", "array(id * 1d) AS low", "array(id + 0.9d) AS high"
+def test_tight_groups_among_looser_neighbours(spark, tmp_path):
+    random = np.random.default_rng(1)
+    # The first two groups are wholly linked, and the third only to a part of the second.
+    angles = np.repeat([0.0, 0.15, 0.35, 1.5], 300)
+    spreads = np.tile([0.002] * 280 + [0.08] * 20, 4)[:, None]
+    directions = np.column_stack([np.cos(angles), np.sin(angles), np.zeros((1200, 3))])
+    points = (directions + random.normal(size=(1200, 5)) * spreads).tolist()
+    rows = [(n, point, 0) for n, point in enumerate(points + points[::7] * 2)]
+    write_tables(tmp_path, {EMBEDDINGS: rows})
+
+    result = near_duplicate_vectors(EMBEDDINGS.read(spark, str(tmp_path)), block_rows=2)
+    assert_matches_sql(result, NEAR_DUPLICATE_EMBEDDINGS, str(tmp_path))
+
+
+def blocks_in_a_row(spark, step: float):
+    """3,000 blocks along one axis, each with a single vector and one that occurs twice."""
+    return spark.range(3000).selectExpr(
+        "id AS block",
+        "'g' AS group",
+        f"array(id * {step}d) AS low",
+        f"array((id + 0.9d) * {step}d) AS high",
+        f"array((id + 0.45d) * {step}d) AS centre",
+        f"0.45d * {step}d AS radius",
+        "array(2 * id, 2 * id + 1) AS nodes",
+        "array(1L, 2L) AS copies",
+        "2 * id AS node",
+        "3L AS rows",
     )
-    pairs = rows_of(close_block_pairs(in_a_row, dimensions=1, epsilon=0.2))
-    assert pairs == [(a, b) for a in range(3000) for b in (a, a + 1) if b < 3000]
+
+
+def test_distant_blocks_are_never_paired(spark):
+    pairs, settled = decide_intervals(blocks_in_a_row(spark, 1.0), dimensions=1, epsilon=0.2)
+    assert rows_of(pairs) == [(a, b) for a in range(3000) for b in (a, a + 1) if b < 3000]
+    assert rows_of(settled) == []
+
+
+def test_a_tight_group_is_counted_without_listing_its_pairs(spark):
+    pairs, settled = decide_intervals(blocks_in_a_row(spark, 0.00001), dimensions=1, epsilon=0.2)
+    assert rows_of(pairs) == []
+    found = rows_of(settled)
+    assert len(found) < 6100
+    counted = [(node, links) for node, links, _ in found if links]
+    assert counted == [(node, 8999 - node % 2) for node in range(6000)]
