@@ -26,9 +26,16 @@ _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to convert thousands of digits; eight are already beyond any character.
 _LONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
+_NO_LETTERS = re.compile(r"\W+")
+_SENTENCE_ENDS, _CLOSING_MARKS = tuple(".!?…。！？"), "\"')]»”’"
+_MOST_LINK_SHARE = 0.7
+_LONGEST_SIGNATURE, _LONGEST_LABEL = 40, 60
 
 # Elements of HTML, by the part that they play in a page's layout.
 _ROOTS = {"html", "body"}
+_PAGE_EDGES = {"nav", "header", "footer"}
+_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+_SIGNATURE_TAGS = {"a", "b", "cite", "strong", "time"}
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _PARAGRAPHS = set(
     """address blockquote br caption dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr
@@ -65,6 +72,7 @@ class Element:
 
     ``article`` identifies the element that marks this one as main content, by its tag or its name,
     and is 0 if there is none. ``in_article`` tells an article from the wider ``main`` element.
+    ``is_page`` is set for the body and for wrappers that hold a menu or a footer as well.
     """
 
     tag: str
@@ -72,22 +80,47 @@ class Element:
     path: int = 0
     article: int = 0
     in_article: bool = False
+    is_page: bool = False
     dropped_by: str | None = None
+    end_line: int = 0
+    cells: int = 0
+
+    def holds(self, other: Element) -> bool:
+        return self.first_line <= other.first_line and other.end_line <= self.end_line
 
 
 @dataclass(slots=True)
 class Line:
-    """A block of text. Its ``home`` is the nearest container that sets it apart from other text."""
+    """A block of text, which ``is_signed`` if it opens with a linked or highlighted name.
+
+    Its ``box`` is the nearest container, and its ``home`` the nearest that sets it apart.
+    """
 
     text: str
-    link_share: float
-    is_headline: bool
+    is_link: bool
+    is_signed: bool
+    tag: str | None
+    box: Element
     home: Element
     blanks_before: int = 0
 
+    @property
+    def is_headline(self) -> bool:
+        return self.tag == "h1"
+
+    @property
+    def is_heading(self) -> bool:
+        return self.tag in _HEADINGS
+
+    @property
+    def is_label(self) -> bool:
+        """Whether the line is short and no sentence, like a name, a date or a caption."""
+        ends_sentence = self.text.rstrip(_CLOSING_MARKS).endswith(_SENTENCE_ENDS)
+        return len(self.text) <= _LONGEST_LABEL and not ends_sentence
 
-def text_lines(page: str, gap: int) -> list[Line]:
-    """The blocks of a page, without scripts, styles and elements that are marked as furniture.
+
+def text_lines(page: str, gap: int) -> tuple[list[Line], list[Element]]:
+    """A page's blocks and their containers, without scripts, styles and marked furniture.
 
     Paragraphs follow each other directly. An article, and any container of several blocks that is
     not a part of one, has ``gap`` blank lines at either end.
@@ -107,31 +140,41 @@ def text_lines(page: str, gap: int) -> list[Line]:
 class _Scan:
     def __init__(self, gap: int) -> None:
         self._gap = gap
-        self._stack = [Element("")]
+        self._stack = [Element("", is_page=True)]
         self._containers = self._stack.copy()
+        self._filled: list[Element] = []
         self._open_tags: Counter[str] = Counter()
         self._lines: list[Line] = []
         self._homeless: list[int] = []
         self._parts: list[str] = []
+        self._is_signed: bool | None = None
         self._linked = self._blanks = self._articles = 0
 
     def add_text(self, text: str) -> None:
         dropped_by = self._stack[-1].dropped_by
         in_title = self._open_tags["h1"] or self._open_tags["h2"]
         if text and (not dropped_by or (dropped_by == "heading" and in_title)):
-            self._parts.append(html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)))
+            part = html.unescape(_LONG_REFERENCE.sub(r"&#\1", text))
+            self._parts.append(part)
             if self._open_tags["a"]:
-                self._linked += len(" ".join(self._parts[-1].split()))
+                self._linked += _letters(part)
+            if self._is_signed is None and not part.isspace():
+                is_marked = self._stack[-1].tag in _SIGNATURE_TAGS
+                self._is_signed = is_marked and len(part.strip()) <= _LONGEST_SIGNATURE
 
     def open(self, tag: str, attributes: str) -> None:
         if tag == "a" or (tag in ("li", "dd", "dt", "td") and self._stack[-1].tag == tag):
             self.close(tag)
+        elif tag == "tr" and self._stack[-1].tag in ("td", "th"):
+            self.close("tr")
         if tag in _PARAGRAPHS or tag in _CONTAINERS:
             self._end_line()
             if tag != "br":
                 self.close("p")
         if tag in _VOID or (attributes.endswith("/") and tag != "a"):
             return
+        if tag in _PAGE_EDGES and not self._containers[-1].article:
+            self._containers[-1].is_page = True
         element = self._element(tag, attributes)
         self._stack.append(element)
         self._open_tags[tag] += 1
@@ -144,40 +187,62 @@ class _Scan:
         while self._open_tags[tag] and self._pop() != tag:
             pass
 
-    def finish(self) -> list[Line]:
+    def finish(self) -> tuple[list[Line], list[Element]]:
         self._end_line()
         while len(self._stack) > 1:
             self._pop()
-        return self._lines
+        self._stack[0].end_line = len(self._lines)
+        return self._lines, self._filled
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            link_share, is_headline = self._linked / len(text), self._open_tags["h1"] > 0
+            line = Line(
+                text,
+                is_link=self._linked > 0 and self._linked > _MOST_LINK_SHARE * _letters(text),
+                is_signed=bool(self._is_signed),
+                tag=next(filter(self._open_tags.get, (*_HEADINGS, "li", "p")), None),
+                box=self._containers[-1],
+                home=self._stack[0],
+                blanks_before=self._blanks,
+            )
             self._homeless.append(len(self._lines))
-            self._lines.append(Line(text, link_share, is_headline, self._stack[0], self._blanks))
+            self._lines.append(line)
             self._blanks = 0
-        self._parts, self._linked = [], 0
+        self._parts, self._linked, self._is_signed = [], 0, None
 
     def _pop(self) -> str:
         element = self._stack.pop()
         self._open_tags[element.tag] -= 1
-        if element is self._containers[-1] and self._stands_apart(self._containers.pop()):
-            self._lines[element.first_line].blanks_before = self._blanks = self._gap
-            while self._homeless and self._homeless[-1] >= element.first_line:
-                self._lines[self._homeless.pop()].home = element
+        element.end_line = len(self._lines)
+        if element is self._containers[-1]:
+            self._containers.pop()
+            if element.end_line > element.first_line:
+                self._settle(element)
         return element.tag
 
+    def _settle(self, closed: Element) -> None:
+        first = self._lines[closed.first_line]
+        closed.is_page |= closed.tag in _ROOTS or (first.is_link and not closed.article)
+        self._filled.append(closed)
+        if self._stands_apart(closed):
+            first.blanks_before = self._blanks = self._gap
+            while self._homeless and self._homeless[-1] >= closed.first_line:
+                self._lines[self._homeless.pop()].home = closed
+
     def _stands_apart(self, closed: Element) -> bool:
-        lines = len(self._lines) - closed.first_line
         if closed.article != self._containers[-1].article:
-            return lines > 0
+            return True
         is_part = closed.in_article or (closed.article and closed.tag in ("header", "section"))
-        return lines > 1 and not is_part
+        return closed.end_line - closed.first_line > 1 and not is_part
 
     def _element(self, tag: str, attributes: str) -> Element:
         values = {name.lower(): a or b or c for name, a, b, c in _ATTRIBUTE.findall(attributes)}
         names, container = _names(tag, values), self._containers[-1]
         path = hash((container.path, tag, values.get("class", values.get("id"))))
+        if tag == "td":
+            # In a table that lays out a page, each column has a purpose of its own.
+            self._stack[-1].cells += 1
+            path = hash((path, self._stack[-1].cells))
         element = Element(tag, len(self._lines), path, container.article, container.in_article)
 
         is_main = tag == "main" or values.get("role") == "main"
@@ -203,6 +268,11 @@ class _Scan:
         return dropped_by == "name" and tag == "h1" and self._open_tags["article"] == 1
 
 
+def _letters(text: str) -> int:
+    """The length without the bars and dots that separate a menu's links; a lone sign counts."""
+    return len(_NO_LETTERS.sub("", text)) or len(text.strip())
+
+
 def _names(tag: str, attributes: dict[str, str]) -> set[str]:
     """The words that an element's classes and id are made of, in lower case."""
     # The id of a title is usually made of its own words.

@@ -7,6 +7,7 @@ begins where that sum surges from zero to a threshold, and ends where it dives t
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 from functools import partial
 from itertools import compress, dropwhile
@@ -17,8 +18,8 @@ from pyspark.sql import Column
 
 from starloom.llm.batches import on_texts
 from starloom.llm.html_lines import Element, Line, text_lines
+from starloom.llm.html_threads import in_threads
 
-_MOST_LINK_SHARE = 0.7
 # How much a stretch's length counts for if the page marks it as an article, or it has the headline.
 _ARTICLE_WEIGHT = 4
 _HEADLINE_WEIGHT = 5
@@ -53,9 +54,11 @@ def main_text(html: Column | str, window: int = 3, surge: int = 80) -> Column:
     """The article of each whole page, its blocks joined by single spaces.
 
     A stretch needs ``surge`` characters within ``window`` lines, unless no stretch has that many.
-    The longest stretch is kept, together with others of the same article. Character references
-    are decoded and white space is collapsed. A page that is null, empty or without an article gives
-    an empty text; markup may be broken or cut off. Pages are independent, so nothing is shuffled.
+    Links and threads of comments count as blank lines. The longest stretch is kept, together with
+    others of the same article. Character references are decoded and white space is collapsed.
+
+    A page that is null, empty or without an article gives an empty text; markup may be broken or
+    cut off. Pages are independent, so nothing is shuffled.
     """
     if window < 1:
         raise ValueError("the window must hold at least one line")
@@ -63,44 +66,94 @@ def main_text(html: Column | str, window: int = 3, surge: int = 80) -> Column:
 
 
 def _main_texts(window: int, surge: int, pages: list[str]) -> pa.Array:
-    articles = (_article(text_lines(page, window), window, surge) for page in pages)
+    articles = (_article(page, window, surge) for page in pages)
     return pa.array([" ".join(line.text for line in lines) for lines in articles], pa.string())
 
 
-def _article(lines: list[Line], window: int, surge: int) -> list[Line]:
-    stretches = _stretches(lines, window)
+def _article(page: str, window: int, surge: int) -> list[Line]:
+    stretches = _stretches(page, window)
     surging = [stretch for stretch in stretches if stretch.peak * stretch.weight >= surge]
     main = max(surging or stretches, key=lambda s: s.length * s.weight, default=None)
     if main is None:
         return []
-    kept = _parts_of_article(main, stretches)
-    if not main.home.article:
-        # Nothing marks where the article ends, so it runs from its first surge to its last dive.
-        strong = [place for place, s in enumerate(kept) if s is main or s.peak >= surge]
-        kept = kept[strong[0] : strong[-1] + 1]
+    kept = _parts_in_frame(main, stretches, surge) or _twin_parts(main, stretches, surge)
     first, last, wanted = stretches.index(kept[0]), stretches.index(kept[-1]), {*kept, *surging}
     article = [line for s in stretches[first : last + 1] if s in wanted for line in s.lines]
+    if not main.home.in_article:
+        article = _from_headline(article)
+    if main.home.is_page:
+        article = _without_boxed_ends(article)
     return _headline_before(article, stretches[:first]) + article
 
 
-def _parts_of_article(main: _Stretch, stretches: list[_Stretch]) -> list[_Stretch]:
+def _parts_in_frame(main: _Stretch, stretches: list[_Stretch], surge: int) -> list[_Stretch]:
+    """The running text in the headline's container, if that holds the article and not the page."""
+    titled = [s for s in stretches[: stretches.index(main) + 1] if s.has_headline]
+    if not titled or (frame := titled[-1].home).is_page or frame.tag == "section":
+        return []
+    inside = [s for s in stretches if frame.holds(s.home) and s.home.article == frame.article]
+
+    def continues(stretch: _Stretch) -> bool:
+        if stretch.home.path in (frame.path, main.home.path) or stretch.home.tag == "section":
+            return True
+        opening = stretch.lines[0]
+        return stretch.peak >= surge and not (opening.is_label or opening.is_heading)
+
+    return list(filter(continues, inside)) if main in inside else []
+
+
+def _twin_parts(main: _Stretch, stretches: list[_Stretch], surge: int) -> list[_Stretch]:
     """A container with the headline holds the whole article; one without may have equal twins."""
-    if main.has_headline and main.home.tag != "section":
-        return [stretch for stretch in stretches if stretch.home is main.home]
     place = main.home.article, main.home.path
-    return [stretch for stretch in stretches if (stretch.home.article, stretch.home.path) == place]
+    parts = [stretch for stretch in stretches if (stretch.home.article, stretch.home.path) == place]
+    if main.has_headline and main.home.tag != "section":
+        parts = [stretch for stretch in parts if stretch.home is main.home]
+    if main.home.article:
+        return parts
+    # Nothing marks where the article ends, so it runs from its first surge to its last dive.
+    strong = [place for place, s in enumerate(parts) if s is main or s.peak >= surge]
+    return parts[strong[0] : strong[-1] + 1]
+
+
+def _from_headline(article: list[Line]) -> list[Line]:
+    """Without the boxes, such as notices, that stand above the headline."""
+    headline = next((line for line in article[:-1] if line.is_headline), None)
+    if headline is None:
+        return article
+    return list(dropwhile(lambda line: line is not headline and line.box is not line.home, article))
+
+
+def _without_boxed_ends(article: list[Line]) -> list[Line]:
+    """Text that lies directly on the page borders on notices, each in a box of another kind."""
+    lengths: Counter[int] = Counter()
+    for line in article:
+        lengths[line.box.path] += len(line.text)
+    usual = max(lengths, key=lengths.get)
+    own = [
+        place
+        for place, line in enumerate(article)
+        if line.box is line.home or line.box.path == usual or line.is_headline
+    ]
+    return article[own[0] : own[-1] + 1]
 
 
 def _headline_before(article: list[Line], earlier: list[_Stretch]) -> list[Line]:
     """The headline, if it stands just before the article, with the lead that follows it."""
     if not earlier or any(line.is_headline for line in article):
         return []
-    return list(dropwhile(lambda line: not line.is_headline, earlier[-1].lines))
-
-
-def _stretches(lines: list[Line], window: int) -> list[_Stretch]:
-    """The lines between each rise of the window sum and its next dive. Links count as blank."""
-    is_prose = list(map(_is_prose, lines))
+    before = earlier[-1]
+    # A headline beyond a menu names the site, if the article has a title of its own.
+    is_beyond_menu = before.home.end_line < article[0].home.first_line
+    if before.has_headline and not (is_beyond_menu and article[0].is_heading):
+        return list(dropwhile(lambda line: not line.is_headline, before.lines))
+    last = before.lines[-1]
+    return [last] if last.tag == "h2" and last.home.holds(article[0].home) else []
+
+
+def _stretches(page: str, window: int) -> list[_Stretch]:
+    """The lines between each rise of the window sum and its next dive."""
+    lines, containers = text_lines(page, window)
+    is_prose = np.fromiter(map(_is_prose, lines), bool) & ~in_threads(lines, containers)
     if not (prose := list(compress(lines, is_prose))):
         return []
     numbers = np.cumsum([line.blanks_before + 1 for line in lines])[is_prose]
@@ -114,4 +167,8 @@ def _stretches(lines: list[Line], window: int) -> list[_Stretch]:
 
 
 def _is_prose(line: Line) -> bool:
-    return line.link_share <= _MOST_LINK_SHARE or (line.is_headline and line.home.article != 0)
+    """Links are not, but for the titles and sentences of something marked as an article."""
+    if not line.is_link or (line.is_headline and line.home.article):
+        return True
+    is_text = line.is_heading or (line.tag == "p" and not line.is_label)
+    return is_text and line.home.in_article and line.box is line.home

@@ -14,6 +14,11 @@ from tests.support import data_folder, rows_of
 
 A, B, C, ASIDE = (prose(seed, 40) for seed in range(4))
 MENU = "<ul>" + "<li><a href='/x'>A section of the site</a>" * 9 + "</ul>"
+BAR = "<div>" + " | ".join(["<a href=/>Go</a>"] * 6) + "</div>"
+NOTICE, IMPRINT = f"<div class=n>{ASIDE}</div>", "<div class=f>All rights kept.</div>"
+SIGNED = f"<div class=z><a href=/u>reader</a> {ASIDE}</div>"
+LABELLED = f"<div class=z><div>A reader wrote</div><p>{ASIDE * 9}</div>"
+TEASER = f"<article><h3><a href=/>Elsewhere</a></h3><p>{B}<p>{C}</article>"
 
 PAGES = {
     "semantic markup": (
@@ -66,6 +71,58 @@ PAGES = {
         f"<table><tr><td>{MENU}<td>{A}<br><br>{B}<td><p>Buy now<p>Cheap</table>Imprint",
         f"{A} {B}",
     ),
+    "columns of one block each": (
+        f"<table><tr><td>{BAR}<tr><td>{ASIDE}<td>{A} {B}<tr><td>Imprint</table>",
+        f"{A} {B}",
+    ),
+    "text directly on the page": (
+        f"<body>{BAR}{NOTICE}<h1>Title</h1><p>{A}<p>{B}</p>{IMPRINT}",
+        f"Title {A} {B}",
+    ),
+    "one block between notices": (f"<div>{BAR}{NOTICE}<div>{A} {B}</div>{IMPRINT}", f"{A} {B}"),
+    "a notice above the headline": (f"<main>{NOTICE}<h1>Title</h1><p>{A}</main>", f"Title {A}"),
+    "a lesser headline above its text": (
+        f"{BAR}<div><h2>Title</h2><div class=b><p>{A}<p>{B}</div></div>{IMPRINT}",
+        f"Title {A} {B}",
+    ),
+    "parts of different kinds": (
+        f"""{BAR}<div><h1>Title</h1><div class=b><p>{A}<p>Yes.</div><div class=c><p>{B}<p>{C}</div>
+        <section><h2>Last</h2><p>End.</section></div>{IMPRINT}""",
+        f"Title {A} Yes. {B} {C} Last End.",
+    ),
+    "comments that are each longer than the article": (
+        f"<div><h1>Title</h1><p>{A}</div><div class=y>{LABELLED * 3}</div>",
+        f"Title {A}",
+    ),
+    "a dense run of signed comments": (
+        f"<article><h1>Title</h1><p>Brief.</article><div>{SIGNED * 12}</div>",
+        "Title Brief.",
+    ),
+    "titled comments inside the article": (
+        f"<article><h1>Title</h1><p>{A}<section><h2>2 Comments</h2><p>{ASIDE}</section></article>",
+        f"Title {A}",
+    ),
+    "teasers that are marked as articles": (
+        f"<div><h1>Title</h1><p>{A}</div>{TEASER * 3}",
+        f"Title {A}",
+    ),
+    "an interview, which is no thread": (
+        f"<article><h1>Title</h1><p>{A}<div><b>Q:</b> {B}</div><div><b>A:</b> {C}</div></article>",
+        f"Title {A} Q: {B} A: {C}",
+    ),
+    "the name of the site as the only headline": (
+        f"<div><h1>Site</h1><p>A motto</div>{BAR}<div class=a><h2>Title</h2><p>{A}<p>{B}</div>",
+        f"Title {A} {B}",
+    ),
+    "linked titles and sentences of an article": (
+        f"""<article><p>{A}<h2><a href=#b>Part</a></h2><p><a href=/>It was said</a>.
+        <p><a href=/>Read on</a>{MENU}<p>{B}</article>""",
+        f"{A} Part It was said. {B}",
+    ),
+    "a page that is all thread": (
+        f"<div><h1>Title</h1>{SIGNED * 2}</div>",
+        f"Title reader {ASIDE} reader {ASIDE}",
+    ),
     "paragraphs as containers": (f"{MENU}<div><div>{A}</div><div>{B}</div></div>Bye", f"{A} {B}"),
     "lists, quotes and tables inside the text": (
         f"<div><p>{A}<ul><li>one<li>two</ul><table><tr><td>3<td>4</table><blockquote>{B}</div>",
