@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pickle
+import re
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -34,6 +35,15 @@ def on_texts(
     return F.arrow_udf(run, return_type)(readable)
 
 
+def passages(text: str, word_end: re.Pattern[str], size: int) -> Iterator[str]:
+    """A text in parts, each of which ends with the first ``word_end`` after ``size`` characters."""
+    start = 0
+    while cut := word_end.search(text, start + size):
+        yield text[start : cut.end()]
+        start = cut.end()
+    yield text[start:]
+
+
 def per_worker(value: object) -> Broadcast:
     """Broadcast a model of bounded size. A Python worker unpacks it once for all its tasks."""
     return SparkSession.active().sparkContext.broadcast(_WithCode(value))

@@ -16,14 +16,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from starloom.llm.batches import list_array, on_texts, per_worker
-from starloom.llm.tokenizer import ID_BYTES, passages
+from starloom.llm.batches import list_array, on_texts, passages, per_worker
+from starloom.llm.tokenizer import ID_BYTES
 from starloom.llm.viterbi import Memo, Segmenter
 
 _SPACE_MARK = "▁"
 _UNKNOWN_TEXT = " ⁇ "
 _SPACED_WORD = re.compile("▁*+[^▁]+|▁+")
 _WORD_END = re.compile("[^▁](?=▁)")
+_PASSAGE_CHARACTERS = 1 << 13
 _REMEMBERED_WORDS = 690_000
 _LONGEST_REMEMBERED = 32
 _DECODED_AT_ONCE = 256
@@ -82,7 +83,8 @@ class PieceCodec:
         normalized = self._model.normalize(text)
         if self._word is None:
             return self._search(normalized)
-        return b"".join(map(self._passage_ids, passages(normalized, _WORD_END)))
+        parts = passages(normalized, _WORD_END, _PASSAGE_CHARACTERS)
+        return b"".join(map(self._passage_ids, parts))
 
     def _passage_ids(self, passage: str) -> bytes:
         known, words = self._known_words, self._word.findall(passage)

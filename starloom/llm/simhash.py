@@ -7,7 +7,8 @@ every candidate is verified by its true distance.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import islice, repeat
 
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from starloom.llm.batches import list_array, on_texts, places_in_runs
+from starloom.llm.batches import list_array, on_texts, passages, places_in_runs
 from starloom.llm.blocks import Forest, cut_blocks, sort_evenly
 from starloom.llm.golay import MAX_DISTANCE, fuzzy_keys
 from starloom.operators.components import component_roots
@@ -26,7 +27,9 @@ from starloom.plans.sizes import shuffle_width
 from starloom.storage.work import stage, stage_result
 
 _SEED = 42
-_HASHES_AT_ONCE = (1 << 16) - 1
+_WHITE_SPACE = re.compile(r"\s", re.ASCII)
+# A passage of this size has few enough words to count their bits in 16-bit numbers.
+_PASSAGE_CHARACTERS = 1 << 16
 _BLOCK_ROWS = 256
 _COMPARISONS_AT_ONCE = 1 << 20
 _MOST_NODES_IN_A_TASK = 1 << 20
@@ -113,14 +116,25 @@ def _with_groups(described: DataFrame, max_distance: int) -> DataFrame:
 
 
 def _simhash(text: str, shingle_words: int) -> bytes:
-    words = text.encode().lower().split()
-    runs = zip(*[islice(words, skip, None) for skip in range(min(shingle_words, len(words)))])
-    hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, runs), repeat(_SEED)), "<u8")
-    ones = np.zeros(64, np.int64)
-    for start in range(0, len(hashes), _HASHES_AT_ONCE):
-        bits = np.unpackbits(hashes[start : start + _HASHES_AT_ONCE].view(np.uint8))
-        ones += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-    return np.packbits(2 * ones > len(hashes)).tobytes()
+    ones, count = np.zeros(64, np.int64), 0
+    for shingles in _shingles(text, shingle_words):
+        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_SEED)), "<u8")
+        ones += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+        count += len(hashes)
+    return np.packbits(2 * ones > count).tobytes()
+
+
+def _shingles(text: str, length: int) -> Iterator[Iterable[bytes]]:
+    """A passage's shingles at a time, so that a long text's words are never all in memory."""
+    words: list[bytes] = []
+    is_short = True
+    for passage in passages(text, _WHITE_SPACE, _PASSAGE_CHARACTERS):
+        words += passage.encode().lower().split()
+        if len(words) >= length:
+            yield map(b" ".join, zip(*[islice(words, skip, None) for skip in range(length)]))
+            words, is_short = words[len(words) - length + 1 :], False
+    if words and is_short:
+        yield [b" ".join(words)]
 
 
 def _keyed(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

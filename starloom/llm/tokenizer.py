@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -14,6 +13,8 @@ from tokenizers import Tokenizer
 from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
+from starloom.llm.batches import passages
+
 ID_BYTES = 4
 
 _PASSAGE_CHARACTERS = 1 << 13
@@ -27,15 +28,6 @@ def vocabulary_file(name: str) -> str:
     return name if Path(name).is_absolute() else str(Path(os.environ["TOKENIZER_DIR"], name))
 
 
-def passages(text: str, word_end: re.Pattern[str] = _WORD_END) -> Iterator[str]:
-    """A text in parts of a few thousand characters, each of which ends with a ``word_end``."""
-    start = 0
-    while cut := word_end.search(text, start + _PASSAGE_CHARACTERS):
-        yield text[start : cut.end()]
-        start = cut.end()
-    yield text[start:]
-
-
 class TextEncoder:
     """Gives the library's ids for a whole text, without added special tokens, padding or a limit.
 
@@ -54,7 +46,7 @@ class TextEncoder:
         """The ids as little-endian unsigned 32-bit numbers."""
         if self._quick is None or any(token in text for token in self._added):
             return self._by_library(text)
-        return b"".join(map(self._passage, passages(text)))
+        return b"".join(map(self._passage, passages(text, _WORD_END, _PASSAGE_CHARACTERS)))
 
     def _passage(self, text: str) -> bytes:
         # A passage this long holds a huge word or run of white space, on which tiktoken may stall.

@@ -10,7 +10,12 @@ from xxhash import xxh64_intdigest
 
 from starloom.llm import queries
 from starloom.llm.golay import fuzzy_keys, nearby_indices
-from starloom.llm.simhash import close_links, drop_near_duplicates, near_duplicate_groups
+from starloom.llm.simhash import (
+    close_links,
+    drop_near_duplicates,
+    fingerprint,
+    near_duplicate_groups,
+)
 from tests.llm.corpus import ODD_TEXTS, lowest_reachable, prose, rows_with_ids, sample_column
 from tests.support import data_folder, frame, rows_of
 
@@ -28,6 +33,14 @@ def groups(prints: dict[int, int], distance: int = 2) -> dict[int, int]:
     return lowest_reachable(list(prints), links)
 
 
+def test_shingles_reach_across_passages(spark, monkeypatch):
+    monkeypatch.setattr("starloom.llm.simhash._PASSAGE_CHARACTERS", 3)
+    texts = [*ODD_TEXTS, "one  \n\t  two", "no\xa0break here\x0bor there", prose(1), prose(2, 3)]
+    table = rows_with_ids(spark, list(enumerate(texts)))
+    found = rows_of(table.select("doc_id", fingerprint("text")))
+    assert [value % 2**64 for _, value in found] == list(map(simhash, texts))
+
+
 def test_a_word_has_one_or_six_codewords():
     indices = nearby_indices(np.arange(1 << 11) + (1234 << 11))
     sizes = [len(set(row)) for row in indices.tolist()]
