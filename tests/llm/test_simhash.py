@@ -16,6 +16,7 @@ from starloom.llm.simhash import (
     fingerprint,
     near_duplicate_groups,
 )
+from starloom.plans.summary import PlanSummary
 from tests.llm.corpus import ODD_TEXTS, lowest_reachable, prose, rows_with_ids, sample_column
 from tests.support import data_folder, frame, rows_of
 
@@ -91,6 +92,14 @@ def test_odd_rows_and_a_third_of_copies(spark, no_broadcast):
     assert len(found) == len(rows)
 
 
+def test_a_repeated_row_is_merged_before_texts_are_shuffled_once(spark, no_broadcast):
+    kept = [(None, prose(0)), *[(n, prose(n)) for n in range(1, 9)]]
+    result = drop_near_duplicates(rows_with_ids(spark, kept + kept[:1] * 50))
+    plan = PlanSummary.of(result)
+    assert (plan.shuffles_of("row"), plan.shuffles_of("first")) == (0, 1)
+    assert rows_of(result) == rows_of(rows_with_ids(spark, kept))
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     kept = [(1, prose(1)), (2, prose(2)), (2, prose(3)), (None, prose(4)), (5, None)]
     copies = [(None, prose(1)), (7, prose(1).upper()), (2, prose(2)), (None, prose(4)), (6, "")]
