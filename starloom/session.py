@@ -16,10 +16,13 @@ T = TypeVar("T")
 # No result depends on these settings. Microsecond timestamps get Parquet statistics, which the
 # default encoding lacks, so time filters can skip row groups. Recording the Python call site of
 # every column slows down the building of plans. Smaller Arrow batches bound a worker's memory.
+# A load generates more classes than Spark's default cache holds, so each further month or batch
+# would compile them all again and start on code that the JVM has not yet optimized.
 RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.session.timeZone": "UTC",
