@@ -81,8 +81,8 @@ def drop_near_duplicates(
     grouped = _with_groups(described, max_distance)
     kept = grouped.groupBy("group").agg(F.to_json(F.min("identity")).alias("key")).select("key")
     wrapped = documents.select(F.to_json(identity).alias("key"), F.struct("*").alias("row"))
-    # Each task merges its repeats before the shuffle, so a much-repeated row cannot flood one. With a
-    # text as the key, unlike a struct, the join reuses that shuffle.
+    # Each task merges its repeats before the shuffle, so a much-repeated row cannot flood one.
+    # With a text as the key, unlike a struct, the join reuses that shuffle.
     return wrapped.dropDuplicates(["key"]).join(kept, "key", "left_semi").select("row.*")
 
 
