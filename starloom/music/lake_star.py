@@ -22,6 +22,7 @@ from starloom.operators.joins import lookup
 from starloom.session import concurrently
 from starloom.sources import json_records
 from starloom.storage.lake import read_table, write_table
+from starloom.storage.small_partitions import write_small_partitions
 from starloom.storage.work import staged
 
 BY_YEAR_AND_ARTIST = ("year", "artist_id")
@@ -84,7 +85,9 @@ def write_lake(
     )
     writers = {
         "songplays": partial(write_table, fact, partition_by=_BY_MONTH, identity="songplay_id"),
-        "songs": partial(write_table, song_rows, partition_by=song_partitions, key=_SONG_ORDER),
+        "songs": partial(
+            write_small_partitions, song_rows, partition_by=song_partitions, key=_SONG_ORDER
+        ),
         "artists": partial(write_table, artists),
         "users": partial(write_table, users),
         "time": partial(write_table, times, partition_by=_BY_MONTH, key=["start_time"]),

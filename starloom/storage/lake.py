@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starloom.operators.frames import no_rows
 from starloom.plans.sizes import shuffle_width
-from starloom.storage.files import Folder
+from starloom.storage.files import Folder, OwnFolder
 
 PartitionTest = Callable[[dict[str, str]], bool]
 
@@ -40,6 +41,21 @@ def write_table(
     _replacing_writer(rows, partition_by, "static").parquet(path, compression=compression)
 
 
+def publish_table(
+    spark: SparkSession,
+    draft: OwnFolder,
+    path: str,
+    schema: StructType,
+    partition_by: Sequence[str],
+) -> None:
+    """Replace a whole table with the partition folders in ``draft``, and then mark it complete."""
+    writer = _replacing_writer(no_rows(spark, schema), partition_by, "static")
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    table = Folder(spark, path)
+    draft.hand_over(table)
+    table.publish_text("_SUCCESS")
+
+
 def replace_partitions(
     rows: DataFrame,
     path: str,

@@ -107,6 +107,17 @@ def test_lake_star(spark, folders, tmp_path):
     assert lake_star.preview(spark, str(lake), rows=3).count() == 3
 
 
+def test_a_folder_of_lake_songs_costs_a_single_file(spark, folders, tmp_path):
+    more = [song(n, song_id=f"S{n}", artist_id=f"A{n}", year=1990 + n % 3) for n in range(4, 40)]
+    write_lines(tmp_path / "song_data/more.json", more)
+    lake_star.build_lake(spark, str(tmp_path), str(tmp_path / "lake"))
+    songs = tmp_path / "lake/songs"
+    assert [len(list(f.iterdir())) for f in songs.glob("year=199[012]/artist_id=*")] == [1] * 36
+    stored = spark.read.parquet(str(songs)).where("year BETWEEN 1990 AND 1992")
+    expected = sorted((record["song_id"], record["artist_id"], record["year"]) for record in more)
+    assert rows_of(stored.select("song_id", "artist_id", "year")) == expected
+
+
 def test_scheduled_star(warehouse, folders):
     sizes = {"staging_events": 5, "staging_songs": 3, "songplays": 7}
     sizes |= {"users": 2, "songs": 3, "artists": 2, "time": 3}

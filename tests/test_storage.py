@@ -6,14 +6,17 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from starloom.operators.merge import Accumulate, KeepLast, UpdateColumns
 from starloom.plans.summary import PlanSummary
 from starloom.session import concurrently
 from starloom.steps import load_table
+from starloom.storage import small_partitions
 from starloom.storage.keyed import KeyedTable
 from starloom.storage.lake import read_table, replace_partitions, write_table
+from starloom.storage.small_partitions import write_small_partitions
 from starloom.storage.warehouse import Table, Warehouse
 from starloom.storage.work import discarding_copies, stage, staged, work_folder
 from tests.support import frame, rows_of, settings
@@ -93,6 +96,55 @@ class TestLake:
         assert rows_of(read_table(spark, path, self.COLUMNS)) == [("02", 1)]
 
 
+class TestSmallPartitions:
+    COLUMNS = "name string, year bigint, n int"
+    BY = ("name", "year")
+
+    @pytest.fixture
+    def rows(self, spark):
+        # Made up for the test: values that a folder name cannot hold as they are.
+        names = [None, "", "007", "../a/b=c", "50%25 +x", "é:\t*?[{^}]\\'\"#", "_a", "."]
+        rare = [(name, year, 0) for name in names for year in (None, -1, 2**40)]
+        return frame(spark, rare + [("common", 1, n // 2) for n in range(100)], self.COLUMNS)
+
+    def test_folders_and_rows_are_those_of_sparks_writer(self, spark, tmp_path, rows):
+        ours, usual = tmp_path / "our 100% table", tmp_path / "usual"
+        rows.write.partitionBy(*self.BY).parquet(str(usual))
+        with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+            write_small_partitions(rows, str(ours), self.BY, ["n"])
+
+        def content(table: Path):
+            folders = {file.parent.relative_to(table) for file in table.rglob("*.parquet")}
+            return folders, rows_of(read_table(spark, str(table), self.COLUMNS))
+
+        assert content(ours) == content(usual)
+        assert len(list(ours.glob("name=common/year=1/*"))) > 1
+        assert (ours / "_SUCCESS").exists()
+
+    @pytest.mark.parametrize("rerun", [[("new", 1, 1)], []])
+    def test_a_rerun_replaces_the_table(self, spark, tmp_path, rows, rerun):
+        path = str(tmp_path / "table")
+        with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+            for content in [rows, frame(spark, rerun, self.COLUMNS)]:
+                write_small_partitions(content, path, self.BY, ["n"])
+        assert rows_of(read_table(spark, path, self.COLUMNS)) == rerun
+
+    def test_a_failed_write_leaves_the_table_as_it_was(self, spark, tmp_path):
+        path = str(tmp_path / "table")
+        write_small_partitions(frame(spark, [("a", 1, 1)], self.COLUMNS), path, self.BY, ["n"])
+        too_long = frame(spark, [("b", 1, 2), ("c" * 999, 1, 3)], self.COLUMNS)
+        with pytest.raises(PythonException):
+            write_small_partitions(too_long, path, self.BY, ["n"])
+        assert rows_of(read_table(spark, path, self.COLUMNS)) == [("a", 1, 1)]
+
+    def test_a_store_that_arrow_cannot_reach_is_left_to_spark(self, spark, tmp_path, monkeypatch):
+        find = small_partitions.arrow_file_system
+        monkeypatch.setattr(small_partitions, "arrow_file_system", lambda _: find("unknown://a/b"))
+        path = str(tmp_path / "table")
+        write_small_partitions(frame(spark, [("a", 1, 1)], self.COLUMNS), path, self.BY, ["n"])
+        assert rows_of(read_table(spark, path, self.COLUMNS)) == [("a", 1, 1)]
+
+
 class TestWarehouse:
     NUMBERS = Table("numbers", "id bigint")
     RUNS = Table("runs", "id bigint, run string", partition_by="run")
