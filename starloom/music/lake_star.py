@@ -22,7 +22,7 @@ from starloom.operators.joins import lookup
 from starloom.session import concurrently
 from starloom.sources import json_records
 from starloom.storage.lake import read_table, write_table
-from starloom.storage.small_partitions import write_small_partitions
+from starloom.storage.small_partitions import read_small_partitions, write_small_partitions
 from starloom.storage.work import staged
 
 BY_YEAR_AND_ARTIST = ("year", "artist_id")
@@ -95,11 +95,18 @@ def write_lake(
     concurrently(catalog.sparkSession, *[partial(writers[t], f"{lake_dir}/{t}") for t in tables])
 
 
-def read_lake_table(spark: SparkSession, lake_dir: str, table: str) -> DataFrame:
-    """One of the lake's five tables, partition columns included."""
-    rows = read_table(spark, f"{lake_dir}/{table}", _SCHEMAS[table])
+def read_lake_table(
+    spark: SparkSession, lake_dir: str, table: str, in_full: bool = False
+) -> DataFrame:
+    """One of the lake's five tables, partition columns included.
+
+    Say ``in_full`` if no filter will skip partitions. The many small files of ``songs`` are then
+    listed and read by the tasks, at once.
+    """
+    path = f"{lake_dir}/{table}"
     if table != "songs":
-        return rows
+        return read_table(spark, path, _SCHEMAS[table])
+    rows = (read_small_partitions if in_full else read_table)(spark, path, _SCHEMAS[table])
     artist_id = F.when(F.col("artist_id_is_empty"), "").otherwise(F.col("artist_id"))
     return rows.withColumn("artist_id", artist_id).select(*_SONG_COLUMNS)
 
@@ -108,7 +115,7 @@ def plays_with_songs(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Each stored play with the details of its song, once per version of that song."""
     fact = read_lake_table(spark, lake_dir, "songplays")
     fact = fact.select("songplay_id", "start_time", "song_id")
-    joined = lookup(fact, read_lake_table(spark, lake_dir, "songs"), ["song_id"])
+    joined = lookup(fact, read_lake_table(spark, lake_dir, "songs", in_full=True), ["song_id"])
     return joined.select("songplay_id", "start_time", *_SONG_COLUMNS)
 
 

@@ -1,8 +1,9 @@
 """Parquet tables with a folder for every few rows, such as one per year and artist.
 
 The cost of such a table is its number of files. Spark's writer sets up a Hadoop output for each
-one, and then merges the tasks' folders one by one outside the tasks. Here Spark shuffles and sorts
-the rows, and its tasks handle the files through Arrow. The layout is the usual one.
+one, and then merges the tasks' folders one by one outside the tasks. Its reader holds a list of all
+the files in the session's memory. Here Spark deals out the rows or the paths, and its tasks handle
+the files through Arrow. The layout is the usual one.
 """
 
 from __future__ import annotations
@@ -13,23 +14,30 @@ from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from starloom.sources.listing import arrow_file_system
+from starloom.plans.sizes import shuffle_width
+from starloom.sources.listing import arrow_file_system, list_files
 from starloom.storage.files import Folder, OwnFolder
-from starloom.storage.lake import arrange, publish_table, write_table
+from starloom.storage.lake import arrange, publish_table, read_table, write_table
+from starloom.storage.work import stage_result
 
 logger = logging.getLogger(__name__)
 
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _RESERVED = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 _ARROW_CODECS = {"uncompressed": "none", "lz4_raw": "lz4"}
+_HIDDEN = r"(\A|/)(\.|_[^/=]*(/|\z))|\._COPYING_\z"
+_ROWS_AT_ONCE = 4096
 
 
 def write_small_partitions(
@@ -60,6 +68,30 @@ def write_small_partitions(
         draft.remove()
 
 
+def read_small_partitions(spark: SparkSession, path: str, columns: str) -> DataFrame:
+    """All rows of a stored table as :func:`read_table` gives them, at a far lower cost per file.
+
+    Every file is read at once into a staged copy, so that joins see the table's true size. To
+    fetch only a few partitions, filter :func:`read_table` instead.
+    """
+    table = Folder(spark, path).require()
+    if not _arrow_reaches(table):
+        return read_table(spark, path, columns)
+    schema = StructType.fromDDL(columns)
+    read = partial(_read_files, *arrow_file_system(table.uri), to_arrow_schema(schema))
+    values = [
+        F.coalesce(F.col("_partition")[c.name].cast(c.dataType), c.name).alias(c.name)
+        for c in schema
+    ]
+
+    def all_rows() -> DataFrame:
+        found = list_files(spark, path).where("bytes > 0").where(~F.col("file_path").rlike(_HIDDEN))
+        dealt = found.select("file_path").repartition(shuffle_width(spark), "file_path")
+        return dealt.mapInArrow(read, f"{columns}, _partition map<string, string>").select(*values)
+
+    return stage_result(all_rows, "small_partitions")
+
+
 def _arrow_reaches(folder: Folder) -> bool:
     try:
         files, top = arrow_file_system(folder.uri)
@@ -111,3 +143,33 @@ def _runs(
 def _folder_name(column: str, value: str | None) -> str:
     escaped = _RESERVED.sub(lambda found: f"%{ord(found[0]):02X}", value or _NO_VALUE)
     return f"{column}={escaped}"
+
+
+def _read_files(
+    files: fs.FileSystem, top: str, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    pieces, partitions = [], []
+    for path in (path for batch in batches for path in batch["file_path"].to_pylist()):
+        partition = _partition_values(path)
+        with files.open_input_file(f"{top}/{path}") as file, pq.ParquetFile(file) as reader:
+            for rows in reader.iter_batches(_ROWS_AT_ONCE, columns=schema.names, use_threads=False):
+                pieces.append(pa.Table.from_batches([rows]))
+                partitions += [partition] * rows.num_rows
+                if len(partitions) >= _ROWS_AT_ONCE:
+                    yield _one_batch(pieces, partitions, schema)
+                    pieces, partitions = [], []
+    if partitions:
+        yield _one_batch(pieces, partitions, schema)
+
+
+def _partition_values(path: str) -> dict[str, str | None]:
+    named = [folder.split("=", 1) for folder in path.split("/")[:-1] if "=" in folder]
+    return {column: None if value == _NO_VALUE else unquote(value) for column, value in named}
+
+
+def _one_batch(pieces: list[pa.Table], partitions: list[dict], schema: pa.Schema) -> pa.RecordBatch:
+    """The pieces' rows, each with its partition. A column that a file lacks is null there."""
+    rows = pa.concat_tables([schema.empty_table(), *pieces], promote_options="permissive")
+    columns = [column.combine_chunks() for column in rows.cast(schema).columns]
+    columns.append(pa.array(partitions, pa.map_(pa.string(), pa.string())))
+    return pa.record_batch(columns, [*schema.names, "_partition"])

@@ -118,6 +118,17 @@ def test_a_folder_of_lake_songs_costs_a_single_file(spark, folders, tmp_path):
     assert rows_of(stored.select("song_id", "artist_id", "year")) == expected
 
 
+def test_plays_get_their_songs_without_an_index_of_the_song_files(spark, tmp_path):
+    versions = [(None, None), ("", None), ("007", 0), ("A/B=1%", 1999)]
+    records = [song(n, artist_id=artist, year=year) for n, (artist, year) in enumerate(versions)]
+    write_lines(tmp_path / "log_data/a.json", [event(1)])
+    write_lines(tmp_path / "song_data/a.json", records)
+    lake_star.build_lake(spark, str(tmp_path), str(tmp_path / "lake"))
+    joined = lake_star.plays_with_songs(spark, str(tmp_path / "lake"))
+    assert rows_of(joined.groupBy("artist_id", "year").count()) == [(*v, 4) for v in versions]
+    assert not [file for file in joined.inputFiles() if "/lake/songs/" in file]
+
+
 def test_scheduled_star(warehouse, folders):
     sizes = {"staging_events": 5, "staging_songs": 3, "songplays": 7}
     sizes |= {"users": 2, "songs": 3, "artists": 2, "time": 3}

@@ -16,7 +16,7 @@ from starloom.steps import load_table
 from starloom.storage import small_partitions
 from starloom.storage.keyed import KeyedTable
 from starloom.storage.lake import read_table, replace_partitions, write_table
-from starloom.storage.small_partitions import write_small_partitions
+from starloom.storage.small_partitions import read_small_partitions, write_small_partitions
 from starloom.storage.warehouse import Table, Warehouse
 from starloom.storage.work import discarding_copies, stage, staged, work_folder
 from tests.support import frame, rows_of, settings
@@ -121,6 +121,16 @@ class TestSmallPartitions:
         assert len(list(ours.glob("name=common/year=1/*"))) > 1
         assert (ours / "_SUCCESS").exists()
 
+    @pytest.mark.parametrize("by", [BY, ("year",), ()])
+    def test_any_layout_is_read_as_spark_reads_it(self, spark, tmp_path, rows, by):
+        table = tmp_path / "table"
+        large = spark.range(10_000).selectExpr("'large' AS name", "5L AS year", "int(id) AS n")
+        rows.union(large).coalesce(1).write.parquet(str(table), partitionBy=list(by))
+        large.coalesce(1).write.parquet(str(table / "_temporary"))
+        expected = rows_of(read_table(spark, str(table), self.COLUMNS))
+        assert len(expected) == 10_124
+        assert rows_of(read_small_partitions(spark, str(table), self.COLUMNS)) == expected
+
     @pytest.mark.parametrize("rerun", [[("new", 1, 1)], []])
     def test_a_rerun_replaces_the_table(self, spark, tmp_path, rows, rerun):
         path = str(tmp_path / "table")
@@ -128,6 +138,7 @@ class TestSmallPartitions:
             for content in [rows, frame(spark, rerun, self.COLUMNS)]:
                 write_small_partitions(content, path, self.BY, ["n"])
         assert rows_of(read_table(spark, path, self.COLUMNS)) == rerun
+        assert rows_of(read_small_partitions(spark, path, self.COLUMNS)) == rerun
 
     def test_a_failed_write_leaves_the_table_as_it_was(self, spark, tmp_path):
         path = str(tmp_path / "table")
@@ -143,6 +154,7 @@ class TestSmallPartitions:
         path = str(tmp_path / "table")
         write_small_partitions(frame(spark, [("a", 1, 1)], self.COLUMNS), path, self.BY, ["n"])
         assert rows_of(read_table(spark, path, self.COLUMNS)) == [("a", 1, 1)]
+        assert rows_of(read_small_partitions(spark, path, self.COLUMNS)) == [("a", 1, 1)]
 
 
 class TestWarehouse:
