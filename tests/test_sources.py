@@ -126,6 +126,14 @@ def test_database_table_is_replaced(spark, tmp_path):
     assert rows_of(copy_through(database, "loans", table, "id")) == rows
 
 
+@pytest.mark.parametrize("scheme", ["", "file:", "file://"])
+def test_an_embedded_database_lies_in_the_named_folder(spark, tmp_path, scheme):
+    folder = tmp_path / "loan database"
+    database = Database.embedded(f"{scheme}{folder}")
+    assert rows_of(copy_through(database, "loans", spark.range(2), "id")) == [(0,), (1,)]
+    assert folder.is_dir()
+
+
 @pytest.mark.parametrize(("native", "stored_as"), [(True, "timestamp"), (False, "bigint")])
 def test_database_times(spark, tmp_path, native, stored_as):
     database = replace(Database.embedded(str(tmp_path / "database")), native_times=native)
